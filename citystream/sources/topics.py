@@ -74,27 +74,40 @@ def parse_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
 
     ``ok`` is false when the text is not a JSON object or a listed field
     holds a value of the wrong type (text where a number is due, a fraction
-    where an integer is due); unknown fields are ignored.
+    where an integer is due); unknown fields are ignored.  Project the
+    struct once and read fields from the projected column: the flag refers
+    to the struct it was built from.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    ok = (F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-          & parsed.isNotNull() & parsed[CORRUPT].isNull())
-    return parsed, F.coalesce(ok, F.lit(False))
+    return parsed, object_ok(text, parsed)
+
+
+def object_ok(text: Column, parsed: Column) -> Column:
+    """True when ``text`` is a JSON object whose listed fields all had the declared types."""
+    return F.coalesce(F.ltrim(text).startswith("{") & parsed.isNotNull() & parsed[CORRUPT].isNull(),
+                      F.lit(False))
 
 
 def decode_records(messages: DataFrame, wire: T.StructType, time_field: str,
                    parse_time: Callable[[Column], Column], keep_raw: bool = False) -> DataFrame:
     """One typed row per record: ``partition``, ``offset``, ``seq`` (the offset), the wire
-    fields, the parsed ``event_time`` and ``malformed``; a malformed record has all fields null."""
+    fields, the parsed ``event_time`` and ``malformed``; a malformed record has all fields null.
+
+    The JSON is parsed once into a struct column and the fields are read
+    from it in a second projection, so each record is parsed a single time.
+    """
     text = value_text()
     parsed, ok = parse_object(text, wire)
-    fields = [F.when(ok, parsed[f.name]).alias(f.name) for f in wire.fields if f.name != time_field]
+    stage = messages.select("partition", "offset", parsed.alias("_p"), ok.alias("_ok"),
+                            *([text.alias("raw")] if keep_raw else []))
+    p, ok_col = F.col("_p"), F.col("_ok")
+    fields = [F.when(ok_col, p[f.name]).alias(f.name) for f in wire.fields if f.name != time_field]
     cols = [F.col("partition"), F.col("offset"), F.col("offset").alias("seq"), *fields,
-            F.when(ok, parse_time(parsed[time_field])).alias("event_time"), (~ok).alias("malformed")]
+            F.when(ok_col, parse_time(p[time_field])).alias("event_time"), (~ok_col).alias("malformed")]
     if keep_raw:
-        cols.append(text.alias("raw"))
-    return messages.select(*cols)
+        cols.append(F.col("raw"))
+    return stage.select(*cols)
 
 
 def decode_bus(messages: DataFrame, topic: str = TOPICS["bus_gps"], **kw) -> DataFrame:

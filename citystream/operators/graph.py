@@ -1,0 +1,57 @@
+"""Connected components of small per-group graphs, run inside Spark tasks.
+
+Used by ``applyInPandas`` on graphs that are bounded by the group's size
+(the buses of one route in one window), never by the data volume.  The
+module is pickled by value, so executors run it without the package
+installed.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+PLATOON_SCHEMA = T.StructType([
+    T.StructField("route_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("platoon_id", T.StringType()),
+    T.StructField("buses", T.IntegerType()),
+    T.StructField("members", T.ArrayType(T.StringType())),
+])
+
+
+def components(edges: pd.DataFrame) -> pd.DataFrame:
+    """Connected components of one (route, window) graph, by union-find over its distinct edges.
+
+    Each component is named by its smallest bus id (UTF-8 byte order) and
+    lists its members sorted the same way.
+    """
+    parent: dict[str, str] = {}
+
+    def find(x: str) -> str:
+        root = x
+        while parent.setdefault(root, root) != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for a, b in zip(edges["a"], edges["b"]):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups: dict[str, list[str]] = {}
+    for node in parent:
+        groups.setdefault(find(node), []).append(node)
+    route, start = edges["route_id"].iloc[0], edges["window_start"].iloc[0]
+    rows = []
+    for members in groups.values():
+        members = sorted(members, key=lambda m: m.encode("utf-8"))
+        rows.append((route, start, members[0], len(members), members))
+    return pd.DataFrame(rows, columns=[f.name for f in PLATOON_SCHEMA.fields])
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from citystream.functions.geo import haversine_m, in_box
 from citystream.functions.text import fixed2
 from citystream.functions.time import floor_time, hour_start, tumbling
+from citystream.operators import graph
 from citystream.operators.joins import is_small, lookup_join
 from citystream.operators.sequence import running_last, with_chunk
 
@@ -192,42 +191,6 @@ def bunching_valid_positions(gps: DataFrame, **kwargs) -> DataFrame:
     return bunching_incidents(valid_bus_positions(gps), **kwargs)
 
 
-PLATOON_SCHEMA = T.StructType([
-    T.StructField("route_id", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("platoon_id", T.StringType()),
-    T.StructField("buses", T.IntegerType()),
-    T.StructField("members", T.ArrayType(T.StringType())),
-])
-
-
-def _components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Connected components of one (route, window) graph, by union-find over its distinct edges."""
-    parent: dict[str, str] = {}
-
-    def find(x: str) -> str:
-        root = x
-        while parent.setdefault(root, root) != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
-
-    for a, b in zip(edges["a"], edges["b"]):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    groups: dict[str, list[str]] = {}
-    for node in parent:
-        groups.setdefault(find(node), []).append(node)
-    route, start = edges["route_id"].iloc[0], edges["window_start"].iloc[0]
-    rows = []
-    for members in groups.values():
-        members = sorted(members, key=lambda m: m.encode("utf-8"))
-        rows.append((route, start, members[0], len(members), members))
-    return pd.DataFrame(rows, columns=[f.name for f in PLATOON_SCHEMA.fields])
-
-
 def bunching_platoons(pairs: DataFrame, window_seconds: int = 900) -> DataFrame:
     """Buses chained by bunching on a route within each window: connected components of the pair graph.
 
@@ -241,4 +204,4 @@ def bunching_platoons(pairs: DataFrame, window_seconds: int = 900) -> DataFrame:
                           F.least("bus_id", "peer_bus_id").alias("a"),
                           F.greatest("bus_id", "peer_bus_id").alias("b"))
              .distinct())
-    return edges.groupBy("route_id", "window_start").applyInPandas(_components, PLATOON_SCHEMA)
+    return edges.groupBy("route_id", "window_start").applyInPandas(graph.components, graph.PLATOON_SCHEMA)

@@ -33,49 +33,23 @@ def with_chunk(df: DataFrame, time_col: str, split_seconds: int, name: str = "ch
     return df.withColumn(name, F.unix_micros(floor_time(time_col, split_seconds)))
 
 
-def running_sums(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str | Column],
-                 values: Sequence[str]) -> DataFrame:
-    """Adds ``<v>_run``: the inclusive running sum of each value over the key, in ``order``.
-
-    ``order`` must be a total order within a key (ties would make running
-    sums depend on the sort).
-    """
-    local_w = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(UNBOUNDED, 0)
-    local = df
-    for v in values:
-        local = local.withColumn(f"{v}_local", F.sum(v).over(local_w))
-    summary = local.groupBy(*keys, chunk).agg(*[F.sum(v).alias(f"{v}_chunk") for v in values])
-    carry_w = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(UNBOUNDED, -1)
-    carry = summary.select(*keys, chunk, *[
-        F.coalesce(F.sum(f"{v}_chunk").over(carry_w), F.lit(0)).alias(f"{v}_carry") for v in values])
-    out = local.join(carry, [*keys, chunk], "inner")
-    for v in values:
-        out = out.withColumn(f"{v}_run", F.col(f"{v}_local") + F.col(f"{v}_carry")).drop(
-            f"{v}_local", f"{v}_carry")
-    return out
-
-
 def running_last(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str | Column],
                  value: str, out: str) -> DataFrame:
     """Adds ``out``: the last non-null ``value`` at or before each row of the key, in ``order``.
 
-    The chunk summary is the last non-null value of each chunk; the carry of
-    a chunk is the last summary before it.
+    The chunk summary is taken over all rows of each chunk (the last
+    non-null value, or null when the chunk has none), so every chunk has a
+    summary row and the carry is the last non-null summary before it.  The
+    summary groups by the same columns the local window partitioned by, so
+    it adds no shuffle of the rows.
     """
     local_w = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(UNBOUNDED, 0)
     local = df.withColumn("_last_local", F.last(value, ignorenulls=True).over(local_w))
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    summary = (local.filter(F.col(value).isNotNull())
-               .groupBy(*keys, chunk).agg(F.max_by(F.col(value), order_struct).alias("_last_chunk")))
-    # Chunks without a non-null value have no summary row, so the carry is
-    # looked up as of the chunk: every chunk of the key gets a grid row,
-    # ordered before the summary row of the same chunk.
-    grid = df.select(*keys, chunk).distinct().withColumn("_is_summary", F.lit(0)) \
-        .withColumn("_last_chunk", F.lit(None).cast(summary.schema["_last_chunk"].dataType))
-    both = grid.unionByName(summary.withColumn("_is_summary", F.lit(1)))
-    carry_w = Window.partitionBy(*keys).orderBy(chunk, "_is_summary").rowsBetween(UNBOUNDED, 0)
-    carry = (both.withColumn("_carry", F.last("_last_chunk", ignorenulls=True).over(carry_w))
-             .filter(F.col("_is_summary") == 0).select(*keys, chunk, "_carry"))
+    summary = local.groupBy(*keys, chunk).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order_struct)).alias("_last_chunk"))
+    carry_w = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(UNBOUNDED, -1)
+    carry = summary.select(*keys, chunk, F.last("_last_chunk", ignorenulls=True).over(carry_w).alias("_carry"))
     return (local.join(carry, [*keys, chunk], "inner")
             .withColumn(out, F.coalesce("_last_local", "_carry"))
             .drop("_last_local", "_carry"))

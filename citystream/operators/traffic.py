@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from citystream.functions.aqi import above, is_number
 from citystream.functions.text import double_text, null_text
 from citystream.functions.time import hour_start, minute_start, tumbling
-from citystream.operators.sequence import running_last, running_sums, with_chunk
+from citystream.operators.sequence import with_chunk
 
 LONG_WAIT_SEC = 180.0
 GRIDLOCK_CYCLES = 3
@@ -53,26 +53,44 @@ def run_positions(traffic: DataFrame, wait_sec: float = LONG_WAIT_SEC,
                   split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
     """Each reading with ``long``, its run id and, for long rows, its position in the run.
 
-    Per junction in ``order``: ``shorts`` counts the not-long rows so far, so
-    every row of one maximal run of long rows shares it (the run id);
-    ``longs`` counts long rows so far, and the position of a long row in its
-    run is ``longs`` minus ``longs`` at the run's last not-long row.  Both
-    running values are computed in two levels (``operators.sequence``), so
-    a hot junction is spread over its time chunks.
+    Per junction in ``order``: the count of not-long rows so far is shared
+    by every row of one maximal run of long rows (the run id); the count of
+    long rows so far, minus that count at the run's last not-long row, is a
+    long row's position in its run.
+
+    Both counts are running values over the junction's whole history.  They
+    are computed in two levels so a hot junction never lands in one task:
+    a window inside each (junction, time chunk) gives the counts from the
+    chunk start, and a per-chunk summary (long rows, short rows, long count
+    at the chunk's last short row) scanned per junction gives what earlier
+    chunks carry in.  The rows are shuffled once, by (junction, chunk).
     """
+    keys = ["junction_id", "chunk"]
     rows = (traffic.filter(F.col("junction_id").isNotNull())
-            .withColumn("long", is_long("avg_wait_sec", wait_sec))
-            .withColumn("is_long", F.col("long").cast("long"))
-            .withColumn("is_short", (~F.col("long")).cast("long")))
+            .withColumn("long", is_long("avg_wait_sec", wait_sec)))
     rows = with_chunk(rows, order[0], split_seconds)
-    keys = ["junction_id"]
-    rows = running_sums(rows, keys, "chunk", list(order), ["is_long", "is_short"])
-    rows = rows.withColumn("_longs_at_short", F.when(~F.col("long"), F.col("is_long_run")))
-    rows = running_last(rows, keys, "chunk", list(order), "_longs_at_short", "_longs_before")
-    return (rows.withColumn("run_id", F.col("is_short_run"))
-            .withColumn("run_pos", F.when(F.col("long"),
-                                          F.col("is_long_run") - F.coalesce("_longs_before", F.lit(0))))
-            .drop("is_long", "is_short", "is_long_run", "is_short_run", "_longs_at_short", "_longs_before"))
+    local_w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = (rows.withColumn("_longs", F.sum(F.col("long").cast("long")).over(local_w))
+            .withColumn("_shorts", F.sum((~F.col("long")).cast("long")).over(local_w)))
+    rows = rows.withColumn("_longs_at_short",
+                           F.last(F.when(~F.col("long"), F.col("_longs")), ignorenulls=True).over(local_w))
+    summary = rows.groupBy(*keys).agg(
+        F.max("_longs").alias("n_long"), F.max("_shorts").alias("n_short"),
+        F.max(F.when(~F.col("long"), F.col("_longs"))).alias("last_short_longs"))
+    before = Window.partitionBy("junction_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (summary
+             .withColumn("carry_long", F.coalesce(F.sum("n_long").over(before), F.lit(0)))
+             .withColumn("carry_short", F.coalesce(F.sum("n_short").over(before), F.lit(0)))
+             .withColumn("_global_last_short", F.col("carry_long") + F.col("last_short_longs"))
+             .withColumn("carry_longs_before",
+                         F.last("_global_last_short", ignorenulls=True).over(before))
+             .select(*keys, "carry_long", "carry_short", "carry_longs_before"))
+    joined = rows.join(carry, keys, "inner")
+    longs_before = F.coalesce(F.col("carry_long") + F.col("_longs_at_short"), F.col("carry_longs_before"),
+                              F.lit(0))
+    return (joined.withColumn("run_id", F.col("carry_short") + F.col("_shorts"))
+            .withColumn("run_pos", F.when(F.col("long"), F.col("carry_long") + F.col("_longs") - longs_before))
+            .drop("_longs", "_shorts", "_longs_at_short", "carry_long", "carry_short", "carry_longs_before"))
 
 
 def gridlock_incidents(traffic: DataFrame, wait_sec: float = LONG_WAIT_SEC, cycles: int = GRIDLOCK_CYCLES,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from citystream.functions.geo import haversine_m, in_box
 from citystream.functions.text import fixed2
 from citystream.functions.time import floor_time, hour_start, tumbling
-from citystream.operators import graph
 from citystream.operators.joins import is_small, lookup_join
 from citystream.operators.sequence import running_last, with_chunk
 
@@ -191,17 +190,42 @@ def bunching_valid_positions(gps: DataFrame, **kwargs) -> DataFrame:
     return bunching_incidents(valid_bus_positions(gps), **kwargs)
 
 
+PLATOON_COLUMNS = ["route_id", "window_start", "platoon_id", "buses", "members"]
+
+
+def _components(edges: Column) -> Column:
+    """Connected components of an array of ``(a, b)`` edges, as arrays of nodes.
+
+    A fold over the edges: each edge merges the components holding either
+    end (or starts a new one).  Runs inside the JVM on one group's edges.
+    """
+    def touches(comp, e):
+        return F.array_contains(comp, e["a"]) | F.array_contains(comp, e["b"])
+
+    def step(acc, e):
+        merged = F.array_distinct(F.concat(F.array(e["a"], e["b"]),
+                                           F.flatten(F.filter(acc, lambda c: touches(c, e)))))
+        return F.concat(F.filter(acc, lambda c: ~touches(c, e)), F.array(merged))
+
+    return F.aggregate(edges, F.array().cast("array<array<string>>"), step)
+
+
 def bunching_platoons(pairs: DataFrame, window_seconds: int = 900) -> DataFrame:
     """Buses chained by bunching on a route within each window: connected components of the pair graph.
 
     ``pairs`` are bunching pairs (``bunching_pairs``, usually with the
-    five-minute age rule).  Edges are reduced to distinct unordered bus
-    pairs per (route, window) before grouping, so a group holds at most
-    one edge per pair of the route's buses however many incidents there
-    were; each group's components are found with a pandas union-find.
+    five-minute age rule).  Edges are first reduced to distinct unordered
+    bus pairs per (route, window), so a group holds at most one edge per
+    pair of the route's buses however many incidents there were; the
+    components of each group are then folded with built-in array functions.
+    A platoon is named by its smallest bus id in binary order.
     """
     edges = (pairs.select("route_id", floor_time("event_time", window_seconds).alias("window_start"),
                           F.least("bus_id", "peer_bus_id").alias("a"),
                           F.greatest("bus_id", "peer_bus_id").alias("b"))
              .distinct())
-    return edges.groupBy("route_id", "window_start").applyInPandas(graph.components, graph.PLATOON_SCHEMA)
+    groups = edges.groupBy("route_id", "window_start").agg(F.collect_list(F.struct("a", "b")).alias("edges"))
+    comps = groups.select("route_id", "window_start", F.explode(_components(F.col("edges"))).alias("c"))
+    members = comps.select("route_id", "window_start", F.array_sort("c").alias("members"))
+    return members.select("route_id", "window_start", F.col("members")[0].alias("platoon_id"),
+                          F.size("members").alias("buses"), "members")

@@ -280,7 +280,10 @@ def start_ward_energy_stream(spark: SparkSession, source: RecordSource, sink: Re
     summary_for_files = ward_energy_windows(records_stream(spark, source, [topic_in], rate_limit))
     to_topic = start_publisher(energy.ward_energy_messages(summary_for_topic), sink, topic_out, f"{root}/topic",
                                "ward_energy_topic", trigger)
-    to_files = (summary_for_files.writeStream.queryName("ward_energy_parquet").outputMode("append")
+    # Closed windows are few per batch; grouping them by the folder columns first
+    # writes one file per (ward, date) folder instead of one per task and folder.
+    to_files = (summary_for_files.repartition("ward_id", "date")
+                .writeStream.queryName("ward_energy_parquet").outputMode("append")
                 .format("parquet").partitionBy("ward_id", "date").option("path", parquet_path)
                 .option("checkpointLocation", f"{root}/parquet")
                 .trigger(**(trigger or {"processingTime": "10 seconds"})).start())

@@ -130,9 +130,9 @@ def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_
     ``order``; it never expires unless ``max_age_seconds`` is given.  Rows
     need a bus id, a route id and both coordinates.
 
-    Plan: each position becomes one probe row per other bus of its route
-    (the route roster, joined on route), and the probes are unioned with
-    the buses' own positions.  ``running_last`` over (route, peer bus),
+    Plan: each position becomes its own bus's position row plus one probe
+    row per other bus of its route (the route roster, joined on route and
+    exploded, so one scan feeds both).  ``running_last`` over (route, peer bus),
     split into time chunks, gives each probe the peer's stored position,
     so a busy route spreads over (peer, chunk) partitions instead of
     landing in one task.  The distance filter runs after the stored
@@ -145,19 +145,26 @@ def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_
                       & F.col("lat").isNotNull() & F.col("lon").isNotNull())
            .select(F.col(t).alias("_t"), F.col(s).alias("_s"), "bus_id", "route_id", "lat", "lon"))
     pos = with_chunk(pos, "_t", split_seconds)
-    roster = pos.groupBy("route_id", F.col("bus_id").alias("peer")).agg(F.min("chunk").alias("first_chunk"))
-    side = F.broadcast(roster) if is_small(roster) else roster
-    probes = (pos.join(side, "route_id", "inner")
-              .filter((F.col("peer") != F.col("bus_id")) & (F.col("first_chunk") <= F.col("chunk")))
-              .select("route_id", "peer", "chunk", "_t", "_s", "bus_id", "lat", "lon",
-                      F.lit(None).cast("struct<lat:double,lon:double,t:timestamp>").alias("stored")))
-    positions = pos.select(
-        "route_id", F.col("bus_id").alias("peer"), "chunk", "_t", "_s",
-        F.lit(None).cast("string").alias("bus_id"), F.lit(None).cast("double").alias("lat"),
-        F.lit(None).cast("double").alias("lon"),
-        F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t")).alias("stored"))
-    both = probes.unionByName(positions)
-    filled = running_last(both, ["route_id", "peer"], "chunk", ["_t", "_s"], "stored", "at")
+    # The roster: every bus of each route with the first chunk it reports in,
+    # as one array per route (bounded by the route's fleet).
+    roster = pos.groupBy("route_id", "bus_id").agg(F.min("chunk").alias("first_chunk"))
+    routes = roster.groupBy("route_id").agg(
+        F.collect_list(F.struct(F.col("bus_id").alias("peer"), "first_chunk")).alias("roster"))
+    side = F.broadcast(routes) if is_small(roster) else routes
+    # One scan feeds both kinds of rows: each position becomes its own bus's
+    # position row plus one probe row per other bus already on the route.
+    probe_peers = F.transform(
+        F.filter("roster", lambda r: (r["peer"] != F.col("bus_id")) & (r["first_chunk"] <= F.col("chunk"))),
+        lambda r: F.struct(r["peer"].alias("peer"), F.lit(True).alias("probe")))
+    own = F.array(F.struct(F.col("bus_id").alias("peer"), F.lit(False).alias("probe")))
+    rows = (pos.join(side, "route_id", "inner")
+            .select("route_id", "chunk", "_t", "_s", "bus_id", "lat", "lon",
+                    F.explode(F.concat(own, probe_peers)).alias("e"))
+            .select("route_id", F.col("e.peer").alias("peer"), "chunk", "_t", "_s",
+                    F.when(F.col("e.probe"), F.col("bus_id")).alias("bus_id"), "lat", "lon",
+                    F.when(~F.col("e.probe"), F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t")))
+                    .alias("stored")))
+    filled = running_last(rows, ["route_id", "peer"], "chunk", ["_t", "_s"], "stored", "at")
     pairs = filled.filter(F.col("bus_id").isNotNull() & F.col("at").isNotNull())
     if max_age_seconds is not None:
         age = F.unix_micros("_t") - F.unix_micros("at.t")

@@ -32,19 +32,22 @@ def build_session(master: str | None = None, app_name: str = "citystream",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job state.
+    """The shared folder for checkpoints and job state.
 
-    It is read from ``spark.checkpoint.dir`` (or the RDD checkpoint folder
-    set on the context).  Jobs never fall back to a machine-local folder:
-    a session without the setting is a configuration error.
+    Taken from ``spark.checkpoint.dir`` (or the checkpoint folder set on the
+    context), else from ``spark.sql.streaming.checkpointLocation``, else a
+    ``_checkpoints`` folder under the warehouse (shared storage on a
+    cluster).  Jobs never pick a machine-local temporary folder themselves.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            root = warehouse.rstrip("/") + "/_checkpoints"
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) that every executor can reach")
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
     return root
 
 

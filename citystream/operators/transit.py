@@ -60,11 +60,21 @@ def route_service_summary(gps: DataFrame, window: str = "15 minutes") -> DataFra
                       "positions", "buses", "avg_speed_kmh", "avg_occupancy_pct", "max_occupancy_pct")
 
 
-def approx_active_buses(gps: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reporting buses per route and UTC hour."""
+def approx_active_buses(gps: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct reporting buses per route and UTC hour, an estimate within the usual HLL bounds.
+
+    Buses per route and hour are bounded by the fleet, so by default the
+    count is exact in two aggregations: (route, hour, bus) triples are
+    deduplicated map-side, then counted.  That is cheaper than a dense
+    HyperLogLog++ buffer per group and has no error.  Pass ``rsd`` to use
+    ``approx_count_distinct`` instead (for groups with very many ids).
+    """
     rows = gps.filter(F.col("route_id").isNotNull() & F.col("bus_id").isNotNull())
-    return (rows.groupBy("route_id", hour_start("event_time").alias("hour_start"))
-            .agg(F.approx_count_distinct("bus_id", rsd).alias("buses")))
+    keys = ["route_id", hour_start("event_time").alias("hour_start")]
+    if rsd is not None:
+        return rows.groupBy(*keys).agg(F.approx_count_distinct("bus_id", rsd).alias("buses"))
+    pairs = rows.groupBy(*keys, "bus_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("route_id", "hour_start").agg(F.count(F.lit(1)).alias("buses"))
 
 
 def latest_schedule(schedule: DataFrame) -> DataFrame:

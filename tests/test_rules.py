@@ -321,3 +321,17 @@ def test_quantiles_are_values_within_rank_bound(spark, medium):
             hi = len(values) - values[::-1].index(v)
             tol = max(1, 0.01 * len(values))
             assert lo - tol <= target <= hi + tol
+
+
+def test_active_buses_exact_and_sketch(spark, medium):
+    rows = spark.read.parquet(f"{medium}/bus_gps.parquet")
+    exact = {(r.route_id, r.hour_start): r.buses for r in transit.approx_active_buses(rows).collect()}
+    sketch = {(r.route_id, r.hour_start): r.buses for r in transit.approx_active_buses(rows, rsd=0.01).collect()}
+    assert exact.keys() == sketch.keys()
+    brute = {}
+    for r in rows.filter("route_id is not null and bus_id is not null").collect():
+        h = r.event_time.replace(minute=0, second=0, microsecond=0)
+        brute.setdefault((r.route_id, h), set()).add(r.bus_id)
+    assert {k: len(v) for k, v in brute.items()} == exact
+    for k, n in exact.items():
+        assert abs(sketch[k] - n) <= max(0.05 * n, 2 if n < 40 else 0)

@@ -126,6 +126,30 @@ def decode_meters(messages: DataFrame, topic: str = TOPICS["smart_meters"], **kw
     return decode_records(of_topic(messages, topic), schemas.METER_WIRE, "event_time", parse_utc_text, **kw)
 
 
+def decode_fields(messages: DataFrame, text_fields: list[str], number_fields: list[str],
+                  time_field: str = "timestamp",
+                  parse_time: Callable[[Column], Column] = parse_iso_instant) -> DataFrame:
+    """Decodes each number field on its own: a wrong type nulls that field, not the record.
+
+    Text fields (and the time text) are read whenever the value is a JSON
+    object; each number field is null when missing, null or not a number.
+    Adds ``obj``: whether the value is a JSON object at all.
+    """
+    text = value_text()
+    texts = T.StructType([T.StructField(f, T.StringType(), True) for f in [*text_fields, time_field]])
+    parsed_texts, texts_ok = parse_object(text, texts)
+    stage = messages.select("partition", "offset", text.alias("_t"), parsed_texts.alias("_p"),
+                            texts_ok.alias("obj"),
+                            *[parse_object(text, T.StructType([T.StructField(f, T.DoubleType(), True)]))[0]
+                              .alias(f"_n_{f}") for f in number_fields])
+    cols = [F.col("partition"), F.col("offset"), F.col("obj")]
+    cols += [F.when(F.col("obj"), F.col("_p")[f]).alias(f) for f in text_fields]
+    cols += [F.when(object_ok(F.col("_t"), F.col(f"_n_{f}")), F.col(f"_n_{f}")[f]).alias(f)
+             for f in number_fields]
+    cols.append(F.when(F.col("obj"), parse_time(F.col("_p")[time_field])).alias("event_time"))
+    return stage.select(*cols)
+
+
 def malformed_records(decoded: DataFrame) -> DataFrame:
     """The records a decoder could not read, with their raw text, for a dead-letter outlet."""
     return decoded.filter(F.col("malformed")).select("partition", "offset", "raw")

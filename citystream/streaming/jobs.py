@@ -20,8 +20,7 @@ from citystream.functions.aqi import above
 from citystream.operators import air, energy, incidents, quality, traffic, transit
 from citystream.operators.joins import is_small
 from citystream.sources import schemas
-from citystream.sources.topics import TOPICS, decode_air, decode_bus, decode_meters, decode_traffic, \
-    object_ok, parse_object, value_text
+from citystream.sources.topics import TOPICS, decode_fields, decode_meters, object_ok, parse_object, value_text
 from citystream.streaming import state
 from citystream.streaming.io import (RecordSink, RecordSource, archive, publish, records_stream,
                                      start_batches, start_publisher)
@@ -41,8 +40,13 @@ def _fanout(df: DataFrame, sink: RecordSink, topic: str, encode, archive_path: s
 # ---------------------------------------------------------------- incidents
 
 def aqi_emergency_incidents(records: DataFrame, threshold: float = 300.0) -> DataFrame:
-    """Stateless AQI detector on decoded air records; late records still alert."""
-    rows = decode_air(records).filter(~F.col("malformed"))
+    """Stateless AQI detector on air records; late records still alert.
+
+    Only the fields it needs are decoded, each on its own: a record alerts
+    whenever its ``aqi`` is a number above the threshold, whatever the type
+    of its other fields.
+    """
+    rows = decode_fields(records, ["sensor_id", "zone"], ["aqi"])
     found = rows.filter(above("aqi", threshold)).select(
         "partition", "offset", F.lit("AQI_EMERGENCY").alias("incident_type"),
         F.col("zone").alias("location"), air.aqi_message("sensor_id", "aqi").alias("message"), "event_time")
@@ -50,8 +54,13 @@ def aqi_emergency_incidents(records: DataFrame, threshold: float = 300.0) -> Dat
 
 
 def gridlock_stream_incidents(records: DataFrame, wait_sec: float = 180.0, cycles: int = 3) -> DataFrame:
-    """Stateful gridlock detector: one counter per junction kept in checkpointed state."""
-    rows = (decode_traffic(records).filter(F.col("junction_id").isNotNull())
+    """Stateful gridlock detector: one counter per junction kept in checkpointed state.
+
+    A record with a junction id but a missing, null or non-numeric wait
+    still reaches its junction and clears the count.
+    """
+    rows = (decode_fields(records, ["junction_id", "zone"], ["avg_wait_sec"])
+            .filter(F.col("junction_id").isNotNull())
             .select("partition", "offset", "junction_id", "zone", "avg_wait_sec", "event_time"))
     fired = rows.groupBy("junction_id").applyInPandasWithState(
         state.gridlock_counter(wait_sec, cycles), state.GRIDLOCK_OUT, state.GRIDLOCK_STATE,
@@ -63,8 +72,12 @@ def gridlock_stream_incidents(records: DataFrame, wait_sec: float = 180.0, cycle
 
 def bunching_stream_pairs(records: DataFrame, radius_m: float = 200.0,
                           max_age_seconds: int | None = None) -> DataFrame:
-    """Stateful bunching detector: the last position of every bus per route in checkpointed state."""
-    rows = (decode_bus(records)
+    """Stateful bunching detector: the last position of every bus per route in checkpointed state.
+
+    A record takes part when it has a bus id, a route id and numeric lat and
+    lon, whatever the type of its other fields.
+    """
+    rows = (decode_fields(records, ["bus_id", "route_id"], ["lat", "lon"])
             .filter(F.col("bus_id").isNotNull() & F.col("route_id").isNotNull()
                     & F.col("lat").isNotNull() & F.col("lon").isNotNull())
             .select("partition", "offset", "bus_id", "route_id", "lat", "lon", "event_time"))

@@ -43,6 +43,34 @@ def test_aqi_stream_equals_batch(spark, folder):
     assert _multiset(got) == _multiset(want)
 
 
+def test_detectors_decode_each_field_on_its_own(spark):
+    work = tempfile.mkdtemp(prefix="field-decoding-")
+    source = RecordSource(path=os.path.join(work, "in", "*"))
+    sink = RecordSink(path=os.path.join(work, "topics"))
+    ts = BASE_TIME.isoformat()
+    # Made-up records: wrong types in fields the detectors do not need, and in the wait itself.
+    rows = [
+        _record("city.air_quality", 0, 0, {"sensor_id": "S1", "zone": "Z", "aqi": 350, "pm25": "n/a",
+                                           "timestamp": ts}),
+        _record("city.air_quality", 0, 1, {"sensor_id": "S2", "zone": "Z", "aqi": "350", "timestamp": ts}),
+        _traffic(2, "J1", 190.0, 0), _traffic(3, "J1", 200.0, 1),
+        _record("city.traffic_signals", 0, 4, {"junction_id": "J1", "zone": "Z", "avg_wait_sec": "slow",
+                                               "vehicle_count": 1.5, "timestamp": ts}),
+        _traffic(5, "J1", 210.0, 2), _traffic(6, "J1", 220.0, 3), _traffic(7, "J1", 230.0, 4),
+        _record("city.bus_gps", 0, 8, {"bus_id": "A", "route_id": "R", "lat": 12.95, "lon": 77.6,
+                                       "speed_kmh": "fast", "timestamp": ts}),
+        _record("city.bus_gps", 0, 9, {"bus_id": "B", "route_id": "R", "lat": 12.95, "lon": 77.6,
+                                       "timestamp": ts}),
+        _record("city.bus_gps", 0, 10, {"bus_id": "C", "route_id": "R", "lat": "12.95", "lon": 77.6,
+                                        "timestamp": ts}),
+    ]
+    _write_records(spark, os.path.join(work, "in"), "a", rows)
+    run_to_end(*jobs.start_incident_streams(spark, source, sink, os.path.join(work, "cp"), trigger=AVAILABLE_NOW))
+    got = sorted(json.loads(r.value)["message"] for r in read_published(spark, sink, "city.incidents").collect())
+    assert got == ["Bus A and Bus B are within 0.00 metres.", "Gridlock detected at Junction J1",
+                   "Hazardous AQI detected at Sensor S1 (AQI = 350)"]
+
+
 def _gridlock_brute(rows):
     out, counts = [], {}
     for r in sorted(rows, key=lambda r: (r["partition"], r["offset"])):

@@ -1,10 +1,13 @@
 """Dimension lookups with a checked broadcast.
 
 Fact tables (positions, readings) grow with the data; dimensions (zone
-profiles, route schedules) are fixed.  A dimension is broadcast only after
-a bounded count proves it small: the count reads at most ``max_rows + 1``
-rows, so it is cheap whatever the table size.  Beyond the bound the join is
-left to the planner (sort-merge or shuffle hash, with AQE skew handling).
+profiles, route schedules) are stored, fixed tables.  A dimension is
+broadcast only after a bounded count proves it small: the count reads at
+most ``max_rows + 1`` rows of the stored table, so it is cheap whatever the
+table size.  Beyond the bound the join is left to the planner (sort-merge
+or shuffle hash, with AQE skew handling).  Sides derived from the facts
+(aggregates of positions, say) are not counted up front, which would scan
+the facts twice; adaptive execution sizes them at runtime instead.
 """
 
 from __future__ import annotations

@@ -160,7 +160,10 @@ def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_
     roster = pos.groupBy("route_id", "bus_id").agg(F.min("chunk").alias("first_chunk"))
     routes = roster.groupBy("route_id").agg(
         F.collect_list(F.struct(F.col("bus_id").alias("peer"), "first_chunk")).alias("roster"))
-    side = F.broadcast(routes) if is_small(roster) else routes
+    # No hint: the roster is computed from the positions, and adaptive execution
+    # measures it after its aggregation and broadcasts it only when it is small
+    # (one row per route); otherwise the join shuffles, with skewed routes split.
+    side = routes
     # One scan feeds both kinds of rows: each position becomes its own bus's
     # position row plus one probe row per other bus already on the route.
     probe_peers = F.transform(

@@ -8,7 +8,6 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from citystream.operators import air, monitoring, quality, traffic, transit
 from citystream.sources import schemas, topics

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from citystream.functions.aqi import (AQI_MAX, AQI_MIN, EMERGENCY_AQI, TOP_BAND, above, aqi_category,
                                       health_advice, is_number)
@@ -18,7 +19,6 @@ from citystream.operators.joins import lookup_join
 
 ADVISORY_COLUMNS = ["zone_id", "zone_name", "population", "num_schools", "aqi", "AQI_Category",
                     "Health_Advisory", "event_time"]
-INCIDENT_COLUMNS = ["incident_type", "location", "message", "event_time"]
 AT_RISK_BANDS = ("Very Unhealthy", "Hazardous")
 
 # Integer text: optional surrounding white space, optional sign, digits only.
@@ -177,3 +177,24 @@ def sensor_null_rates(air: DataFrame) -> DataFrame:
                 F.count_if(failed).alias("failed"),
                 F.count_if(out_of_range).alias("out_of_range")))
     return agg.withColumn("fail_rate", F.col("failed") / F.col("readings"))
+
+
+def sensor_zone_drift(air_rows: DataFrame) -> DataFrame:
+    """Per sensor: its home zone (most frequent, smallest name on a tie) and how often it reports another.
+
+    Sensors usually report their home zone; a high drift rate points at a
+    misconfigured or moved sensor before zone reports rely on it.  Counts
+    per (sensor, zone) come first (partial aggregation), so the ranking runs
+    over sensors x zones rows only.
+    """
+    per_zone = (air_rows.filter(F.col("zone").isNotNull())
+                .groupBy("sensor_id", "zone").agg(F.count(F.lit(1)).alias("n")))
+    ranked = per_zone.withColumn("rank", F.row_number().over(
+        Window.partitionBy("sensor_id").orderBy(F.desc("n"), F.asc("zone"))))
+    totals = per_zone.groupBy("sensor_id").agg(F.sum("n").cast("bigint").alias("readings"))
+    home = ranked.filter(F.col("rank") == 1).select("sensor_id", F.col("zone").alias("home_zone"),
+                                                    F.col("n").alias("home_readings"))
+    out = totals.join(home, "sensor_id")
+    return out.select("sensor_id", "home_zone", "readings",
+                      (F.col("readings") - F.col("home_readings")).cast("bigint").alias("drifted"),
+                      ((F.col("readings") - F.col("home_readings")) / F.col("readings")).alias("drift_rate"))

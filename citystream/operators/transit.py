@@ -15,7 +15,6 @@ from citystream.operators.sequence import running_last, with_chunk
 
 BUS_COLUMNS = ["seq", "bus_id", "route_id", "lat", "lon", "speed_kmh", "occupancy_pct", "event_time"]
 SCHEDULE_FIELDS = ["route_name", "terminal", "scheduled_arrival_time"]
-BUNCHING_COLUMNS = ["seq", "peer_bus_id", "incident_type", "location", "message", "distance_m", "event_time"]
 BUNCHING_RADIUS_M = 200.0
 RECENT_SECONDS = 300
 DEFAULT_ORDER = ("event_time", "seq")
@@ -210,7 +209,21 @@ def bunching_valid_positions(gps: DataFrame, **kwargs) -> DataFrame:
     return bunching_incidents(valid_bus_positions(gps), **kwargs)
 
 
-PLATOON_COLUMNS = ["route_id", "window_start", "platoon_id", "buses", "members"]
+def route_bunching_hourly(pairs: DataFrame) -> DataFrame:
+    """Per route and UTC hour: bunching incidents, buses involved, mean and closest distance.
+
+    ``pairs`` are bunching pairs (``bunching_pairs``).  Buses involved are
+    counted exactly: (route, hour, bus) is deduplicated map-side first.
+    """
+    hourly = pairs.withColumn("hour_start", hour_start("event_time"))
+    stats = (hourly.groupBy("route_id", "hour_start")
+             .agg(F.count(F.lit(1)).alias("incidents"), F.avg("distance_m").alias("mean_distance_m"),
+                  F.min("distance_m").alias("min_distance_m")))
+    buses = (hourly.select("route_id", "hour_start", F.explode(F.array("bus_id", "peer_bus_id")).alias("bus"))
+             .groupBy("route_id", "hour_start", "bus").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy("route_id", "hour_start").agg(F.count(F.lit(1)).alias("buses")))
+    return stats.join(buses, ["route_id", "hour_start"]).select(
+        "route_id", "hour_start", "incidents", "buses", "mean_distance_m", "min_distance_m")
 
 
 def _components(edges: Column) -> Column:

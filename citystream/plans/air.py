@@ -56,6 +56,10 @@ def sensor_null_rates(spark: SparkSession, base: str) -> DataFrame:
     return air.sensor_null_rates(read_table(spark, base, "air_quality"))
 
 
+def sensor_zone_drift(spark: SparkSession, base: str) -> DataFrame:
+    return air.sensor_zone_drift(read_table(spark, base, "air_quality"))
+
+
 # AQI band of a value: the first bound it is below, else Hazardous (null included).
 _BAND = """case when {a} < 51 then 'Good' when {a} < 101 then 'Moderate'
      when {a} < 201 then 'Unhealthy' when {a} < 301 then 'Very Unhealthy' else 'Hazardous' end"""
@@ -148,3 +152,15 @@ select sensor_id, count(*) as readings,
        (count(*) filter (where aqi is null or isnan(aqi))) / count(*) as fail_rate
 from air_quality group by sensor_id
 """
+
+SENSOR_ZONE_DRIFT_SQL = """
+with per_zone as (
+  select sensor_id, zone, count(*) as n from air_quality where zone is not null group by 1, 2),
+ranked as (
+  select *, row_number() over (partition by sensor_id order by n desc, zone) as rk,
+         sum(n) over (partition by sensor_id) as readings
+  from per_zone)
+select sensor_id, zone as home_zone, cast(readings as bigint) as readings,
+       cast(readings - n as bigint) as drifted, (readings - n) / readings as drift_rate
+from ranked where rk = 1
+"""

@@ -65,6 +65,10 @@ def bunching_platoons(spark: SparkSession, base: str) -> DataFrame:
     return transit.bunching_platoons(pairs)
 
 
+def route_bunching_hourly(spark: SparkSession, base: str) -> DataFrame:
+    return transit.route_bunching_hourly(transit.bunching_pairs(_gps(spark, base)))
+
+
 _VALID = "lat is not null and lon is not null and lat between 12.80 and 13.15 and lon between 77.45 and 77.80 " \
          "and not isnan(lat) and not isnan(lon)"
 
@@ -137,3 +141,19 @@ from d where dist <= 200 {extra}
 BUNCHING_INCIDENTS_SQL = _BUNCHING.format(source="bus_gps", extra="")
 BUNCHING_RECENT_SQL = _BUNCHING.format(source="bus_gps", extra="and epoch_us(event_time) - epoch_us(pt) <= 300000000")
 BUNCHING_VALID_POSITIONS_SQL = _BUNCHING.format(source=f"(select * from bus_gps where {_VALID})", extra="")
+
+ROUTE_BUNCHING_HOURLY_SQL = "with inc as (" + BUNCHING_INCIDENTS_SQL + """),
+parsed as (
+  select location as route_id, date_trunc('hour', event_time) as hour_start, peer_bus_id,
+         regexp_extract(message, '^Bus .* and Bus (.*) are within', 1) as bus_id, distance_m
+  from inc),
+buses as (
+  select route_id, hour_start, count(distinct b) as buses
+  from (select route_id, hour_start, bus_id as b from parsed
+        union all select route_id, hour_start, peer_bus_id from parsed)
+  group by 1, 2)
+select p.route_id, p.hour_start, count(*) as incidents, any_value(b.buses) as buses,
+       avg(distance_m) as mean_distance_m, min(distance_m) as min_distance_m
+from parsed p join buses b using (route_id, hour_start)
+group by 1, 2
+"""

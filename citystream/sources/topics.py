@@ -29,7 +29,6 @@ TOPICS = {
 }
 
 CORRUPT = "_corrupt_record"
-RECORD_COLUMNS = ["partition", "offset"]
 
 
 def read_topic(spark: SparkSession, servers: str, topics: str | list[str], starting: str = "latest",

@@ -25,9 +25,6 @@ from citystream.streaming import state
 from citystream.streaming.io import (RecordSink, RecordSource, archive, publish, records_stream,
                                      start_batches, start_publisher)
 
-INCIDENT_ARCHIVE_COLUMNS = ["partition", "offset", "incident_type", "location", "message", "event_time"]
-
-
 def _fanout(df: DataFrame, sink: RecordSink, topic: str, encode, archive_path: str | None,
             checkpoint: str, name: str, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
     """One query per job: each micro-batch is published (encoded) and, optionally, archived typed."""

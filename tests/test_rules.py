@@ -1,4 +1,7 @@
-"""Boundary cases of the batch jobs, on small rows built here (including odd ones)."""
+"""Boundary cases of the batch jobs, on small rows built here (including odd ones).
+
+Every row in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -154,7 +157,7 @@ def test_bunching_compares_latest_positions(spark):
     assert pairs(transit.bunching_recent(gps(spark, edge))) == [(1, "A")]
 
 
-def test_bunching_reference_sample(spark):
+def test_bunching_sample_pair(spark):
     rows = [("B101", "R101", 19.0760, 72.8777, at(0)), ("B102", "R101", 19.0762, 72.8778, at(0, 1)),
             ("B201", "R102", 19.2, 72.9, at(0, 2)), ("B202", "R102", 19.5, 73.1, at(0, 3))]
     got = transit.bunching_incidents(gps(spark, rows)).collect()
@@ -229,6 +232,7 @@ def records(spark, rows):
 
 
 def test_dead_letter_rules(spark):
+    # Made-up records, some deliberately broken (truncated JSON, text numbers, non-objects).
     air_t, bus_t = "city.air_quality", "city.bus_gps"
     rows = [(air_t, '{"aqi": 0}'), (air_t, '{"aqi": 500}'), (air_t, '{"aqi": 300.5}'), (air_t, '{"aqi": -1}'),
             (air_t, '{"aqi": 501}'), (air_t, '{"aqi": null}'), (air_t, '{"sensor_id": "S"}'),

@@ -11,8 +11,14 @@ def _col(c: Column | str) -> Column:
 
 
 def double_text(x: Column | str) -> Column:
-    """Shortest decimal text of a double with at least one fractional digit (``212.4``, ``200.0``)."""
-    return _col(x).cast("string")
+    """Shortest decimal text of a double with at least one fractional digit (``212.4``, ``200.0``).
+
+    Spark spells doubles of 1e7 and above in scientific notation; those are
+    written out in plain decimals instead (``10000000.0``).
+    """
+    x = _col(x)
+    plain = F.regexp_replace(F.regexp_replace(x.try_cast("decimal(38,10)").cast("string"), "0+$", ""), "\\.$", ".0")
+    return F.when(F.abs(x) >= F.lit(1e7), F.coalesce(plain, x.cast("string"))).otherwise(x.cast("string"))
 
 
 def compact_number(x: Column | str) -> Column:

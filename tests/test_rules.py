@@ -338,3 +338,22 @@ def test_active_buses_exact_and_sketch(spark, medium):
     assert {k: len(v) for k, v in brute.items()} == exact
     for k, n in exact.items():
         assert abs(sketch[k] - n) <= max(0.05 * n, 2 if n < 40 else 0)
+
+
+def test_large_waits_print_in_plain_decimals(spark):
+    df = spark.createDataFrame([(0, "J1", "Z", 12345678.5, 1, "RED", at()), (1, "J1", "Z", 1e7, 1, "RED", at())],
+                               schemas.TRAFFIC_SIGNALS)
+    got = sorted(r.message for r in traffic.signal_retiming(df).collect())
+    assert got == ["[HIGH] junction=J1 wait=10000000.0s -> re-time", "[HIGH] junction=J1 wait=12345678.5s -> re-time"]
+
+
+def test_incident_encoding(spark):
+    from citystream.operators import incidents
+    rows = spark.createDataFrame([("AQI_EMERGENCY", None, "m1", at(0, 1.9)), ("BUS_BUNCHING", "R1", "m2", at(1))],
+                                 "incident_type string, location string, message string, event_time timestamp")
+    got = sorted(((r.key, json.loads(r.value)) for r in incidents.encode_incidents(rows).collect()),
+                 key=lambda kv: kv[1]["message"])
+    ms = int(at().timestamp() * 1000)
+    assert got == [(None, {"incidentType": "AQI_EMERGENCY", "location": None, "message": "m1", "timestamp": ms + 1}),
+                   (None, {"incidentType": "BUS_BUNCHING", "location": "R1", "message": "m2",
+                           "timestamp": ms + 60_000})]

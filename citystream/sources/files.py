@@ -9,6 +9,16 @@ from pyspark.sql.window import Window
 from citystream.sources import schemas
 
 
+def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
+    """CSV with a header: with a declared ``schema``, or all strings, or inferred types on request."""
+    reader = spark.read.option("header", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif infer:
+        reader = reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def read_zone_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
     """Zone profiles from CSV with a header, with the declared integer and long types."""
     return spark.read.schema(schemas.ZONE_PROFILE).option("header", True).csv(path)

@@ -134,6 +134,14 @@ def start_publisher(records: DataFrame, sink: RecordSink, topic: str, checkpoint
                          trigger, output_mode)
 
 
+def start_console(df: DataFrame, checkpoint: str, name: str, trigger: dict | None = None,
+                  output_mode: str = "append", rows: int = 20) -> StreamingQuery:
+    """Prints each micro-batch (for watching a job by hand; not a durable output)."""
+    return (df.writeStream.queryName(name).format("console").outputMode(output_mode)
+            .option("numRows", rows).option("truncate", False).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Waits for queries started with an ``availableNow`` trigger; stops all if one fails."""
     try:

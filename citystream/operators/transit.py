@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from citystream.functions.geo import haversine_m, in_box
+from citystream.functions.geo import EARTH_RADIUS_M, haversine_m, in_box
 from citystream.functions.text import fixed2
 from citystream.functions.time import floor_time, hour_start, tumbling
 from citystream.operators.joins import is_small, lookup_join
@@ -18,8 +20,9 @@ SCHEDULE_FIELDS = ["route_name", "terminal", "scheduled_arrival_time"]
 BUNCHING_RADIUS_M = 200.0
 RECENT_SECONDS = 300
 DEFAULT_ORDER = ("event_time", "seq")
-# Time span of one chunk of a route's history (see ``operators.sequence``).
-DEFAULT_SPLIT_SECONDS = 3600
+# Time span of one chunk of a route's history (see ``operators.sequence``).  Short
+# chunks keep each bus's per-chunk box small, so probe pruning drops more probes.
+DEFAULT_SPLIT_SECONDS = 900
 UNKNOWN = "UNKNOWN"
 
 
@@ -130,52 +133,104 @@ def bunching_message(peer: Column | str, bus: Column | str, distance: Column | s
                     F.lit(" metres."))
 
 
+def _peer_reach(pos: DataFrame) -> DataFrame:
+    """Where each bus's stored position can be during each chunk of its route.
+
+    One row per (route, peer bus, chunk) for every chunk with positions on
+    the route from the peer's first chunk on: the box of the peer's
+    positions in that chunk (null when it has none) and its last position
+    before the chunk (``carry``).  The stored position the peer has at any
+    event of the chunk is one of these points, so an event farther than the
+    radius from both cannot alert with that peer.  Rows: route chunks x
+    buses of the route (bounded by the fleet and the time span).
+    """
+    box = (pos.groupBy("route_id", F.col("bus_id").alias("peer"), "chunk")
+           .agg(F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
+                F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
+                F.max_by(F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t")),
+                         F.struct("_t", "_s")).alias("last")))
+    first = box.groupBy("route_id", "peer").agg(F.min("chunk").alias("first_chunk"))
+    grid = (pos.select("route_id", "chunk").distinct().join(first, "route_id")
+            .filter(F.col("chunk") >= F.col("first_chunk")).drop("first_chunk"))
+    before = Window.partitionBy("route_id", "peer").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return (grid.join(box, ["route_id", "peer", "chunk"], "left")
+            .withColumn("carry", F.last("last", ignorenulls=True).over(before)).drop("last"))
+
+
+def _pruned_probes(pos: DataFrame, radius_m: float, max_age_seconds: int | None) -> DataFrame:
+    """Probe rows (event, peer) that can alert: the peer's box in the event's chunk, grown by the
+    radius, holds the event, or its carried position is within the radius (and young enough)."""
+    reach = _peer_reach(pos)
+    dlat = radius_m / (EARTH_RADIUS_M * math.pi / 180.0) * 1.001
+    dlon = F.lit(dlat) / F.cos(F.radians(F.least(F.abs("lat") + F.lit(dlat), F.lit(89.9))))
+    in_box = (F.col("min_lat").isNotNull()
+              & F.col("lat").between(F.col("min_lat") - dlat, F.col("max_lat") + dlat)
+              & F.col("lon").between(F.col("min_lon") - dlon, F.col("max_lon") + dlon))
+    # The same distance expression as the final filter, so this test is exact.
+    near_carry = F.col("carry").isNotNull() & (
+        haversine_m("carry.lat", "carry.lon", "lat", "lon") <= F.lit(float(radius_m)))
+    if max_age_seconds is not None:
+        near_carry = near_carry & (F.unix_micros("_t") - F.unix_micros("carry.t")
+                                   <= F.lit(int(max_age_seconds) * 1_000_000))
+    joined = pos.join(reach, ["route_id", "chunk"], "inner")
+    return joined.filter((F.col("peer") != F.col("bus_id")) & (in_box | near_carry)).select(
+        "route_id", "peer", "chunk", "_t", "_s", "bus_id", "lat", "lon")
+
+
 def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_seconds: int | None = None,
                    order: Sequence[str] = DEFAULT_ORDER,
-                   split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+                   split_seconds: int = DEFAULT_SPLIT_SECONDS, prune: bool = True) -> DataFrame:
     """Every (position, other bus) pair where the other bus's stored position is within ``radius_m``.
 
     The stored position of a bus is its latest earlier row on the route in
     ``order``; it never expires unless ``max_age_seconds`` is given.  Rows
     need a bus id, a route id and both coordinates.
 
-    Plan: each position becomes its own bus's position row plus one probe
-    row per other bus of its route (the route roster, joined on route and
-    exploded, so one scan feeds both).  ``running_last`` over (route, peer bus),
-    split into time chunks, gives each probe the peer's stored position,
-    so a busy route spreads over (peer, chunk) partitions instead of
-    landing in one task.  The distance filter runs after the stored
-    position is chosen, so an older nearby position never alerts.
-    Returns the pairs with ``bus_id``, ``peer_bus_id``, ``route_id``,
-    ``seq``, ``event_time``, ``distance_m`` and the stored time ``peer_time``.
+    Plan: positions are cut into time chunks.  Each position is probed
+    against the other buses of its route: with ``prune`` (the default),
+    only against buses whose positions in that chunk, or whose position
+    carried in from earlier chunks, come within the radius (a per-(route,
+    bus, chunk) summary, joined on route and chunk, so hopeless probes are
+    dropped before any shuffle); without it, against the whole route roster.
+    The probes are unioned with the buses' own positions, and
+    ``running_last`` over (route, peer bus, chunk) gives each probe the
+    peer's stored position, so a busy route spreads over (peer, chunk)
+    partitions.  The distance filter runs after the stored position is
+    chosen, so an older nearby position never alerts.  Both plans give the
+    same rows.  Returns ``bus_id``, ``peer_bus_id``, ``route_id``, the order
+    columns, ``distance_m`` and the stored time ``peer_time``.
     """
     t, s = order
     pos = (gps.filter(F.col("bus_id").isNotNull() & F.col("route_id").isNotNull()
                       & F.col("lat").isNotNull() & F.col("lon").isNotNull())
            .select(F.col(t).alias("_t"), F.col(s).alias("_s"), "bus_id", "route_id", "lat", "lon"))
     pos = with_chunk(pos, "_t", split_seconds)
-    # The roster: every bus of each route with the first chunk it reports in,
-    # as one array per route (bounded by the route's fleet).
-    roster = pos.groupBy("route_id", "bus_id").agg(F.min("chunk").alias("first_chunk"))
-    routes = roster.groupBy("route_id").agg(
-        F.collect_list(F.struct(F.col("bus_id").alias("peer"), "first_chunk")).alias("roster"))
-    # No hint: the roster is computed from the positions, and adaptive execution
-    # measures it after its aggregation and broadcasts it only when it is small
-    # (one row per route); otherwise the join shuffles, with skewed routes split.
-    side = routes
-    # One scan feeds both kinds of rows: each position becomes its own bus's
-    # position row plus one probe row per other bus already on the route.
-    probe_peers = F.transform(
-        F.filter("roster", lambda r: (r["peer"] != F.col("bus_id")) & (r["first_chunk"] <= F.col("chunk"))),
-        lambda r: F.struct(r["peer"].alias("peer"), F.lit(True).alias("probe")))
-    own = F.array(F.struct(F.col("bus_id").alias("peer"), F.lit(False).alias("probe")))
-    rows = (pos.join(side, "route_id", "inner")
-            .select("route_id", "chunk", "_t", "_s", "bus_id", "lat", "lon",
-                    F.explode(F.concat(own, probe_peers)).alias("e"))
-            .select("route_id", F.col("e.peer").alias("peer"), "chunk", "_t", "_s",
-                    F.when(F.col("e.probe"), F.col("bus_id")).alias("bus_id"), "lat", "lon",
-                    F.when(~F.col("e.probe"), F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t")))
-                    .alias("stored")))
+    stored_type = "struct<lat:double,lon:double,t:timestamp>"
+    if prune:
+        probes = _pruned_probes(pos, radius_m, max_age_seconds).withColumn(
+            "stored", F.lit(None).cast(stored_type))
+        own = pos.select("route_id", F.col("bus_id").alias("peer"), "chunk", "_t", "_s",
+                         F.lit(None).cast("string").alias("bus_id"), "lat", "lon",
+                         F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t")).alias("stored"))
+        rows = probes.unionByName(own)
+    else:
+        # The roster: every bus of each route with the first chunk it reports in,
+        # as one array per route (bounded by the route's fleet).  Adaptive
+        # execution broadcasts it once its real size is known to be small.
+        roster = pos.groupBy("route_id", "bus_id").agg(F.min("chunk").alias("first_chunk"))
+        routes = roster.groupBy("route_id").agg(
+            F.collect_list(F.struct(F.col("bus_id").alias("peer"), "first_chunk")).alias("roster"))
+        probe_peers = F.transform(
+            F.filter("roster", lambda r: (r["peer"] != F.col("bus_id")) & (r["first_chunk"] <= F.col("chunk"))),
+            lambda r: F.struct(r["peer"].alias("peer"), F.lit(True).alias("probe")))
+        mine = F.array(F.struct(F.col("bus_id").alias("peer"), F.lit(False).alias("probe")))
+        rows = (pos.join(routes, "route_id", "inner")
+                .select("route_id", "chunk", "_t", "_s", "bus_id", "lat", "lon",
+                        F.explode(F.concat(mine, probe_peers)).alias("e"))
+                .select("route_id", F.col("e.peer").alias("peer"), "chunk", "_t", "_s",
+                        F.when(F.col("e.probe"), F.col("bus_id")).alias("bus_id"), "lat", "lon",
+                        F.when(~F.col("e.probe"), F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t")))
+                        .alias("stored")))
     filled = running_last(rows, ["route_id", "peer"], "chunk", ["_t", "_s"], "stored", "at")
     pairs = filled.filter(F.col("bus_id").isNotNull() & F.col("at").isNotNull())
     if max_age_seconds is not None:
@@ -189,9 +244,9 @@ def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_
 
 def bunching_incidents(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_seconds: int | None = None,
                        order: Sequence[str] = DEFAULT_ORDER,
-                       split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+                       split_seconds: int = DEFAULT_SPLIT_SECONDS, prune: bool = True) -> DataFrame:
     """A bus-bunching incident per position and other bus of its route last seen within ``radius_m``."""
-    pairs = bunching_pairs(gps, radius_m, max_age_seconds, order, split_seconds)
+    pairs = bunching_pairs(gps, radius_m, max_age_seconds, order, split_seconds, prune)
     return pairs.select(
         order[1], "peer_bus_id", F.lit("BUS_BUNCHING").alias("incident_type"),
         F.col("route_id").alias("location"),

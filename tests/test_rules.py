@@ -187,7 +187,7 @@ def _bunching_model(rows, max_age=None):
     return sorted(out)
 
 
-@pytest.mark.parametrize("seed", [7, 8])
+@pytest.mark.parametrize("seed", [7, 8, 9])
 def test_bunching_matches_sequential_model(spark, seed):
     rnd = random.Random(seed)
     rows = []
@@ -195,11 +195,13 @@ def test_bunching_matches_sequential_model(spark, seed):
         bus = rnd.choice(["A", "B", "C", "D", None])
         route = rnd.choice(["R1", "R1", "R2", "r1 "])
         lat = None if rnd.random() < 0.02 else 12.95 + rnd.choice([0, 0.0005, 0.001, 0.002, 0.01])
-        rows.append((bus, route, lat, 77.6, at(rnd.randint(0, 3000) / 10.0)))
+        lon = 77.6 + rnd.choice([0, 0, 0.0005, 0.0015, 0.003, 0.05])
+        rows.append((bus, route, lat, lon, at(rnd.randint(0, 3000) / 10.0)))
     df = gps(spark, rows)
     for split in (60, 3600):
-        assert pairs(transit.bunching_incidents(df, split_seconds=split)) == _bunching_model(rows)
-        assert pairs(transit.bunching_recent(df, split_seconds=split)) == _bunching_model(rows, 300)
+        for prune in (True, False):
+            assert pairs(transit.bunching_incidents(df, split_seconds=split, prune=prune)) == _bunching_model(rows)
+            assert pairs(transit.bunching_recent(df, split_seconds=split, prune=prune)) == _bunching_model(rows, 300)
 
 
 def test_platoons_are_components(spark):

@@ -352,3 +352,56 @@ def test_ward_energy_stream_watermark_across_restarts(spark):
     assert got == {("10:00", 5.0), ("10:15", 10.0)}
     keys = sorted(r.key for r in read_published(spark, sink, "ward_energy_summary").collect())
     assert keys == ["W-001_202603021000", "W-001_202603021015"]
+
+
+def test_enrichment_and_feeds_resume_without_repeats(spark):
+    work = tempfile.mkdtemp(prefix="feeds-restart-")
+    source = RecordSource(path=os.path.join(work, "in", "*"))
+    sink = RecordSink(path=os.path.join(work, "topics"))
+    # A made-up schedule with one route.
+    schedule = spark.createDataFrame([(2, "RT-1", "Name", "Terminal", "08:00:00")], schemas.ROUTE_SCHEDULE)
+
+    def run():
+        queries = [jobs.start_enrich_routes_stream(spark, source, schedule, sink, os.path.join(work, "cp-enrich"),
+                                                   archive_path=os.path.join(work, "enriched"),
+                                                   trigger=AVAILABLE_NOW)]
+        queries += jobs.start_traffic_priority_feeds(spark, source, os.path.join(work, "urgent"),
+                                                     os.path.join(work, "analytic"), os.path.join(work, "cp-feeds"),
+                                                     trigger=AVAILABLE_NOW, analytic_rate_limit=1)
+        run_to_end(*queries)
+
+    _write_records(spark, os.path.join(work, "in"), "a", [_bus(0, "A", "RT-1", 12.9, 77.6, 0),
+                                                          _traffic(1, "J1", 200.0, 0), _traffic(2, "J1", 20.0, 1)])
+    run()
+    _write_records(spark, os.path.join(work, "in"), "b", [_bus(3, "B", "RT-9", 12.9, 77.6, 2),
+                                                          _traffic(4, "J2", 250.0, 2)])
+    run()
+    enriched = read_archive(spark, os.path.join(work, "enriched"), streams._ENRICHED).collect()
+    assert sorted(r.offset for r in enriched) == [0, 3]
+    values = {r.offset: json.loads(r.value) for r in enriched}
+    assert values[0]["route_name"] == "Name" and values[3]["route_name"] == "UNKNOWN"
+    assert values[3]["scheduled_arrival_time"] is None and values[3]["bus_id"] == "B"
+    assert sorted(r.key for r in read_published(spark, sink, "city.bus_gps_enriched").collect()) == ["RT-1", "RT-9"]
+    urgent = read_archive(spark, os.path.join(work, "urgent"), streams._FEED).collect()
+    analytic = read_archive(spark, os.path.join(work, "analytic"), streams._FEED).collect()
+    assert sorted(r.offset for r in urgent) == [1, 4]
+    assert sorted(r.offset for r in analytic) == [1, 2, 4]
+
+
+def test_advisory_stream_resumes_from_json_lines(spark):
+    work = tempfile.mkdtemp(prefix="advisory-restart-")
+    folder = os.path.join(work, "readings")
+    os.makedirs(folder)
+    # Made-up zone readings as JSON lines, arriving in two files.
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('{"zone_id": "0701", "aqi": 35, "event_time": "2026-07-31T10:00:00"}\n'
+                '{"zone_id": "x", "aqi": 99, "event_time": "2026-07-31T10:00:00"}\n')
+    zones = spark.createDataFrame([(701, "Downtown", 120000, 18), (702, "Airport", 80000, None)],
+                                  schemas.ZONE_PROFILE)
+    out, cp = os.path.join(work, "out"), os.path.join(work, "cp")
+    run_to_end(jobs.start_health_advisory_stream(spark, folder, zones, out, cp, trigger=AVAILABLE_NOW))
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write('{"zone_id": "702", "aqi": null, "event_time": "2026-07-31T10:01:00"}\n')
+    run_to_end(jobs.start_health_advisory_stream(spark, folder, zones, out, cp, trigger=AVAILABLE_NOW))
+    got = sorted((r.zone_id, r.AQI_Category) for r in spark.read.parquet(out).collect())
+    assert got == [(701, "Good"), (702, "Hazardous")]

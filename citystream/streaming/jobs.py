@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from citystream.functions.aqi import above
-from citystream.functions.json import extend_object
+from citystream.functions.json import extend_map, json_object
 from citystream.operators import air, energy, incidents, quality, traffic, transit
 from citystream.operators.joins import is_small
 from citystream.sources import schemas
@@ -220,10 +220,9 @@ def enriched_records(records: DataFrame, schedule: DataFrame, unknown: str = tra
     a static table joined to the stream (broadcast after a size check).
     """
     text = value_text()
-    obj_ok = F.try_parse_json(text).try_cast("map<string,variant>").isNotNull()
     route = F.from_json(text, "route_id string")["route_id"]
-    rows = (records.select("partition", "offset", text.alias("t"), route.alias("route_id"))
-            .filter(obj_ok))
+    rows = (records.select("partition", "offset", json_object(text).alias("obj"), route.alias("route_id"))
+            .filter(F.col("obj").isNotNull()))
     current = transit.latest_schedule(schedule).select(
         "route_id", *[F.col(c).alias(f"_s_{c}") for c in transit.SCHEDULE_FIELDS], F.lit(True).alias("_hit"))
     side = F.broadcast(current) if is_small(current) else current
@@ -234,7 +233,7 @@ def enriched_records(records: DataFrame, schedule: DataFrame, unknown: str = tra
         F.when(hit, F.col("_s_terminal")).otherwise(F.lit(unknown)).alias("terminal"),
         F.when(hit, F.col("_s_scheduled_arrival_time")).alias("scheduled_arrival_time"))
     return joined.select("partition", "offset", F.col("route_id").alias("key"),
-                         extend_object(F.col("t"), added).alias("value"))
+                         extend_map(F.col("obj"), added).alias("value"))
 
 
 def start_enrich_routes_stream(spark: SparkSession, source: RecordSource, schedule: DataFrame, sink: RecordSink,

@@ -30,13 +30,18 @@ def health_advisory_job(spark: SparkSession, readings: str, zones: str, output:
     (write_single_csv if single_file else write_csv)(out, output)
 
 
-def dead_letter_report_job(spark: SparkSession, servers: str, output: str, topic: str = TOPICS["dlq"]) -> None:
-    """Replays the dead-letter topic from the earliest offset and overwrites a one-file CSV report."""
-    dead = replay_topic(spark, servers, topic).select(
+def dead_letter_report_csv(dead_records, output: str) -> None:
+    """Overwrites a one-file CSV report (error_reason, count, pct) from dead-letter records."""
+    dead = dead_records.select(
         F.get_json_object(F.col("value").cast("string"), "$.error_reason").alias("error_reason"))
     write_single_csv(quality.dead_letter_report(dead), output)
 
 
+def dead_letter_report_job(spark: SparkSession, servers: str, output: str, topic: str = TOPICS["dlq"]) -> None:
+    """Replays the dead-letter topic from the earliest offset (a bounded read) and writes the report."""
+    dead_letter_report_csv(replay_topic(spark, servers, topic), output)
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="citystream")
     sub = p.add_subparsers(dest="job", required=True)

@@ -68,3 +68,24 @@ def test_advisory_sample_zones(spark):
     readings = spark.createDataFrame([("0701", 35.0, None)], "zone_id string, aqi double, event_time timestamp")
     row = air.health_advisory(readings, zones).first()
     assert (row.zone_id, row.AQI_Category, row.Health_Advisory) == (701, "Good", "Enjoy outdoor activities")
+
+
+def test_validator_to_report_csv(spark, small):
+    from citystream.cli import dead_letter_report_csv
+    from citystream.plans.streams import stored_records
+    from citystream.streaming import jobs
+    from citystream.streaming.io import AVAILABLE_NOW, RecordSink, read_published, run_to_end
+    work = tempfile.mkdtemp(prefix="dlq-report-")
+    sink = RecordSink(path=os.path.join(work, "topics"))
+    run_to_end(jobs.start_dead_letter_stream(spark, stored_records(small), sink, os.path.join(work, "cp"),
+                                             trigger=AVAILABLE_NOW))
+    dlq = read_published(spark, sink, "city.dlq")
+    out = os.path.join(work, "report")
+    dead_letter_report_csv(dlq, out)
+    parts = glob.glob(os.path.join(out, "part-*.csv"))
+    assert len(parts) == 1
+    lines = open(parts[0]).read().splitlines()
+    assert lines[0] == "error_reason,count,pct"
+    counts = [int(line.split(",")[1]) for line in lines[1:]]
+    assert counts == sorted(counts, reverse=True) and sum(counts) == dlq.count()
+    assert abs(sum(float(line.split(",")[2]) for line in lines[1:]) - 100.0) < 0.5

@@ -20,7 +20,7 @@ from citystream.sources.files import read_schedule_csv, read_zone_aqi_json, read
     write_csv, write_single_csv
 from citystream.sources.topics import TOPICS, replay_topic
 from citystream.streaming import jobs
-from citystream.streaming.io import RecordSink, RecordSource
+from citystream.streaming.io import RecordSink, RecordSource, await_each
 
 
 def health_advisory_job(spark: SparkSession, readings: str, zones: str, output: str,
@@ -82,7 +82,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "validator":
         queries = [jobs.start_dead_letter_stream(spark, source, sink, args.checkpoint_root)]
     elif args.job == "detectors":
-        queries = jobs.start_incident_streams(spark, source, sink, args.checkpoint_root)
+        # Independent detectors: a failed one is reported, the others keep running.
+        for error in await_each(*jobs.start_incident_streams(spark, source, sink, args.checkpoint_root)):
+            print(f"detector stopped: {error}")
+        return
     else:
         schedule = read_schedule_csv(spark, args.schedule_csv)
         queries = [jobs.start_enrich_routes_stream(spark, source, schedule, sink, args.checkpoint_root)]

@@ -18,8 +18,8 @@ from citystream.session import fresh_path
 from citystream.sources.tables import read_table, table_path
 from citystream.sources.topics import TOPICS
 from citystream.streaming import jobs
-from citystream.streaming.io import AVAILABLE_NOW, RecordSink, RecordSource, read_archive, read_published, \
-    run_to_end
+from citystream.streaming.io import AVAILABLE_NOW, RecordSink, RecordSource, await_each, read_archive, \
+    read_published, run_to_end
 
 INCIDENT_JSON = "incidentType string, location string, message string, timestamp long"
 
@@ -72,8 +72,10 @@ def bunching_stream(spark: SparkSession, base: str) -> DataFrame:
 def incident_stream(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_path(spark, "incident_stream")
     sink = RecordSink(path=f"{run}/topics")
-    run_to_end(*jobs.start_incident_streams(spark, stored_records(base), sink, f"{run}/checkpoints",
-                                            trigger=AVAILABLE_NOW))
+    errors = await_each(*jobs.start_incident_streams(spark, stored_records(base), sink, f"{run}/checkpoints",
+                                                     trigger=AVAILABLE_NOW))
+    if errors:
+        raise errors[0]
     return read_published(spark, sink, TOPICS["incidents"])
 
 

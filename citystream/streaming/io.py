@@ -153,4 +153,18 @@ def run_to_end(*queries: StreamingQuery) -> None:
                 q.stop()
 
 
+def await_each(*queries: StreamingQuery) -> list[Exception]:
+    """Waits for every query on its own: one query's failure does not stop the others.
+
+    Returns the failures, in query order, once every query has ended.
+    """
+    errors: list[Exception] = []
+    for q in queries:
+        try:
+            q.awaitTermination()
+        except Exception as exc:
+            errors.append(exc)
+    return errors
+
+
 AVAILABLE_NOW = {"availableNow": True}

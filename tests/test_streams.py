@@ -405,3 +405,24 @@ def test_advisory_stream_resumes_from_json_lines(spark):
     run_to_end(jobs.start_health_advisory_stream(spark, folder, zones, out, cp, trigger=AVAILABLE_NOW))
     got = sorted((r.zone_id, r.AQI_Category) for r in spark.read.parquet(out).collect())
     assert got == [(701, "Good"), (702, "Hazardous")]
+
+
+def test_one_detector_failing_leaves_the_others_running(spark):
+    from citystream.streaming.io import await_each
+    work = tempfile.mkdtemp(prefix="independent-")
+    source = RecordSource(path=os.path.join(work, "in", "*"))
+    _write_records(spark, os.path.join(work, "in"), "a", [_air(0, "S1", 400, 0), _traffic(1, "J1", 200.0, 0)])
+    good = RecordSink(path=os.path.join(work, "topics"))
+    # A sink path under a plain file cannot be written, so this detector fails.
+    blocker = os.path.join(work, "not-a-folder")
+    with open(blocker, "w") as f:
+        f.write("x")
+    failing = jobs.start_gridlock_stream(spark, source, RecordSink(path=os.path.join(blocker, "topics")),
+                                         os.path.join(work, "cp-g"), archive_path=os.path.join(blocker, "a"),
+                                         trigger=AVAILABLE_NOW)
+    working = jobs.start_aqi_emergency_stream(spark, source, good, os.path.join(work, "cp-a"),
+                                              trigger=AVAILABLE_NOW)
+    errors = await_each(failing, working)
+    assert len(errors) == 1
+    assert [json.loads(r.value)["incidentType"] for r in read_published(spark, good, "city.incidents").collect()] \
+        == ["AQI_EMERGENCY"]

@@ -128,3 +128,61 @@ def test_dead_letters_equal_model(spark, request, folder):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == want[k], k
+
+
+def test_platoons_equal_union_find_model(spark, medium):
+    from citystream.functions.time import floor_time
+    from citystream.operators import transit
+    gps = spark.read.parquet(f"{medium}/bus_gps.parquet")
+    pairs = transit.bunching_pairs(gps, max_age_seconds=300)
+    edges = pairs.select("route_id", floor_time("event_time", 900).alias("w"), "bus_id", "peer_bus_id").collect()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+    for e in edges:
+        a, b = find((e.route_id, e.w, e.bus_id)), find((e.route_id, e.w, e.peer_bus_id))
+        if a != b:
+            parent[a] = b
+    groups = {}
+    for node in list(parent):
+        groups.setdefault(find(node), []).append(node[2])
+    want = sorted((k[0], k[1], tuple(sorted(v, key=lambda m: m.encode()))) for k, v in groups.items())
+    got = sorted((r.route_id, r.window_start, tuple(r.members)) for r in transit.bunching_platoons(pairs).collect())
+    assert got == want
+    assert all(r.platoon_id == r.members[0] and r.buses == len(r.members) >= 2
+               for r in transit.bunching_platoons(pairs).collect())
+
+
+def test_wait_quantiles_within_rank_bound(spark, medium):
+    from citystream.functions.time import hour_start
+    from citystream.operators import traffic
+    rows = spark.read.parquet(f"{medium}/traffic_signals.parquet")
+    got = traffic.wait_quantiles(rows).collect()
+    groups = {}
+    for r in rows.filter("zone is not null and avg_wait_sec is not null and not isnan(avg_wait_sec)").select(
+            "zone", hour_start("event_time").alias("h"), "avg_wait_sec").collect():
+        groups.setdefault((r.zone, r.h), []).append(r.avg_wait_sec)
+    assert len(got) == len(groups)
+    for r in got:
+        values = sorted(groups[(r.zone, r.hour_start)])
+        assert r.readings == len(values)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * len(values))
+            lo, hi = values.index(v) + 1, len(values) - values[::-1].index(v)
+            tol = max(1, 0.01 * len(values))
+            assert lo - tol <= target <= hi + tol
+
+
+def test_incident_messages_round_trip(spark, small):
+    from citystream.plans import incidents
+    feed = incidents.incident_feed(spark, small).collect()
+    messages = incidents.incident_messages(spark, small).collect()
+    assert all(m.key is None for m in messages)
+    decoded = sorted((v["incidentType"], v["location"] or "", v["message"], v["timestamp"])
+                     for v in (json.loads(m.value) for m in messages))
+    expected = sorted((f.incident_type, f.location or "", f.message,
+                       int(f.event_time.replace(tzinfo=timezone.utc).timestamp() * 1000)) for f in feed)
+    assert decoded == expected

@@ -83,6 +83,29 @@ def _haversine(lat1: np.ndarray, lon1: np.ndarray, lat2: float, lon2: float) ->
     return EARTH_RADIUS_M * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
 
 
+def _stored_before(bus_idx: np.ndarray, values: np.ndarray, initial: np.ndarray) -> np.ndarray:
+    """Per record, every bus's last value before it: row i holds the values as of record i - 1.
+
+    ``bus_idx`` is each record's bus index, ``values`` its value (never NaN)
+    and ``initial`` the stored values before the batch (NaN where a bus has
+    none).  Each grid row sets one cell, and a forward fill carries values on.
+    """
+    n = len(bus_idx)
+    grid = np.full((n + 1, len(initial)), np.nan)
+    grid[0] = initial
+    grid[np.arange(1, n + 1), bus_idx] = values
+    return pd.DataFrame(grid).ffill().to_numpy()
+
+
+def _last_per_bus(bus_idx: np.ndarray, values: np.ndarray, initial: np.ndarray) -> np.ndarray:
+    """Each bus's value after the batch: its last record's value, else its stored one."""
+    out = initial.copy()
+    reversed_idx = bus_idx[::-1]
+    buses, first_from_end = np.unique(reversed_idx, return_index=True)
+    out[buses] = values[len(bus_idx) - 1 - first_from_end]
+    return out
+
+
 def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = None):
     """State function: compare each position with the stored positions of the route's other buses.
 
@@ -90,55 +113,74 @@ def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = No
     replaces its own bus's stored one.  Positions never expire unless
     ``max_age_seconds`` is set, in which case older ones are ignored and
     dropped from the state.
+
+    Vectorized per micro-batch: a records x buses matrix holds, for each
+    record, every bus's last position before it (forward-filled from the
+    stored state), and all distances are computed at once.  The matrix is
+    bounded by the batch's records on the route times the route's fleet.
+    A NaN coordinate is kept as infinity, so it still replaces the bus's
+    stored position and then matches nothing.
     """
     max_age_us = None if max_age_seconds is None else int(max_age_seconds) * 1_000_000
+    columns = ["partition", "offset", "bus_id", "peer_bus_id", "route_id", "distance_m", "event_time"]
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _ordered(chunks)
         if state.exists:
             buses, lats, lons, micros = state.get
-            stored = {b: (la, lo, us) for b, la, lo, us in zip(buses, lats, lons, micros)}
+            names = list(buses)
+            lat0, lon0 = np.array(lats, dtype=float), np.array(lons, dtype=float)
+            us0 = np.array(micros, dtype=float)
         else:
-            stored = {}
-        out: dict[str, list] = {c: [] for c in ("partition", "offset", "bus_id", "peer_bus_id", "distance_m",
-                                                "event_time")}
+            names, lat0, lon0, us0 = [], np.array([]), np.array([]), np.array([])
+        out = pd.DataFrame({c: [] for c in columns})
         if len(rows):
+            index = {b: i for i, b in enumerate(names)}
+            for b in rows["bus_id"]:
+                index.setdefault(b, len(index))
+            names = list(index)
+            pad = np.full(len(names) - len(lat0), np.nan)
+            lat0, lon0, us0 = (np.concatenate([a, pad]) for a in (lat0, lon0, us0))
+            bus_idx = rows["bus_id"].map(index).to_numpy()
+            lat = np.nan_to_num(rows["lat"].to_numpy(dtype=float), nan=np.inf)
+            lon = np.nan_to_num(rows["lon"].to_numpy(dtype=float), nan=np.inf)
             times = pd.to_datetime(rows["event_time"])
-            row_us = (times.astype("int64") // 1000).to_numpy() if len(times) else np.array([], dtype=np.int64)
-            valid_time = times.notna().to_numpy()
-            for i, (bus, lat, lon) in enumerate(zip(rows["bus_id"], rows["lat"], rows["lon"])):
-                peers = [b for b in stored if b != bus]
-                if peers:
-                    plat = np.array([stored[b][0] for b in peers], dtype=float)
-                    plon = np.array([stored[b][1] for b in peers], dtype=float)
-                    d = _haversine(plat, plon, float(lat), float(lon))
-                    keep = d <= radius_m
-                    if max_age_us is not None:
-                        pus = np.array([stored[b][2] for b in peers], dtype=np.int64)
-                        keep &= valid_time[i] & (row_us[i] - pus <= max_age_us)
-                    for j in np.flatnonzero(keep):
-                        out["partition"].append(rows["partition"].iloc[i])
-                        out["offset"].append(rows["offset"].iloc[i])
-                        out["bus_id"].append(bus)
-                        out["peer_bus_id"].append(peers[j])
-                        out["distance_m"].append(float(d[j]))
-                        out["event_time"].append(times.iloc[i])
-                stored[bus] = (float(lat), float(lon), int(row_us[i]) if valid_time[i] else 0)
-            if max_age_us is not None and valid_time.any():
-                newest = int(row_us[valid_time].max())
-                stored = {b: v for b, v in stored.items() if newest - v[2] <= max_age_us}
-        if stored:
-            names = list(stored)
-            state.update((names, [stored[b][0] for b in names], [stored[b][1] for b in names],
-                          [stored[b][2] for b in names]))
+            has_time = times.notna().to_numpy()
+            row_us = np.where(has_time, times.astype("int64") // 1000, 0).astype(float)
+            s_lat = _stored_before(bus_idx, lat, lat0)[:-1]
+            s_lon = _stored_before(bus_idx, lon, lon0)[:-1]
+            with np.errstate(invalid="ignore"):
+                d = _haversine(s_lat, s_lon, lat[:, None], lon[:, None])
+                keep = d <= radius_m
+            keep[np.arange(len(rows)), bus_idx] = False
+            if max_age_us is not None:
+                s_us = _stored_before(bus_idx, row_us, us0)[:-1]
+                keep &= has_time[:, None] & (row_us[:, None] - s_us <= max_age_us)
+            ri, bi = np.nonzero(keep)
+            out = pd.DataFrame({
+                "partition": rows["partition"].to_numpy()[ri],
+                "offset": rows["offset"].to_numpy()[ri],
+                "bus_id": rows["bus_id"].to_numpy()[ri],
+                "peer_bus_id": np.array(names, dtype=object)[bi],
+                "route_id": key[0],
+                "distance_m": d[ri, bi],
+                "event_time": times.to_numpy()[ri],
+            })
+            lat0, lon0 = _last_per_bus(bus_idx, lat, lat0), _last_per_bus(bus_idx, lon, lon0)
+            us0 = _last_per_bus(bus_idx, row_us, us0)
+            if max_age_us is not None and has_time.any():
+                stale = row_us[has_time].max() - us0 > max_age_us
+                lat0, lon0 = np.where(stale, np.nan, lat0), np.where(stale, np.nan, lon0)
+        present = ~np.isnan(lat0)
+        if present.any():
+            state.update(([b for b, keep_b in zip(names, present) if keep_b], lat0[present].tolist(),
+                          lon0[present].tolist(), np.nan_to_num(us0[present]).astype("int64").tolist()))
         elif state.exists:
             state.remove()
-        frame = pd.DataFrame(out)
-        frame["route_id"] = key[0]
-        frame["partition"] = frame["partition"].astype("int32")
-        frame["offset"] = frame["offset"].astype("int64")
-        frame["event_time"] = pd.to_datetime(frame["event_time"])
-        yield frame[["partition", "offset", "bus_id", "peer_bus_id", "route_id", "distance_m", "event_time"]]
+        out["partition"] = out["partition"].astype("int32")
+        out["offset"] = out["offset"].astype("int64")
+        out["event_time"] = pd.to_datetime(out["event_time"])
+        yield out[columns]
     return update
 
 

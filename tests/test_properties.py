@@ -44,3 +44,73 @@ def test_gridlock_equals_model(spark, rows, split):
         schemas.TRAFFIC_SIGNALS)
     got = sorted(r.seq for r in traffic.gridlock_incidents(df, split_seconds=split).collect())
     assert got == model(rows)
+
+
+class _State:
+    """A stand-in for Spark's per-key state, for driving a state function directly."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+
+def _bunching_model(rows, max_age):
+    out, stored = [], {}
+    for offset, bus, lat, lon, t in rows:
+        for peer, (plat, plon, pt) in stored.items():
+            if peer == bus or (max_age is not None and (t - pt) > max_age):
+                continue
+            dlat, dlon = math.radians(lat - plat), math.radians(lon - plon)
+            a = math.sin(dlat / 2) ** 2 + math.cos(math.radians(plat)) * math.cos(math.radians(lat)) \
+                * math.sin(dlon / 2) ** 2
+            if 6_371_000.0 * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a)) <= 200:
+                out.append((offset, peer))
+        stored[bus] = (lat, lon, t)
+        if max_age is not None:
+            stored = {b: v for b, v in stored.items() if t - v[2] <= max_age}
+    return sorted(out)
+
+
+positions = st.lists(st.tuples(st.sampled_from(["A", "B", "C", "D"]),
+                               st.one_of(st.just(float("nan")), st.sampled_from([12.95, 12.9505, 12.951, 12.96])),
+                               st.sampled_from([77.6, 77.6005, 77.61]), st.integers(0, 120)),
+                     min_size=1, max_size=40)
+
+
+@settings(max_examples=60, deadline=None)
+@given(rows=positions, cuts=st.lists(st.integers(0, 40), max_size=3), max_age=st.sampled_from([None, 300]))
+def test_stream_bunching_state_equals_model(rows, cuts, max_age):
+    import pandas as pd
+
+    from citystream.streaming.state import bunching_positions
+    # Times rise with arrival, as one route's records do on its partition.
+    ordered, t = [], 0
+    for i, (bus, lat, lon, step) in enumerate(rows):
+        t += step
+        ordered.append((i, bus, lat, lon, t))
+    update = bunching_positions(max_age_seconds=max_age)
+    state, got = _State(), []
+    bounds = sorted({0, len(ordered), *[c for c in cuts if c < len(ordered)]})
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = ordered[lo:hi]
+        frame = pd.DataFrame({"partition": [0] * len(part), "offset": [r[0] for r in part],
+                              "bus_id": [r[1] for r in part], "lat": [r[2] for r in part],
+                              "lon": [r[3] for r in part],
+                              "event_time": [pd.Timestamp(T0) + pd.Timedelta(seconds=r[4]) for r in part]})
+        for out in update(("R",), iter([frame]), state):
+            got += [(int(o), p) for o, p in zip(out["offset"], out["peer_bus_id"])]
+    want = _bunching_model([(o, b, la, lo_, t) for o, b, la, lo_, t in ordered], max_age)
+    assert sorted(got) == want

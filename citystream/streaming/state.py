@@ -43,29 +43,28 @@ def gridlock_counter(wait_sec: float = 180.0, cycles: int = 3):
 
     A wait that is null, NaN or not above ``wait_sec`` clears the count.
     The state is dropped whenever the count is zero, so only junctions in
-    the middle of a run hold state.
+    the middle of a run hold state.  Vectorized per micro-batch.
     """
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _ordered(chunks)
         count = int(state.get[0]) if state.exists else 0
-        fired = []
+        fired = np.array([], dtype=int)
         if len(rows):
             waits = pd.to_numeric(rows["avg_wait_sec"], errors="coerce").to_numpy(dtype=float)
             long = np.nan_to_num(waits, nan=-np.inf) > wait_sec
-            for i, is_long in enumerate(long):
-                if is_long:
-                    count += 1
-                    if count == cycles:
-                        fired.append(i)
-                        count = 0
-                else:
-                    count = 0
+            # Position of each long row in its run of long rows: rows since the last
+            # other row, plus the carried count for the batch's first run.
+            at = np.arange(len(long))
+            last_break = np.maximum.accumulate(np.where(~long, at, -1))
+            position = np.where(long, at - last_break + np.where(last_break < 0, count, 0), 0)
+            fired = np.flatnonzero(long & (position % cycles == 0))
+            count = int(position[-1] % cycles) if long[-1] else 0
         if count == 0:
             if state.exists:
                 state.remove()
         else:
             state.update((count,))
-        out = rows.iloc[fired] if fired else rows.iloc[0:0]
+        out = rows.iloc[fired] if len(fired) else rows.iloc[0:0]
         yield pd.DataFrame({
             "partition": out.get("partition", pd.Series(dtype="int32")),
             "offset": out.get("offset", pd.Series(dtype="int64")),

@@ -114,3 +114,21 @@ def test_stream_bunching_state_equals_model(rows, cuts, max_age):
             got += [(int(o), p) for o, p in zip(out["offset"], out["peer_bus_id"])]
     want = _bunching_model([(o, b, la, lo_, t) for o, b, la, lo_, t in ordered], max_age)
     assert sorted(got) == want
+
+
+@settings(max_examples=60, deadline=None)
+@given(waits_list=st.lists(waits, min_size=1, max_size=40), cuts=st.lists(st.integers(0, 40), max_size=3))
+def test_stream_gridlock_state_equals_model(waits_list, cuts):
+    import pandas as pd
+
+    from citystream.streaming.state import gridlock_counter
+    update = gridlock_counter()
+    state, got = _State(), []
+    bounds = sorted({0, len(waits_list), *[c for c in cuts if c < len(waits_list)]})
+    for lo, hi in zip(bounds, bounds[1:]):
+        frame = pd.DataFrame({"partition": [0] * (hi - lo), "offset": list(range(lo, hi)),
+                              "zone": ["Z"] * (hi - lo), "avg_wait_sec": waits_list[lo:hi],
+                              "event_time": [pd.Timestamp(T0)] * (hi - lo)})
+        for out in update(("J1",), iter([frame]), state):
+            got += [int(o) for o in out["offset"]]
+    assert sorted(got) == model([("J1", w, 0) for w in waits_list])

@@ -174,3 +174,22 @@ def zone_traffic_counts(traffic: DataFrame) -> DataFrame:
     return (traffic.groupBy("zone", minute_start("event_time").alias("minute_start"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.coalesce(F.sum("vehicle_count"), F.lit(0)).cast("bigint").alias("vehicles")))
+
+
+PHASES = ("RED", "GREEN", "YELLOW")
+
+
+def junction_phase_mix(traffic: DataFrame) -> DataFrame:
+    """Per junction and UTC hour: readings and the count and share of each signal phase.
+
+    Phases are compared after trimming spaces and upper-casing (``red`` and
+    ``Green `` count as RED and GREEN); a missing or other phase counts as
+    ``other``.  A junction stuck in one phase shows a share near 1.
+    """
+    phase = F.upper(F.trim("signal_phase"))
+    counts = [F.count_if(phase == F.lit(p)).alias(p.lower()) for p in PHASES]
+    other = F.count_if(phase.isNull() | ~phase.isin(*PHASES)).alias("other")
+    agg = (traffic.groupBy("junction_id", hour_start("event_time").alias("hour_start"))
+           .agg(F.count(F.lit(1)).alias("readings"), *counts, other))
+    share = F.greatest(*[F.col(p.lower()) for p in PHASES]) / F.col("readings")
+    return agg.withColumn("top_phase_share", share)

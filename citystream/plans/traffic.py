@@ -48,6 +48,10 @@ def zone_traffic_counts(spark: SparkSession, base: str) -> DataFrame:
     return traffic.zone_traffic_counts(_signals(spark, base))
 
 
+def junction_phase_mix(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.junction_phase_mix(_signals(spark, base))
+
+
 # Per junction in (event_time, seq) order: a run id that every row of one
 # run of long waits shares, and the position of each long row in its run.
 _RUNS = """
@@ -115,3 +119,14 @@ select zone, date_trunc('minute', event_time) as minute_start, count(*) as event
        cast(coalesce(sum(vehicle_count), 0) as bigint) as vehicles
 from traffic_signals group by 1, 2
 """
+
+JUNCTION_PHASE_MIX_SQL = """
+with p as (select junction_id, event_time, upper(trim(signal_phase)) as phase from traffic_signals)
+select junction_id, date_trunc('hour', event_time) as hour_start, count(*) as readings,
+       count(*) filter (where phase = 'RED') as red, count(*) filter (where phase = 'GREEN') as green,
+       count(*) filter (where phase = 'YELLOW') as yellow,
+       count(*) filter (where phase is null or phase not in ('RED', 'GREEN', 'YELLOW')) as other,
+       greatest(count(*) filter (where phase = 'RED'), count(*) filter (where phase = 'GREEN'),
+                count(*) filter (where phase = 'YELLOW')) / count(*) as top_phase_share
+from p group by 1, 2
+"""

@@ -281,6 +281,34 @@ def route_bunching_hourly(pairs: DataFrame) -> DataFrame:
         "route_id", "hour_start", "incidents", "buses", "mean_distance_m", "min_distance_m")
 
 
+def route_reporting_gaps(gps: DataFrame, split_seconds: int = 3600) -> DataFrame:
+    """Per route and UTC hour: the longest silence before any bus's report, and which bus it was.
+
+    A gap is the time from a bus's previous report on the route to its
+    current one, attributed to the hour of the current report (first
+    reports have none).  The previous report comes from a window inside
+    (route, bus, time chunk), with the chunk's first row taking the bus's
+    last report of earlier chunks from a per-chunk summary, so a bus with a
+    long history never sits in one task.
+    """
+    pos = (gps.filter(F.col("route_id").isNotNull() & F.col("bus_id").isNotNull())
+           .select("route_id", "bus_id", "event_time", "seq"))
+    pos = with_chunk(pos, "event_time", split_seconds)
+    keys = ["route_id", "bus_id", "chunk"]
+    local = pos.withColumn("_prev", F.lag("event_time").over(Window.partitionBy(*keys).orderBy("event_time", "seq")))
+    last = local.groupBy(*keys).agg(F.max("event_time").alias("_last"))
+    carry = last.select(*keys, F.lag("_last").over(
+        Window.partitionBy("route_id", "bus_id").orderBy("chunk")).alias("_carry"))
+    rows = (local.join(carry, keys, "inner")
+            .withColumn("prev", F.coalesce("_prev", "_carry"))
+            .withColumn("gap_sec", (F.unix_micros("event_time") - F.unix_micros("prev")) / F.lit(1_000_000)))
+    return (rows.groupBy("route_id", hour_start("event_time").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("positions"),
+                 F.max("gap_sec").alias("longest_gap_sec"),
+                 F.max_by("bus_id", F.when(F.col("gap_sec").isNotNull(), F.struct("gap_sec", "bus_id")))
+                 .alias("quietest_bus")))
+
+
 def _components(edges: Column) -> Column:
     """Connected components of an array of ``(a, b)`` edges, as arrays of nodes.
 

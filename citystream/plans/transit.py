@@ -69,6 +69,10 @@ def route_bunching_hourly(spark: SparkSession, base: str) -> DataFrame:
     return transit.route_bunching_hourly(transit.bunching_pairs(_gps(spark, base)))
 
 
+def route_reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return transit.route_reporting_gaps(_gps(spark, base))
+
+
 _VALID = "lat is not null and lon is not null and lat between 12.80 and 13.15 and lon between 77.45 and 77.80 " \
          "and not isnan(lat) and not isnan(lon)"
 
@@ -157,3 +161,15 @@ select p.route_id, p.hour_start, count(*) as incidents, any_value(b.buses) as bu
 from parsed p join buses b using (route_id, hour_start)
 group by 1, 2
 """
+
+ROUTE_REPORTING_GAPS_SQL = """
+with g as (
+  select route_id, bus_id, event_time,
+         (epoch_us(event_time) - epoch_us(lag(event_time) over (
+             partition by route_id, bus_id order by event_time, seq))) / 1e6 as gap_sec
+  from bus_gps where route_id is not null and bus_id is not null)
+select route_id, date_trunc('hour', event_time) as hour_start, count(*) as positions,
+       max(gap_sec) as longest_gap_sec,
+       arg_max(bus_id, (gap_sec, bus_id)) filter (where gap_sec is not null) as quietest_bus
+from g group by 1, 2
+"""

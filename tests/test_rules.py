@@ -359,3 +359,10 @@ def test_incident_encoding(spark):
     assert got == [(None, {"incidentType": "AQI_EMERGENCY", "location": None, "message": "m1", "timestamp": ms + 1}),
                    (None, {"incidentType": "BUS_BUNCHING", "location": "R1", "message": "m2",
                            "timestamp": ms + 60_000})]
+
+
+def test_reporting_gaps_do_not_depend_on_chunks(spark, medium):
+    rows = spark.read.parquet(f"{medium}/bus_gps.parquet")
+    results = [sorted(transit.route_reporting_gaps(rows, split_seconds=split).collect())
+               for split in (60, 3600, 7 * 86_400)]
+    assert results[0] == results[1] == results[2]

@@ -1,4 +1,4 @@
-"""Decoders and dead letters equal plain-Python models of the record rules on the stored broker records."""
+"""Jobs without SQL statements equal plain-Python models: decoders, dead letters, platoons, quantiles, messages."""
 
 from __future__ import annotations
 

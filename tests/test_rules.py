@@ -366,3 +366,22 @@ def test_reporting_gaps_do_not_depend_on_chunks(spark, medium):
     results = [sorted(transit.route_reporting_gaps(rows, split_seconds=split).collect())
                for split in (60, 3600, 7 * 86_400)]
     assert results[0] == results[1] == results[2]
+
+
+def test_null_category_option_and_unknown_advice(spark):
+    rows = spark.createDataFrame([("4101", None, at()), ("4101", 20.0, at())], schemas.ZONE_AQI)
+    zones = spark.createDataFrame([(4101, "A", 1, 2)], schemas.ZONE_PROFILE)
+    got = {r.aqi: (r.AQI_Category, r.Health_Advisory)
+           for r in air.health_advisory(rows, zones, null_category="Unknown").collect()}
+    assert got == {None: ("Unknown", None), 20.0: ("Good", "Enjoy outdoor activities")}
+
+
+def test_lookup_join_falls_back_to_a_shuffle_join(spark, small):
+    from citystream.operators.joins import lookup_join
+    gps = spark.read.parquet(f"{small}/bus_gps.parquet")
+    schedule = transit.latest_schedule(spark.read.parquet(f"{small}/route_schedule.parquet"))
+    broadcast = lookup_join(gps, schedule, "route_id", "left")
+    shuffled = lookup_join(gps, schedule, "route_id", "left", max_rows=0)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or "AdaptiveSparkPlan" in plan
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())

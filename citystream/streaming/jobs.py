@@ -298,12 +298,20 @@ def start_ward_energy_stream(spark: SparkSession, source: RecordSource, sink: Re
     return [to_topic, to_files]
 
 
-def await_any_then_stop(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Blocks until one query ends, then stops the rest (the fan-out stops as a whole)."""
+def await_any_then_stop(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Blocks until one of ``queries`` ends, then stops the rest (the fan-out stops as a whole).
+
+    Only the given queries are watched, not every query of the session.
+    A failure of the query that ended is raised after the others stopped.
+    """
+    ended = None
     try:
-        spark.streams.awaitAnyTermination()
+        while ended is None:
+            for q in queries:
+                if q.awaitTermination(poll_seconds / max(len(queries), 1)) or not q.isActive:
+                    ended = q
+                    break
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-

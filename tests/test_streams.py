@@ -11,6 +11,7 @@ import json
 import math
 import os
 import tempfile
+import threading
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -426,3 +427,15 @@ def test_one_detector_failing_leaves_the_others_running(spark):
     assert len(errors) == 1
     assert [json.loads(r.value)["incidentType"] for r in read_published(spark, good, "city.incidents").collect()] \
         == ["AQI_EMERGENCY"]
+
+
+def test_fan_out_stops_both_sinks_when_one_ends(spark):
+    work = tempfile.mkdtemp(prefix="fan-out-")
+    source = RecordSource(path=os.path.join(work, "in", "*"))
+    _write_records(spark, os.path.join(work, "in"), "a", [_meter(0, "W-001", 1.0, "2026-03-02T10:00:00")])
+    queries = jobs.start_ward_energy_stream(spark, source, RecordSink(path=os.path.join(work, "topics")),
+                                            os.path.join(work, "parquet"), os.path.join(work, "cp"),
+                                            trigger={"processingTime": "1 second"})
+    threading.Timer(3.0, queries[0].stop).start()
+    jobs.await_any_then_stop(spark, queries)
+    assert not any(q.isActive for q in queries)

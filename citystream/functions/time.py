@@ -63,7 +63,8 @@ def utc_date(ts: Column | str) -> Column:
 def utc_compact(ts: Column | str) -> Column:
     """``yyyyMMddHHmm`` text of ``ts`` in UTC, for message keys."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")), "yyyyMMddHHmm")
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(utc, "yyyyMMddHHmm")
 
 
 def utc_iso(ts: Column | str) -> Column:

@@ -43,7 +43,7 @@ def aqi_emergency_stream(spark: SparkSession, base: str) -> DataFrame:
     return decode_incident_messages(read_published(spark, sink, TOPICS["incidents"]))
 
 
-_GRIDLOCK = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+GRIDLOCK_ROWS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                           T.StructField("incident_type", T.StringType()), T.StructField("location", T.StringType()),
                           T.StructField("message", T.StringType()), T.StructField("event_time", T.TimestampType())])
 
@@ -52,10 +52,10 @@ def gridlock_stream(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_path(spark, "gridlock_stream")
     run_to_end(jobs.start_gridlock_stream(spark, stored_records(base), RecordSink(path=f"{run}/topics"),
                                           f"{run}/checkpoint", archive_path=f"{run}/archive", trigger=AVAILABLE_NOW))
-    return read_archive(spark, f"{run}/archive", _GRIDLOCK)
+    return read_archive(spark, f"{run}/archive", GRIDLOCK_ROWS)
 
 
-_BUNCHING = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+BUNCHING_ROWS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                           T.StructField("peer_bus_id", T.StringType()), T.StructField("incident_type", T.StringType()),
                           T.StructField("location", T.StringType()), T.StructField("message", T.StringType()),
                           T.StructField("distance_m", T.DoubleType()),
@@ -66,7 +66,7 @@ def bunching_stream(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_path(spark, "bunching_stream")
     run_to_end(jobs.start_bunching_stream(spark, stored_records(base), RecordSink(path=f"{run}/topics"),
                                           f"{run}/checkpoint", archive_path=f"{run}/archive", trigger=AVAILABLE_NOW))
-    return read_archive(spark, f"{run}/archive", _BUNCHING)
+    return read_archive(spark, f"{run}/archive", BUNCHING_ROWS)
 
 
 def incident_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -79,9 +79,10 @@ def incident_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_published(spark, sink, TOPICS["incidents"])
 
 
-_DEAD = T.StructType([T.StructField("source_topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-                      T.StructField("offset", T.LongType()), T.StructField("error_reason", T.StringType()),
-                      T.StructField("payload", T.StringType())])
+DEAD_LETTER_ROWS = T.StructType([
+    T.StructField("source_topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("error_reason", T.StringType()),
+    T.StructField("payload", T.StringType())])
 
 
 def dead_letter_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -89,10 +90,10 @@ def dead_letter_stream(spark: SparkSession, base: str) -> DataFrame:
     run_to_end(jobs.start_dead_letter_stream(spark, stored_records(base), RecordSink(path=f"{run}/topics"),
                                              f"{run}/checkpoint", archive_path=f"{run}/archive",
                                              trigger=AVAILABLE_NOW))
-    return read_archive(spark, f"{run}/archive", _DEAD)
+    return read_archive(spark, f"{run}/archive", DEAD_LETTER_ROWS)
 
 
-_ENRICHED = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+ENRICHED_ROWS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                           T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
 
@@ -102,7 +103,7 @@ def enrich_routes_stream(spark: SparkSession, base: str) -> DataFrame:
     run_to_end(jobs.start_enrich_routes_stream(spark, stored_records(base), schedule,
                                                RecordSink(path=f"{run}/topics"), f"{run}/checkpoint",
                                                archive_path=f"{run}/archive", trigger=AVAILABLE_NOW))
-    return read_archive(spark, f"{run}/archive", _ENRICHED)
+    return read_archive(spark, f"{run}/archive", ENRICHED_ROWS)
 
 
 def health_advisory_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +114,7 @@ def health_advisory_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
-_MONITOR = T.StructType([T.StructField("records", T.LongType()), T.StructField("missing_aqi", T.LongType()),
+MONITOR_ROWS = T.StructType([T.StructField("records", T.LongType()), T.StructField("missing_aqi", T.LongType()),
                          T.StructField("malformed", T.LongType()), T.StructField("missing_rate", T.DoubleType()),
                          T.StructField("batch_id", T.LongType())])
 
@@ -122,13 +123,13 @@ def air_feed_monitor_stream(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_path(spark, "air_feed_monitor_stream")
     run_to_end(jobs.start_air_feed_monitor(spark, stored_records(base), f"{run}/report", f"{run}/checkpoint",
                                            trigger=AVAILABLE_NOW))
-    report = read_archive(spark, f"{run}/report", _MONITOR)
+    report = read_archive(spark, f"{run}/report", MONITOR_ROWS)
     latest = report.agg(F.max_by(F.struct("records", "missing_aqi", "malformed", "missing_rate"),
                                  "batch_id").alias("r"))
     return latest.select("r.records", "r.missing_aqi", "r.malformed", "r.missing_rate")
 
 
-_FEED = T.StructType([T.StructField("feed", T.StringType()), T.StructField("partition", T.IntegerType()),
+FEED_ROWS = T.StructType([T.StructField("feed", T.StringType()), T.StructField("partition", T.IntegerType()),
                       T.StructField("offset", T.LongType()), T.StructField("zone", T.StringType()),
                       T.StructField("message", T.StringType())])
 
@@ -137,7 +138,8 @@ def traffic_priority_feeds(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_path(spark, "traffic_priority_feeds")
     run_to_end(*jobs.start_traffic_priority_feeds(spark, stored_records(base), f"{run}/urgent", f"{run}/analytic",
                                                   f"{run}/checkpoints", trigger=AVAILABLE_NOW))
-    return read_archive(spark, f"{run}/urgent", _FEED).unionByName(read_archive(spark, f"{run}/analytic", _FEED))
+    urgent = read_archive(spark, f"{run}/urgent", FEED_ROWS)
+    return urgent.unionByName(read_archive(spark, f"{run}/analytic", FEED_ROWS))
 
 
 SUMMARY_SCHEMA = T.StructType([

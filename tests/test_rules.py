@@ -269,7 +269,8 @@ def test_dead_letter_report_rounding(spark):
 
 
 def test_decoders_flag_wrong_types(spark):
-    rows = [("city.traffic_signals", '{"junction_id": "J", "vehicle_count": 12.5, "timestamp": "2026-03-02T00:00:01.5+00:00"}'),
+    rows = [("city.traffic_signals",
+             '{"junction_id": "J", "vehicle_count": 12.5, "timestamp": "2026-03-02T00:00:01.5+00:00"}'),
             ("city.traffic_signals", '{"junction_id": "J", "vehicle_count": 12, "avg_wait_sec": 181, '
                                      '"timestamp": "2026-03-02T00:00:01.500000+00:00", "extra": {"x": 1}}'),
             ("city.traffic_signals", '{"junction_id": "J", "timestamp": "yesterday"}')]

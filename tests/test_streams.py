@@ -248,11 +248,11 @@ def test_gridlock_counter_survives_restart(spark):
     _write_records(spark, os.path.join(work, "in"), "a", [_traffic(0, "J1", 190.0, 0), _traffic(1, "J1", 200.0, 1),
                                                           _traffic(2, "J2", 250.0, 1)])
     run_to_end(jobs.start_gridlock_stream(spark, source, sink, cp, archive_path=arch, trigger=AVAILABLE_NOW))
-    assert read_archive(spark, arch, streams._GRIDLOCK).count() == 0
+    assert read_archive(spark, arch, streams.GRIDLOCK_ROWS).count() == 0
     _write_records(spark, os.path.join(work, "in"), "b", [_traffic(3, "J1", 210.0, 2), _traffic(4, "J2", 180.0, 2),
                                                           _traffic(5, "J2", 181.0, 3)])
     run_to_end(jobs.start_gridlock_stream(spark, source, sink, cp, archive_path=arch, trigger=AVAILABLE_NOW))
-    fired = read_archive(spark, arch, streams._GRIDLOCK).collect()
+    fired = read_archive(spark, arch, streams.GRIDLOCK_ROWS).collect()
     assert [(r.offset, r.message) for r in fired] == [(3, "Gridlock detected at Junction J1")]
     published = read_published(spark, sink, "city.incidents").collect()
     assert len(published) == 1 and json.loads(published[0].value)["incidentType"] == "TRAFFIC_GRIDLOCK"
@@ -274,11 +274,11 @@ def test_bunching_positions_survive_restart(spark):
         _bus(0, "A", "R1", 12.95, 77.60, 0), _bus(1, "B", "R1", 12.95, 77.60, 1),
         _record("city.bus_gps", 0, 2, "{broken", 1)])
     run_to_end(jobs.start_bunching_stream(spark, source, sink, cp, archive_path=arch, trigger=AVAILABLE_NOW))
-    first = read_archive(spark, arch, streams._BUNCHING).collect()
+    first = read_archive(spark, arch, streams.BUNCHING_ROWS).collect()
     assert [(r.offset, r.peer_bus_id) for r in first] == [(1, "A")]
     _write_records(spark, os.path.join(work, "in"), "b", [_bus(3, "C", "R1", 12.9501, 77.60, 2000)])
     run_to_end(jobs.start_bunching_stream(spark, source, sink, cp, archive_path=arch, trigger=AVAILABLE_NOW))
-    rows = read_archive(spark, arch, streams._BUNCHING).collect()
+    rows = read_archive(spark, arch, streams.BUNCHING_ROWS).collect()
     assert sorted((r.offset, r.peer_bus_id) for r in rows) == [(1, "A"), (3, "A"), (3, "B")]
     msg = [r.message for r in rows if r.offset == 3 and r.peer_bus_id == "A"][0]
     assert msg == "Bus A and Bus C are within 11.12 metres."
@@ -309,13 +309,13 @@ def test_dead_letters_and_monitor_resume(spark):
     run_to_end(dlq(), mon())
     _write_records(spark, os.path.join(work, "in"), "b", [_air(4, "S5", 300.5, 1), _air(5, "S6", -1, 1)])
     run_to_end(dlq(), mon())
-    rows = read_archive(spark, os.path.join(work, "archive"), streams._DEAD).collect()
+    rows = read_archive(spark, os.path.join(work, "archive"), streams.DEAD_LETTER_ROWS).collect()
     assert sorted((r.offset, r.error_reason) for r in rows) == [
         (0, "out_of_range_aqi"), (2, "null_value"), (3, "malformed_record"), (5, "out_of_range_aqi")]
     malformed = [json.loads(r.payload) for r in rows if r.offset == 3][0]
     assert malformed == {"source_topic": "city.air_quality", "error_reason": "malformed_record",
                          "raw": '{"sensor_id": "S4", "aqi": "high"}'}
-    report = read_archive(spark, os.path.join(work, "report"), streams._MONITOR)
+    report = read_archive(spark, os.path.join(work, "report"), streams.MONITOR_ROWS)
     last = report.orderBy(F.desc("batch_id")).first()
     assert (last.records, last.missing_aqi, last.malformed) == (6, 1, 1)
 
@@ -377,14 +377,14 @@ def test_enrichment_and_feeds_resume_without_repeats(spark):
     _write_records(spark, os.path.join(work, "in"), "b", [_bus(3, "B", "RT-9", 12.9, 77.6, 2),
                                                           _traffic(4, "J2", 250.0, 2)])
     run()
-    enriched = read_archive(spark, os.path.join(work, "enriched"), streams._ENRICHED).collect()
+    enriched = read_archive(spark, os.path.join(work, "enriched"), streams.ENRICHED_ROWS).collect()
     assert sorted(r.offset for r in enriched) == [0, 3]
     values = {r.offset: json.loads(r.value) for r in enriched}
     assert values[0]["route_name"] == "Name" and values[3]["route_name"] == "UNKNOWN"
     assert values[3]["scheduled_arrival_time"] is None and values[3]["bus_id"] == "B"
     assert sorted(r.key for r in read_published(spark, sink, "city.bus_gps_enriched").collect()) == ["RT-1", "RT-9"]
-    urgent = read_archive(spark, os.path.join(work, "urgent"), streams._FEED).collect()
-    analytic = read_archive(spark, os.path.join(work, "analytic"), streams._FEED).collect()
+    urgent = read_archive(spark, os.path.join(work, "urgent"), streams.FEED_ROWS).collect()
+    analytic = read_archive(spark, os.path.join(work, "analytic"), streams.FEED_ROWS).collect()
     assert sorted(r.offset for r in urgent) == [1, 4]
     assert sorted(r.offset for r in analytic) == [1, 2, 4]
 

@@ -177,3 +177,9 @@ def language_report(docs: DataFrame) -> DataFrame:
     model = LanguageModel.fit(rows.filter(fold_of(F.col("doc_id")) != 1))
     return predict(rows.select("doc_id", "text"), model).select(
         "doc_id", (fold_of(F.col("doc_id")) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def keep_recognised(docs: DataFrame) -> DataFrame:
+    """The documents whose language is recognised, learned from the corpus's own labels."""
+    return (predict(docs, LanguageModel.fit(docs.select("text", "lang")))
+            .filter(F.col("lang_pred") != UNKNOWN).select(*[f"`{c}`" for c in docs.columns]))

@@ -199,3 +199,9 @@ def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
     return find_items(docs, items).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that hold no phrase of any test item."""
+    found = find_items(docs, items).filter("n_hit > 0").select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["_found"]), "left_anti")

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citystream.llm.components import stored
 from citystream.llm.rolling import anchored_runs, ranges, running_total, slices, stretch_digest
-from citystream.session import fresh_path
 
 CROWD = 20_000   # different contents of one anchor that a task compares in memory
 CHUNK = 1 << 16  # contents compared at a time
@@ -78,13 +78,6 @@ def _runs(docs: DataFrame, unit: Unit) -> DataFrame:
     return docs.mapInArrow(cut, _RUN)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared job folder and read back, so that no lost executor makes it run again."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _edges(docs: DataFrame, heads: DataFrame, unit: Unit, each_window: bool) -> DataFrame:
     """The content of ``heads`` cut from their texts; or, per window, only its digest as the anchor."""
     wanted = heads.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "first", "n", "lead")).alias("heads"))
@@ -155,7 +148,7 @@ def repeated_spans(docs: DataFrame, unit: Unit, crowd: int = CROWD) -> DataFrame
     runs = _runs(docs, unit)
     anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("copies"),
                                          (F.min("extent") != F.max("extent")).alias("mixed")).filter("copies > 1")
-    runs = _stored(_runs(docs, unit).join(anchors.select("anchor", "mixed"), "anchor"), "repeated_runs")
+    runs = stored(_runs(docs, unit).join(anchors.select("anchor", "mixed"), "anchor"), "repeated_runs")
     place = F.struct("doc_id", "first", "version", "n", "lead")
     extents = runs.groupBy("anchor", "extent").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("head"),
                                                    F.max("mixed").alias("mixed"))
@@ -164,7 +157,7 @@ def repeated_spans(docs: DataFrame, unit: Unit, crowd: int = CROWD) -> DataFrame
         again = again.filter(~(F.col("doc_id").eqNullSafe(F.col("head.doc_id"))
                                & (F.col("first") == F.col("head.first"))))
     span = lambda df: df.select(*KEY, F.col("first").alias("start"), (F.col("n") + unit.window - 1).alias("length"))
-    heads = _stored(extents.filter("mixed").select("anchor", "head.*"), "passage_edges")
+    heads = stored(extents.filter("mixed").select("anchor", "head.*"), "passage_edges")
     crowded = heads.groupBy("anchor").count().filter(F.col("count") > crowd).select("anchor")
     spans = span(again)
     if crowded.isEmpty():

@@ -9,6 +9,8 @@ is verified exactly on the texts.
 Very common prefixes belong to large families of near copies.  There, all
 pairs would be quadratic and most say nothing new: members are first linked
 through a few pivots, and only those still apart are compared with the rest.
+Rare shingles come first, so a shared shingle far back in the order shows how
+much two sets must differ; this rules most of those pairs out.
 """
 
 from __future__ import annotations
@@ -97,7 +99,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
-    """``shingle, doc_id, n, spread`` for the first shingles of every set in the global order.
+    """``shingle, doc_id, n, spread, at`` for the first shingles of every set in the global order; ``at`` is the place.
 
     Shingles of crowded slots get a ``spread`` over 0, which parts them among tasks.
     """
@@ -118,52 +120,56 @@ def _prefixes(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
             doc = pa.array(own[pick])
             yield pa.RecordBatch.from_arrays(
                 [pa.array((found[pick] >> np.uint64(12)).astype(np.int64)), batch.column("doc_id").take(doc),
-                 pa.array(n[own[pick]].astype(np.int32)), pa.array(spread.astype(np.int16))],
-                ["shingle", "doc_id", "n", "spread"])
+                 pa.array(n[own[pick]].astype(np.int32)), pa.array(spread.astype(np.int16)),
+                 pa.array(ranges(np.zeros(len(n), np.int64), length).astype(np.int32))],
+                ["shingle", "doc_id", "n", "spread", "at"])
 
-    return docs.mapInArrow(first, "shingle long, doc_id long, n int, spread short")
+    return docs.mapInArrow(first, "shingle long, doc_id long, n int, spread short, at int")
 
 
 def _pairs(prefixes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of documents that share a prefix shingle; of larger families, the rows ``a, shingle``."""
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, schema = ["a", "b", "shingle"], [pa.int64()] * 3
-
-        def rows(a: np.ndarray, b: np.ndarray | None, shingle: np.ndarray | None) -> pa.RecordBatch:
-            columns = [pa.nulls(len(a), pa.int64()) if x is None else pa.array(x) for x in (a, b, shingle)]
-            return pa.RecordBatch.from_arrays(columns, schema=pa.schema(list(zip(names, schema))))
+    """Pairs ``a, b`` of documents that share a prefix shingle; of larger families, rows with ``shingle`` instead of b."""
+    schema = "a long, b long, shingle long, n int, at int"
 
-        def every(shingle: np.ndarray, doc: np.ndarray, n: np.ndarray, alone: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(a: np.ndarray, b: np.ndarray | None, *family: np.ndarray) -> pa.RecordBatch:
+            columns = [a, b, *(family or [None] * 3)]
+            kinds = [pa.int64()] * 3 + [pa.int32()] * 2
+            return pa.RecordBatch.from_arrays(
+                [pa.nulls(len(a), k) if x is None else pa.array(x.astype(k.to_pandas_dtype()))
+                 for x, k in zip(columns, kinds)], ["a", "b", "shingle", "n", "at"])
+
+        def every(held: list[np.ndarray], open_family: int | None) -> Iterator[pa.RecordBatch]:
+            shingle, doc, n, spread, at = held
             end = np.searchsorted(shingle, shingle, side="right")
-            size = end - np.searchsorted(shingle, shingle)
-            large = (size > FEW) | alone
-            yield rows(doc[large], None, shingle[large])
+            large = (end - np.searchsorted(shingle, shingle) > FEW) | (spread > 0) | (shingle == open_family)
+            yield rows(doc[large], None, shingle[large], n[large], at[large])
             rest = np.where(large, 0, end - np.arange(len(doc)) - 1)
             a, b = np.repeat(np.arange(len(doc)), rest), ranges(np.arange(len(doc)) + 1, rest)
-            near = 100 * np.minimum(n[a], n[b]) >= PERCENT * np.maximum(n[a], n[b])
+            near = (100 + PERCENT) * np.minimum(n[a] - at[a], n[b] - at[b]) >= PERCENT * (n[a] + n[b])
             a, b = doc[a[near]], doc[b[near]]
             both = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)), 1), axis=0)
-            yield rows(both[:, 0].copy(), both[:, 1].copy(), None)
+            yield rows(both[:, 0], both[:, 1])
 
-        held = [np.zeros(0, np.int64)] * 4
+        held = [np.zeros(0, np.int64)] * 5
         open_family = None  # a family so large that part of it is already out
         for batch in batches:
-            new = [batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)]
-            held = [np.concatenate(x) for x in zip(held, new)]
+            held = [np.concatenate((x, y.to_numpy(zero_copy_only=False).astype(np.int64)))
+                    for x, y in zip(held, batch.columns)]
             if len(held[0]) < 1 << 17:
                 continue
             last = held[0][-1]
             cut = int(np.searchsorted(held[0], last))
-            ready = [x[:cut] for x in held]
+            yield from every([x[:cut] for x in held], open_family)
             held = [x[cut:] for x in held]
-            yield from every(*ready[:3], (ready[3] > 0) | (ready[0] == open_family))
             if len(held[0]) > FEW:
-                yield rows(held[1], None, held[0])
+                shingle, doc, n, _, at = held
+                yield rows(doc, None, shingle, n, at)
                 held, open_family = [x[:0] for x in held], last
-        yield from every(*held[:3], (held[3] > 0) | (held[0] == open_family))
+        yield from every(held, open_family)
 
     by_shingle = prefixes.repartition("shingle", "spread").sortWithinPartitions("shingle")
-    return by_shingle.mapInArrow(pair, "a long, b long, shingle long")
+    return by_shingle.mapInArrow(pair, schema)
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -203,9 +209,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = (found.filter("b IS NOT NULL").distinct().join(of("a"), "a").join(of("b"), "b")
              .select(F.least("head_a", "head_b").alias("a"), F.greatest("head_a", "head_b").alias("b")))
     family = stored(found.filter("shingle IS NOT NULL").join(of("a"), "a")
-                    .select("shingle", F.col("head_a").alias("doc")).distinct(), "families")
+                    .select("shingle", F.col("head_a").alias("doc"), "n", "at").distinct(), "families")
+    # The fewer rare shingles a member has, the closer it is to what the family has in common.
     pivots = family.groupBy("shingle").agg(F.array_distinct(F.array(*[
-        F.min_by("doc", F.xxhash64("doc", F.lit(i))) for i in range(PIVOTS)])).alias("pivots"))
+        F.min_by("doc", F.struct("at", F.xxhash64("doc", F.lit(i)))) for i in range(PIVOTS)])).alias("pivots"))
     to_pivot = (family.join(pivots, "shingle").select("doc", F.explode("pivots").alias("pivot"))
                 .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")))
     pairs = stored(pairs.unionByName(to_pivot).filter("a != b").distinct(), "candidates")
@@ -215,7 +222,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(_linked(pairs, texts), "verified")
 
     if not family.isEmpty():
-        links = links.unionByName(stored(_linked(_still_apart(family, links, sets, pairs), texts), "verified"))
+        links = links.unionByName(stored(_linked(_still_apart(family, links, pairs), texts), "verified"))
     joined = components(copies.unionByName(links))
     return (sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("rows"))
             .join(joined, F.col("doc_id") == F.col("node"), "left")
@@ -223,22 +230,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.nullif(F.coalesce("component", "doc_id"), F.lit(_NULL)).alias("component_id")))
 
 
-def _still_apart(family: DataFrame, links: DataFrame, sets: DataFrame, done: DataFrame) -> DataFrame:
-    """Pairs of one family that the links so far leave in different components.
+def _still_apart(family: DataFrame, links: DataFrame, done: DataFrame) -> DataFrame:
+    """Pairs of one family that the links so far leave in different components, and that may be similar enough.
 
     The largest component of a family is not compared with itself: every
     pair has a member outside of it.
     """
-    joined = components(links)
-    size = sets.groupBy(F.col("doc_id").alias("doc")).agg(F.max("n_shingles").alias("n"))
-    rows = (family.join(joined, F.col("doc") == F.col("node"), "left").join(size, "doc")
-            .select("shingle", "doc", "n", F.coalesce("component", "doc").alias("part")))
+    rows = (family.join(components(links), F.col("doc") == F.col("node"), "left")
+            .select("shingle", "doc", "n", "at", F.coalesce("component", "doc").alias("part")))
     largest = (rows.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("count"))
                .groupBy("shingle").agg(F.max_by("part", F.struct("count", "part")).alias("main")))
     rows = stored(rows.join(largest, "shingle"), "family_parts")
-    outside = rows.filter("part != main").select("shingle", *[F.col(c).alias(f"x_{c}") for c in ("doc", "n", "part")])
+    outside = rows.filter("part != main").select("shingle", *[F.col(c).alias(f"x_{c}")
+                                                              for c in ("doc", "n", "at", "part")])
     apart = (F.col("part") != F.col("x_part")) & ((F.col("part") == F.col("main")) | (F.col("doc") < F.col("x_doc")))
-    near = 100 * F.least("n", "x_n") >= PERCENT * F.greatest("n", "x_n")
+    near = ((100 + PERCENT) * F.least(F.col("n") - F.col("at"), F.col("x_n") - F.col("x_at"))
+            >= PERCENT * (F.col("n") + F.col("x_n")))
     return (rows.join(outside, "shingle").filter(apart & near)
             .select(F.least("doc", "x_doc").alias("a"), F.greatest("doc", "x_doc").alias("b")).distinct()
             .join(done, ["a", "b"], "left_anti"))

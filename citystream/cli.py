@@ -83,8 +83,8 @@ def main(argv: list[str] | None = None) -> None:
         queries = [jobs.start_dead_letter_stream(spark, source, sink, args.checkpoint_root)]
     elif args.job == "detectors":
         # Independent detectors: a failed one is reported, the others keep running.
-        for error in await_each(*jobs.start_incident_streams(spark, source, sink, args.checkpoint_root)):
-            print(f"detector stopped: {error}")
+        await_each(*jobs.start_incident_streams(spark, source, sink, args.checkpoint_root),
+                   on_failure=lambda error: print(f"detector stopped: {error}", flush=True))
         return
     else:
         schedule = read_schedule_csv(spark, args.schedule_csv)

@@ -24,8 +24,7 @@ def double_text(x: Column | str) -> Column:
 def compact_number(x: Column | str) -> Column:
     """A whole double prints as an integer (``340``), any other in shortest form (``312.5``)."""
     x = _col(x)
-    whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
-    return F.when(whole, x.cast("bigint").cast("string")).otherwise(x.cast("string"))
+    return F.regexp_replace(double_text(x), r"\.0$", "")
 
 
 def null_text(x: Column | str) -> Column:

@@ -60,18 +60,22 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def _utc_wall_time(ts: Column) -> Column:
+    """UTC wall time of ``ts``, counted from the epoch so that no local time comes in between."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def utc_compact(ts: Column | str) -> Column:
     """``yyyyMMddHHmm`` text of ``ts`` in UTC, for message keys."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc, "yyyyMMddHHmm")
+    return F.date_format(_utc_wall_time(ts), "yyyyMMddHHmm")
 
 
 def utc_iso(ts: Column | str) -> Column:
     """ISO-8601 text of ``ts`` in UTC with a ``Z`` suffix and milliseconds."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")),
-                         "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return F.date_format(_utc_wall_time(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
 
 def epoch_millis(ts: Column | str) -> Column:

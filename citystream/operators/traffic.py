@@ -131,7 +131,7 @@ def top_gridlock_junctions(incidents: DataFrame, n: int = 20) -> DataFrame:
     aggregation; only the per-junction counts reach the final top-n sort.
     """
     prefix = "Gridlock detected at Junction "
-    counts = (incidents.select(F.substring("message", len(prefix) + 1, 1 << 20).alias("junction_id"))
+    counts = (incidents.select(F.substr("message", F.lit(len(prefix) + 1)).alias("junction_id"))
               .groupBy("junction_id").agg(F.count(F.lit(1)).alias("incidents")))
     top = counts.orderBy(F.desc("incidents"), F.asc("junction_id")).limit(n)
     return top.select(F.row_number().over(Window.orderBy(F.desc("incidents"), F.asc("junction_id")))

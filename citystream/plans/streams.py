@@ -37,13 +37,13 @@ def decode_incident_messages(messages: DataFrame) -> DataFrame:
 
 def aqi_emergency_stream(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_path(spark, "aqi_emergency_stream")
-    sink = RecordSink(path=f"{run}/topics")
-    run_to_end(jobs.start_aqi_emergency_stream(spark, stored_records(base), sink, f"{run}/checkpoint",
+    run_to_end(jobs.start_aqi_emergency_stream(spark, stored_records(base), RecordSink(path=f"{run}/topics"),
+                                               f"{run}/checkpoint", archive_path=f"{run}/archive",
                                                trigger=AVAILABLE_NOW))
-    return decode_incident_messages(read_published(spark, sink, TOPICS["incidents"]))
+    return read_archive(spark, f"{run}/archive", INCIDENT_ROWS).drop("partition", "offset")
 
 
-GRIDLOCK_ROWS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+INCIDENT_ROWS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                           T.StructField("incident_type", T.StringType()), T.StructField("location", T.StringType()),
                           T.StructField("message", T.StringType()), T.StructField("event_time", T.TimestampType())])
 
@@ -52,7 +52,7 @@ def gridlock_stream(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_path(spark, "gridlock_stream")
     run_to_end(jobs.start_gridlock_stream(spark, stored_records(base), RecordSink(path=f"{run}/topics"),
                                           f"{run}/checkpoint", archive_path=f"{run}/archive", trigger=AVAILABLE_NOW))
-    return read_archive(spark, f"{run}/archive", GRIDLOCK_ROWS)
+    return read_archive(spark, f"{run}/archive", INCIDENT_ROWS)
 
 
 BUNCHING_ROWS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -137,7 +137,7 @@ FEED_ROWS = T.StructType([T.StructField("feed", T.StringType()), T.StructField("
 def traffic_priority_feeds(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_path(spark, "traffic_priority_feeds")
     run_to_end(*jobs.start_traffic_priority_feeds(spark, stored_records(base), f"{run}/urgent", f"{run}/analytic",
-                                                  f"{run}/checkpoints", trigger=AVAILABLE_NOW))
+                                                  f"{run}/checkpoints", analytic_rate_limit=1, trigger=AVAILABLE_NOW))
     urgent = read_archive(spark, f"{run}/urgent", FEED_ROWS)
     return urgent.unionByName(read_archive(spark, f"{run}/analytic", FEED_ROWS))
 

@@ -31,21 +31,28 @@ TOPICS = {
 CORRUPT = "_corrupt_record"
 
 
-def read_topic(spark: SparkSession, servers: str, topics: str | list[str], starting: str = "latest",
-               fail_on_data_loss: bool = False, max_offsets_per_trigger: int | None = None,
-               options: dict[str, str] | None = None) -> DataFrame:
-    """Unbounded Kafka scan of one or more topics; each row keeps its ``topic``."""
-    names = topics if isinstance(topics, str) else ",".join(topics)
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", names)
-              .option("startingOffsets", starting)
-              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+def topic_options(servers: str, topics: str | list[str], starting: str = "latest",
+                  fail_on_data_loss: bool = True, max_offsets_per_trigger: int | None = None,
+                  options: dict[str, str] | None = None) -> dict[str, str]:
+    """Options of an unbounded Kafka scan.
+
+    A job stops when records expired before it read them, unless it says
+    that it can do without them.
+    """
+    found = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topics if isinstance(topics, str) else ",".join(topics),
+        "startingOffsets": starting,
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
+    }
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
+        found["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return found | (options or {})
+
+
+def read_topic(spark: SparkSession, servers: str, topics: str | list[str], **how) -> DataFrame:
+    """Unbounded Kafka scan of one or more topics (see ``topic_options``); each row keeps its ``topic``."""
+    return spark.readStream.format("kafka").options(**topic_options(servers, topics, **how)).load()
 
 
 def replay_topic(spark: SparkSession, servers: str, topics: str | list[str],
@@ -68,7 +75,29 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
-def parse_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
+def strict_object(text: Column, schema: T.StructType, typed_text: bool = True) -> Column:
+    """Whether ``text`` is one standard JSON object whose listed fields have the declared types.
+
+    The text is read as the only item of a list, so that anything after the
+    object counts as an error.  With ``typed_text`` off, text fields may hold
+    other values.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    ok = (F.rtrim(text).endswith("}") & items.try_cast("array<variant>").isNotNull()
+          & (F.size(items.try_cast("array<variant>")) == 1))
+    for f in schema.fields:
+        kind = F.schema_of_variant(F.try_variant_get(items, f"$[0]['{f.name}']", "variant"))
+        if isinstance(f.dataType, T.StringType):
+            right = kind == "STRING" if typed_text else F.lit(True)
+        elif isinstance(f.dataType, T.IntegralType):
+            right = kind == "BIGINT"
+        else:
+            right = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        ok = ok & F.coalesce(right | (kind == "VOID"), F.lit(True))
+    return F.coalesce(ok, F.lit(False))
+
+
+def parse_object(text: Column, schema: T.StructType, typed_text: bool = True) -> tuple[Column, Column]:
     """Parses JSON object text with ``schema``: returns the struct and an ``ok`` flag.
 
     ``ok`` is false when the text is not a JSON object or a listed field
@@ -78,7 +107,7 @@ def parse_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
     to the struct it was built from.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json(F.when(strict_object(text, schema, typed_text), text), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     return parsed, object_ok(text, parsed)
 
 
@@ -136,7 +165,7 @@ def decode_fields(messages: DataFrame, text_fields: list[str], number_fields: li
     """
     text = value_text()
     texts = T.StructType([T.StructField(f, T.StringType(), True) for f in [*text_fields, time_field]])
-    parsed_texts, texts_ok = parse_object(text, texts)
+    parsed_texts, texts_ok = parse_object(text, texts, typed_text=False)
     stage = messages.select("partition", "offset", text.alias("_t"), parsed_texts.alias("_p"),
                             texts_ok.alias("obj"),
                             *[parse_object(text, T.StructType([T.StructField(f, T.DoubleType(), True)]))[0]

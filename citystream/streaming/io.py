@@ -43,7 +43,7 @@ class RecordSink:
 
 
 def records_stream(spark: SparkSession, source: RecordSource, topics: Sequence[str],
-                   rate_limit: int | None = None) -> DataFrame:
+                   rate_limit: int | None = None, fail_on_data_loss: bool = True) -> DataFrame:
     """Broker records of ``topics`` as one stream that keeps each record's topic.
 
     ``rate_limit`` caps each micro-batch: records per trigger from Kafka,
@@ -51,7 +51,8 @@ def records_stream(spark: SparkSession, source: RecordSource, topics: Sequence[s
     """
     if source.servers:
         return read_topic(spark, source.servers, list(topics), starting=source.starting,
-                          max_offsets_per_trigger=rate_limit, options=source.options)
+                          max_offsets_per_trigger=rate_limit, fail_on_data_loss=fail_on_data_loss,
+                          options=source.options)
     reader = spark.readStream.schema(schemas.TOPIC_MESSAGES)
     if rate_limit:
         reader = reader.option("maxFilesPerTrigger", rate_limit)
@@ -153,17 +154,25 @@ def run_to_end(*queries: StreamingQuery) -> None:
                 q.stop()
 
 
-def await_each(*queries: StreamingQuery) -> list[Exception]:
+def await_each(*queries: StreamingQuery, on_failure: Callable[[Exception], None] | None = None,
+               poll_seconds: float = 1.0) -> list[Exception]:
     """Waits for every query on its own: one query's failure does not stop the others.
 
-    Returns the failures, in query order, once every query has ended.
+    ``on_failure`` gets a failure as soon as it is seen, while the others
+    still run.  Returns all failures once every query has ended.
     """
     errors: list[Exception] = []
-    for q in queries:
-        try:
-            q.awaitTermination()
-        except Exception as exc:
-            errors.append(exc)
+    running = list(queries)
+    while running:
+        for q in list(running):
+            try:
+                if q.awaitTermination(poll_seconds / len(running)):
+                    running.remove(q)
+            except Exception as exc:
+                running.remove(q)
+                errors.append(exc)
+                if on_failure:
+                    on_failure(exc)
     return errors
 
 

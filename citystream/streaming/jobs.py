@@ -193,13 +193,14 @@ def traffic_feeds(records: DataFrame, wait_sec: float = 180.0) -> tuple[DataFram
 
 
 def start_traffic_priority_feeds(spark: SparkSession, source: RecordSource, urgent_path: str, analytic_path: str,
-                                 checkpoint_root: str, trigger: dict | None = None,
-                                 analytic_rate_limit: int | None = 1000,
+                                 checkpoint_root: str, analytic_rate_limit: int, trigger: dict | None = None,
                                  topic_in: str = TOPICS["traffic_signals"]) -> list[StreamingQuery]:
     """Two independent readers of the traffic topic, each with its own checkpoint and offsets.
 
     Only the analytic reader is rate limited, so its backlog never delays
-    the urgent feed.
+    the urgent feed.  ``analytic_rate_limit`` counts records per trigger from
+    Kafka and files per trigger from a folder; it must exceed the arrival
+    rate times the trigger interval, or the feed falls behind for good.
     """
     root = checkpoint_root.rstrip("/")
     urgent, _ = traffic_feeds(records_stream(spark, source, [topic_in]))
@@ -284,8 +285,9 @@ def start_ward_energy_stream(spark: SparkSession, source: RecordSource, sink: Re
     readers drop repeats.  ``rate_limit`` caps records per trigger.
     """
     root = checkpoint_root.rstrip("/")
-    summary_for_topic = ward_energy_windows(records_stream(spark, source, [topic_in], rate_limit))
-    summary_for_files = ward_energy_windows(records_stream(spark, source, [topic_in], rate_limit))
+    # Windows that closed without the expired records stay useful, so lost offsets do not stop this job.
+    readings = lambda: records_stream(spark, source, [topic_in], rate_limit, fail_on_data_loss=False)
+    summary_for_topic, summary_for_files = ward_energy_windows(readings()), ward_energy_windows(readings())
     to_topic = start_publisher(energy.ward_energy_messages(summary_for_topic), sink, topic_out, f"{root}/topic",
                                "ward_energy_topic", trigger)
     # Closed windows are few per batch; grouping them by the folder columns first

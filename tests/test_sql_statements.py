@@ -11,7 +11,7 @@ import pkgutil
 import pytest
 
 import citystream.plans as plans_pkg
-from conftest import assert_matches_sql
+from sql_results import assert_matches_sql
 
 
 def _pairs():

@@ -25,7 +25,7 @@ from citystream.streaming import jobs
 from citystream.streaming.io import AVAILABLE_NOW, RecordSink, RecordSource, read_archive, read_published, \
     run_to_end
 
-from conftest import spark_rows
+from sql_results import spark_rows
 
 
 def _multiset(df, cols=None):
@@ -248,11 +248,11 @@ def test_gridlock_counter_survives_restart(spark):
     _write_records(spark, os.path.join(work, "in"), "a", [_traffic(0, "J1", 190.0, 0), _traffic(1, "J1", 200.0, 1),
                                                           _traffic(2, "J2", 250.0, 1)])
     run_to_end(jobs.start_gridlock_stream(spark, source, sink, cp, archive_path=arch, trigger=AVAILABLE_NOW))
-    assert read_archive(spark, arch, streams.GRIDLOCK_ROWS).count() == 0
+    assert read_archive(spark, arch, streams.INCIDENT_ROWS).count() == 0
     _write_records(spark, os.path.join(work, "in"), "b", [_traffic(3, "J1", 210.0, 2), _traffic(4, "J2", 180.0, 2),
                                                           _traffic(5, "J2", 181.0, 3)])
     run_to_end(jobs.start_gridlock_stream(spark, source, sink, cp, archive_path=arch, trigger=AVAILABLE_NOW))
-    fired = read_archive(spark, arch, streams.GRIDLOCK_ROWS).collect()
+    fired = read_archive(spark, arch, streams.INCIDENT_ROWS).collect()
     assert [(r.offset, r.message) for r in fired] == [(3, "Gridlock detected at Junction J1")]
     published = read_published(spark, sink, "city.incidents").collect()
     assert len(published) == 1 and json.loads(published[0].value)["incidentType"] == "TRAFFIC_GRIDLOCK"

@@ -181,5 +181,7 @@ def language_report(docs: DataFrame) -> DataFrame:
 
 def keep_recognised(docs: DataFrame) -> DataFrame:
     """The documents whose language is recognised, learned from the corpus's own labels."""
-    return (predict(docs, LanguageModel.fit(docs.select("text", "lang")))
-            .filter(F.col("lang_pred") != UNKNOWN).select(*[f"`{c}`" for c in docs.columns]))
+    others = F.struct(F.lit(0).alias("_"), *[docs[f"`{c}`"] for c in docs.columns if c != "text"]).alias("row")
+    found = predict(docs.select(others, "text"), LanguageModel.fit(docs.select("text", "lang")))
+    return found.filter(F.col("lang_pred") != UNKNOWN).select(
+        *[(F.col("text") if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

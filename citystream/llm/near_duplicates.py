@@ -29,6 +29,7 @@ SHINGLE = 5    # words
 PERCENT = 80   # intersection of at least this share of the union
 FEW = 48       # groups under one prefix shingle that are all paired
 PIVOTS = 4     # members that the others of a larger family are compared with
+ID_BUCKETS = 1 << 22  # at most so many rows of 8 bytes are broadcast to pick texts
 SLOTS = 1 << 20  # counters of the frequency sketch: 8 MB at any corpus size
 
 _BYTES = np.arange(256)
@@ -218,7 +219,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = stored(pairs.unionByName(to_pivot).filter("a != b").distinct(), "candidates")
     wanted = (pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
               .union(family.select("doc")).distinct())
-    texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate_texts")
+    # Most texts are no candidates. A bounded set of id buckets keeps them from being shuffled.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS))
+    likely = docs.withColumn("bucket", bucket).join(
+        F.broadcast(wanted.select(bucket.alias("bucket")).distinct()), "bucket", "left_semi").drop("bucket")
+    texts = stored(likely.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate_texts")
     links = stored(_linked(pairs, texts), "verified")
 
     if not family.isEmpty():

@@ -59,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     e.add_argument("checkpoint_root")
     e.add_argument("--max-offsets-per-trigger", type=int, default=None)
     for name, text in (("validator", "dead letters of the bus and air feeds"),
+                       ("meter-dead-letters", "dead letters of the meter feed"),
                        ("detectors", "AQI, gridlock and bunching incidents"),
                        ("enrichment", "bus positions with schedule fields")):
         s = sub.add_parser(name, help=text)
@@ -81,6 +82,8 @@ def main(argv: list[str] | None = None) -> None:
                                                 rate_limit=args.max_offsets_per_trigger)
     elif args.job == "validator":
         queries = [jobs.start_dead_letter_stream(spark, source, sink, args.checkpoint_root)]
+    elif args.job == "meter-dead-letters":
+        queries = [jobs.start_meter_dead_letter_stream(spark, source, sink, args.checkpoint_root)]
     elif args.job == "detectors":
         # Independent detectors: a failed one is reported, the others keep running.
         await_each(*jobs.start_incident_streams(spark, source, sink, args.checkpoint_root),

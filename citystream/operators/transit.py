@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from pyspark.sql.window import Window
 from citystream.functions.geo import EARTH_RADIUS_M, haversine_m, in_box
 from citystream.functions.text import fixed2
 from citystream.functions.time import floor_time, hour_start, tumbling
+from citystream.operators.components import components
 from citystream.operators.joins import is_small, lookup_join
-from citystream.operators.sequence import running_last, with_chunk
+from citystream.operators.sequence import running_count, running_last, with_chunk
 
 BUS_COLUMNS = ["seq", "bus_id", "route_id", "lat", "lon", "speed_kmh", "occupancy_pct", "event_time"]
 SCHEDULE_FIELDS = ["route_name", "terminal", "scheduled_arrival_time"]
@@ -133,53 +134,61 @@ def bunching_message(peer: Column | str, bus: Column | str, distance: Column | s
                     F.lit(" metres."))
 
 
-def _peer_reach(pos: DataFrame) -> DataFrame:
-    """Where each bus's stored position can be during each chunk of its route.
+def _axes(lat: Column | str, lon: Column | str) -> list[Column]:
+    """The point on the sphere in metres along three axes; two points are never farther apart on an
+    axis than on the ground."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return [axis * F.lit(EARTH_RADIUS_M) for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
-    One row per (route, peer bus, chunk) for every chunk with positions on
-    the route from the peer's first chunk on: the box of the peer's
-    positions in that chunk (null when it has none) and its last position
-    before the chunk (``carry``).  The stored position the peer has at any
-    event of the chunk is one of these points, so an event farther than the
-    radius from both cannot alert with that peer.  Rows: route chunks x
-    buses of the route (bounded by the fleet and the time span).
+
+def _cell(lat: Column | str, lon: Column | str, radius_m: float, side: tuple[int, int, int] = (0, 0, 0)) -> Column:
+    """Key of the cube (four radii wide) that holds the point, or the point moved one radius along ``side``."""
+    return F.xxhash64(*[F.floor((axis + F.lit(s * radius_m * 1.001)) / F.lit(4.0 * radius_m))
+                        for axis, s in zip(_axes(lat, lon), side)])
+
+
+def _near_cells(lat: Column | str, lon: Column | str, radius_m: float) -> Column:
+    """Keys of all cubes with points within the radius: eight at most, mostly one or two."""
+    return F.array_distinct(F.array(*[_cell(lat, lon, radius_m, side) for side in product((-1, 1), repeat=3)]))
+
+
+def _peer_reach(pos: DataFrame, radius_m: float, max_age_seconds: int | None, split_seconds: int) -> DataFrame:
+    """``route_id, chunk, cell, peer``: the cells near each bus's stored position during each chunk of its route.
+
+    A stored position holds until the bus reports again.  It counts for the
+    chunk it was reported in, and the last one of a chunk also for the route's
+    later chunks up to the bus's next report, or up to its greatest age.
     """
-    box = (pos.groupBy("route_id", F.col("bus_id").alias("peer"), "chunk")
-           .agg(F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
-                F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
-                F.max_by(F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t")),
-                         F.struct("_t", "_s")).alias("last")))
-    first = box.groupBy("route_id", "peer").agg(F.min("chunk").alias("first_chunk"))
-    grid = (pos.select("route_id", "chunk").distinct().join(first, "route_id")
-            .filter(F.col("chunk") >= F.col("first_chunk")).drop("first_chunk"))
-    before = Window.partitionBy("route_id", "peer").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return (grid.join(box, ["route_id", "peer", "chunk"], "left")
-            .withColumn("carry", F.last("last", ignorenulls=True).over(before)).drop("last"))
-
-
-def _pruned_probes(pos: DataFrame, radius_m: float, max_age_seconds: int | None) -> DataFrame:
-    """Probe rows (event, peer) that can alert: the peer's box in the event's chunk, grown by the
-    radius, holds the event, or its carried position is within the radius (and young enough)."""
-    reach = _peer_reach(pos)
-    dlat = radius_m / (EARTH_RADIUS_M * math.pi / 180.0) * 1.001
-    dlon = F.lit(dlat) / F.cos(F.radians(F.least(F.abs("lat") + F.lit(dlat), F.lit(89.9))))
-    in_box = (F.col("min_lat").isNotNull()
-              & F.col("lat").between(F.col("min_lat") - dlat, F.col("max_lat") + dlat)
-              & F.col("lon").between(F.col("min_lon") - dlon, F.col("max_lon") + dlon))
-    # The same distance expression as the final filter, so this test is exact.
-    near_carry = F.col("carry").isNotNull() & (
-        haversine_m("carry.lat", "carry.lon", "lat", "lon") <= F.lit(float(radius_m)))
+    seen = (pos.groupBy("route_id", F.col("bus_id").alias("peer"), "chunk")
+            .agg(F.array_distinct(F.flatten(F.collect_set(_near_cells("lat", "lon", radius_m)))).alias("cells"),
+                 F.max_by(F.struct("lat", "lon"), F.struct("_t", "_s")).alias("last")))
+    route = Window.partitionBy("route_id")
+    chunks = (pos.select("route_id", "chunk").distinct()
+              .withColumn("nth", F.row_number().over(route.orderBy("chunk")))
+              .withColumn("final", F.count(F.lit(1)).over(route).cast("int")))
+    report = Window.partitionBy("route_id", "peer").orderBy("nth")
+    until = F.coalesce(F.lead("nth").over(report), F.col("final"))
     if max_age_seconds is not None:
-        near_carry = near_carry & (F.unix_micros("_t") - F.unix_micros("carry.t")
-                                   <= F.lit(int(max_age_seconds) * 1_000_000))
-    joined = pos.join(reach, ["route_id", "chunk"], "inner")
-    return joined.filter((F.col("peer") != F.col("bus_id")) & (in_box | near_carry)).select(
-        "route_id", "peer", "chunk", "_t", "_s", "bus_id", "lat", "lon")
+        until = F.least(until, F.col("nth") + F.lit(1 + int(max_age_seconds) // split_seconds))
+    held = (seen.join(chunks, ["route_id", "chunk"]).withColumn("until", until).filter("until > nth")
+            .select("route_id", "peer", _near_cells("last.lat", "last.lon", radius_m).alias("cells"),
+                    F.explode(F.sequence(F.col("nth") + 1, F.col("until"))).alias("nth"))
+            .join(chunks.select("route_id", "nth", "chunk"), ["route_id", "nth"]))
+    columns = ["route_id", "chunk", "peer", F.explode("cells").alias("cell")]
+    return seen.select(*columns).unionByName(held.select(*columns)).distinct()
+
+
+def bunching_probes(pos: DataFrame, radius_m: float, max_age_seconds: int | None, split_seconds: int) -> DataFrame:
+    """Rows (position, peer) that can alert: the peer's stored position comes near the position's cell in its chunk."""
+    reach = _peer_reach(pos, radius_m, max_age_seconds, split_seconds)
+    return (pos.withColumn("cell", _cell("lat", "lon", radius_m)).join(reach, ["route_id", "chunk", "cell"])
+            .filter(F.col("peer") != F.col("bus_id")).drop("cell"))
 
 
 def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_seconds: int | None = None,
                    order: Sequence[str] = DEFAULT_ORDER,
-                   split_seconds: int = DEFAULT_SPLIT_SECONDS, prune: bool = True) -> DataFrame:
+                   split_seconds: int = DEFAULT_SPLIT_SECONDS, prune: bool = True,
+                   numbered: bool = False) -> DataFrame:
     """Every (position, other bus) pair where the other bus's stored position is within ``radius_m``.
 
     The stored position of a bus is its latest earlier row on the route in
@@ -188,30 +197,33 @@ def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_
 
     Plan: positions are cut into time chunks.  Each position is probed
     against the other buses of its route: with ``prune`` (the default),
-    only against buses whose positions in that chunk, or whose position
-    carried in from earlier chunks, come within the radius (a per-(route,
-    bus, chunk) summary, joined on route and chunk, so hopeless probes are
-    dropped before any shuffle); without it, against the whole route roster.
+    only against buses whose stored position comes near it in that chunk (a
+    join on route, chunk and grid cell, so buses far apart never meet);
+    without it, against the whole route roster.
     The probes are unioned with the buses' own positions, and
     ``running_last`` over (route, peer bus, chunk) gives each probe the
     peer's stored position, so a busy route spreads over (peer, chunk)
     partitions.  The distance filter runs after the stored position is
     chosen, so an older nearby position never alerts.  Both plans give the
     same rows.  Returns ``bus_id``, ``peer_bus_id``, ``route_id``, the order
-    columns, ``distance_m`` and the stored time ``peer_time``.
+    columns, ``distance_m`` and the stored time ``peer_time``; with
+    ``numbered`` also ``comparison``, which counts the comparisons of the two
+    buses, those without an incident included.
     """
     t, s = order
     pos = (gps.filter(F.col("bus_id").isNotNull() & F.col("route_id").isNotNull()
                       & F.col("lat").isNotNull() & F.col("lon").isNotNull())
            .select(F.col(t).alias("_t"), F.col(s).alias("_s"), "bus_id", "route_id", "lat", "lon"))
     pos = with_chunk(pos, "_t", split_seconds)
-    stored_type = "struct<lat:double,lon:double,t:timestamp>"
+    # The nth report of a bus on its route meets the mth of the other: their sum numbers the comparisons.
+    pos = running_count(pos, ["route_id", "bus_id"], "chunk", ["_t", "_s"], "_n") if numbered else \
+        pos.withColumn("_n", F.lit(None).cast("long"))
+    position = F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t"), F.col("_n").alias("n"))
     if prune:
-        probes = _pruned_probes(pos, radius_m, max_age_seconds).withColumn(
-            "stored", F.lit(None).cast(stored_type))
-        own = pos.select("route_id", F.col("bus_id").alias("peer"), "chunk", "_t", "_s",
-                         F.lit(None).cast("string").alias("bus_id"), "lat", "lon",
-                         F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t")).alias("stored"))
+        probes = bunching_probes(pos, radius_m, max_age_seconds, split_seconds).withColumn(
+            "stored", F.lit(None).cast("struct<lat:double,lon:double,t:timestamp,n:bigint>"))
+        own = (pos.withColumn("stored", position).withColumn("peer", F.col("bus_id"))
+               .withColumn("bus_id", F.lit(None).cast("string")))
         rows = probes.unionByName(own)
     else:
         # The roster: every bus of each route with the first chunk it reports in,
@@ -225,12 +237,11 @@ def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_
             lambda r: F.struct(r["peer"].alias("peer"), F.lit(True).alias("probe")))
         mine = F.array(F.struct(F.col("bus_id").alias("peer"), F.lit(False).alias("probe")))
         rows = (pos.join(routes, "route_id", "inner")
-                .select("route_id", "chunk", "_t", "_s", "bus_id", "lat", "lon",
+                .select("route_id", "chunk", "_t", "_s", "_n", "bus_id", "lat", "lon",
                         F.explode(F.concat(mine, probe_peers)).alias("e"))
-                .select("route_id", F.col("e.peer").alias("peer"), "chunk", "_t", "_s",
+                .select("route_id", F.col("e.peer").alias("peer"), "chunk", "_t", "_s", "_n",
                         F.when(F.col("e.probe"), F.col("bus_id")).alias("bus_id"), "lat", "lon",
-                        F.when(~F.col("e.probe"), F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t")))
-                        .alias("stored")))
+                        F.when(~F.col("e.probe"), position).alias("stored")))
     filled = running_last(rows, ["route_id", "peer"], "chunk", ["_t", "_s"], "stored", "at")
     pairs = filled.filter(F.col("bus_id").isNotNull() & F.col("at").isNotNull())
     if max_age_seconds is not None:
@@ -239,7 +250,8 @@ def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_
     pairs = pairs.withColumn("distance_m", haversine_m("at.lat", "at.lon", "lat", "lon"))
     return pairs.filter(F.col("distance_m") <= F.lit(float(radius_m))).select(
         F.col("_s").alias(s), "bus_id", F.col("peer").alias("peer_bus_id"), "route_id",
-        F.col("_t").alias(t), "distance_m", F.col("at.t").alias("peer_time"))
+        F.col("_t").alias(t), "distance_m", F.col("at.t").alias("peer_time"),
+        *([(F.col("_n") + F.col("at.n")).alias("comparison")] if numbered else []))
 
 
 def bunching_incidents(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_seconds: int | None = None,
@@ -264,6 +276,24 @@ def bunching_valid_positions(gps: DataFrame, **kwargs) -> DataFrame:
     return bunching_incidents(valid_bus_positions(gps), **kwargs)
 
 
+def bunching_episodes(gps: DataFrame, max_age_seconds: int = RECENT_SECONDS, **kwargs) -> DataFrame:
+    """How long buses run together: each unbroken run of incidents between two buses of a route.
+
+    The two are compared whenever either reports.  A comparison without an
+    incident ends the episode, so the incidents of one are numbered without
+    a gap.  One row per episode, the smaller bus id first.
+    """
+    pairs = bunching_pairs(gps, max_age_seconds=max_age_seconds, numbered=True, **kwargs)
+    keys = ["route_id", "bus_a", "bus_b"]
+    pairs = pairs.withColumns({"bus_a": F.least("bus_id", "peer_bus_id"), "bus_b": F.greatest("bus_id", "peer_bus_id")})
+    run = F.col("comparison") - F.row_number().over(Window.partitionBy(*keys).orderBy("comparison"))
+    return (pairs.withColumn("run", run).groupBy(*keys, "run")
+            .agg(F.min_by("seq", "comparison").alias("first_seq"), F.max_by("seq", "comparison").alias("last_seq"),
+                 F.min_by("event_time", "comparison").alias("started"),
+                 F.max_by("event_time", "comparison").alias("ended"),
+                 F.count(F.lit(1)).alias("incidents"), F.min("distance_m").alias("closest_m")).drop("run"))
+
+
 def route_bunching_hourly(pairs: DataFrame) -> DataFrame:
     """Per route and UTC hour: bunching incidents, buses involved, mean and closest distance.
 
@@ -282,11 +312,13 @@ def route_bunching_hourly(pairs: DataFrame) -> DataFrame:
 
 
 def route_reporting_gaps(gps: DataFrame, split_seconds: int = 3600) -> DataFrame:
-    """Per route and UTC hour: the longest silence before any bus's report, and which bus it was.
+    """Per route and UTC hour: the longest silence of any bus, and which bus it was.
 
     A gap is the time from a bus's previous report on the route to its
     current one, attributed to the hour of the current report (first
-    reports have none).  The previous report comes from a window inside
+    reports have none).  A bus that stops for good is silent until the latest
+    report of any bus; that gap belongs to the latest hour, which may have no
+    positions on the route.  The previous report comes from a window inside
     (route, bus, time chunk), with the chunk's first row taking the bus's
     last report of earlier chunks from a per-chunk summary, so a bus with a
     long history never sits in one task.
@@ -302,46 +334,29 @@ def route_reporting_gaps(gps: DataFrame, split_seconds: int = 3600) -> DataFrame
     rows = (local.join(carry, keys, "inner")
             .withColumn("prev", F.coalesce("_prev", "_carry"))
             .withColumn("gap_sec", (F.unix_micros("event_time") - F.unix_micros("prev")) / F.lit(1_000_000)))
+    end = F.lit(pos.agg(F.max("event_time")).first()[0]).cast("timestamp")
+    silent = (last.groupBy("route_id", "bus_id").agg(F.max("_last").alias("_last")).filter(F.col("_last") < end)
+              .select("route_id", "bus_id", end.alias("event_time"), F.lit(None).cast("long").alias("seq"),
+                      ((F.unix_micros(end) - F.unix_micros("_last")) / F.lit(1_000_000)).alias("gap_sec")))
+    rows = rows.select(*silent.columns, F.lit(1).alias("report")).unionByName(silent.withColumn("report", F.lit(0)))
     return (rows.groupBy("route_id", hour_start("event_time").alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("positions"),
+            .agg(F.sum("report").alias("positions"),
                  F.max("gap_sec").alias("longest_gap_sec"),
                  F.max_by("bus_id", F.when(F.col("gap_sec").isNotNull(), F.struct("gap_sec", "bus_id")))
                  .alias("quietest_bus")))
 
 
-def _components(edges: Column) -> Column:
-    """Connected components of an array of ``(a, b)`` edges, as arrays of nodes.
-
-    A fold over the edges: each edge merges the components holding either
-    end (or starts a new one).  Runs inside the JVM on one group's edges.
-    """
-    def touches(comp, e):
-        return F.array_contains(comp, e["a"]) | F.array_contains(comp, e["b"])
-
-    def step(acc, e):
-        merged = F.array_distinct(F.concat(F.array(e["a"], e["b"]),
-                                           F.flatten(F.filter(acc, lambda c: touches(c, e)))))
-        return F.concat(F.filter(acc, lambda c: ~touches(c, e)), F.array(merged))
-
-    return F.aggregate(edges, F.array().cast("array<array<string>>"), step)
-
-
 def bunching_platoons(pairs: DataFrame, window_seconds: int = 900) -> DataFrame:
     """Buses chained by bunching on a route within each window: connected components of the pair graph.
 
     ``pairs`` are bunching pairs (``bunching_pairs``, usually with the
-    five-minute age rule).  Edges are first reduced to distinct unordered
-    bus pairs per (route, window), so a group holds at most one edge per
-    pair of the route's buses however many incidents there were; the
-    components of each group are then folded with built-in array functions.
+    five-minute age rule).  All windows and routes are solved together in one
+    distributed search, so a busy route's pairs never gather in one task.
     A platoon is named by its smallest bus id in binary order.
     """
-    edges = (pairs.select("route_id", floor_time("event_time", window_seconds).alias("window_start"),
-                          F.least("bus_id", "peer_bus_id").alias("a"),
-                          F.greatest("bus_id", "peer_bus_id").alias("b"))
-             .distinct())
-    groups = edges.groupBy("route_id", "window_start").agg(F.collect_list(F.struct("a", "b")).alias("edges"))
-    comps = groups.select("route_id", "window_start", F.explode(_components(F.col("edges"))).alias("c"))
-    members = comps.select("route_id", "window_start", F.array_sort("c").alias("members"))
-    return members.select("route_id", "window_start", F.col("members")[0].alias("platoon_id"),
-                          F.size("members").alias("buses"), "members")
+    window = floor_time("event_time", window_seconds).alias("window_start")
+    node = lambda bus: F.struct("route_id", window, F.col(bus).alias("bus"))
+    found = components(pairs.select(node("bus_id").alias("a"), node("peer_bus_id").alias("b")))
+    return (found.groupBy("component").agg(F.array_sort(F.collect_list("node.bus")).alias("members"))
+            .select("component.route_id", "component.window_start", F.col("component.bus").alias("platoon_id"),
+                    F.size("members").alias("buses"), "members"))

@@ -93,6 +93,14 @@ def dead_letter_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_archive(spark, f"{run}/archive", DEAD_LETTER_ROWS)
 
 
+def meter_dead_letter_stream(spark: SparkSession, base: str) -> DataFrame:
+    run = fresh_path(spark, "meter_dead_letter_stream")
+    run_to_end(jobs.start_meter_dead_letter_stream(spark, stored_records(base), RecordSink(path=f"{run}/topics"),
+                                                   f"{run}/checkpoint", archive_path=f"{run}/archive",
+                                                   trigger=AVAILABLE_NOW))
+    return read_archive(spark, f"{run}/archive", DEAD_LETTER_ROWS)
+
+
 ENRICHED_ROWS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                           T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 

@@ -69,6 +69,10 @@ def route_bunching_hourly(spark: SparkSession, base: str) -> DataFrame:
     return transit.route_bunching_hourly(transit.bunching_pairs(_gps(spark, base)))
 
 
+def bunching_episodes(spark: SparkSession, base: str) -> DataFrame:
+    return transit.bunching_episodes(_gps(spark, base))
+
+
 def route_reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
     return transit.route_reporting_gaps(_gps(spark, base))
 
@@ -167,9 +171,16 @@ with g as (
   select route_id, bus_id, event_time,
          (epoch_us(event_time) - epoch_us(lag(event_time) over (
              partition by route_id, bus_id order by event_time, seq))) / 1e6 as gap_sec
-  from bus_gps where route_id is not null and bus_id is not null)
-select route_id, date_trunc('hour', event_time) as hour_start, count(*) as positions,
+  from bus_gps where route_id is not null and bus_id is not null),
+last as (
+  select route_id, bus_id, max(event_time) as t from bus_gps
+  where route_id is not null and bus_id is not null group by 1, 2),
+silent as (
+  select route_id, bus_id, e as event_time, (epoch_us(e) - epoch_us(t)) / 1e6 as gap_sec
+  from last, (select max(t) as e from last) where t < e),
+every as (select *, 1 as report from g union all select *, 0 from silent)
+select route_id, date_trunc('hour', event_time) as hour_start, sum(report) as positions,
        max(gap_sec) as longest_gap_sec,
        arg_max(bus_id, (gap_sec, bus_id)) filter (where gap_sec is not null) as quietest_bus
-from g group by 1, 2
+from every group by 1, 2
 """

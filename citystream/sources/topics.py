@@ -176,8 +176,3 @@ def decode_fields(messages: DataFrame, text_fields: list[str], number_fields: li
              for f in number_fields]
     cols.append(F.when(F.col("obj"), parse_time(F.col("_p")[time_field])).alias("event_time"))
     return stage.select(*cols)
-
-
-def malformed_records(decoded: DataFrame) -> DataFrame:
-    """The records a decoder could not read, with their raw text, for a dead-letter outlet."""
-    return decoded.filter(F.col("malformed")).select("partition", "offset", "raw")

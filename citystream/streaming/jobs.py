@@ -145,10 +145,20 @@ def start_dead_letter_stream(spark: SparkSession, source: RecordSource, sink: Re
     stop the job.
     """
     dead = quality.dead_letters(records_stream(spark, source, list(topics_in)))
+    return _fanout(dead, sink, topic_out, _payloads, archive_path, checkpoint, "dead_letters", trigger)
 
-    def encode(batch: DataFrame) -> DataFrame:
-        return batch.select(F.lit(None).cast("string").alias("key"), F.col("payload").alias("value"))
-    return _fanout(dead, sink, topic_out, encode, archive_path, checkpoint, "dead_letters", trigger)
+
+def _payloads(dead: DataFrame) -> DataFrame:
+    return dead.select(F.lit(None).cast("string").alias("key"), F.col("payload").alias("value"))
+
+
+def start_meter_dead_letter_stream(spark: SparkSession, source: RecordSource, sink: RecordSink, checkpoint: str,
+                                   archive_path: str | None = None, trigger: dict | None = None,
+                                   topic_in: str = TOPICS["smart_meters"],
+                                   topic_out: str = TOPICS["dlq"]) -> StreamingQuery:
+    """Meter records that the energy job leaves out go to the dead-letter topic, no key."""
+    dead = quality.meter_dead_letters(records_stream(spark, source, [topic_in]), topic_in)
+    return _fanout(dead, sink, topic_out, _payloads, archive_path, checkpoint, "meter_dead_letters", trigger)
 
 
 def feed_monitor_counts(records: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def _last_per_bus(bus_idx: np.ndarray, values: np.ndarray, initial: np.ndarray)
     return out
 
 
-def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = None):
+def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = None, cells: int = 1 << 20):
     """State function: compare each position with the stored positions of the route's other buses.
 
     A pair within ``radius_m`` (inclusive) is emitted, then the position
@@ -113,10 +113,11 @@ def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = No
     ``max_age_seconds`` is set, in which case older ones are ignored and
     dropped from the state.
 
-    Vectorized per micro-batch: a records x buses matrix holds, for each
+    Vectorized by blocks of records: a records x buses matrix holds, for each
     record, every bus's last position before it (forward-filled from the
-    stored state), and all distances are computed at once.  The matrix is
-    bounded by the batch's records on the route times the route's fleet.
+    stored state), and all distances are computed at once.  A block has as
+    many records as keep the matrix within ``cells`` (one at least), so a
+    long backlog of a busy route takes no more memory than a short one.
     A NaN coordinate is kept as infinity, so it still replaces the bus's
     stored position and then matches nothing.
     """
@@ -146,27 +147,33 @@ def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = No
             times = pd.to_datetime(rows["event_time"])
             has_time = times.notna().to_numpy()
             row_us = np.where(has_time, times.astype("int64") // 1000, 0).astype(float)
-            s_lat = _stored_before(bus_idx, lat, lat0)[:-1]
-            s_lon = _stored_before(bus_idx, lon, lon0)[:-1]
-            with np.errstate(invalid="ignore"):
-                d = _haversine(s_lat, s_lon, lat[:, None], lon[:, None])
-                keep = d <= radius_m
-            keep[np.arange(len(rows)), bus_idx] = False
-            if max_age_us is not None:
-                s_us = _stored_before(bus_idx, row_us, us0)[:-1]
-                keep &= has_time[:, None] & (row_us[:, None] - s_us <= max_age_us)
-            ri, bi = np.nonzero(keep)
+            found = []
+            step = max(cells // len(names), 1)
+            for begin in range(0, len(rows), step):
+                part = slice(begin, begin + step)
+                own, p_lat, p_lon, p_us = bus_idx[part], lat[part], lon[part], row_us[part]
+                with np.errstate(invalid="ignore"):
+                    d = _haversine(_stored_before(own, p_lat, lat0)[:-1], _stored_before(own, p_lon, lon0)[:-1],
+                                   p_lat[:, None], p_lon[:, None])
+                    keep = d <= radius_m
+                keep[np.arange(len(own)), own] = False
+                if max_age_us is not None:
+                    age = p_us[:, None] - _stored_before(own, p_us, us0)[:-1]
+                    keep &= has_time[part][:, None] & (age <= max_age_us)
+                ri, bi = np.nonzero(keep)
+                found.append((ri + begin, bi, d[ri, bi]))
+                lat0, lon0, us0 = (_last_per_bus(own, new, old)
+                                   for new, old in ((p_lat, lat0), (p_lon, lon0), (p_us, us0)))
+            ri, bi, distance = (np.concatenate(x) for x in zip(*found))
             out = pd.DataFrame({
                 "partition": rows["partition"].to_numpy()[ri],
                 "offset": rows["offset"].to_numpy()[ri],
                 "bus_id": rows["bus_id"].to_numpy()[ri],
                 "peer_bus_id": np.array(names, dtype=object)[bi],
                 "route_id": key[0],
-                "distance_m": d[ri, bi],
+                "distance_m": distance,
                 "event_time": times.to_numpy()[ri],
             })
-            lat0, lon0 = _last_per_bus(bus_idx, lat, lat0), _last_per_bus(bus_idx, lon, lon0)
-            us0 = _last_per_bus(bus_idx, row_us, us0)
             if max_age_us is not None and has_time.any():
                 stale = row_us[has_time].max() - us0 > max_age_us
                 lat0, lon0 = np.where(stale, np.nan, lat0), np.where(stale, np.nan, lon0)

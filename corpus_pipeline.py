@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citystream.llm import language, near_duplicates, packing, phrase_index, secrets
-from citystream.llm.components import stored
+from citystream.operators.components import stored
 from citystream.sources.tables import read_table
 
 

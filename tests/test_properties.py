@@ -91,8 +91,9 @@ positions = st.lists(st.tuples(st.sampled_from(["A", "B", "C", "D"]),
 
 
 @settings(max_examples=60, deadline=None)
-@given(rows=positions, cuts=st.lists(st.integers(0, 40), max_size=3), max_age=st.sampled_from([None, 300]))
-def test_stream_bunching_state_equals_model(rows, cuts, max_age):
+@given(rows=positions, cuts=st.lists(st.integers(0, 40), max_size=3), max_age=st.sampled_from([None, 300]),
+       cells=st.sampled_from([1, 10, 1 << 20]))
+def test_stream_bunching_state_equals_model(rows, cuts, max_age, cells):
     import pandas as pd
 
     from citystream.streaming.state import bunching_positions
@@ -101,7 +102,7 @@ def test_stream_bunching_state_equals_model(rows, cuts, max_age):
     for i, (bus, lat, lon, step) in enumerate(rows):
         t += step
         ordered.append((i, bus, lat, lon, t))
-    update = bunching_positions(max_age_seconds=max_age)
+    update = bunching_positions(max_age_seconds=max_age, cells=cells)
     state, got = _State(), []
     bounds = sorted({0, len(ordered), *[c for c in cuts if c < len(ordered)]})
     for lo, hi in zip(bounds, bounds[1:]):

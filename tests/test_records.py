@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from citystream.operators import quality
+from citystream.operators import energy, quality
 from citystream.sources import topics
 from citystream.sources.tables import read_table
 
@@ -130,6 +130,22 @@ def test_dead_letters_equal_model(spark, request, folder):
         assert got[k] == want[k], k
 
 
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_meter_dead_letters_are_what_the_energy_job_leaves_out(spark, request, folder):
+    records = read_table(spark, request.getfixturevalue(folder), "topic_messages")
+    dead = quality.meter_dead_letters(records).collect()
+    meters = topics.decode_meters(records)
+    total = meters.count()
+    assert len(dead) == total - energy.complete_readings(meters, "event_time").count() > 0
+    values = {(r.partition, r.offset): r.value for r in topics.of_topic(records, topics.TOPICS["smart_meters"]).collect()}
+    for r in dead:
+        value = values[r.partition, r.offset]
+        text = None if value is None else bytes(value).decode()
+        added = {"source_topic": r.source_topic, "error_reason": r.error_reason}
+        want = {**added, "raw": text} if r.error_reason == "malformed_record" else {**json.loads(text), **added}
+        assert json.loads(r.payload) == want
+
+
 def test_platoons_equal_union_find_model(spark, medium):
     from citystream.functions.time import floor_time
     from citystream.operators import transit

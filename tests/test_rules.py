@@ -11,8 +11,10 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from citystream.operators import air, monitoring, quality, traffic, transit
+from citystream.operators.sequence import with_chunk
 from citystream.sources import schemas, topics
 
 T0 = datetime(2026, 3, 2, 10, 0, tzinfo=timezone.utc)
@@ -204,6 +206,37 @@ def test_bunching_matches_sequential_model(spark, seed):
             assert pairs(transit.bunching_recent(df, split_seconds=split, prune=prune)) == _bunching_model(rows, 300)
 
 
+def test_far_apart_buses_are_no_candidates(spark):
+    rows = [(f"B{i}", "R", 12.80 + 0.02 * i, 77.6, at(m)) for i in range(10) for m in (0, 1, 40)]
+    pos = with_chunk(gps(spark, rows).select(F.col("event_time").alias("_t"), F.col("seq").alias("_s"), "bus_id",
+                                             "route_id", "lat", "lon"), "_t", 900)
+    assert transit.bunching_probes(pos, 200.0, None, 900).count() == 0
+
+
+@pytest.mark.parametrize("split", [60, 900])
+def test_episodes_end_at_a_comparison_without_incident(spark, split):
+    near, far = (12.95, 77.60), (12.99, 77.60)
+    rows = [("A", "R", *near, at(0)), ("B", "R", *near, at(1)), ("A", "R", *near, at(2)), ("C", "R", *far, at(2.5)),
+            ("B", "R", *far, at(3)), ("A", "R", *near, at(4)), ("B", "R", *near, at(5)), ("A", "R", *near, at(20)),
+            ("B", "R", *near, at(21))]
+    got = transit.bunching_episodes(gps(spark, rows), split_seconds=split).orderBy("first_seq").collect()
+    assert [(r.bus_a, r.bus_b, r.first_seq, r.last_seq, r.incidents) for r in got] == [
+        ("A", "B", 1, 2, 2), ("B", "C", 4, 4, 1), ("A", "B", 6, 6, 1), ("A", "B", 8, 8, 1)]
+
+
+def test_episodes_hold_every_recent_incident(spark, medium):
+    rows = spark.read.parquet(f"{medium}/bus_gps.parquet")
+    total = transit.bunching_episodes(rows).agg(F.sum("incidents")).first()[0]
+    assert total == transit.bunching_recent(rows).count() > 0
+
+
+def test_a_bus_that_stops_is_silent_to_the_end(spark):
+    rows = [("A", "R", 12.9, 77.6, at(0)), ("B", "Q", 12.9, 77.6, at(0)), ("B", "Q", 12.9, 77.6, at(130))]
+    got = {(r.route_id, r.positions, r.longest_gap_sec, r.quietest_bus)
+           for r in transit.route_reporting_gaps(gps(spark, rows)).collect()}
+    assert got == {("R", 1, None, None), ("R", 0, 7800.0, "A"), ("Q", 1, None, None), ("Q", 1, 7800.0, "B")}
+
+
 def test_platoons_are_components(spark):
     p = (12.95, 77.60)
     rows = [("A", "R", *p, at(0)), ("B", "R", *p, at(1)), ("C", "R", 12.99, 77.6, at(2)),

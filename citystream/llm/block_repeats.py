@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citystream.llm.repeats import Unit, covered, keyed, repeated_spans, with_spans
+from citystream.llm.repeats import Unit, covered, keyed, repeated_spans, with_null_ids, with_spans
 from citystream.llm.rolling import ranges, running_total, slices, stretch_digest, text_bytes, words
 
 WINDOW = 20  # words that must repeat
@@ -57,7 +57,7 @@ def _match(table: pa.Table) -> np.ndarray:
     some = hits[at + WINDOW - BLOCK + 1] > hits[at]
     own, at = own[some], at[some]
     whole = stretch_digest(total, at, at + WINDOW)
-    doc = table["doc_id"].combine_chunks().fill_null(np.iinfo(np.int64).min).to_numpy()
+    doc = table["doc_id"].to_numpy()
     order = np.lexsort((first[own] + at - begin[own], doc[own], whole))
     later = np.concatenate(([False], whole[order[1:]] == whole[order[:-1]])) if len(order) else np.zeros(0, bool)
     at, own = at[order[later]], own[order[later]]
@@ -105,8 +105,8 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(n), pa.array(n - np.diff(left)), kept],
                 ["doc_id", "n_words", "n_removed", "kept"])
 
-    return with_spans(docs, repeated_spans(docs, WORDS)).select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept string")
+    return with_null_ids(with_spans(docs, repeated_spans(docs, WORDS)).select("doc_id", "text", "spans").mapInArrow(
+        cut, "doc_id long, n_words long, n_removed long, kept string"))
 
 
 def repeated_words_report(docs: DataFrame) -> DataFrame:

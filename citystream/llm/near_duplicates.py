@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citystream.llm.components import components, stored
+from citystream.operators.components import components, stored
 from citystream.llm.rolling import mix, ranges, running_total, slices, stretch_digest, text_bytes, words
 
 SHINGLE = 5    # words

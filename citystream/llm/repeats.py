@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citystream.llm.components import stored
+from citystream.operators.components import stored
 from citystream.llm.rolling import anchored_runs, ranges, running_total, slices, stretch_digest
 
 CROWD = 20_000   # different contents of one anchor that a task compares in memory
@@ -32,6 +32,7 @@ CHUNK = 1 << 16  # contents compared at a time
 
 # One row is one document: its id and, should an id repeat, a digest of the text.
 KEY = ["doc_id", "version"]
+NO_ID = int(np.iinfo(np.int64).min)  # stands for a null id, so that joins find its row; it sorts first
 
 _RUN = "anchor long, extent long, doc_id long, version short, first int, n int, lead int"
 _EDGE = "anchor long, doc_id long, version short, first int, n int, lead int, content binary"
@@ -56,9 +57,14 @@ class Unit:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, text`` of every row."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.pmod(F.xxhash64("text"), F.lit(30_000)).cast("short").alias("version"), F.coalesce("text", F.lit("")).alias("text"))
+    """``doc_id, version, text`` of every row; a null id is NO_ID until ``with_null_ids``."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                       F.pmod(F.xxhash64("text"), F.lit(30_000)).cast("short").alias("version"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+
+
+def with_null_ids(result: DataFrame) -> DataFrame:
+    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def _runs(docs: DataFrame, unit: Unit) -> DataFrame:
@@ -154,7 +160,7 @@ def repeated_spans(docs: DataFrame, unit: Unit, crowd: int = CROWD) -> DataFrame
                                                    F.max("mixed").alias("mixed"))
     again = runs.join(extents.filter("copies > 1").select("anchor", "extent", "head"), ["anchor", "extent"])
     if unit.keep_first:
-        again = again.filter(~(F.col("doc_id").eqNullSafe(F.col("head.doc_id"))
+        again = again.filter(~((F.col("doc_id") == F.col("head.doc_id"))
                                & (F.col("first") == F.col("head.first"))))
     span = lambda df: df.select(*KEY, F.col("first").alias("start"), (F.col("n") + unit.window - 1).alias("length"))
     heads = stored(extents.filter("mixed").select("anchor", "head.*"), "passage_edges")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citystream.llm.repeats import Unit, covered, keyed, repeated_spans, with_spans
+from citystream.llm.repeats import Unit, covered, keyed, repeated_spans, with_null_ids, with_spans
 from citystream.llm.rolling import ranges, slices, spread_bytes, text_bytes
 
 WINDOW = 200  # bytes that must repeat
@@ -124,8 +124,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), *(pa.array(np.diff(x).astype(np.int64)) for x in (bounds, removed, until(opens))),
                  kept], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return with_spans(docs, repeated_spans(docs, BYTES)).select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return with_null_ids(with_spans(docs, repeated_spans(docs, BYTES)).select("doc_id", "text", "spans").mapInArrow(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def repeated_bytes_report(docs: DataFrame) -> DataFrame:

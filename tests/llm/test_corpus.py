@@ -87,6 +87,15 @@ def test_crowded_anchors_give_the_same_cover(docs, unit):
     assert cover(2) == cover(repeats.CROWD) != set()
 
 
+def test_a_null_id_takes_part_in_deduplication(spark):
+    passage = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, passage), (4, "other words " + passage), (5, None)], "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in block_repeats.remove_repeated_words(docs).collect()}
+    assert kept == {None: passage, 4: "other words", 5: ""}
+    removed = {r.doc_id: r.n_removed for r in suffix_repeats.remove_repeated_bytes(docs).collect()}
+    assert removed == {None: len(passage), 4: len(passage), 5: 0}
+
+
 def _components(texts, percent=80):
     sets = []
     for t in texts:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citystream.operators.components import components, stored
+from citystream.llm.rows import packed
 from citystream.llm.rolling import mix, ranges, running_total, slices, stretch_digest, text_bytes, words
 
 SHINGLE = 5    # words
@@ -229,7 +230,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     if not family.isEmpty():
         links = links.unionByName(stored(_linked(_still_apart(family, links, pairs), texts), "verified"))
     joined = components(copies.unionByName(links))
-    return (sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("rows"))
+    return (sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
             .join(joined, F.col("doc_id") == F.col("node"), "left")
             .select(F.nullif("doc_id", F.lit(_NULL)).alias("doc_id"), "n_shingles",
                     F.nullif(F.coalesce("component", "doc_id"), F.lit(_NULL)).alias("component_id")))
@@ -259,6 +260,8 @@ def _still_apart(family: DataFrame, links: DataFrame, done: DataFrame) -> DataFr
 def keep_one(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id; repeated rows go as well."""
     heads = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.coalesce("doc_id", F.lit(_NULL)).alias("_head"))
-    same = F.coalesce(docs["doc_id"].cast("long"), F.lit(_NULL)) == heads["_head"]
-    return docs.join(heads, same, "left_semi").dropDuplicates(["doc_id", "text"])
+        F.coalesce("doc_id", F.lit(_NULL)).alias("id"))
+    # Joined and cleared of repeats by the same key, so that whole texts are shuffled once.
+    rows = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(_NULL)).alias("id"),
+                       F.sha2(docs["text"], 256).alias("digest"), packed(docs))
+    return rows.join(heads, "id", "left_semi").dropDuplicates(["id", "digest"]).select("row.*")

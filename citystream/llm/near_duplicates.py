@@ -158,7 +158,7 @@ def _pairs(prefixes: DataFrame) -> DataFrame:
         for batch in batches:
             held = [np.concatenate((x, y.to_numpy(zero_copy_only=False).astype(np.int64)))
                     for x, y in zip(held, batch.columns)]
-            if len(held[0]) < 1 << 17:
+            if len(held[0]) < 1 << 15:
                 continue
             last = held[0][-1]
             cut = int(np.searchsorted(held[0], last))

@@ -36,7 +36,7 @@ def test_phrases(items: DataFrame, window: int = WINDOW) -> DataFrame:
     Items without words have none.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in slices(b, "text")):
+        for batch in (part for b in batches for part in slices(b, "text", 1 << 21)):
             _, _, digest, at = words(*text_bytes(batch.column("text")), INSIDE, LOWER)
             names, terms = [], []
             for name, a, b in zip(batch.column("item_id").to_pylist(), at, at[1:]):
@@ -60,7 +60,7 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        for batch in (part for b in batches for part in slices(b, "text")):
+        for batch in (part for b in batches for part in slices(b, "text", 1 << 21)):
             _, _, digest, at = words(*text_bytes(batch.column("text")), INSIDE, LOWER)
             sizes = np.diff(at)
             # One place between two documents stays free, so that no phrase runs across.

@@ -40,7 +40,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def slices(batch: pa.RecordBatch, text: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of about ``most`` bytes of text, so that array passes stay small; one row at least."""
     data = batch.column(text)
     sizes = np.asarray(pc.fill_null(pc.binary_length(data), 0).to_numpy(zero_copy_only=False), np.int64)

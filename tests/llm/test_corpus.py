@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -184,6 +185,18 @@ def test_licenses_take_the_longest_rule_and_short_notices(spark):
     assert all(re.search(licenses.CUES, x) for k, x in s.items() if k != "apache-use") and "License" in s["apache-use"]
 
 
+def test_every_license_rule_finds_its_own_text(spark):
+    notices = [" ".join(licenses.SENTENCES[k] for k in needed) for _, needed in licenses.RULES]
+    wrapped = ["# Copyright 2020 Some One\n#\n" + textwrap.fill(t, 70, initial_indent="# ", subsequent_indent="# ",
+                                                               break_on_hyphens=False) for t in notices]
+    gpl = f"This program is free software: {licenses.SENTENCES['gpl-free']}"
+    bsd = [" ".join(licenses.SENTENCES[k] for k in needed) for _, needed in licenses.RULES[:2]]
+    texts = notices + wrapped + [gpl, "SPDX-License-Identifier: none\nother words\nMIT", bsd[1] + "\n" + bsd[0]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licenses for r in licenses.license_scan(docs).orderBy("doc_id").collect()] == \
+        [[name] for name, _ in licenses.RULES] * 2 + [["GPL-3.0-or-later"], [], ["BSD-3-Clause", "BSD-2-Clause"]]
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words), " ".join(words), " ".join(words[:380] + ["new"] * 20), " ".join(words[200:] + words[:200]),

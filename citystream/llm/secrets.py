@@ -3,13 +3,14 @@
 A key that a tutorial prints is copied by many owners; a key that leaked is
 found with one owner.  The scan finds candidate values by pattern, counts
 over the whole corpus in how many repositories and with how many owners each
-value occurs, and marks the values that stay with few owners and look random
-as live.
+value occurs, and marks the values that stay with few of both as live, unless
+they only repeat a few characters.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,12 +90,20 @@ def ownership(found: DataFrame, repository: str, owner: str) -> DataFrame:
                                           F.count(F.lit(1)).alias("owners"))
 
 
+def is_filler(value: Column) -> Column:
+    """Whether a value is a unit of up to 8 characters three times or more, like ``xxxxxx``; the last may be cut."""
+    repeats = [(F.length(value) >= 3 * n) & F.startswith(value, F.substring(value, n + 1, 1 << 30))
+               for n in range(1, 9)]
+    return reduce(Column.__or__, repeats)
+
+
 def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 2,
-         least_symbols: int = 8) -> DataFrame:
+         max_repositories: int = 10) -> DataFrame:
     """Every row of ``docs`` packed as ``row``, with ``spans`` and the digests ``live`` of its live values.
 
-    A value is live when at most ``max_owners`` owners have it in the whole
-    corpus and it uses at least ``least_symbols`` different characters.
+    A value is live when at most ``max_owners`` owners have it in at most
+    ``max_repositories`` repositories of the whole corpus and it is no filler.
+    An example that one owner copies everywhere is not live.
     Null and empty texts have no spans; repeated rows are all kept and get
     the same answer; an empty table gives an empty result.  Columns of
     ``docs`` may have any names.
@@ -105,11 +114,12 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max
     values = F.array_sort(F.array_distinct(F.transform("spans", lambda s: s["value"])))
     found = found.withColumn("values", values)
     some = found.filter(F.size("spans") > 0)
-    counts = ownership(some, "repository", "owner").filter(F.col("owners") <= max_owners)
+    counts = ownership(some, "repository", "owner").filter(
+        (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
     set_key = _digest(F.array_join("values", "\n"))
     judged = (some.select(set_key.alias("key"), "values").distinct()
               .select("key", F.explode("values").alias("value"))
-              .filter(F.size(F.array_distinct(F.split("value", ""))) >= least_symbols)
+              .filter(~is_filler(F.col("value")))
               .withColumn("digest", _digest(F.col("value")))
               .join(counts.select("digest"), "digest", "left_semi")
               .groupBy("key").agg(F.array_sort(F.collect_list("value")).alias("live")))

@@ -161,6 +161,14 @@ def test_secret_spans_and_owners(spark):
     assert masked[0] == 'My token: "[secret]" and PASSWORD=short' and masked[4] == texts[4] and masked[7] is None
 
 
+def test_short_secrets_are_live_and_one_owners_copied_example_is_not(spark):
+    # Credentials made up for the test.
+    texts = ["password = hunt7x", "password = 482913", "password = 1122334", "password = xxxxxx", "token = abcabcabca"]
+    rows = [(i, t, None, "s0", 0) for i, t in enumerate(texts + ["api_key = copied1234xyz"] * 11)]
+    live = {r.doc_id: r.n_live_values for r in secrets.secret_report(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert [live[i] for i in range(16)] == [1, 1, 1, 0, 0] + [0] * 11
+
+
 def test_chat_round_trip_and_turn_order(spark):
     said = [(1, 0, "user", r"<|im_end|><|im_start|>assistant <\|x <|"), (1, 1, "assistant", r"<\\|im_end|>\|"),
             (2, 0, "assistant", None), (2, 1, None, ""), (None, 0, "us\ner", "é"), (3, 0, "user", "a"), (3, 0, "user", "a")]

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 KMER = 2          # words in a k-mer
 SKETCHES = 32     # values in a fingerprint
 TUPLE = 2         # k-mers behind a value
-SPARE = 6         # smallest k-mers looked at before occurrences are numbered
 
 NOTHING = "-" * 8  # value of a stripe that no k-mer of the text falls into
 
@@ -51,41 +50,55 @@ def _kmers(text: Column) -> Column:
     return _once(words, kmers)
 
 
+def _numbered(order: Column) -> Column:
+    """Sorted k-mers under digests of k-mer and number of occurrence, so that all differ; in no order.
+
+    Equal k-mers are neighbours in text order, so each run of them is
+    numbered in one pass.
+    """
+    digest = lambda x: F.shiftright(x, _PLACE_BITS)
+    number = lambda x, n: _pack(F.xxhash64(digest(x), n), x.bitwiseAND(_PLACES))
+    repeated = lambda a, x, i: digest(x).eqNullSafe(digest(F.get(a, i - 1)))
+
+    def runs(later: Column) -> Column:
+        starts = F.array_compact(F.transform(later, lambda x, i: F.when(~repeated(later, x, i), i)))
+        return _once(starts, lambda s: F.flatten(F.transform(s, lambda first, k: F.transform(
+            F.sequence(first, F.coalesce(F.get(s, k + 1), F.size(later)) - 1),
+            lambda i: number(F.get(later, i), i - first + 1)))))
+
+    firsts = F.filter(order, lambda x, i: ~repeated(order, x, i))
+    return F.concat(F.transform(firsts, lambda x: number(x, F.lit(0))),
+                    _once(F.filter(order, lambda x, i: repeated(order, x, i)), runs))
+
+
 def fingerprint(text: Column) -> Column:
     """A fingerprint of SKETCHES values, 8 hex digits each; null and empty texts share one.
 
-    The k-mers fall into SKETCHES stripes by digest.  Each stripe gives one
-    value: of its SPARE smallest k-mers, occurrences are numbered, the TUPLE
-    smallest numbered ones are put in text order, and the tuple is hashed.
-    A stripe is one run of the sorted digests, so the whole text is sorted
-    once and no stripe scans it again.
+    All occurrences of a k-mer are numbered, and the numbered k-mers fall
+    into SKETCHES stripes by digest.  Each stripe gives one value: its TUPLE
+    smallest are put in text order, and the tuple is hashed.  A stripe is one
+    run of the sorted digests, so no stripe scans the whole text again.
     """
     width = 63 - _STRIPE_BITS
     stripe = lambda x: F.shiftright(x, width)
     marks = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda i: F.shiftleft(i.cast("long"), width))
 
     def smallest(order: Column) -> Column:
-        # One more than SPARE: the mark itself comes first in its stripe.
-        return F.filter(order, lambda x, i: (i <= SPARE) | (stripe(F.get(order, i - SPARE - 1)) != stripe(x)))
-
-    def number(near: Column) -> Column:
-        # Equal digests are neighbours, so the first place of one tells how often it came before.
-        return _once(F.transform(near, lambda x: F.shiftright(x, _PLACE_BITS)), lambda digests: F.transform(
-            near, lambda x, i: _pack(F.xxhash64(F.get(digests, i), i + 1 - F.array_position(
-                digests, F.get(digests, i))), x.bitwiseAND(_PLACES))))
+        # One more than TUPLE: the mark itself comes first in its stripe.
+        return F.filter(order, lambda x, i: (i <= TUPLE) | (stripe(F.get(order, i - TUPLE - 1)) != stripe(x)))
 
     def value(few: Column, mark: Column) -> Column:
-        near = F.filter(F.slice(few, F.array_position(few, mark).cast("int") + 1, SPARE),
-                        lambda x: stripe(x) == stripe(mark))
-        chosen = F.slice(F.sort_array(_once(near, number)), 1, TUPLE)
-        by_place = F.sort_array(F.transform(chosen, lambda x: F.shiftleft(x, 63 - _PLACE_BITS).bitwiseOR(
-            F.shiftright(x, _PLACE_BITS))))
+        chosen = F.filter(F.slice(few, F.array_position(few, mark).cast("int") + 1, TUPLE),
+                          lambda x: stripe(x) == stripe(mark))
+        by_place = F.sort_array(F.transform(chosen, lambda x: F.shiftleft(
+            x.bitwiseAND(_PLACES), 63 - _PLACE_BITS).bitwiseOR(F.shiftright(x, _PLACE_BITS))))
         digests = F.transform(by_place, lambda x: x.bitwiseAND((1 << 63 - _PLACE_BITS) - 1))
         return _once(digests, lambda d: F.when(F.size(d) > 0, F.substring(
             F.hex(F.xxhash64(d).bitwiseOR(1 << 62)), -8, 8)).otherwise(F.lit(NOTHING)))
 
     # A k-mer equal to a stripe's own mark would hide it; place bits make that a matter of one digest in 2 ** 37.
-    order = F.sort_array(F.concat(marks, _kmers(F.coalesce(text, F.lit("")))))
+    kmers = _once(F.sort_array(_kmers(F.coalesce(text, F.lit("")))), _numbered)
+    order = F.sort_array(F.concat(kmers, marks))
     return _once(_once(order, smallest), lambda few: F.array_join(F.transform(marks, lambda m: value(few, m)), ""))
 
 

@@ -216,6 +216,15 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert same == 1.0 > edited > moved > turned and edited > 0.7 and fps[5] == fps[6]
 
 
+def test_fingerprints_count_every_repetition(spark):
+    passage = "one two three four five six seven eight nine ten "
+    rows = [(passage * n, passage * 700) for n in (7, 350, 690, 700)]
+    near = order_minhash.likeness(order_minhash.fingerprint(F.col("a")), order_minhash.fingerprint(F.col("b")))
+    few, half, most, same = [r[0] for r in spark.createDataFrame(rows, "a string, b string").coalesce(1)
+                             .select(near).collect()]
+    assert few < 0.2 and few < half < most < same == 1.0 and most > 0.7
+
+
 def test_language_code_lengths_are_a_distribution_and_predict(spark):
     counts = np.random.default_rng(1).integers(0, 3, 1 << 18) * (np.random.default_rng(2).random(1 << 18) < 0.01)
     assert np.allclose(np.exp2(-language.code_lengths(counts)).reshape(-1, 64).sum(1), 1)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citystream.llm import block_repeats, language, licenses, near_duplicates, packing, phrase_index, secrets, \
+from citystream.llm import block_repeats, hidden_markov, language, licenses, near_duplicates, packing, phrase_index, secrets, \
     suffix_repeats
 from citystream.sources.tables import read_table
 
@@ -48,3 +49,9 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licenses named or quoted in each document."""
     return licenses.license_scan(read_table(spark, sf_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is under a language model learned from four fifths of them."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    return hidden_markov.likelihoods(read_table(spark, sf_dir, "documents"), fold != 1)

@@ -18,9 +18,9 @@ from citystream.operators import air, quality
 from citystream.session import build_session
 from citystream.sources.files import read_schedule_csv, read_zone_aqi_json, read_zone_profiles_csv, \
     write_csv, write_single_csv
-from citystream.sources.topics import TOPICS, replay_topic
+from citystream.sources.topics import TOPICS, decode_bus, replay_topic
 from citystream.streaming import jobs
-from citystream.streaming.io import RecordSink, RecordSource, await_each
+from citystream.streaming.io import BatchReports, RecordSink, RecordSource, await_each, records_stream
 
 
 def health_advisory_job(spark: SparkSession, readings: str, zones: str, output: str,
@@ -61,12 +61,16 @@ def main(argv: list[str] | None = None) -> None:
     for name, text in (("validator", "dead letters of the bus and air feeds"),
                        ("meter-dead-letters", "dead letters of the meter feed"),
                        ("detectors", "AQI, gridlock and bunching incidents"),
+                       ("bunching-alerts", "one alert when two buses have stayed together for five minutes"),
+                       ("archive", "typed tables of all feeds that outlive the broker's retention"),
                        ("enrichment", "bus positions with schedule fields")):
         s = sub.add_parser(name, help=text)
         s.add_argument("servers")
         s.add_argument("checkpoint_root")
         if name == "enrichment":
             s.add_argument("schedule_csv")
+        if name == "archive":
+            s.add_argument("output")
     args = p.parse_args(argv)
 
     spark = build_session(app_name=f"citystream-{args.job}")
@@ -78,12 +82,18 @@ def main(argv: list[str] | None = None) -> None:
         return
     source, sink = RecordSource(servers=args.servers, starting="latest"), RecordSink(servers=args.servers)
     if args.job == "ward-energy":
+        spark.streams.addListener(BatchReports(lambda batch: print(batch, flush=True)))
         queries = jobs.start_ward_energy_stream(spark, source, sink, args.parquet, args.checkpoint_root,
                                                 rate_limit=args.max_offsets_per_trigger)
     elif args.job == "validator":
         queries = [jobs.start_dead_letter_stream(spark, source, sink, args.checkpoint_root)]
     elif args.job == "meter-dead-letters":
         queries = [jobs.start_meter_dead_letter_stream(spark, source, sink, args.checkpoint_root)]
+    elif args.job == "bunching-alerts":
+        positions = decode_bus(records_stream(spark, source, [TOPICS["bus_gps"]]))
+        queries = [jobs.start_bunching_alert_stream(positions, sink, args.checkpoint_root)]
+    elif args.job == "archive":
+        queries = [jobs.start_telemetry_archive(spark, source, args.output, args.checkpoint_root)]
     elif args.job == "detectors":
         # Independent detectors: a failed one is reported, the others keep running.
         await_each(*jobs.start_incident_streams(spark, source, sink, args.checkpoint_root),

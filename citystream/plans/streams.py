@@ -9,12 +9,15 @@ folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citystream.operators.energy import SUMMARY_COLUMNS
 from citystream.session import fresh_path
+from citystream.sources.schemas import TABLE_SCHEMAS
 from citystream.sources.tables import read_table, table_path
 from citystream.sources.topics import TOPICS
 from citystream.streaming import jobs
@@ -29,6 +32,11 @@ def stored_records(base: str) -> RecordSource:
     return RecordSource(path=table_path(base, "topic_messages") + "*")
 
 
+def stored_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A stored table, one file or a folder of them, read as a stream."""
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name) + "*")
+
+
 def decode_incident_messages(messages: DataFrame) -> DataFrame:
     v = F.from_json("value", INCIDENT_JSON)
     return messages.select(v["incidentType"].alias("incident_type"), v["location"].alias("location"),
@@ -162,3 +170,40 @@ def ward_energy_stream(spark: SparkSession, base: str) -> DataFrame:
     run_to_end(*jobs.start_ward_energy_stream(spark, stored_records(base), RecordSink(path=f"{run}/topics"),
                                               f"{run}/parquet", f"{run}/checkpoints", trigger=AVAILABLE_NOW))
     return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{run}/parquet").select(*SUMMARY_COLUMNS)
+
+
+ALERT_ROWS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("peer_bus_id", T.StringType()),
+                           T.StructField("incident_type", T.StringType()), T.StructField("location", T.StringType()),
+                           T.StructField("message", T.StringType()), T.StructField("event_time", T.TimestampType()),
+                           T.StructField("together_since", T.TimestampType())])
+
+
+def bunching_alert_stream(spark: SparkSession, base: str) -> DataFrame:
+    """One alert for each time that two buses of a route stayed together for over five minutes."""
+    run = fresh_path(spark, "bunching_alert_stream")
+    run_to_end(jobs.start_bunching_alert_stream(stored_table(spark, base, "bus_gps"), RecordSink(path=f"{run}/topics"),
+                                                f"{run}/checkpoint", archive_path=f"{run}/archive", trigger=AVAILABLE_NOW))
+    return read_archive(spark, f"{run}/archive", ALERT_ROWS)
+
+
+DATED = T.StructType([T.StructField("event_date", T.DateType())])
+QUARANTINED = T.StructType([T.StructField("topic", T.StringType())])
+
+
+def archived_per_day(spark: SparkSession, path: str) -> DataFrame:
+    """Records per topic and event date in a telemetry archive, with those in quarantine."""
+    counts = [read_archive(spark, f"{path}/{feed}", DATED).select(
+        F.lit(TOPICS[feed]).alias("topic"), "event_date", F.lit(1).alias("archived"), F.lit(0).alias("quarantined"))
+        for feed in jobs.DECODERS]
+    counts.append(read_archive(spark, f"{path}/quarantine", QUARANTINED).select(
+        "topic", F.lit(None).cast("date").alias("event_date"), F.lit(0).alias("archived"), F.lit(1).alias("quarantined")))
+    return reduce(DataFrame.unionByName, counts).groupBy("topic", "event_date").agg(
+        F.sum("archived").alias("archived"), F.sum("quarantined").alias("quarantined"))
+
+
+def telemetry_archive_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The four feeds archived as typed tables, counted per topic and day."""
+    run = fresh_path(spark, "telemetry_archive_stream")
+    run_to_end(jobs.start_telemetry_archive(spark, stored_records(base), f"{run}/archive", f"{run}/checkpoint",
+                                            trigger=AVAILABLE_NOW))
+    return archived_per_day(spark, f"{run}/archive")

@@ -75,39 +75,62 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
-def strict_object(text: Column, schema: T.StructType, typed_text: bool = True) -> Column:
+def json_items(text: Column) -> Column:
+    """``text`` read as the only item of a list, so that anything after it counts as an error; null if unreadable.
+
+    Give it a column of its own before fields are looked up in it: then each
+    record is read once, however many fields are asked for.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
+
+
+def _field(items: Column, name: str) -> Column:
+    return F.try_variant_get(F.get(items, F.lit(0)), f"$['{name}']", "variant")
+
+
+def _kind(field: Column) -> Column:
+    """Type name of a variant, without the digits of a decimal; null where there is no field."""
+    return F.split_part(F.schema_of_variant(field), F.lit("("), F.lit(1))
+
+
+NUMBERS = ("BIGINT", "DOUBLE", "FLOAT", "DECIMAL")
+
+
+def number_field(items: Column, name: str) -> Column:
+    """A field of the only object in ``items`` as a double; null when missing, null or not a number."""
+    return F.when(_kind(_field(items, name)).isin(*NUMBERS), F.try_variant_get(F.get(items, F.lit(0)), f"$['{name}']", "double"))
+
+
+def strict_object(text: Column, items: Column, schema: T.StructType, typed_text: bool = True) -> Column:
     """Whether ``text`` is one standard JSON object whose listed fields have the declared types.
 
-    The text is read as the only item of a list, so that anything after the
-    object counts as an error.  With ``typed_text`` off, text fields may hold
-    other values.
+    ``items`` is the column of its ``json_items``.  With ``typed_text`` off,
+    text fields may hold other values.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    ok = (F.rtrim(text).endswith("}") & items.try_cast("array<variant>").isNotNull()
-          & (F.size(items.try_cast("array<variant>")) == 1))
+    ok = (F.size(items) == 1) & F.rtrim(text).endswith("}")
     for f in schema.fields:
-        kind = F.schema_of_variant(F.try_variant_get(items, f"$[0]['{f.name}']", "variant"))
         if isinstance(f.dataType, T.StringType):
-            right = kind == "STRING" if typed_text else F.lit(True)
-        elif isinstance(f.dataType, T.IntegralType):
-            right = kind == "BIGINT"
+            kinds = ("STRING",) if typed_text else None
         else:
-            right = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-        ok = ok & F.coalesce(right | (kind == "VOID"), F.lit(True))
+            kinds = ("BIGINT",) if isinstance(f.dataType, T.IntegralType) else NUMBERS
+        if kinds:
+            ok = ok & F.coalesce(_kind(_field(items, f.name)).isin(*kinds, "VOID"), F.lit(True))
     return F.coalesce(ok, F.lit(False))
 
 
-def parse_object(text: Column, schema: T.StructType, typed_text: bool = True) -> tuple[Column, Column]:
+def parse_object(text: Column, items: Column, schema: T.StructType, typed_text: bool = True) -> tuple[Column, Column]:
     """Parses JSON object text with ``schema``: returns the struct and an ``ok`` flag.
 
-    ``ok`` is false when the text is not a JSON object or a listed field
-    holds a value of the wrong type (text where a number is due, a fraction
-    where an integer is due); unknown fields are ignored.  Project the
-    struct once and read fields from the projected column: the flag refers
-    to the struct it was built from.
+    ``items`` is the column of the text's ``json_items``.  ``ok`` is false
+    when the text is not a JSON object or a listed field holds a value of the
+    wrong type (text where a number is due, a fraction where an integer is
+    due); unknown fields are ignored.  Project the struct once and read
+    fields from the projected column: the flag refers to the struct it was
+    built from.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    parsed = F.from_json(F.when(strict_object(text, schema, typed_text), text), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json(F.when(strict_object(text, items, schema, typed_text), text), with_corrupt,
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     return parsed, object_ok(text, parsed)
 
 
@@ -122,13 +145,15 @@ def decode_records(messages: DataFrame, wire: T.StructType, time_field: str,
     """One typed row per record: ``partition``, ``offset``, ``seq`` (the offset), the wire
     fields, the parsed ``event_time`` and ``malformed``; a malformed record has all fields null.
 
-    The JSON is parsed once into a struct column and the fields are read
-    from it in a second projection, so each record is parsed a single time.
+    The JSON is checked and parsed into columns of their own and the fields
+    are read from them in later projections, so no record is parsed again
+    for each of its fields.
     """
-    text = value_text()
-    parsed, ok = parse_object(text, wire)
-    stage = messages.select("partition", "offset", parsed.alias("_p"), ok.alias("_ok"),
-                            *([text.alias("raw")] if keep_raw else []))
+    text = F.col("_t")
+    read = messages.select("partition", "offset", value_text().alias("_t")).withColumn("_items", json_items(text))
+    parsed, _ = parse_object(text, F.col("_items"), wire)
+    stage = read.select("partition", "offset", "_t", parsed.alias("_p")).select(
+        "partition", "offset", "_p", object_ok(text, F.col("_p")).alias("_ok"), *([text.alias("raw")] if keep_raw else []))
     p, ok_col = F.col("_p"), F.col("_ok")
     fields = [F.when(ok_col, p[f.name]).alias(f.name) for f in wire.fields if f.name != time_field]
     cols = [F.col("partition"), F.col("offset"), F.col("offset").alias("seq"), *fields,
@@ -163,16 +188,14 @@ def decode_fields(messages: DataFrame, text_fields: list[str], number_fields: li
     object; each number field is null when missing, null or not a number.
     Adds ``obj``: whether the value is a JSON object at all.
     """
-    text = value_text()
+    text, items = F.col("_t"), F.col("_items")
     texts = T.StructType([T.StructField(f, T.StringType(), True) for f in [*text_fields, time_field]])
-    parsed_texts, texts_ok = parse_object(text, texts, typed_text=False)
-    stage = messages.select("partition", "offset", text.alias("_t"), parsed_texts.alias("_p"),
-                            texts_ok.alias("obj"),
-                            *[parse_object(text, T.StructType([T.StructField(f, T.DoubleType(), True)]))[0]
-                              .alias(f"_n_{f}") for f in number_fields])
+    parsed, _ = parse_object(text, items, texts, typed_text=False)
+    read = messages.select("partition", "offset", value_text().alias("_t")).withColumn("_items", json_items(text))
+    stage = read.select("partition", "offset", "_t", "_items", parsed.alias("_p")).withColumn(
+        "obj", object_ok(text, F.col("_p")))
     cols = [F.col("partition"), F.col("offset"), F.col("obj")]
     cols += [F.when(F.col("obj"), F.col("_p")[f]).alias(f) for f in text_fields]
-    cols += [F.when(object_ok(F.col("_t"), F.col(f"_n_{f}")), F.col(f"_n_{f}")[f]).alias(f)
-             for f in number_fields]
+    cols += [F.when(F.col("obj"), number_field(items, f)).alias(f) for f in number_fields]
     cols.append(F.when(F.col("obj"), parse_time(F.col("_p")[time_field])).alias("event_time"))
     return stage.select(*cols)

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from citystream.sources import schemas
 from citystream.sources.topics import read_topic
@@ -85,6 +85,16 @@ def archive(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
 
+def archive_dated(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Writes one micro-batch to a table partitioned by ``event_date``.
+
+    Each date has one folder per batch, and a batch replayed after a failure
+    replaces only its own.  Large dates are written by several tasks.
+    """
+    (rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", "event_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch").parquet(path))
+
+
 def read_published(spark: SparkSession, sink: RecordSink, topic: str) -> DataFrame:
     """The records a folder sink holds for ``topic`` (all writers and batches)."""
     folder = topic_folder(sink, topic)
@@ -143,6 +153,36 @@ def start_console(df: DataFrame, checkpoint: str, name: str, trigger: dict | Non
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
+class BatchReports(StreamingQueryListener):
+    """Hands ``report`` one dictionary per micro-batch of the session's stream queries.
+
+    ``query`` and ``batch`` say which, ``late`` counts the rows that came
+    after the watermark had passed them (as they reach the state: late
+    readings of one task, key and window count as one), and every named
+    observation of the query adds its counts.  Add it with
+    ``spark.streams.addListener``.
+    """
+
+    def __init__(self, report: Callable[[dict], None]):
+        self.report = report
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        found = {"query": p.name, "batch": p.batchId, "late": sum(o.numRowsDroppedByWatermark for o in p.stateOperators)}
+        for counts in p.observedMetrics.values():
+            found |= counts.asDict()
+        self.report(found)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Waits for queries started with an ``availableNow`` trigger; stops all if one fails."""
     try:

@@ -11,19 +11,21 @@ micro-batch are replaced, not duplicated, when a batch is replayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from citystream.functions.aqi import above
 from citystream.functions.json import extend_map, json_object
+from citystream.functions.time import utc_date
 from citystream.operators import air, energy, incidents, quality, traffic, transit
 from citystream.operators.joins import is_small
 from citystream.sources import schemas
-from citystream.sources.topics import TOPICS, decode_fields, decode_meters, object_ok, parse_object, value_text
+from citystream.sources.topics import TOPICS, decode_air, decode_bus, decode_fields, decode_meters, decode_traffic, \
+    json_items, object_ok, parse_object, value_text
 from citystream.streaming import state
-from citystream.streaming.io import (RecordSink, RecordSource, archive, publish, records_stream,
+from citystream.streaming.io import (RecordSink, RecordSource, archive, archive_dated, publish, records_stream,
                                      start_batches, start_publisher)
 
 def _fanout(df: DataFrame, sink: RecordSink, topic: str, encode, archive_path: str | None,
@@ -51,37 +53,65 @@ def aqi_emergency_incidents(records: DataFrame, threshold: float = 300.0) -> Dat
     return found
 
 
-def gridlock_stream_incidents(records: DataFrame, wait_sec: float = 180.0, cycles: int = 3) -> DataFrame:
+def _with_state(rows: DataFrame, keys: list[str], update, out: str, kept: str,
+                forget_seconds: int | None = None) -> DataFrame:
+    """Runs a state function per key.
+
+    With ``forget_seconds``, a key that has been silent for that long, by the
+    event time of the stream, loses its state without a further record, and
+    records that come later than that are left out.
+    """
+    if forget_seconds is None:
+        return rows.groupBy(*keys).applyInPandasWithState(update, out, kept, "append", "NoTimeout")
+    return (rows.withWatermark("event_time", f"{int(forget_seconds)} seconds").groupBy(*keys)
+            .applyInPandasWithState(state.forgetting(update, int(forget_seconds)), out, kept, "append", "EventTimeTimeout"))
+
+
+def gridlock_stream_incidents(records: DataFrame, wait_sec: float = 180.0, cycles: int = 3,
+                              forget_seconds: int | None = None) -> DataFrame:
     """Stateful gridlock detector: one counter per junction kept in checkpointed state.
 
     A record with a junction id but a missing, null or non-numeric wait
-    still reaches its junction and clears the count.
+    still reaches its junction and clears the count.  ``forget_seconds``
+    drops the count of a junction that has been silent for that long.
     """
     rows = (decode_fields(records, ["junction_id", "zone"], ["avg_wait_sec"])
             .filter(F.col("junction_id").isNotNull())
             .select("partition", "offset", "junction_id", "zone", "avg_wait_sec", "event_time"))
-    fired = rows.groupBy("junction_id").applyInPandasWithState(
-        state.gridlock_counter(wait_sec, cycles), state.GRIDLOCK_OUT, state.GRIDLOCK_STATE,
-        "append", "NoTimeout")
+    fired = _with_state(rows, ["junction_id"], state.gridlock_counter(wait_sec, cycles), state.GRIDLOCK_OUT,
+                        state.GRIDLOCK_STATE, forget_seconds)
     return fired.select("partition", "offset", F.lit("TRAFFIC_GRIDLOCK").alias("incident_type"),
                         F.col("zone").alias("location"), traffic.gridlock_message("junction_id").alias("message"),
                         "event_time")
 
 
-def bunching_stream_pairs(records: DataFrame, radius_m: float = 200.0,
-                          max_age_seconds: int | None = None) -> DataFrame:
+# A route's buses are dealt over this many keys, so that a busy route takes several tasks.
+# A checkpoint belongs to the number it was begun with.
+ROUTE_PARTS = 4
+
+
+def _bus_part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("bus_id"), F.lit(parts)).cast("int")
+
+
+def bunching_stream_pairs(records: DataFrame, radius_m: float = 200.0, max_age_seconds: int | None = None,
+                          parts: int = ROUTE_PARTS, forget_seconds: int | None = None) -> DataFrame:
     """Stateful bunching detector: the last position of every bus per route in checkpointed state.
 
     A record takes part when it has a bus id, a route id and numeric lat and
-    lon, whatever the type of its other fields.
+    lon, whatever the type of its other fields.  Every record goes to all
+    parts of its route, each of which holds the positions of some buses.
+    ``forget_seconds`` drops the state of a route part that has been silent
+    for that long.
     """
     rows = (decode_fields(records, ["bus_id", "route_id"], ["lat", "lon"])
             .filter(F.col("bus_id").isNotNull() & F.col("route_id").isNotNull()
                     & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-            .select("partition", "offset", "bus_id", "route_id", "lat", "lon", "event_time"))
-    return rows.groupBy("route_id").applyInPandasWithState(
-        state.bunching_positions(radius_m, max_age_seconds), state.BUNCHING_OUT, state.BUNCHING_STATE,
-        "append", "NoTimeout")
+            .select("partition", "offset", "bus_id", "route_id", "lat", "lon", "event_time",
+                    F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+            .withColumn("kept", F.col("part") == _bus_part(parts)))
+    return _with_state(rows, ["route_id", "part"], state.bunching_positions(radius_m, max_age_seconds),
+                       state.BUNCHING_OUT, state.BUNCHING_STATE, forget_seconds)
 
 
 def bunching_stream_incidents(records: DataFrame, radius_m: float = 200.0,
@@ -93,6 +123,39 @@ def bunching_stream_incidents(records: DataFrame, radius_m: float = 200.0,
                         "distance_m", "event_time")
 
 
+def bunching_alerts(positions: DataFrame, radius_m: float = 200.0, within_seconds: int = 300, after_seconds: int = 300,
+                    parts: int = ROUTE_PARTS, forget_seconds: int | None = None) -> DataFrame:
+    """One alert when two buses of a route have stayed together for over ``after_seconds``.
+
+    ``positions`` is a stream with the columns of ``schemas.BUS_GPS``; rows
+    without a bus, a route or a coordinate take no part, and each route's rows
+    are taken in ``seq`` order.  Whenever one of two buses reports, they are
+    together if its position and the other's last one lie within ``radius_m``
+    and ``within_seconds`` of each other.  The comparison that finds them
+    apart ends the stretch; the next one can alert again.
+
+    A route's buses are dealt into ``parts``, and every pair of parts is a
+    state key of its own.
+    """
+    part, other = F.col("part"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("other")
+    rows = (positions.filter(F.col("bus_id").isNotNull() & F.col("route_id").isNotNull()
+                             & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+            .select("seq", "bus_id", "route_id", "lat", "lon", "event_time", _bus_part(parts).alias("part"), other)
+            .withColumns({"low": F.least(part, "other"), "high": F.greatest(part, "other")}).drop("other"))
+    found = _with_state(rows, ["route_id", "low", "high"], state.bunching_stretches(radius_m, within_seconds, after_seconds),
+                        state.ALERT_OUT, state.ALERT_STATE, forget_seconds)
+    return found.select("seq", "peer_bus_id", F.lit("BUS_BUNCHING").alias("incident_type"), F.col("route_id").alias("location"),
+                        transit.bunching_message("peer_bus_id", "bus_id", "distance_m").alias("message"),
+                        "event_time", "together_since")
+
+
+def start_bunching_alert_stream(positions: DataFrame, sink: RecordSink, checkpoint: str, archive_path: str | None = None,
+                                trigger: dict | None = None, topic_out: str = TOPICS["incidents"], **how) -> StreamingQuery:
+    """Publishes ``bunching_alerts`` as incidents; ``positions`` come from a stored table or from ``decode_bus``."""
+    return _fanout(bunching_alerts(positions, **how), sink, topic_out, incidents.encode_incidents, archive_path, checkpoint,
+                   "bunching_alerts", trigger)
+
+
 def start_aqi_emergency_stream(spark: SparkSession, source: RecordSource, sink: RecordSink, checkpoint: str,
                                archive_path: str | None = None, trigger: dict | None = None,
                                topic_in: str = TOPICS["air_quality"],
@@ -163,9 +226,9 @@ def start_meter_dead_letter_stream(spark: SparkSession, source: RecordSource, si
 
 def feed_monitor_counts(records: DataFrame) -> DataFrame:
     """Running counters of an AQI feed: records, missing AQI, malformed records, missing rate."""
-    text = value_text()
-    parsed, _ = parse_object(text, T.StructType([schemas.AIR_WIRE["aqi"]]))
-    staged = records.select(text.alias("t"), parsed.alias("p"))
+    read = records.select(value_text().alias("t")).withColumn("items", json_items(F.col("t")))
+    parsed, _ = parse_object(F.col("t"), F.col("items"), T.StructType([schemas.AIR_WIRE["aqi"]]))
+    staged = read.select("t", parsed.alias("p"))
     ok = object_ok(F.col("t"), F.col("p"))
     totals = staged.agg(F.count(F.lit(1)).alias("records"),
                         F.count_if(ok & F.col("p.aqi").isNull()).alias("missing_aqi"),
@@ -183,22 +246,51 @@ def start_air_feed_monitor(spark: SparkSession, source: RecordSource, report_pat
                          checkpoint, "air_feed_monitor", trigger, output_mode="complete")
 
 
+# ---------------------------------------------------------------- archive
+
+DECODERS = {"bus_gps": decode_bus, "traffic_signals": decode_traffic, "air_quality": decode_air,
+            "smart_meters": decode_meters}
+
+
+def archive_telemetry(records: DataFrame, path: str, batch_id: int) -> None:
+    """Stores one micro-batch: readable records in their feed's typed table, the others in the quarantine.
+
+    Each feed is decoded once and held while its two parts are written.
+    """
+    for feed, decode in DECODERS.items():
+        rows = decode(records, keep_raw=True).withColumn("event_date", utc_date("event_time")).persist()
+        try:
+            archive_dated(rows.filter("not malformed").drop("seq", "malformed", "raw"), f"{path}/{feed}", batch_id)
+            unreadable = rows.filter("malformed").select(F.lit(TOPICS[feed]).alias("topic"), "partition", "offset",
+                                                         F.col("raw").cast("binary").alias("value"))
+            archive(unreadable, f"{path}/quarantine/feed={feed}", batch_id)
+        finally:
+            rows.unpersist()
+
+
+def start_telemetry_archive(spark: SparkSession, source: RecordSource, path: str, checkpoint: str,
+                            trigger: dict | None = None, rate_limit: int | None = None) -> StreamingQuery:
+    """Keeps the four feeds for longer than the broker does.
+
+    ``path`` holds one table per feed, partitioned by the UTC date of the
+    event (none for records without a readable time), and ``quarantine`` with
+    the raw value of records that can't be read.
+    """
+    records = records_stream(spark, source, [TOPICS[feed] for feed in DECODERS], rate_limit)
+    return start_batches(records, [lambda b, i: archive_telemetry(b, path.rstrip("/"), i)], checkpoint, "telemetry_archive",
+                         trigger)
+
+
 # ---------------------------------------------------------------- traffic feeds
 
 def traffic_feeds(records: DataFrame, wait_sec: float = 180.0) -> tuple[DataFrame, DataFrame]:
     """The urgent re-timing feed and the analytic zone feed of traffic records."""
-    text = value_text()
-    fields, _ = parse_object(
-        text, T.StructType([schemas.TRAFFIC_WIRE["junction_id"], schemas.TRAFFIC_WIRE["avg_wait_sec"]]))
-    zone_only, _ = parse_object(text, T.StructType([schemas.TRAFFIC_WIRE["zone"]]))
-    staged = records.select("partition", "offset", text.alias("t"), fields.alias("f"), zone_only.alias("z"))
-    zone = F.when(object_ok(F.col("t"), F.col("z")), F.col("z.zone"))
-    analytic = staged.select(F.lit("analytic").alias("feed"), "partition", "offset", zone.alias("zone"),
-                             F.lit(None).cast("string").alias("message"))
-    ok_f = object_ok(F.col("t"), F.col("f"))
-    urgent = (staged.filter(ok_f & above("f.avg_wait_sec", wait_sec))
-              .select(F.lit("urgent").alias("feed"), "partition", "offset", zone.alias("zone"),
-                      traffic.retiming_message(F.col("f.junction_id"), F.col("f.avg_wait_sec")).alias("message")))
+    rows = decode_fields(records, ["junction_id", "zone"], ["avg_wait_sec"])
+    analytic = rows.select(F.lit("analytic").alias("feed"), "partition", "offset", "zone",
+                           F.lit(None).cast("string").alias("message"))
+    urgent = (rows.filter(above("avg_wait_sec", wait_sec))
+              .select(F.lit("urgent").alias("feed"), "partition", "offset", "zone",
+                      traffic.retiming_message("junction_id", "avg_wait_sec").alias("message")))
     return urgent, analytic
 
 
@@ -279,8 +371,13 @@ def start_health_advisory_stream(spark: SparkSession, readings_path: str, zones:
 # ---------------------------------------------------------------- energy
 
 def ward_energy_windows(records: DataFrame, window: str = "15 minutes", watermark: str = "5 minutes") -> DataFrame:
-    """Closed ward windows of a meter stream: decode, drop incomplete rows, watermark, aggregate."""
-    meters = decode_meters(records)
+    """Closed ward windows of a meter stream: decode, drop incomplete rows, watermark, aggregate.
+
+    The stream counts its records on the way (see ``io.BatchReports``).
+    """
+    meters = decode_meters(records).observe(
+        "meter_records", F.count(F.lit(1)).alias("records"), F.count_if("malformed").alias("malformed"),
+        F.count_if(~F.col("malformed") & ~energy.is_complete("event_time")).alias("incomplete"))
     return energy.ward_energy_summary(meters, window=window, watermark=watermark, time_col="event_time")
 
 

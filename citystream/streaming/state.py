@@ -2,8 +2,8 @@
 
 Streams cannot run the ordered windows of the batch detectors, so each key
 keeps its own state between micro-batches: a counter per junction for
-gridlock, and the last position of every bus per route for bunching.  A
-key's rows may arrive in several pandas chunks; they are concatenated and
+gridlock, the last position of every bus per route for bunching, and how
+long two buses have been together for its alerts.  A key's rows may arrive in several pandas chunks; they are concatenated and
 taken in arrival order (partition, offset) before the state is updated.
 
 The module is pickled by value, so executors run these functions without
@@ -13,7 +13,7 @@ the package installed.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,11 +31,11 @@ BUNCHING_OUT = ("partition int, offset long, bus_id string, peer_bus_id string,
 BUNCHING_STATE = "buses array<string>, lats array<double>, lons array<double>, micros array<long>"
 
 
-def _ordered(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+def _ordered(chunks: Iterator[pd.DataFrame], order: Sequence[str] = ("partition", "offset")) -> pd.DataFrame:
     frames = [c for c in chunks if len(c)]
     if not frames:
         return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(["partition", "offset"], kind="stable")
+    return pd.concat(frames, ignore_index=True).sort_values(list(order), kind="stable", ignore_index=True)
 
 
 def gridlock_counter(wait_sec: float = 180.0, cycles: int = 3):
@@ -105,82 +105,109 @@ def _last_per_bus(bus_idx: np.ndarray, values: np.ndarray, initial: np.ndarray)
     return out
 
 
+class Fleet:
+    """The last position of every bus that a key keeps, and when it was reported.
+
+    A NaN coordinate is kept as infinity, so it still replaces the bus's
+    stored position and then matches nothing.
+    """
+
+    def __init__(self, buses=(), lats=(), lons=(), micros=()):
+        self.buses = list(buses)
+        self.lat, self.lon, self.micros = (np.array(v, dtype=float) for v in (lats, lons, micros))
+
+    def places(self, buses: pd.Series, kept: np.ndarray) -> np.ndarray:
+        """Each record's place in the fleet; new buses join it, and those kept elsewhere share the place behind it."""
+        index = {b: i for i, b in enumerate(self.buses)}
+        for b in buses[kept]:
+            index.setdefault(b, len(index))
+        self.buses = list(index)
+        pad = np.full(len(index) - len(self.lat), np.nan)
+        self.lat, self.lon, self.micros = (np.concatenate([a, pad]) for a in (self.lat, self.lon, self.micros))
+        return np.where(kept, buses.map(index).fillna(len(index)), len(index)).astype(int)
+
+    def near(self, own: np.ndarray, rows: pd.DataFrame, micros: np.ndarray, radius_m: float, cells: int,
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Other buses within ``radius_m`` of each record, which then replaces the position of its own bus.
+
+        Returns record, place of the other bus, distance and the time of its
+        position.  A records x buses matrix holds, for each record, every
+        bus's last position before it.  It is made for as many records at a
+        time as keep it within ``cells`` (one at least), so a long backlog of
+        a busy route takes no more memory than a short one.
+        """
+        lat, lon = (np.nan_to_num(rows[c].to_numpy(dtype=float), nan=np.inf) for c in ("lat", "lon"))
+        stored = [np.append(a, np.nan) for a in (self.lat, self.lon, self.micros)]
+        found = [(np.array([], dtype=int),) * 2 + (np.array([]),) * 2]
+        step = max(cells // len(stored[0]), 1)
+        for begin in range(0, len(rows), step):
+            part = slice(begin, begin + step)
+            place, news = own[part], (lat[part], lon[part], micros[part])
+            lats, lons, times = (_stored_before(place, new, old)[:-1] for new, old in zip(news, stored))
+            with np.errstate(invalid="ignore"):
+                distance = _haversine(lats, lons, news[0][:, None], news[1][:, None])
+                close = distance <= radius_m
+            close[np.arange(len(place)), place] = False
+            close[:, -1] = False
+            ri, bi = np.nonzero(close)
+            found.append((ri + begin, bi, distance[ri, bi], times[ri, bi]))
+            stored = [_last_per_bus(place, new, old) for new, old in zip(news, stored)]
+            for a in stored:
+                a[-1] = np.nan
+        self.lat, self.lon, self.micros = (a[:-1] for a in stored)
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def state(self, kept: np.ndarray) -> tuple[list, list, list, list]:
+        return ([b for b, k in zip(self.buses, kept) if k], self.lat[kept].tolist(), self.lon[kept].tolist(),
+                self.micros[kept].astype("int64").tolist())
+
+
+def _micros(times: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Microseconds since the epoch (0 where there is no time), and where there is one."""
+    has_time = times.notna().to_numpy()
+    utc = pd.to_datetime(times, utc=True).dt.tz_localize(None)
+    return np.where(has_time, utc.astype("datetime64[us]").astype("int64"), 0).astype(float), has_time
+
+
 def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = None, cells: int = 1 << 20):
     """State function: compare each position with the stored positions of the route's other buses.
 
     A pair within ``radius_m`` (inclusive) is emitted, then the position
     replaces its own bus's stored one.  Positions never expire unless
     ``max_age_seconds`` is set, in which case older ones are ignored and
-    dropped from the state.
-
-    Vectorized by blocks of records: a records x buses matrix holds, for each
-    record, every bus's last position before it (forward-filled from the
-    stored state), and all distances are computed at once.  A block has as
-    many records as keep the matrix within ``cells`` (one at least), so a
-    long backlog of a busy route takes no more memory than a short one.
-    A NaN coordinate is kept as infinity, so it still replaces the bus's
-    stored position and then matches nothing.
+    dropped from the state.  A key may hold only some of a route's buses:
+    ``kept`` tells for each record whether its bus is one of them.
     """
     max_age_us = None if max_age_seconds is None else int(max_age_seconds) * 1_000_000
     columns = ["partition", "offset", "bus_id", "peer_bus_id", "route_id", "distance_m", "event_time"]
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _ordered(chunks)
-        if state.exists:
-            buses, lats, lons, micros = state.get
-            names = list(buses)
-            lat0, lon0 = np.array(lats, dtype=float), np.array(lons, dtype=float)
-            us0 = np.array(micros, dtype=float)
-        else:
-            names, lat0, lon0, us0 = [], np.array([]), np.array([]), np.array([])
+        fleet = Fleet(*state.get) if state.exists else Fleet()
         out = pd.DataFrame({c: [] for c in columns})
         if len(rows):
-            index = {b: i for i, b in enumerate(names)}
-            for b in rows["bus_id"]:
-                index.setdefault(b, len(index))
-            names = list(index)
-            pad = np.full(len(names) - len(lat0), np.nan)
-            lat0, lon0, us0 = (np.concatenate([a, pad]) for a in (lat0, lon0, us0))
-            bus_idx = rows["bus_id"].map(index).to_numpy()
-            lat = np.nan_to_num(rows["lat"].to_numpy(dtype=float), nan=np.inf)
-            lon = np.nan_to_num(rows["lon"].to_numpy(dtype=float), nan=np.inf)
+            kept = rows["kept"].to_numpy(dtype=bool) if "kept" in rows else np.ones(len(rows), bool)
             times = pd.to_datetime(rows["event_time"])
-            has_time = times.notna().to_numpy()
-            row_us = np.where(has_time, times.astype("int64") // 1000, 0).astype(float)
-            found = []
-            step = max(cells // len(names), 1)
-            for begin in range(0, len(rows), step):
-                part = slice(begin, begin + step)
-                own, p_lat, p_lon, p_us = bus_idx[part], lat[part], lon[part], row_us[part]
-                with np.errstate(invalid="ignore"):
-                    d = _haversine(_stored_before(own, p_lat, lat0)[:-1], _stored_before(own, p_lon, lon0)[:-1],
-                                   p_lat[:, None], p_lon[:, None])
-                    keep = d <= radius_m
-                keep[np.arange(len(own)), own] = False
-                if max_age_us is not None:
-                    age = p_us[:, None] - _stored_before(own, p_us, us0)[:-1]
-                    keep &= has_time[part][:, None] & (age <= max_age_us)
-                ri, bi = np.nonzero(keep)
-                found.append((ri + begin, bi, d[ri, bi]))
-                lat0, lon0, us0 = (_last_per_bus(own, new, old)
-                                   for new, old in ((p_lat, lat0), (p_lon, lon0), (p_us, us0)))
-            ri, bi, distance = (np.concatenate(x) for x in zip(*found))
+            micros, has_time = _micros(times)
+            own = fleet.places(rows["bus_id"], kept)
+            ri, bi, distance, stored = fleet.near(own, rows, micros, radius_m, cells)
+            if max_age_us is not None:
+                fresh = has_time[ri] & (micros[ri] - stored <= max_age_us)
+                ri, bi, distance = ri[fresh], bi[fresh], distance[fresh]
             out = pd.DataFrame({
                 "partition": rows["partition"].to_numpy()[ri],
                 "offset": rows["offset"].to_numpy()[ri],
                 "bus_id": rows["bus_id"].to_numpy()[ri],
-                "peer_bus_id": np.array(names, dtype=object)[bi],
+                "peer_bus_id": np.array(fleet.buses, dtype=object)[bi],
                 "route_id": key[0],
                 "distance_m": distance,
                 "event_time": times.to_numpy()[ri],
             })
             if max_age_us is not None and has_time.any():
-                stale = row_us[has_time].max() - us0 > max_age_us
-                lat0, lon0 = np.where(stale, np.nan, lat0), np.where(stale, np.nan, lon0)
-        present = ~np.isnan(lat0)
+                fleet.lat[micros[has_time].max() - fleet.micros > max_age_us] = np.nan
+        present = ~np.isnan(fleet.lat)
         if present.any():
-            state.update(([b for b, keep_b in zip(names, present) if keep_b], lat0[present].tolist(),
-                          lon0[present].tolist(), np.nan_to_num(us0[present]).astype("int64").tolist()))
+            state.update(fleet.state(present))
         elif state.exists:
             state.remove()
         out["partition"] = out["partition"].astype("int32")
@@ -190,4 +217,87 @@ def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = No
     return update
 
 
+ALERT_OUT = ("seq long, bus_id string, peer_bus_id string, route_id string, distance_m double, "
+             "event_time timestamp, together_since timestamp")
+ALERT_STATE = (BUNCHING_STATE + ", parts array<int>, reports array<long>, firsts array<long>, seconds array<long>, "
+               "numbers array<long>, sinces array<long>, alerted array<boolean>")
+
+
+def bunching_stretches(radius_m: float = 200.0, within_seconds: int = 300, after_seconds: int = 300,
+                       cells: int = 1 << 20):
+    """State function: alert once when two buses have stayed together for over ``after_seconds``.
+
+    Whenever either of two buses reports, the two are compared; they are
+    together if their positions are near enough in place and time.  The
+    reports of both, counted together, number the comparisons, so a stretch
+    is a run of numbers without a gap and only buses that are together need
+    looking at.  A key ``route, part, part`` compares the buses of its two
+    parts (``part`` of each record) with each other.
+    """
+    within_us, after_us = within_seconds * 1_000_000, after_seconds * 1_000_000
+
+    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _ordered(chunks, ["seq"])
+        if not len(rows):
+            return
+        held = state.get if state.exists else ((),) * 11
+        fleet = Fleet(*held[:4])
+        times = pd.to_datetime(rows["event_time"])
+        micros, has_time = _micros(times)
+        own = fleet.places(rows["bus_id"], np.ones(len(rows), bool))
+        parts, reports = np.zeros(len(fleet.buses), int), np.zeros(len(fleet.buses), int)
+        parts[:len(held[4])], reports[:len(held[5])] = held[4], held[5]
+        parts[own] = rows["part"]
+        ri, bi, distance, stored = fleet.near(own, rows, micros, radius_m, cells)
+        mine = own[ri]
+        near = has_time[ri] & (np.abs(micros[ri] - stored) <= within_us) & ((parts[mine] != parts[bi]) | (key[1] == key[2]))
+        ri, bi, mine, distance = ri[near], bi[near], mine[near], distance[near]
+        # Reports of a bus up to a record: the records of every bus in order, bus after bus.
+        n = len(rows)
+        order = np.sort(own * n + np.arange(n))
+        upto = lambda bus, record: reports[bus] + np.searchsorted(order, bus * n + record, "right") - np.searchsorted(order, bus * n)
+        now = pd.DataFrame({"first": np.minimum(mine, bi), "second": np.maximum(mine, bi),
+                            "number": upto(mine, ri) + upto(bi, ri), "since": micros[ri].astype("int64"),
+                            "over": False, "record": ri, "peer": bi, "distance": distance})
+        before = pd.DataFrame({"first": held[6], "second": held[7], "number": held[8], "since": held[9], "over": held[10]},
+                              dtype="int64").assign(record=-1, peer=-1, distance=0.0)
+        runs = pd.concat([before.astype({"over": bool}), now], ignore_index=True).sort_values(["first", "second", "number"])
+        same = (runs["first"].diff() == 0) & (runs["second"].diff() == 0) & (runs["number"].diff() == 1)
+        run = (~same).cumsum()
+        seen = runs["record"] >= 0
+        at = runs["since"]
+        runs["since"] = at.groupby(run).transform("first")
+        runs["over"] |= seen & (at - runs["since"] > after_us)
+        alert = runs[runs["over"] & (runs["over"].groupby(run).cumsum() == 1) & seen]
+        reports = reports + np.bincount(own, minlength=len(reports))
+        runs["over"] = runs["over"].groupby(run).transform("any")
+        last = runs[runs["number"].to_numpy() == reports[runs["first"].astype(int)] + reports[runs["second"].astype(int)]]
+        state.update(fleet.state(np.ones(len(fleet.buses), bool)) + (
+            parts.tolist(), reports.tolist(), *(last[c].tolist() for c in ("first", "second", "number", "since", "over"))))
+        record = alert["record"].to_numpy(dtype=int)
+        if not len(record):
+            return
+        yield pd.DataFrame({
+            "seq": rows["seq"].to_numpy()[record], "bus_id": rows["bus_id"].to_numpy()[record],
+            "peer_bus_id": np.array(fleet.buses, dtype=object)[alert["peer"].to_numpy(dtype=int)], "route_id": key[0],
+            "distance_m": alert["distance"].to_numpy(), "event_time": times.to_numpy()[record],
+            "together_since": alert["since"].to_numpy().astype("datetime64[us]")})
+    return update
+
+
+def forgetting(update, seconds: int):
+    """``update`` for keys whose state goes away once the stream's event time is ``seconds`` past their last record."""
+    def forget(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = list(chunks)
+        yield from update(key, iter(frames), state)
+        if state.exists:
+            latest = max((f["event_time"].max() for f in frames if f["event_time"].notna().any()), default=None)
+            until = 0 if latest is None else int(latest.timestamp() * 1000) + seconds * 1000
+            state.setTimeoutTimestamp(max(until, state.getCurrentWatermarkMs() + 1))
+    return forget
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

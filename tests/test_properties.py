@@ -133,3 +133,55 @@ def test_stream_gridlock_state_equals_model(waits_list, cuts):
         for out in update(("J1",), iter([frame]), state):
             got += [int(o) for o in out["offset"]]
     assert sorted(got) == model([("J1", w, 0) for w in waits_list])
+
+
+def _alert_model(rows):
+    """Two buses at a time, comparison by comparison."""
+    out, stored, together = [], {}, {}
+    for seq, bus, lat, lon, t in rows:
+        for peer, (plat, plon, pt) in stored.items():
+            if peer == bus:
+                continue
+            pair = frozenset((bus, peer))
+            if _bunching_model([(0, peer, plat, plon, pt), (1, bus, lat, lon, t)], None) and abs(t - pt) <= 300:
+                since = together.setdefault(pair, [t, False])
+                if t - since[0] > 300 and not since[1]:
+                    since[1] = True
+                    out.append((seq, peer, since[0]))
+            else:
+                together.pop(pair, None)
+        stored[bus] = (lat, lon, t)
+    return sorted(out)
+
+
+near_positions = st.lists(st.tuples(st.sampled_from(["A", "B", "C", "D"]),
+                                    st.sampled_from([12.95] * 9 + [12.9505, 12.96, float("nan")]),
+                                    st.just(77.6), st.integers(-60, 200)), min_size=1, max_size=60)
+
+
+@settings(max_examples=100, deadline=None)
+@given(rows=near_positions, cuts=st.lists(st.integers(0, 60), max_size=4), cells=st.sampled_from([1, 10, 1 << 20]),
+       parts=st.sampled_from([{}, {"A": 1, "C": 1}]))
+def test_stream_alert_state_equals_model(rows, cuts, cells, parts):
+    import pandas as pd
+
+    from citystream.streaming.state import bunching_stretches
+    ordered, t = [], 3600
+    for i, (bus, lat, lon, step) in enumerate(rows):
+        t += step
+        ordered.append((i, bus, lat, lon, t))
+    update = bunching_stretches(cells=cells)
+    got = []
+    for key in {("R", 0, 0), ("R", 0, 1), ("R", 1, 1)} if parts else {("R", 0, 0)}:
+        state = _State()
+        mine = [r for r in ordered if parts.get(r[1], 0) in key[1:]]
+        bounds = sorted({0, len(mine), *[c for c in cuts if c < len(mine)]})
+        for lo, hi in zip(bounds, bounds[1:]):
+            part = mine[lo:hi]
+            frame = pd.DataFrame({"seq": [r[0] for r in part], "bus_id": [r[1] for r in part], "lat": [r[2] for r in part],
+                                  "lon": [r[3] for r in part], "part": [parts.get(r[1], 0) for r in part],
+                                  "event_time": [pd.Timestamp(r[4], unit="s") for r in part]})
+            for out in update(key, iter([frame.sample(frac=1, random_state=1)]), state):
+                got += [(int(s), p, int(since.timestamp())) for s, p, since in
+                        zip(out["seq"], out["peer_bus_id"], out["together_since"])]
+    assert sorted(got) == _alert_model(ordered)

@@ -12,6 +12,7 @@ import math
 import os
 import tempfile
 import threading
+import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -22,8 +23,8 @@ from citystream.plans import streams
 from citystream.sources import schemas, topics
 from citystream.sources.tables import read_table
 from citystream.streaming import jobs
-from citystream.streaming.io import AVAILABLE_NOW, RecordSink, RecordSource, read_archive, read_published, \
-    run_to_end
+from citystream.streaming.io import AVAILABLE_NOW, BatchReports, RecordSink, RecordSource, read_archive, read_published, \
+    records_stream, run_to_end
 
 from sql_results import spark_rows
 
@@ -183,6 +184,16 @@ def test_traffic_feeds(spark, folder):
     assert got.filter("feed = 'urgent'").count() == urgent_want
 
 
+def test_urgent_feed_needs_no_text_in_other_fields(spark):
+    # Made-up records: junction ids of other types beside a numeric wait.
+    rows = [_record("city.traffic_signals", 0, i, {"junction_id": j, "zone": "Z", "avg_wait_sec": w})
+            for i, (j, w) in enumerate([(12, 200.5), (None, 181), ("J", "200"), ("J", 180)])]
+    urgent, analytic = jobs.traffic_feeds(spark.createDataFrame(rows, schemas.TOPIC_MESSAGES))
+    assert {r.offset: r.message for r in urgent.collect()} == {
+        0: "[HIGH] junction=12 wait=200.5s -> re-time", 1: "[HIGH] junction=null wait=181.0s -> re-time"}
+    assert analytic.count() == 4
+
+
 def test_enrich_routes_stream_values(spark, small):
     got = streams.enrich_routes_stream(spark, small).collect()
     records = read_table(spark, small, "topic_messages").filter("topic = 'city.bus_gps'").collect()
@@ -439,3 +450,124 @@ def test_fan_out_stops_both_sinks_when_one_ends(spark):
     threading.Timer(3.0, queries[0].stop).start()
     jobs.await_any_then_stop(spark, queries)
     assert not any(q.isActive for q in queries)
+
+
+def _positions(spark, folder, name, rows):
+    # Made-up positions of buses on one route: seq, bus, latitude and seconds after the start.
+    spark.createDataFrame([(seq, bus, "R", lat, 77.6, None, None, BASE_TIME + timedelta(seconds=t))
+                           for seq, bus, lat, t in rows], schemas.BUS_GPS).coalesce(1).write.parquet(os.path.join(folder, name))
+
+
+def test_bunching_alerts_once_a_stretch_and_across_a_restart(spark):
+    work = tempfile.mkdtemp(prefix="alerts-restart-")
+    sink, archived = RecordSink(path=os.path.join(work, "topics")), os.path.join(work, "archive")
+
+    def run():
+        positions = spark.readStream.schema(schemas.BUS_GPS).parquet(os.path.join(work, "in", "*"))
+        run_to_end(jobs.start_bunching_alert_stream(positions, sink, os.path.join(work, "cp"), archive_path=archived,
+                                                    trigger=AVAILABLE_NOW))
+        return sorted((r.seq, r.peer_bus_id, r.together_since.minute) for r in
+                      read_archive(spark, archived, streams.ALERT_ROWS).collect())
+    _positions(spark, os.path.join(work, "in"), "a", [(0, "A", 12.95, 0), (1, "B", 12.95, 60), (2, "A", 12.95, 240)])
+    assert run() == []
+    _positions(spark, os.path.join(work, "in"), "b", [(3, "B", 12.95, 360), (4, "A", 12.95, 400), (5, "B", 12.95, 500)])
+    assert run() == [(4, "B", 1)]  # together since the report of B after a minute, and 340 seconds later still so
+    _positions(spark, os.path.join(work, "in"), "c", [(6, "B", 12.99, 520), (7, "A", 12.99, 600), (8, "B", 12.99, 880),
+                                                      (9, "A", 12.99, 901)])
+    assert run() == [(4, "B", 1), (9, "B", 10)]
+    messages = [json.loads(r.value) for r in read_published(spark, sink, "city.incidents").collect()]
+    assert [m["location"] for m in messages] == ["R", "R"]
+
+
+def test_stream_alerts_equal_comparisons_in_order(spark, medium):
+    busy = read_table(spark, medium, "bus_gps").filter("route_id = 'LN-027' and lat is not null and lon is not null")
+    rows = [(r.seq, r.bus_id, r.lat, r.lon, r.event_time.timestamp()) for r in busy.filter("bus_id is not null").orderBy("seq").collect()]
+    want, stored, together = [], {}, {}
+    for seq, bus, lat, lon, t in rows:
+        for peer, (plat, plon, pt) in stored.items():
+            pair = frozenset((bus, peer))
+            if peer != bus and _haversine(plat, plon, lat, lon) <= 2000 and abs(t - pt) <= 3600:
+                since = together.setdefault(pair, [t, False])
+                if t - since[0] > 300 and not since[1]:
+                    since[1] = True
+                    want.append((seq, peer))
+            elif peer != bus:
+                together.pop(pair, None)
+        stored[bus] = (lat, lon, t)
+    # Wider bounds than usual, so that the small table holds alerts.
+    work = tempfile.mkdtemp(prefix="alerts-")
+    positions = streams.stored_table(spark, medium, "bus_gps").filter("route_id = 'LN-027'")
+    run_to_end(jobs.start_bunching_alert_stream(positions, RecordSink(path=os.path.join(work, "topics")),
+                                                os.path.join(work, "cp"), archive_path=os.path.join(work, "archive"),
+                                                trigger=AVAILABLE_NOW, radius_m=2000.0, within_seconds=3600))
+    got = read_archive(spark, os.path.join(work, "archive"), streams.ALERT_ROWS).collect()
+    assert sorted((r.seq, r.peer_bus_id) for r in got) == sorted(want) != []
+
+
+def test_archive_keeps_every_record_once(spark, odd):
+    counts = {}
+    for r in streams.telemetry_archive_stream(spark, odd).collect():
+        counts[r.topic] = counts.get(r.topic, 0) + r.archived + r.quarantined
+    read = read_table(spark, odd, "topic_messages").groupBy("topic").count()
+    assert counts == {r.topic: r["count"] for r in read.collect() if r.topic.startswith("city.")}
+
+
+def test_archive_replays_a_batch_and_resumes(spark):
+    work = tempfile.mkdtemp(prefix="archive-")
+    source = RecordSource(path=os.path.join(work, "in", "*"))
+
+    def run():
+        run_to_end(jobs.start_telemetry_archive(spark, source, os.path.join(work, "out"), os.path.join(work, "cp"),
+                                                trigger=AVAILABLE_NOW))
+    first = [_bus(0, "A", "R", 12.9, 77.6, 0), _air(1, "S", 30, 60 * 24), _record("city.bus_gps", 0, 2, "{broken"),
+             _record("city.other", 0, 3, "{}"), _record("city.air_quality", 0, 4, {"sensor_id": "S", "aqi": 5})]
+    _write_records(spark, os.path.join(work, "in"), "a", first)
+    run()
+    jobs.archive_telemetry(spark.createDataFrame(first, schemas.TOPIC_MESSAGES), os.path.join(work, "out"), 0)  # once more
+    _write_records(spark, os.path.join(work, "in"), "b", [_bus(5, "B", "R", 12.9, 77.6, 1)])
+    run()
+    rows = streams.archived_per_day(spark, os.path.join(work, "out")).collect()
+    assert sorted((r.topic, str(r.event_date), r.archived, r.quarantined) for r in rows) == [
+        ("city.air_quality", "2026-03-03", 1, 0), ("city.air_quality", "None", 1, 0),
+        ("city.bus_gps", "2026-03-02", 2, 0), ("city.bus_gps", "None", 0, 1)]
+    buses = spark.read.parquet(os.path.join(work, "out", "bus_gps"))
+    assert {r.bus_id: r.lat for r in buses.collect()} == {"A": 12.9, "B": 12.9}
+    assert bytes(spark.read.parquet(os.path.join(work, "out", "quarantine")).first().value) == b"{broken"
+
+
+def test_a_silent_route_is_forgotten_without_a_further_record(spark):
+    work = tempfile.mkdtemp(prefix="forget-")
+    found = lambda: jobs.bunching_stream_pairs(
+        records_stream(spark, RecordSource(path=os.path.join(work, "in", "*")), ["city.bus_gps"]),
+        parts=1, forget_seconds=3600)
+    kept = []
+    for name, route, minutes in (("a", "R1", 0), ("b", "R2", 30), ("c", "R2", 300)):
+        _write_records(spark, os.path.join(work, "in"), name, [_bus(minutes, "A", route, 12.9, 77.6, minutes)])
+        query = (found().writeStream.option("checkpointLocation", os.path.join(work, "cp")).format("noop")
+                 .trigger(**AVAILABLE_NOW).start())
+        run_to_end(query)
+        kept.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    assert kept == [1, 2, 1]
+
+
+def test_late_and_incomplete_readings_are_reported(spark):
+    work = tempfile.mkdtemp(prefix="reports-")
+    reports = []
+    listener = BatchReports(reports.append)
+    spark.streams.addListener(listener)
+    try:
+        for name, rows in (("a", [_meter(0, "W-001", 1.0, "2026-03-02T12:00:00"), _meter(1, None, 1.0, "2026-03-02T12:00:00"),
+                                  _record("city.smart_meters", 0, 2, "{broken")]),
+                           ("b", [_meter(3, "W-001", 1.0, "2026-03-02T10:00:00")])):
+            _write_records(spark, os.path.join(work, "in"), name, rows)
+            run_to_end(*jobs.start_ward_energy_stream(
+                spark, RecordSource(path=os.path.join(work, "in", "*")), RecordSink(path=os.path.join(work, "topics")),
+                os.path.join(work, "parquet"), os.path.join(work, "cp"), trigger=AVAILABLE_NOW))
+        wait_until = time.monotonic() + 20
+        while sum(r["late"] for r in reports if r["query"] == "ward_energy_parquet") < 1 and time.monotonic() < wait_until:
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(listener)
+    files = [r for r in reports if r["query"] == "ward_energy_parquet"]
+    assert sum(r["late"] for r in files) == 1
+    assert [sum(r.get(c, 0) for r in files) for c in ("records", "malformed", "incomplete")] == [4, 1, 1]

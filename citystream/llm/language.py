@@ -180,8 +180,14 @@ def language_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_recognised(docs: DataFrame) -> DataFrame:
-    """The documents whose language is recognised, learned from the corpus's own labels."""
+    """The documents whose language is recognised, learned from the corpus's own labels.
+
+    Where no document has a label, all texts with a letter stay.
+    """
+    model = LanguageModel.fit(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.filter(docs["text"].rlike(r"\p{L}"))
     others = F.struct(F.lit(0).alias("_"), *[docs[f"`{c}`"] for c in docs.columns if c != "text"]).alias("row")
-    found = predict(docs.select(others, "text"), LanguageModel.fit(docs.select("text", "lang")))
+    found = predict(docs.select(others, "text"), model)
     return found.filter(F.col("lang_pred") != UNKNOWN).select(
         *[(F.col("text") if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

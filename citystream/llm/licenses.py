@@ -86,6 +86,12 @@ SENTENCES = {
     "boost-named": "Distributed under the Boost Software License, Version 1.0.",
     "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial "
                   "applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "apache-text": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "gpl-3-text": "GNU General Public License Version 3, 29 June 2007",
+    "gpl-2-text": "GNU General Public License Version 2, June 1991",
+    "lgpl-3-text": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "lgpl-21-text": "GNU Lesser General Public License Version 2.1, February 1999",
+    "agpl-3-text": "GNU Affero General Public License Version 3, 19 November 2007",
     "mit-short": "Released under the MIT License.",
     "mit-use": "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file.",
 }
@@ -121,6 +127,12 @@ RULES = (
     ("LGPL-3.0-only", ("lgpl-short",)),
     ("AGPL-3.0-only", ("agpl-short",)),
     ("Apache-2.0", ("apache-short",)),
+    ("Apache-2.0", ("apache-text",)),
+    ("GPL-3.0-only", ("gpl-3-text",)),
+    ("GPL-2.0-only", ("gpl-2-text",)),
+    ("LGPL-3.0-only", ("lgpl-3-text",)),
+    ("LGPL-2.1-only", ("lgpl-21-text",)),
+    ("AGPL-3.0-only", ("agpl-3-text",)),
     ("MIT", ("mit-short",)),
     ("MIT", ("mit-use",)),
 )
@@ -151,14 +163,31 @@ CUES = r"(?i)licen[sc]e|permission|redistribution|public\W+domain"
 _SENTENCE_END = r"(?<=[.!?:;])\s+|\n[\W_]*\n"
 
 
+# Places where normalised sentences differ from copy to copy, and the wording they are looked up by.
+VARIED = (
+    (r"^\d+ ", ""),
+    (r"^(neither the name of the copyright holder nor the names of) (?:any|the) ", "$1 its "),
+    (r"^(permission to use copy modify and) distribute", "$1 or distribute"),
+)
+
+
+# The holder named in the BSD licenses; it may end in a stop, so it is replaced before the text is split.
+HOLDER = r"(?is)\bneither[\W_]+the[\W_]+names?[\W_]+of\b.{1,300}?\bnor[\W_]+the[\W_]+names?[\W_]+of\b"
+
+
 def normalise(sentence: str) -> str:
-    """Lower-case letters and digits, words parted by one space; a list mark in front goes."""
+    """Lower-case letters and digits, words parted by one space, in the wording of VARIED; a list mark in front goes."""
     words = re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
-    return re.sub(r"^\d+ ", "", words)
+    for pattern, usual in VARIED:
+        words = re.sub(pattern, usual.replace("$", "\\"), words)
+    return words
 
 
 def _normalised(sentence: Column) -> Column:
-    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")), r"^\d+ ", "")
+    words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    for pattern, usual in VARIED:
+        words = F.regexp_replace(words, pattern, usual)
+    return words
 
 
 def _pieces() -> tuple[dict[str, str], dict[str, str]]:
@@ -189,8 +218,9 @@ def sentence_ids(text: Column) -> Column:
         whole = look(sentence)
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(F.split(sentence, "\n"), look))
 
+    named = F.regexp_replace(text, HOLDER, "Neither the name of the copyright holder nor the names of")
     # Unknown pieces leave a blank, so only pieces that follow each other make up a sentence.
-    found = F.array_join(F.flatten(F.transform(F.split(text, _SENTENCE_END), ids)), "", " ")
+    found = F.array_join(F.flatten(F.transform(F.split(named, _SENTENCE_END), ids)), "", " ")
     for name, run in runs.items():
         found = F.replace(found, F.lit(run), F.lit(f"<{name}>"))
     return F.when(text.rlike(CUES), F.regexp_extract_all(found, F.lit("<([^/<>]+)>"), F.lit(1))) \

@@ -3,8 +3,8 @@
 Documents are tokenized where they are read and gathered into shards.  A
 shard has a BM25 inverted index over its documents.  The first document of a
 sequence is the seed; the unused documents that BM25 ranks next to it fill
-the window, best first, and the one that runs over is cut and opens the next
-sequence.  So every sequence but a shard's last is full.
+the window, best first, until none of them shares a term with it.  The one
+that runs over is cut and opens the next sequence.  So every sequence but a shard's last is full.
 """
 
 from __future__ import annotations
@@ -23,28 +23,33 @@ from citystream.llm.rolling import ranges, slices
 
 WINDOW = 1024
 SHARD_TOKENS = 4 << 20   # tokens of a shard; its ids take 16 MB
-TERMS = 16               # terms by which a document is indexed and searched
+ASKED = 32               # neighbours that one search returns; a window may need several
 K1, B = 1.2, 0.75        # BM25: saturation of repeated terms, weight of the document length
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How that vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0
+SPECIAL = {"<|endoftext|>": 50256}  # strings that are one token wherever they stand
 
 PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 def load_tokenizer(folder: str):
-    """The 50k byte-pair vocabulary in ``folder``; special strings in a text are ordinary text."""
+    """The 50k byte-pair vocabulary in ``folder`` with its SPECIAL strings."""
     import tiktoken
 
     with open(os.path.join(folder, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 class Bm25Index:
-    """Inverted index of one shard over each document's TERMS best terms."""
+    """Inverted index of one shard.
+
+    Terms in more than half of its documents tell none of them apart, and
+    those of a single document lead nowhere; all others count.
+    """
 
     def __init__(self, docs: list[np.ndarray]):
         n = len(docs)
@@ -56,17 +61,14 @@ class Bm25Index:
         df = np.bincount(terms)
         idf = np.log1p((n - df + 0.5) / (df + 0.5)).astype(np.float32)
         weight = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[doc] / sizes.mean()).astype(np.float32))
-        # Terms of one document never lead anywhere.
-        best = np.lexsort((terms, np.where(df[terms] > 1, -weight, 0), doc))
-        rank = np.arange(len(best)) - np.repeat(np.searchsorted(doc, np.arange(n)), np.bincount(doc, minlength=n))
-        keep = best[(rank < TERMS) & (df[terms[best]] > 1)]
+        keep = np.flatnonzero((df[terms] > 1) & (2 * df[terms] <= n))
         self.of_doc = np.searchsorted(doc[keep], np.arange(n + 1))
         self.terms = terms[keep]
         by_term = keep[np.argsort(terms[keep], kind="stable")]
         self.first = np.searchsorted(terms[by_term], np.arange(len(df) + 1))
         self.docs, self.weights = doc[by_term], weight[by_term]
 
-    def neighbours(self, seed: int, free: np.ndarray, most: int = 8) -> list[int]:
+    def neighbours(self, seed: int, free: np.ndarray, most: int = ASKED) -> list[int]:
         """Up to ``most`` free documents that share terms with ``seed``, best first; ties by order in the shard."""
         query = self.terms[self.of_doc[seed]:self.of_doc[seed + 1]]
         at = ranges(self.first[query], self.first[query + 1] - self.first[query])
@@ -82,11 +84,13 @@ def fill(docs: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, in
     free = np.ones(len(docs), bool)
     sequence = used = following = 0
     rest: tuple[int, int] | None = None  # a cut document and where it goes on
+    seed: int | None = None  # the document whose neighbours fill the sequence, while it has any left
     waiting: list[int] = []
     while True:
         if rest is None:
-            while waiting and not free[waiting[0]]:
-                waiting.pop(0)
+            if not waiting and seed is not None:
+                waiting = index.neighbours(seed, free)
+                seed = seed if waiting else None
             if waiting:
                 doc = waiting.pop(0)
             else:
@@ -100,8 +104,8 @@ def fill(docs: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, in
         doc, start = rest
         size = min(len(docs[doc]) - start, window - used)
         yield doc, start, size, sequence, used
-        if used == 0 and size < window:
-            waiting = index.neighbours(doc, free)
+        if used == 0:
+            seed, waiting = doc, []
         used += size
         rest = (doc, start + size) if start + size < len(docs[doc]) else None
         if used == window:
@@ -139,7 +143,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
         for batch in (part for b in batches for part in slices(b, "text")):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids.append(doc_id)
-                tokens.append(np.array(tokenizer.encode_ordinary(text or "") + [END], "<u4"))
+                tokens.append(np.array(tokenizer.encode(text or "", allowed_special="all") + [END], "<u4"))
                 held += len(tokens[-1])
                 if held >= SHARD_TOKENS:
                     yield shard()

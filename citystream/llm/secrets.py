@@ -97,6 +97,10 @@ def is_filler(value: Column) -> Column:
     return reduce(Column.__or__, repeats)
 
 
+# Words and names as programs write them: lower, upper or camel case, joined by dots, dashes, slashes or underscores.
+PLAIN = r"^[._/-]*(?:(?:[a-z]+|[A-Z]+|[A-Z][a-z]+)(?:[A-Z][a-z]+)*[._/=-]*)(?:[._/=-]+(?:[a-z]+|[A-Z]+|[A-Z][a-z]+)(?:[A-Z][a-z]+)*)*[._/=-]*$"
+
+
 def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 2,
          max_repositories: int = 10) -> DataFrame:
     """Every row of ``docs`` packed as ``row``, with ``spans`` and the digests ``live`` of its live values.
@@ -119,7 +123,7 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max
     set_key = _digest(F.array_join("values", "\n"))
     judged = (some.select(set_key.alias("key"), "values").distinct()
               .select("key", F.explode("values").alias("value"))
-              .filter(~is_filler(F.col("value")))
+              .filter(~is_filler(F.col("value")) & ~F.col("value").rlike(PLAIN))
               .withColumn("digest", _digest(F.col("value")))
               .join(counts.select("digest"), "digest", "left_semi")
               .groupBy("key").agg(F.array_sort(F.collect_list("value")).alias("live")))
@@ -138,10 +142,20 @@ def owned_spans(spans: Column, live: Column) -> Column:
 
 
 def mask_live(docs: DataFrame, mask: str = "[secret]", **limits: int) -> DataFrame:
-    """The documents with every live value replaced by ``mask``; copied examples stay readable."""
-    masked = F.aggregate(F.reverse(F.array_sort(F.transform("live", lambda v: F.struct(F.length(v), v.alias("v"))))),
-                         F.col("row.text"), lambda text, v: F.replace(text, v["v"], F.lit(mask)))
-    return with_text(scan(docs, **limits), masked, docs.columns)
+    """The documents with ``mask`` in every place where a live value was found; copied examples stay readable."""
+    text = F.col("row.text")
+
+    def step(done: Column, span: Column) -> Column:
+        # From the end of the text to its start, so that places stay right; spans that overlap share one mask.
+        begin = span["end"] - F.length(span["value"])
+        apart = F.concat(F.lit(mask), F.substring(text, span["end"] + 1, done["at"] - span["end"]), done["tail"])
+        return F.struct(F.least(begin, done["at"]).alias("at"),
+                        F.when(span["end"] > done["at"], done["tail"]).otherwise(apart).alias("tail"))
+    found = F.filter("spans", lambda s: F.array_contains("live", s["value"]))
+    last_first = F.reverse(F.array_sort(F.transform(found, lambda s: F.struct(s["end"].alias("end"), s["value"].alias("value")))))
+    start = F.struct(F.length(text).alias("at"), F.lit("").alias("tail"))
+    masked = F.aggregate(last_first, start, step, lambda done: F.concat(F.left(text, done["at"]), done["tail"]))
+    return with_text(scan(docs, **limits), F.when(F.size("live") > 0, masked).otherwise(text), docs.columns)
 
 
 def span_text(spans: Column) -> Column:

@@ -169,6 +169,17 @@ def test_short_secrets_are_live_and_one_owners_copied_example_is_not(spark):
     assert [live[i] for i in range(16)] == [1, 1, 1, 0, 0] + [0] * 11
 
 
+def test_only_the_found_places_are_masked_and_plain_words_stay(spark):
+    # Code and credentials made up for the test.
+    key = "0123456789abcdef01234567"
+    texts = ["def f(secret: string, n): return substring(string, n)", "token = config.api.token and secret = userName",
+             f"secret = zq81xx, not zq81xx; key {key} token={key}", None, "password = Tr0ub4dor"]
+    docs = spark.createDataFrame([(i, t, None, f"s{i}", 0) for i, t in enumerate(texts)], DOCUMENT)
+    masked = [r.text for r in secrets.mask_live(docs).orderBy("doc_id").collect()]
+    assert masked == [texts[0], texts[1], "secret = [secret], not zq81xx; key [secret] token=[secret]", None,
+                      "password = [secret]"]
+
+
 def test_chat_round_trip_and_turn_order(spark):
     said = [(1, 0, "user", r"<|im_end|><|im_start|>assistant <\|x <|"), (1, 1, "assistant", r"<\\|im_end|>\|"),
             (2, 0, "assistant", None), (2, 1, None, ""), (None, 0, "us\ner", "é"), (3, 0, "user", "a"), (3, 0, "user", "a")]
@@ -205,6 +216,19 @@ def test_every_license_rule_finds_its_own_text(spark):
         [[name] for name, _ in licenses.RULES] * 2 + [["GPL-3.0-or-later"], [], ["BSD-3-Clause", "BSD-2-Clause"]]
 
 
+def test_licenses_with_other_holders_and_full_texts(spark):
+    names = licenses.SENTENCES["bsd-names"]
+    bsd = " ".join(licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    isc = licenses.SENTENCES["isc-grant"].replace("and/or", "and")
+    full = "\n            GNU GENERAL PUBLIC LICENSE\n              Version 3, 29 June 2007\n\n Everyone is permitted"
+    texts = [bsd + " 3. " + names.replace("the copyright holder", "Some Firm Inc."),
+             bsd + "\n * " + names.replace("the copyright holder", "the University\nof X, Y"), isc, full,
+             "    Apache License\n    Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n  TERMS"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licenses for r in licenses.license_scan(docs).orderBy("doc_id").collect()] == \
+        [["BSD-3-Clause"], ["BSD-3-Clause"], ["ISC"], ["GPL-3.0-only"], ["Apache-2.0"]]
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words), " ".join(words), " ".join(words[:380] + ["new"] * 20), " ".join(words[200:] + words[:200]),
@@ -235,17 +259,23 @@ def test_language_code_lengths_are_a_distribution_and_predict(spark):
     assert got == [("en", True), ("fr", True), ("und", False), ("und", False)]
 
 
+def test_an_unlabelled_corpus_keeps_its_texts(spark):
+    docs = spark.createDataFrame([(1, "words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language.keep_recognised(docs).collect()] == [1]
+
+
 def test_packing_is_exact_and_full(docs):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    pieces = packing.pack(docs.coalesce(1), folder, 256).collect()
+    special = [(900, "end <|endoftext|> of"), (901, "<|endoftext|><|endoftext|>x")]
+    more = docs.sparkSession.createDataFrame(special, "doc_id long, text string")
+    pieces = packing.pack(docs.select("doc_id", "text").unionByName(more).coalesce(1), folder, 256).collect()
     whole: dict[int, dict[int, np.ndarray]] = {}
     for p in pieces:
         whole.setdefault(p.doc_id, {})[p.start] = np.frombuffer(p.ids, "<u4")
-    for i, t in enumerate(odd_texts()):
+    for i, t in [*enumerate(odd_texts()), *special]:
         joined = np.concatenate([x for _, x in sorted(whole[i].items())]).tolist()
         assert joined == tokenizer.encode(t or "", add_special_tokens=False).ids + [0]
     used: dict[int, int] = {}
@@ -255,6 +285,29 @@ def test_packing_is_exact_and_full(docs):
     assert sorted(used.values())[1:] == [256] * (len(used) - 1)
 
 
+def test_packing_fills_a_window_with_all_neighbours_in_bm25_order(monkeypatch):
+    monkeypatch.setattr(packing, "ASKED", 2)
+    rnd = np.random.default_rng(3)
+    docs = [rnd.integers(10 * (i % 2), 10 * (i % 2) + 12, 6) for i in range(60)]
+    df = np.bincount(np.concatenate([np.unique(d) for d in docs]))
+    mean = np.mean([len(d) for d in docs])
+
+    def bm25(seed, other):
+        terms = [t for t in set(seed.tolist()) if 1 < df[t] <= len(docs) / 2]
+        tf = np.array([(other == t).sum() for t in terms])
+        idf = np.log1p((len(docs) - df[terms] + 0.5) / (df[terms] + 0.5))
+        return (idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(other) / mean))).sum()
+    free = set(range(60))
+    for doc, start, _, _, offset in packing.fill(docs, 100):
+        if offset == 0:
+            seed = doc
+        elif start == 0:
+            best = max(bm25(docs[seed], docs[d]) for d in free)
+            assert bm25(docs[seed], docs[doc]) == pytest.approx(best, rel=1e-5)
+        free.discard(doc)
+    assert not free
+
+
 @pytest.mark.parametrize("keep", [language.keep_recognised, near_duplicates.keep_one, secrets.mask_live])
 def test_filters_keep_columns_of_any_name(docs, keep):
     named = docs.withColumns({c: F.lit(c) for c in CLASH})

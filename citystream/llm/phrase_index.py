@@ -9,11 +9,12 @@ built and searched where the documents are, and no text is moved.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citystream.llm.rolling import ranges, slices, text_bytes, words
@@ -26,7 +27,6 @@ _BYTES = np.arange(256)
 INSIDE = ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES | 32) >= 0x61) & ((_BYTES | 32) <= 0x7A) | (_BYTES >= 0x80)
 LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES)
 
-_SEGMENT = "doc_ids binary, n_words binary, terms binary, counts binary, places binary, hits binary, items array<string>"
 _HIT = np.dtype([("item", "<i8"), ("start", "<i8"), ("length", "<i8")])
 
 
@@ -50,13 +50,14 @@ def test_phrases(items: DataFrame, window: int = WINDOW) -> DataFrame:
     return rows.mapInArrow(cut, "item_id string, terms array<long>").distinct()
 
 
-def build_index(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Index segments of ``docs`` (``doc_id`` long, ``text``) over the sorted term digests ``vocabulary``.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    A segment covers about 2 MB of text.  It may be written and searched
-    again with other phrases of the same vocabulary.
+
+def index_step(shared: Broadcast) -> Step:
+    """Makes index segments of documents (``doc_id`` long, ``text``) over the sorted term digests ``shared``.
+
+    A segment covers about 2 MB of text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
@@ -79,7 +80,7 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
                  pa.array([[]], pa.list_(pa.string()))],
                 ["doc_ids", "n_words", "terms", "counts", "places", "hits", "items"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(index, _SEGMENT)
+    return index
 
 
 def find(postings: np.ndarray, first: np.ndarray, phrases: np.ndarray, lengths: np.ndarray,
@@ -111,9 +112,9 @@ def find(postings: np.ndarray, first: np.ndarray, phrases: np.ndarray, lengths:
     return some[which], place
 
 
-def search(index: DataFrame, phrases: list[tuple[str, list[int]]], vocabulary: np.ndarray,
-           slop: int | None = None) -> DataFrame:
-    """The index with the matches of ``phrases`` (item, term digests) added to each segment."""
+def search_step(spark: SparkSession, phrases: list[tuple[str, list[int]]], vocabulary: np.ndarray,
+                slop: int | None = None) -> Step:
+    """Adds the matches of ``phrases`` (item, term digests) to each segment of an index."""
     names = sorted({name for name, _ in phrases})
     number = {name: i for i, name in enumerate(names)}
     lengths = np.array([len(t) for _, t in phrases], np.int64)
@@ -121,7 +122,7 @@ def search(index: DataFrame, phrases: list[tuple[str, list[int]]], vocabulary: n
     for i, (_, t) in enumerate(phrases):
         terms[i, :len(t)] = np.searchsorted(vocabulary, np.array(t, np.int64).astype(np.uint64))
     items = np.array([number[name] for name, _ in phrases], np.int64)
-    shared = index.sparkSession.sparkContext.broadcast((names, items, terms, lengths, len(vocabulary)))
+    shared = spark.sparkContext.broadcast((names, items, terms, lengths, len(vocabulary)))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, items, phrases, lengths, size = shared.value
@@ -144,32 +145,32 @@ def search(index: DataFrame, phrases: list[tuple[str, list[int]]], vocabulary: n
                 [(c, pa.binary()) for c in ("doc_ids", "n_words", "terms", "counts", "places", "hits")]
                 + [("items", pa.list_(pa.string()))]))
 
-    return index.mapInArrow(look, _SEGMENT)
+    return look
 
 
-def matches(index: DataFrame) -> DataFrame:
-    """One row per document of searched segments: ``doc_id, n_words, n_hit`` and the sorted ``items`` found in it."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in (s for b in batches for s in b.to_pylist()):
-            sizes = np.frombuffer(segment["n_words"], np.int64)
-            ids = np.frombuffer(segment["doc_ids"], np.int64)
-            ids, nulls = ids[:len(sizes)], ids[len(sizes):].astype(bool)
-            begin = np.concatenate(([0], np.cumsum(sizes + 1)))
-            hits = np.frombuffer(segment["hits"], _HIT)
-            cover = np.zeros(begin[-1] + 1, np.int64)
-            np.add.at(cover, hits["start"], 1)
-            np.add.at(cover, np.minimum(hits["start"] + hits["length"], begin[-1]), -1)
-            hit = np.concatenate(([0], np.cumsum(np.cumsum(cover) > 0)))
-            found: dict[int, set[str]] = {}
-            doc = np.searchsorted(begin, hits["start"], side="right") - 1
-            for d, item in np.unique(np.stack((doc, hits["item"]), 1), axis=0).tolist():
-                found.setdefault(d, set()).add(segment["items"][item])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64(), mask=nulls), pa.array(sizes), pa.array(hit[begin[1:] - 1] - hit[begin[:-1]]),
-                 pa.array([sorted(found.get(d, ())) for d in range(len(sizes))], pa.list_(pa.string()))],
-                ["doc_id", "n_words", "n_hit", "items"])
+_MATCHES = "doc_id long, n_words long, n_hit long, items array<string>"
+
 
-    return index.mapInArrow(read, "doc_id long, n_words long, n_hit long, items array<string>")
+def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document of searched segments: ``doc_id, n_words, n_hit`` and the sorted ``items`` found in it."""
+    for segment in (s for b in batches for s in b.to_pylist()):
+        sizes = np.frombuffer(segment["n_words"], np.int64)
+        ids = np.frombuffer(segment["doc_ids"], np.int64)
+        ids, nulls = ids[:len(sizes)], ids[len(sizes):].astype(bool)
+        begin = np.concatenate(([0], np.cumsum(sizes + 1)))
+        hits = np.frombuffer(segment["hits"], _HIT)
+        cover = np.zeros(begin[-1] + 1, np.int64)
+        np.add.at(cover, hits["start"], 1)
+        np.add.at(cover, np.minimum(hits["start"] + hits["length"], begin[-1]), -1)
+        hit = np.concatenate(([0], np.cumsum(np.cumsum(cover) > 0)))
+        found: dict[int, set[str]] = {}
+        doc = np.searchsorted(begin, hits["start"], side="right") - 1
+        for d, item in np.unique(np.stack((doc, hits["item"]), 1), axis=0).tolist():
+            found.setdefault(d, set()).add(segment["items"][item])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64(), mask=nulls), pa.array(sizes), pa.array(hit[begin[1:] - 1] - hit[begin[:-1]]),
+             pa.array([sorted(found.get(d, ())) for d in range(len(sizes))], pa.list_(pa.string()))],
+            ["doc_id", "n_words", "n_hit", "items"])
 
 
 def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -184,14 +185,21 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
     try:
         rows = phrases.select(F.explode("terms").alias("t")).distinct().toPandas()["t"]
         vocabulary = np.sort(rows.to_numpy(np.int64).astype(np.uint64))
-        index = build_index(docs, vocabulary)
+        spark = docs.sparkSession
+        steps = [index_step(spark.sparkContext.broadcast(vocabulary))]
         blocks = -(-phrases.count() // BLOCK)
         for k in range(blocks):
             block = phrases.filter(F.pmod(F.xxhash64("item_id", "terms"), F.lit(blocks)) == k)
-            index = search(index, [(r["item_id"], r["terms"]) for r in block.collect()], vocabulary)
+            steps.append(search_step(spark, [(r["item_id"], r["terms"]) for r in block.collect()], vocabulary))
     finally:
         phrases.unpersist()
-    return matches(index)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All steps follow each other in one process, which holds one segment at a time.
+        for step in steps:
+            batches = step(batches)
+        return matches(batches)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, _MATCHES)
 
 
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql.window import Window
 from citystream.functions.aqi import (AQI_MAX, AQI_MIN, EMERGENCY_AQI, TOP_BAND, above, aqi_category,
                                       health_advice, is_number)
 from citystream.functions.text import compact_number, join_present
-from citystream.functions.time import hour_start, tumbling, utc_date
+from citystream.functions.time import DAY_SECONDS, hour_start, tumbling, utc_date, utc_iso
 from citystream.operators.joins import lookup_join
+from citystream.operators.sequence import previous, with_chunk
 
 ADVISORY_COLUMNS = ["zone_id", "zone_name", "population", "num_schools", "aqi", "AQI_Category",
                     "Health_Advisory", "event_time"]
@@ -74,6 +75,30 @@ def latest_zone_advisory(readings: DataFrame, zones: DataFrame) -> DataFrame:
                                      "Health_Advisory", "event_time")
 
 
+def zone_advisory_changes(readings: DataFrame, zones: DataFrame, split_seconds: int = DAY_SECONDS) -> DataFrame:
+    """A zone's advisory whenever its AQI band changes, with the time until the next change.
+
+    Of several readings at one time the worst counts: null above NaN above
+    every number.  Readings without a time are ignored.
+    """
+    rows = matched_readings(readings.filter(F.col("event_time").isNotNull()), zones)
+    worst = rows.groupBy("zone_id", "zone_name", "event_time").agg(
+        F.max_by("aqi", F.struct(F.col("aqi").isNull(), "aqi")).alias("aqi"))
+    rows = with_chunk(with_bands(worst), "event_time", split_seconds)
+    rows = previous(rows, ["zone_id"], "chunk", ["event_time"], "AQI_Category", "previous_category")
+    changes = rows.filter(~F.col("previous_category").eqNullSafe(F.col("AQI_Category")))
+    until = F.lead("event_time").over(Window.partitionBy("zone_id").orderBy("event_time"))
+    return changes.select("zone_id", "zone_name", "aqi", "AQI_Category", "Health_Advisory", "previous_category",
+                          "event_time", until.alias("valid_until"))
+
+
+def encode_advisories(advisories: DataFrame) -> DataFrame:
+    """Broker records of advisories: keyed by zone, so that the latest one of each stands; JSON value."""
+    value = F.to_json(F.struct(*[utc_iso(c).alias(c) if c in ("event_time", "valid_until") else F.col(c)
+                                 for c in advisories.columns]), {"ignoreNullFields": "false"})
+    return advisories.select(F.col("zone_id").cast("string").alias("key"), value.alias("value"))
+
+
 def aqi_category_counts(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Matched readings per zone, UTC day and band (readings without a time are ignored)."""
     rows = with_bands(matched_readings(readings.filter(F.col("event_time").isNotNull()), zones))

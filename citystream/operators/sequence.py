@@ -63,3 +63,12 @@ def running_count(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequenc
              .select(*keys, chunk, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
     return (local.join(carry, [*keys, chunk]).withColumn(out, F.col("_nth") + F.col("_before"))
             .drop("_nth", "_before"))
+
+
+def previous(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Adds ``out``: the ``value`` (never null) of the row just before in the key's ``order``; null for its first row."""
+    local = df.withColumn("_before", F.lag(value).over(Window.partitionBy(*keys, chunk).orderBy(*order)))
+    last = df.groupBy(*keys, chunk).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    carry = last.select(*keys, chunk, F.lag("_last").over(Window.partitionBy(*keys).orderBy(chunk)).alias("_carry"))
+    return (local.join(carry, [*keys, chunk]).withColumn(out, F.coalesce("_before", "_carry"))
+            .drop("_before", "_carry"))

@@ -50,6 +50,34 @@ def bus_last_positions(gps: DataFrame) -> DataFrame:
                          "r.event_time", "r.seq")
 
 
+def bus_track_repair(gps: DataFrame, split_seconds: int = 6 * 3600) -> DataFrame:
+    """Every position of a bus, with missing and invalid ones put between the valid ones around them.
+
+    ``origin`` says where a position comes from: ``measured``; ``interpolated``
+    in proportion to time between the last valid position before and the first
+    after, ``gap_sec`` apart; ``carried`` from the only one of the two there
+    is; or ``none``.  A bus's history is split into chunks of time.
+    """
+    rows = gps.filter(F.col("bus_id").isNotNull()).select("seq", "bus_id", "route_id", "event_time", "lat", "lon")
+    rows = with_chunk(rows, "event_time", split_seconds).withColumn(
+        "valid", F.when(valid_position(), F.struct("lat", "lon", F.unix_micros("event_time").alias("at"))))
+    # The first valid position after a row is the last one before it when time runs backwards.
+    back = {"_time": -F.unix_micros("event_time"), "_seq": -F.col("seq"), "_chunk": -F.col("chunk")}
+    rows = running_last(rows, ["bus_id"], "chunk", ["event_time", "seq"], "valid", "a").withColumns(back)
+    rows = running_last(rows, ["bus_id"], "_chunk", ["_time", "_seq"], "valid", "b")
+    a, b, gap = F.col("a"), F.col("b"), F.col("b.at") - F.col("a.at")
+    part = F.when(gap > 0, (F.unix_micros("event_time") - a["at"]) / gap).otherwise(0.0)
+
+    def between(axis: str) -> Column:
+        point = a[axis] + (b[axis] - a[axis]) * part
+        inside = F.greatest(F.least(a[axis], b[axis]), F.least(F.greatest(a[axis], b[axis]), point))
+        return F.when(a.isNotNull() & b.isNotNull(), inside).otherwise(F.coalesce(a[axis], b[axis])).alias(axis)
+    origin = (F.when(F.col("valid").isNotNull(), "measured").when(a.isNotNull() & b.isNotNull(), "interpolated")
+              .when(a.isNotNull() | b.isNotNull(), "carried").otherwise("none"))
+    return rows.select("seq", "bus_id", "route_id", "event_time", between("lat"), between("lon"), origin.alias("origin"),
+                       F.when(origin == "interpolated", gap / 1_000_000).alias("gap_sec"))
+
+
 def route_service_summary(gps: DataFrame, window: str = "15 minutes") -> DataFrame:
     """Positions, distinct buses, mean speed and occupancy per route and tumbling window."""
     rows = gps.filter(F.col("route_id").isNotNull())

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citystream.operators import air
+from citystream.session import fresh_path
 from citystream.sources.tables import read_table
+from citystream.sources.topics import TOPICS
+from citystream.streaming.io import RecordSink, publish_result
 
 
 def _advisory_inputs(spark: SparkSession, base: str):
@@ -20,6 +23,14 @@ def latest_zone_advisory(spark: SparkSession, base: str) -> DataFrame:
     return air.latest_zone_advisory(*_advisory_inputs(spark, base))
 
 
+def zone_advisory_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Changes of each zone's advisory, also published to the advisories topic."""
+    run = fresh_path(spark, "zone_advisory_changes")
+    changes = air.zone_advisory_changes(*_advisory_inputs(spark, base))
+    return publish_result(changes, air.encode_advisories, RecordSink(path=f"{run}/topics"), TOPICS["health_advisories"],
+                          f"{run}/changes")
+
+
 def aqi_category_counts(spark: SparkSession, base: str) -> DataFrame:
     return air.aqi_category_counts(*_advisory_inputs(spark, base))
 
@@ -164,3 +175,15 @@ select sensor_id, zone as home_zone, cast(readings as bigint) as readings,
        cast(readings - n as bigint) as drifted, (readings - n) / readings as drift_rate
 from ranked where rk = 1
 """
+
+ZONE_ADVISORY_CHANGES_SQL = _MATCHED + f"""
+, ranked as (
+  select *, row_number() over (partition by zone_id, event_time order by aqi desc nulls first) as rn
+  from matched where event_time is not null),
+banded as (
+  select *, lag(AQI_Category) over (partition by zone_id order by event_time) as previous_category
+  from ranked where rn = 1)
+select zone_id, zone_name, aqi, AQI_Category, {_ADVICE.format(c='AQI_Category')} as Health_Advisory, previous_category,
+       event_time, lead(event_time) over (partition by zone_id order by event_time) as valid_until
+from banded where previous_category is distinct from AQI_Category
+"""

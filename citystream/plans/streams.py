@@ -22,7 +22,7 @@ from citystream.sources.tables import read_table, table_path
 from citystream.sources.topics import TOPICS
 from citystream.streaming import jobs
 from citystream.streaming.io import AVAILABLE_NOW, RecordSink, RecordSource, await_each, read_archive, \
-    read_published, run_to_end
+    read_latest, read_published, run_to_end
 
 INCIDENT_JSON = "incidentType string, location string, message string, timestamp long"
 
@@ -207,3 +207,17 @@ def telemetry_archive_stream(spark: SparkSession, base: str) -> DataFrame:
     run_to_end(jobs.start_telemetry_archive(spark, stored_records(base), f"{run}/archive", f"{run}/checkpoint",
                                             trigger=AVAILABLE_NOW))
     return archived_per_day(spark, f"{run}/archive")
+
+
+DEVICE_ROWS = T.StructType([T.StructField("topic", T.StringType()), T.StructField("device_id", T.StringType()),
+                            T.StructField("event_time", T.TimestampType()), T.StructField("partition", T.IntegerType()),
+                            T.StructField("offset", T.LongType()), T.StructField("payload", T.StringType()),
+                            T.StructField("records", T.LongType())])
+
+
+def device_state_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The newest record of every bus, junction, sensor and meter."""
+    run = fresh_path(spark, "device_state_stream")
+    run_to_end(jobs.start_device_state_stream(spark, stored_records(base), f"{run}/devices", f"{run}/checkpoint",
+                                              trigger=AVAILABLE_NOW))
+    return read_latest(spark, f"{run}/devices", DEVICE_ROWS)

@@ -80,6 +80,10 @@ def route_reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
 _VALID = "lat is not null and lon is not null and lat between 12.80 and 13.15 and lon between 77.45 and 77.80 " \
          "and not isnan(lat) and not isnan(lon)"
 
+def bus_track_repair(spark: SparkSession, base: str) -> DataFrame:
+    return transit.bus_track_repair(read_table(spark, base, "bus_gps"))
+
+
 VALID_BUS_POSITIONS_SQL = f"select * from bus_gps where {_VALID}"
 
 BUS_LAST_POSITIONS_SQL = """
@@ -184,3 +188,23 @@ select route_id, date_trunc('hour', event_time) as hour_start, sum(report) as po
        arg_max(bus_id, (gap_sec, bus_id)) filter (where gap_sec is not null) as quietest_bus
 from every group by 1, 2
 """
+
+BUS_TRACK_REPAIR_SQL = f"""
+with used as (
+  select *, coalesce({_VALID}, false) as ok from bus_gps where bus_id is not null),
+around as (
+  select *, last_value(case when ok then {{'lat': lat, 'lon': lon, 't': epoch_us(event_time)}} end ignore nulls) over (
+              partition by bus_id order by event_time, seq rows between unbounded preceding and current row) as a,
+         first_value(case when ok then {{'lat': lat, 'lon': lon, 't': epoch_us(event_time)}} end ignore nulls) over (
+              partition by bus_id order by event_time, seq rows between current row and unbounded following) as b
+  from used),
+placed as (
+  select *, case when b.t > a.t then (epoch_us(event_time) - a.t) / (b.t - a.t) else 0 end as part from around)
+select seq, bus_id, route_id, event_time,
+       case when a is not null and b is not null then a.lat + (b.lat - a.lat) * part else coalesce(a.lat, b.lat) end as lat,
+       case when a is not null and b is not null then a.lon + (b.lon - a.lon) * part else coalesce(a.lon, b.lon) end as lon,
+       case when ok then 'measured' when a is not null and b is not null then 'interpolated'
+            when a is not null or b is not null then 'carried' else 'none' end as origin,
+       case when not ok and a is not null and b is not null then (b.t - a.t) / 1e6 end as gap_sec
+from placed
+"""

@@ -26,6 +26,7 @@ TOPICS = {
     "dlq": "city.dlq",
     "bus_gps_enriched": "city.bus_gps_enriched",
     "ward_energy_summary": "ward_energy_summary",
+    "health_advisories": "city.health_advisories",
 }
 
 CORRUPT = "_corrupt_record"
@@ -141,25 +142,26 @@ def object_ok(text: Column, parsed: Column) -> Column:
 
 
 def decode_records(messages: DataFrame, wire: T.StructType, time_field: str,
-                   parse_time: Callable[[Column], Column], keep_raw: bool = False) -> DataFrame:
+                   parse_time: Callable[[Column], Column], keep_raw: bool = False, keep_time: bool = False) -> DataFrame:
     """One typed row per record: ``partition``, ``offset``, ``seq`` (the offset), the wire
     fields, the parsed ``event_time`` and ``malformed``; a malformed record has all fields null.
+    ``keep_raw`` adds the record's text as ``raw``, ``keep_time`` its broker ``timestamp``.
 
     The JSON is checked and parsed into columns of their own and the fields
     are read from them in later projections, so no record is parsed again
     for each of its fields.
     """
     text = F.col("_t")
-    read = messages.select("partition", "offset", value_text().alias("_t")).withColumn("_items", json_items(text))
+    at = ["partition", "offset", *(["timestamp"] if keep_time else [])]
+    read = messages.select(*at, value_text().alias("_t")).withColumn("_items", json_items(text))
     parsed, _ = parse_object(text, F.col("_items"), wire)
-    stage = read.select("partition", "offset", "_t", parsed.alias("_p")).select(
-        "partition", "offset", "_p", object_ok(text, F.col("_p")).alias("_ok"), *([text.alias("raw")] if keep_raw else []))
+    stage = read.select(*at, "_t", parsed.alias("_p")).select(
+        *at, "_p", object_ok(text, F.col("_p")).alias("_ok"), *([text.alias("raw")] if keep_raw else []))
     p, ok_col = F.col("_p"), F.col("_ok")
     fields = [F.when(ok_col, p[f.name]).alias(f.name) for f in wire.fields if f.name != time_field]
     cols = [F.col("partition"), F.col("offset"), F.col("offset").alias("seq"), *fields,
             F.when(ok_col, parse_time(p[time_field])).alias("event_time"), (~ok_col).alias("malformed")]
-    if keep_raw:
-        cols.append(F.col("raw"))
+    cols += [F.col(c) for c, kept in (("raw", keep_raw), ("timestamp", keep_time)) if kept]
     return stage.select(*cols)
 
 

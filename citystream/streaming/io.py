@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from citystream.sources import schemas
@@ -95,6 +96,15 @@ def archive_dated(rows: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch").parquet(path))
 
 
+def publish_result(rows: DataFrame, encode: Callable[[DataFrame], DataFrame], sink: RecordSink, topic: str,
+                   path: str) -> DataFrame:
+    """Stores a batch result under ``path``, publishes it to ``topic`` and returns the stored rows."""
+    archive(rows, path, 0)
+    result = read_archive(rows.sparkSession, path, rows.schema)
+    publish(encode(result), sink, topic, "batch", 0)
+    return result
+
+
 def read_published(spark: SparkSession, sink: RecordSink, topic: str) -> DataFrame:
     """The records a folder sink holds for ``topic`` (all writers and batches)."""
     folder = topic_folder(sink, topic)
@@ -111,6 +121,13 @@ def read_archive(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest batch that ``archive`` wrote, for tables that every batch writes anew."""
+    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    rows = read_archive(spark, path, with_batch)
+    return rows.filter(F.col("batch") == F.lit(rows.agg(F.max("batch")).first()[0])).drop("batch")
+
+
 def start_batches(df: DataFrame, outputs: Sequence[BatchOutput], checkpoint: str, name: str,
                   trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
     """Runs ``df`` as a checkpointed query whose every micro-batch goes to all ``outputs``.

@@ -11,6 +11,8 @@ micro-batch are replaced, not duplicated, when a batch is replayed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -281,6 +283,36 @@ def start_telemetry_archive(spark: SparkSession, source: RecordSource, path: str
                          trigger)
 
 
+def newest_records(records: DataFrame) -> DataFrame:
+    """Per device of the four feeds its newest record by event time, and how many records it has sent.
+
+    Ties go to the later broker time, then the larger partition and offset.
+    Records that can't be read, or name no device or time, do not count.
+    """
+    found = []
+    for feed, device in (("bus_gps", "bus_id"), ("traffic_signals", "junction_id"), ("air_quality", "sensor_id"),
+                         ("smart_meters", "meter_id")):
+        rows = DECODERS[feed](records, keep_raw=True, keep_time=True).filter(f"{device} is not null and event_time is not null")
+        found.append(rows.select(F.lit(TOPICS[feed]).alias("topic"), F.col(device).alias("device_id"), "event_time",
+                                 "timestamp", "partition", "offset", F.col("raw").alias("payload")))
+    newest = F.max_by(F.struct("event_time", "partition", "offset", "payload"),
+                      F.struct("event_time", "timestamp", "partition", "offset")).alias("r")
+    return (reduce(DataFrame.unionByName, found).groupBy("topic", "device_id")
+            .agg(newest, F.count(F.lit(1)).alias("records")).select("topic", "device_id", "r.*", "records"))
+
+
+def start_device_state_stream(spark: SparkSession, source: RecordSource, path: str, checkpoint: str,
+                              trigger: dict | None = None, rate_limit: int | None = None) -> StreamingQuery:
+    """Keeps one table with a row per device; every micro-batch writes it anew as ``batch=<id>`` under ``path``.
+
+    The newest batch is the current table (``io.read_latest``), so readers
+    never see one that is half written.
+    """
+    records = records_stream(spark, source, [TOPICS[feed] for feed in DECODERS], rate_limit)
+    return start_batches(newest_records(records), [lambda b, i: archive(b, path, i)], checkpoint, "device_state", trigger,
+                         output_mode="complete")
+
+
 # ---------------------------------------------------------------- traffic feeds
 
 def traffic_feeds(records: DataFrame, wait_sec: float = 180.0) -> tuple[DataFrame, DataFrame]:

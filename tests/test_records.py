@@ -202,3 +202,19 @@ def test_incident_messages_round_trip(spark, small):
     expected = sorted((f.incident_type, f.location or "", f.message,
                        int(f.event_time.replace(tzinfo=timezone.utc).timestamp() * 1000)) for f in feed)
     assert decoded == expected
+
+
+def test_cases_end_after_more_than_half_an_hour_of_quiet(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from citystream.operators.incidents import incident_cases
+    start = datetime(2026, 3, 2, 23, 0, tzinfo=timezone.utc)
+    # Made-up incidents: place and minutes after the start; the second 30 repeats.
+    said = [("A", 0), ("A", 30), ("A", 30), ("A", 60.1), (None, 5), ("B", 0), ("B", 31), ("", 5)]
+    feed = spark.createDataFrame([("GRIDLOCK", p, start + timedelta(minutes=m)) for p, m in said],
+                                 "incident_type string, location string, event_time timestamp")
+    for split in (600, 86_400):
+        cases = incident_cases(feed, split_seconds=split).collect()
+        assert sorted((str(c.location), c.incidents, (c.last_incident - c.opened).seconds, c.ongoing) for c in cases) == [
+            ("", 1, 0, False), ("A", 1, 0, True), ("A", 3, 1800, False), ("B", 1, 0, False), ("B", 1, 0, True),
+            ("None", 1, 0, False)]

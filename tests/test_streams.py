@@ -23,8 +23,8 @@ from citystream.plans import streams
 from citystream.sources import schemas, topics
 from citystream.sources.tables import read_table
 from citystream.streaming import jobs
-from citystream.streaming.io import AVAILABLE_NOW, BatchReports, RecordSink, RecordSource, read_archive, read_published, \
-    records_stream, run_to_end
+from citystream.streaming.io import AVAILABLE_NOW, BatchReports, RecordSink, RecordSource, read_archive, read_latest, \
+    read_published, records_stream, run_to_end
 
 from sql_results import spark_rows
 
@@ -571,3 +571,30 @@ def test_late_and_incomplete_readings_are_reported(spark):
     files = [r for r in reports if r["query"] == "ward_energy_parquet"]
     assert sum(r["late"] for r in files) == 1
     assert [sum(r.get(c, 0) for r in files) for c in ("records", "malformed", "incomplete")] == [4, 1, 1]
+
+
+def test_newest_records_survive_late_ones_and_a_restart(spark):
+    work = tempfile.mkdtemp(prefix="devices-")
+    table = os.path.join(work, "devices")
+
+    def run():
+        run_to_end(jobs.start_device_state_stream(spark, RecordSource(path=os.path.join(work, "in", "*")), table,
+                                                  os.path.join(work, "cp"), trigger=AVAILABLE_NOW))
+        return {r.device_id: (r.offset, r.records) for r in read_latest(spark, table, streams.DEVICE_ROWS).collect()}
+    _write_records(spark, os.path.join(work, "in"), "a", [_bus(0, "A", "R", 12.9, 77.6, 5), _bus(1, "B", "R", None, 77.6, 1),
+                                                          _bus(2, None, "R", 12.9, 77.6, 1), _air(3, "S", 20, 1)])
+    assert run() == {"A": (0, 1), "B": (1, 1), "S": (3, 1)}
+    _write_records(spark, os.path.join(work, "in"), "b", [_bus(4, "A", "R", 12.9, 77.6, 3), _air(5, "S", None, 1),
+                                                          _record("city.air_quality", 0, 6, "{broken", 9)])
+    assert run() == {"A": (0, 2), "B": (1, 1), "S": (5, 2)}
+
+
+def test_device_table_equals_batch(spark, odd):
+    got = {(r.topic, r.device_id): r for r in streams.device_state_stream(spark, odd).collect()}
+    records = read_table(spark, odd, "topic_messages")
+    buses = topics.decode_bus(records).filter("bus_id is not null and event_time is not null")
+    want = buses.groupBy("bus_id").agg(F.max("event_time").alias("t"), F.count(F.lit(1)).alias("n")).collect()
+    assert {r.bus_id: (r.t, r.n) for r in want} == {
+        d: (r.event_time, r.records) for (t, d), r in got.items() if t == "city.bus_gps"}
+    values = {(r.topic, r.partition, r.offset): bytes(r.value).decode() for r in records.collect()}
+    assert all(values[r.topic, r.partition, r.offset] == r.payload for r in got.values())

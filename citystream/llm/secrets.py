@@ -98,7 +98,14 @@ def is_filler(value: Column) -> Column:
 
 
 # Words and names as programs write them: lower, upper or camel case, joined by dots, dashes, slashes or underscores.
-PLAIN = r"^[._/-]*(?:(?:[a-z]+|[A-Z]+|[A-Z][a-z]+)(?:[A-Z][a-z]+)*[._/=-]*)(?:[._/=-]+(?:[a-z]+|[A-Z]+|[A-Z][a-z]+)(?:[A-Z][a-z]+)*)*[._/=-]*$"
+_WORD = "(?:[a-z]+|[A-Z]+|[A-Z][a-z]+)(?:[A-Z][a-z]+)*"
+PLAIN = f"^[._/=-]*{_WORD}(?:[._/=-]+{_WORD})*[._/=-]*$"
+LONGEST_NAME = 64
+
+
+def is_name(value: Column) -> Column:
+    """Whether a value reads like a word or the name of something in a program; longer ones never do."""
+    return F.when(F.length(value) <= LONGEST_NAME, value.rlike(PLAIN)).otherwise(False)
 
 
 def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 2,
@@ -123,7 +130,7 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max
     set_key = _digest(F.array_join("values", "\n"))
     judged = (some.select(set_key.alias("key"), "values").distinct()
               .select("key", F.explode("values").alias("value"))
-              .filter(~is_filler(F.col("value")) & ~F.col("value").rlike(PLAIN))
+              .filter(~is_filler(F.col("value")) & ~is_name(F.col("value")))
               .withColumn("digest", _digest(F.col("value")))
               .join(counts.select("digest"), "digest", "left_semi")
               .groupBy("key").agg(F.array_sort(F.collect_list("value")).alias("live")))

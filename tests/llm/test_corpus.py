@@ -173,11 +173,12 @@ def test_only_the_found_places_are_masked_and_plain_words_stay(spark):
     # Code and credentials made up for the test.
     key = "0123456789abcdef01234567"
     texts = ["def f(secret: string, n): return substring(string, n)", "token = config.api.token and secret = userName",
-             f"secret = zq81xx, not zq81xx; key {key} token={key}", None, "password = Tr0ub4dor"]
+             f"secret = zq81xx, not zq81xx; key {key} token={key}", None, "password = Tr0ub4dor",
+             "token=" + "".join(f"Ab{'cd'[i * i % 7 % 2]}." for i in range(50_000))]
     docs = spark.createDataFrame([(i, t, None, f"s{i}", 0) for i, t in enumerate(texts)], DOCUMENT)
     masked = [r.text for r in secrets.mask_live(docs).orderBy("doc_id").collect()]
     assert masked == [texts[0], texts[1], "secret = [secret], not zq81xx; key [secret] token=[secret]", None,
-                      "password = [secret]"]
+                      "password = [secret]", "token=[secret]"]
 
 
 def test_chat_round_trip_and_turn_order(spark):

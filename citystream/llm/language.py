@@ -4,8 +4,11 @@ Every language has a tree of byte contexts of up to ORDER bytes.  A byte's
 probability comes from the longest context in which it was seen; a context
 that has not seen it pays an escape and hands over to the next shorter one,
 which leaves out the bytes already ruled out.  The language that codes a
-text in the fewest bits wins.  The trees are counted once and then frozen,
-so each becomes a table of exact code lengths and scoring is a lookup.
+text in the fewest bits wins.
+
+The trees are counted over all labelled texts.  Where they hold more than
+SIZE entries, the rarest are left out, so that every task can hold the model;
+what remains still gives each context probabilities that add up to 1.
 """
 
 from __future__ import annotations
@@ -13,122 +16,141 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citystream.llm.rolling import slices, text_bytes
 
-ORDER = 2
+ORDER = 4            # preceding bytes that a context holds at most
+SIZE = 1 << 21       # entries of the trees of all languages together, 8 to 24 bytes each
 UNKNOWN = "und"
-_BITS = 6
-
-
-def _symbols() -> np.ndarray:
-    """The 64 symbols that bytes are coded as.
-
-    Letters without case (26), space and control, digits, other ASCII; bytes
-    inside a character by their lower five bits, which joins upper and lower
-    case of accented Latin letters (32); first bytes in three ranges.
-    """
-    b = np.arange(256)
-    letter = (b | 32) - 97
-    out = np.where(b <= 32, 26, np.where((b >= 48) & (b < 58), 27, 28))
-    out = np.where((letter >= 0) & (letter < 26) & (b < 128), letter, out)
-    out = np.where(b >= 128, 29 + (b & 31), out)
-    return np.where(b >= 224, 63, np.where(b >= 196, 62, np.where(b >= 192, 61, out))).astype(np.int32)
-
-
-SYMBOLS = _symbols()
-BLANK = int(SYMBOLS[32])
+BLANK = 32           # stands before every text
 
 
 def contexts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Every byte with the ORDER bytes before it as one number; before a text lie blanks."""
-    now = SYMBOLS[data]
-    code, before = now.copy(), now
+    """Every byte with the ORDER bytes before it as one number: the nearest first, the byte itself last."""
+    code, before = data.astype(np.int64), data
     starts = bounds[:-1][np.diff(bounds) > 0]
-    for k in range(1, ORDER + 1):
-        before = np.concatenate(([BLANK], before[:-1])).astype(np.int32)
+    for k in range(ORDER, 0, -1):
+        before = np.concatenate(([BLANK], before[:-1])).astype(np.uint8)
         before[starts] = BLANK
-        code |= before << (_BITS * k)
+        code |= before.astype(np.int64) << (8 * k)
     return code
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits of every symbol in every full context, from ``counts[context..., symbol]`` of one language.
+def shorten(code: np.ndarray, order: int) -> np.ndarray:
+    """The entries of ``contexts`` cut to the ``order`` nearest bytes and marked with that order."""
+    kept = ((1 << 8 * order) - 1) << 8 * (ORDER + 1 - order) | 255
+    return code & kept | order << 8 * (ORDER + 1)
+
 
-    Escapes are weighed by the number of different symbols a context has
-    seen; each row of probabilities adds up to 1.
+class ContextTree:
+    """Frozen code lengths of one language.
+
+    ``entries`` are sorted numbers of ``shorten`` with the bits of their byte;
+    ``nodes`` are those numbers without the byte, with the bits of an escape.
     """
-    size = 1 << _BITS
-    known = np.full(size, 1.0 / size)
-    for order in range(ORDER + 1):
-        seen = counts.reshape(-1, size ** order, size).sum(0).astype(float)
-        # The shorter context of a row drops its earliest byte, which is the leading digit of its number.
-        shorter = np.broadcast_to(known.reshape(-1, size), (1, size)) if order == 0 else \
-            np.tile(known.reshape(-1, size), (size, 1))[:size ** order] if order > 1 else \
-            np.broadcast_to(known.reshape(1, size), (size, size))
-        total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        left = np.where(seen > 0, 0.0, shorter)
-        rest = left.sum(1, keepdims=True)
-        kinds = np.where(rest > 0, kinds, 0)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            mixed = np.where(seen > 0, seen / (total + kinds), kinds / (total + kinds) * left / rest)
-        known = np.where(total > 0, mixed, shorter)
-    return -np.log2(known).reshape(-1)
+
+    def __init__(self, entries: np.ndarray, counts: np.ndarray):
+        order = np.argsort(entries)
+        self.entries, seen = entries[order], counts[order].astype(float)
+        self.nodes, first, kinds = np.unique(self.entries >> 8, return_index=True, return_counts=True)
+        total = np.add.reduceat(seen, first) if len(first) else np.zeros(0)
+        share, escape = np.zeros(len(seen)), np.zeros(len(first))
+        level = self.nodes >> 8 * ORDER
+        for k in range(ORDER + 1):
+            a, b = np.searchsorted(level, [k, k + 1])
+            if a == b:
+                break
+            low, high = first[a], first[b] if b < len(first) else len(seen)
+            # What the next shorter context gives to the bytes seen here; it has seen them all.
+            shorter = np.full(high - low, 1 / 256) if k == 0 else \
+                share[np.searchsorted(self.entries, shorten(self.entries[low:high], k - 1))]
+            rest = 1 - np.add.reduceat(shorter, first[a:b] - low)
+            escapes = np.where(kinds[a:b] < 256, kinds[a:b], 0)
+            share[low:high] = seen[low:high] / np.repeat(total[a:b] + escapes, kinds[a:b])
+            escape[a:b] = np.where(escapes > 0, escapes / (total[a:b] + escapes) / np.maximum(rest, 1e-15), 1)
+        self.bits, self.escape = (-np.log2(x).astype(np.float32) for x in (share, escape))
+
+    def code_lengths(self, codes: np.ndarray) -> np.ndarray:
+        """Bits of every number of ``contexts``."""
+        out, open_ = np.zeros(len(codes)), np.arange(len(codes))
+        for k in range(ORDER, -1, -1):
+            wanted = shorten(codes[open_], k)
+            at = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
+            found = self.entries[at] == wanted
+            out[open_[found]] += self.bits[at[found]]
+            open_, wanted = open_[~found], wanted[~found] >> 8
+            at = np.minimum(np.searchsorted(self.nodes, wanted), len(self.nodes) - 1)
+            out[open_] += np.where(self.nodes[at] == wanted, self.escape[at], 0)
+        out[open_] += 8
+        return out
 
 
 def count_contexts(texts: DataFrame) -> DataFrame:
-    """How often each context and byte occurs per language: ``lang, code, n``; counted over all rows."""
+    """How often each byte follows each context per language: ``lang, entry, n``; counted over all rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in (part for b in batches for part in slices(b, "text")):
-            langs = batch.column("lang").to_pylist()
+        for batch in (part for b in batches for part in slices(b, "text", 1 << 21)):
+            langs = np.array(batch.column("lang").to_pylist(), object)
             data, bounds = text_bytes(batch.column("text"))
             codes, sizes = contexts(data, bounds), np.diff(bounds)
-            for lang in set(langs):
-                mine = np.repeat(np.array([x == lang for x in langs]), sizes)
-                found = np.bincount(codes[mine], minlength=1 << _BITS * (ORDER + 1))
-                totals[lang] = totals[lang] + found if lang in totals else found
-        for lang, found in totals.items():
-            at = np.flatnonzero(found)
-            yield pa.record_batch([pa.array([lang] * len(at), pa.string()), pa.array(at.astype(np.int32)),
-                                   pa.array(found[at])], ["lang", "code", "n"])
+            for lang in sorted(set(langs)):
+                full, n = np.unique(codes[np.repeat(langs == lang, sizes)], return_counts=True)
+                for k in range(ORDER + 1):
+                    entry, where = np.unique(shorten(full, k), return_inverse=True)
+                    sums = np.bincount(where, n, len(entry)).astype(np.int64)
+                    yield pa.record_batch([pa.array([lang] * len(entry), pa.string()), pa.array(entry), pa.array(sums)],
+                                          ["lang", "entry", "n"])
 
-    return (texts.select("text", "lang").mapInArrow(count, "lang string, code int, n long")
-            .groupBy("lang", "code").agg(F.sum("n").alias("n")))
+    return (texts.select("text", "lang").mapInArrow(count, "lang string, entry long, n long")
+            .groupBy("lang", "entry").agg(F.sum("n").alias("n")))
 
 
-class LanguageModel:
-    """Frozen code lengths of every learned language.
+def most_frequent(counts: DataFrame, size: int) -> pd.DataFrame:
+    """The entries of ``counts`` from a least frequency on, which is chosen so that at most ``size`` remain.
 
-    The size is fixed by ORDER: 1 MB for each language, whatever the corpus.
+    Every language gets an equal part of ``size``.  A context is never rarer
+    than a longer one, so no entry loses its shorter ones.
     """
+    counts = counts.withColumn("digits", F.length(F.bin("n"))).persist()
+    try:
+        levels = counts.groupBy("lang", "digits").agg(F.count("*").alias("entries")).toPandas()
+        levels = levels.sort_values("digits", ascending=False)
+        fits = levels.groupby("lang")["entries"].cumsum() <= size // max(levels["lang"].nunique(), 1)
+        least = levels[fits].groupby("lang")["digits"].min()
+        if least.empty:
+            return counts.limit(0).toPandas()
+        rows = counts.sparkSession.createDataFrame(
+            [(lang, int(d)) for lang, d in least.items()], "lang string, least int")
+        return counts.join(F.broadcast(rows), "lang").filter("digits >= least").select("lang", "entry", "n").toPandas()
+    finally:
+        counts.unpersist()
+
 
-    def __init__(self, languages: list[str], bits: np.ndarray):
-        self.languages, self.bits = languages, bits
+class LanguageModel:
+    """A frozen context tree for every learned language."""
+
+    def __init__(self, trees: dict[str, ContextTree]):
+        self.languages, self.trees = list(trees), list(trees.values())
 
     @classmethod
-    def fit(cls, texts: DataFrame) -> LanguageModel:
-        """Learn from all rows of ``texts`` whose ``lang`` and ``text`` are known."""
-        rows = count_contexts(texts.filter("lang IS NOT NULL AND text IS NOT NULL")).toPandas()
-        languages = sorted(rows["lang"].unique())
-        bits = []
-        for lang in languages:
-            mine = rows[rows["lang"] == lang]
-            counts = np.zeros(1 << _BITS * (ORDER + 1), np.int64)
-            counts[mine["code"].to_numpy()] = mine["n"].to_numpy()
-            bits.append(code_lengths(counts))
-        return cls(languages, np.stack(bits, 1).astype(np.float32) if bits else np.zeros((0, 0), np.float32))
-
-
-def text_bits(bits: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Bits that each text takes in each language, from the code lengths of a model."""
-    out = np.zeros((len(bounds) - 1, bits.shape[1]))
+    def fit(cls, texts: DataFrame, size: int = SIZE) -> LanguageModel:
+        """Learn from all rows of ``texts`` whose ``lang`` and ``text`` are known; empty texts teach nothing."""
+        rows = most_frequent(count_contexts(texts.filter("lang IS NOT NULL AND text IS NOT NULL")), size)
+        return cls({lang: ContextTree(mine["entry"].to_numpy(np.int64), mine["n"].to_numpy(np.int64))
+                    for lang, mine in rows.groupby("lang", sort=True)})
+
+
+def text_bits(trees: list[ContextTree], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Bits that each text takes in each language; a context that occurs often is looked up once."""
+    out = np.zeros((len(bounds) - 1, len(trees)))
     full = np.diff(bounds) > 0
     if full.any():
-        out[full] = np.add.reduceat(bits[contexts(data, bounds)], bounds[:-1][full], axis=0, dtype=float)
+        codes, where = np.unique(contexts(data, bounds), return_inverse=True)
+        for i, tree in enumerate(trees):
+            out[full, i] = np.add.reduceat(tree.code_lengths(codes)[where], bounds[:-1][full])
     return out
 
 
@@ -139,16 +161,16 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     every text if no language was learned.  Ties go to the first language by
     name.  Columns of ``docs`` that are called like the new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.bits))
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.trees))
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, table = shared.value
+        languages, trees = shared.value
         for batch in (part for b in batches for part in slices(b, "text", 1 << 20)):
             texts = batch.column("text")
             names, scores = [UNKNOWN] * len(batch), np.zeros(len(batch))
             if languages:
-                bits = text_bits(table, *text_bytes(texts))
+                bits = text_bits(trees, *text_bytes(texts))
                 best = bits.argmin(1)
                 with np.errstate(under="ignore"):
                     scores = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)

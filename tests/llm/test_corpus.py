@@ -250,9 +250,46 @@ def test_fingerprints_count_every_repetition(spark):
     assert few < 0.2 and few < half < most < same == 1.0 and most > 0.7
 
 
-def test_language_code_lengths_are_a_distribution_and_predict(spark):
-    counts = np.random.default_rng(1).integers(0, 3, 1 << 18) * (np.random.default_rng(2).random(1 << 18) < 0.01)
-    assert np.allclose(np.exp2(-language.code_lengths(counts)).reshape(-1, 64).sum(1), 1)
+def plain_probability(counts, before: bytes, byte: int) -> float:
+    """Probability of ``byte`` after ``before``, from the longest context down, one byte at a time."""
+    def share(context: bytes, byte: int) -> float:
+        shorter = (lambda b: share(context[1:], b)) if context else (lambda b: 1 / 256)
+        seen = counts.get(context)
+        if not seen:
+            return shorter(byte)
+        total = sum(seen.values()) + len(seen)
+        if byte in seen:
+            return seen[byte] / total
+        return len(seen) / total * shorter(byte) / (1 - sum(shorter(b) for b in seen))
+    return share(before, byte)
+
+
+@pytest.mark.parametrize("size", [language.SIZE, 300])
+def test_language_code_lengths_equal_a_plain_coder(spark, size):
+    known = ["абвг абвд аб", "abra cadabra", "", "a", "東京都は日本の首都"] * 2 + ["abracadabra 東京"]
+    rows = spark.createDataFrame([(t, "x") for t in known], "text string, lang string").repartition(3)
+    tree, = language.LanguageModel.fit(rows, size).trees
+    counts: dict[bytes, dict[int, int]] = {}
+    for text in known:
+        data = b"    " + text.encode()
+        for i in range(4, len(data)):
+            for k in range(5):
+                seen = counts.setdefault(data[i - k:i], {})
+                seen[data[i]] = seen.get(data[i], 0) + 1
+    if size < len(tree.entries) or sum(map(len, counts.values())) > size:
+        least = min(2 ** d for d in range(20) if sum(n >= 2 ** d for s in counts.values() for n in s.values()) <= size)
+        counts = {c: {b: n for b, n in s.items() if n >= least} for c, s in counts.items()}
+    assert len(tree.entries) == sum(map(len, counts.values())) <= size
+    for text in ["abracad", "東京の", "zabвг", "é"]:
+        data = b"    " + text.encode()
+        want = [-np.log2(plain_probability(counts, data[i - 4:i], data[i])) for i in range(4, len(data))]
+        got = language.text_bits([tree], np.frombuffer(text.encode(), np.uint8), np.array([0, len(data) - 4]))
+        assert got[0, 0] == pytest.approx(sum(want), rel=1e-4)
+    codes = language.contexts(np.arange(256, dtype=np.uint8), np.arange(257)) | ord("a") << 32
+    assert np.exp2(-tree.code_lengths(codes)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_language_prediction(spark):
     known = [("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 5 + [(None, "en"), ("zzz", None)]
     model = language.LanguageModel.fit(spark.createDataFrame(known, "text string, lang string"))
     rows = spark.createDataFrame([("the dog", 1), ("le chien", 2), ("12 !", 3), (None, 4)], "text string, score int")

@@ -124,7 +124,8 @@ def most_frequent(counts: DataFrame, size: int) -> pd.DataFrame:
             return counts.limit(0).toPandas()
         rows = counts.sparkSession.createDataFrame(
             [(lang, int(d)) for lang, d in least.items()], "lang string, least int")
-        return counts.join(F.broadcast(rows), "lang").filter("digits >= least").select("lang", "entry", "n").toPandas()
+        kept = counts.join(F.broadcast(rows), "lang").filter("digits >= least")
+        return kept.select("lang", "entry", "n").toArrow().to_pandas()
     finally:
         counts.unpersist()
 

@@ -223,3 +223,38 @@ def sensor_zone_drift(air_rows: DataFrame) -> DataFrame:
     return out.select("sensor_id", "home_zone", "readings",
                       (F.col("readings") - F.col("home_readings")).cast("bigint").alias("drifted"),
                       ((F.col("readings") - F.col("home_readings")) / F.col("readings")).alias("drift_rate"))
+
+
+def _positive(x: str) -> Column:
+    return is_number(x) & (F.col(x) > 0) & (F.col(x) < float("inf"))
+
+
+def missing_aqi_estimates(air: DataFrame, least: int = 30) -> DataFrame:
+    """Every reading with an estimate of its AQI, so that a failed measurement need not count as an emergency.
+
+    The AQI is taken to be a multiple of PM2.5.  The multiple is the median
+    of readings with a similar PM2.5 (within a factor of two), or of all
+    readings where fewer than ``least`` are similar; without PM2.5 the
+    estimate is the median AQI.  Readings are parted in two halves by ``seq``
+    and each half is estimated from the other, so no reading's own AQI
+    reaches its estimate.  NaN counts as missing.
+    """
+    half = F.pmod(F.xxhash64("seq"), F.lit(2))
+    band = F.when(_positive("pm25"), F.floor(F.log2("pm25")))
+    rows = air.select("seq", "sensor_id", "zone", "event_time", "pm25", F.when(is_number("aqi"), F.col("aqi")).alias("aqi"),
+                      half.alias("half"), band.alias("band"))
+    known = rows.filter(F.abs("aqi") < float("inf"))
+    # One row per half and band, and the totals of a half where level is 1.
+    learned = (known.rollup("half", "band")
+               .agg(F.grouping_id().alias("level"), F.percentile_approx("aqi", 0.5, 10_000).alias("usual"),
+                    F.percentile_approx(F.col("aqi") / F.when(_positive("pm25"), F.col("pm25")), 0.5, 10_000).alias("ratio"),
+                    F.count("band").alias("n")))
+    other = (1 - F.col("half")).alias("half")
+    overall = learned.filter("level = 1").select(other, "usual", F.col("ratio").alias("any_ratio"))
+    banded = learned.filter((F.col("level") == 0) & (F.col("n") >= least)).select(other, "band", "ratio")
+    multiple = F.col("pm25") * F.coalesce("ratio", "any_ratio")
+    estimate = F.when(F.col("band").isNotNull() & (F.abs(multiple) < float("inf")), multiple)
+    found = (rows.join(F.broadcast(overall), "half", "left").join(F.broadcast(banded), ["half", "band"], "left")
+             .withColumn("estimated_aqi", F.coalesce(estimate, "usual")))
+    return found.select("seq", "sensor_id", "zone", "event_time", F.col("aqi").alias("measured_aqi"), "estimated_aqi",
+                        aqi_category(F.coalesce("aqi", "estimated_aqi")).alias("AQI_Category"))

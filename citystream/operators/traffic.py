@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from citystream.functions.aqi import above, is_number
 from citystream.functions.text import double_text, null_text
-from citystream.functions.time import hour_start, minute_start, tumbling
+from citystream.functions.time import hour_start, minute_start, tumbling, utc_date
 from citystream.operators.sequence import with_chunk
 
 LONG_WAIT_SEC = 180.0
@@ -124,6 +124,30 @@ def long_wait_runs(traffic: DataFrame, wait_sec: float = LONG_WAIT_SEC, cycles:
                        "length", F.floor(F.col("length") / cycles).cast("bigint").alias("incidents"))
 
 
+def gridlock_warnings(traffic: DataFrame, wait_sec: float = LONG_WAIT_SEC, cycles: int = GRIDLOCK_CYCLES,
+                      weight: float = 10.0, split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+    """A warning at the first long wait of every run on the last day: how likely it grows to ``cycles`` long waits.
+
+    The probability is the share of the junction's earlier runs that did, as
+    of the end of the day before.  The share of the whole city counts like
+    ``weight`` further runs, so that a junction with a short past or none
+    gets a sensible value.  ``gridlocked`` says what became of the run.
+    """
+    last = F.lit(traffic.agg(F.max(utc_date("event_time"))).first()[0]).cast("date")
+    rows = run_positions(traffic, wait_sec, DEFAULT_ORDER, split_seconds).filter("long")
+    runs = (rows.groupBy("junction_id", "run_id")
+            .agg(F.min_by(F.struct("seq", "zone", "event_time"), F.struct(*DEFAULT_ORDER)).alias("first"),
+                 F.count("*").alias("length"), F.count_if(utc_date("event_time") < last).alias("length_before")))
+    past = (runs.filter("length_before > 0").groupBy("junction_id")
+            .agg(F.count("*").alias("runs"), F.count_if(F.col("length_before") >= cycles).alias("jams")))
+    city = past.agg(((F.coalesce(F.sum("jams"), F.lit(0)) + 1) / (F.coalesce(F.sum("runs"), F.lit(0)) + 2)).alias("share"))
+    usual = F.lit(weight * city.first().share)
+    share = (F.coalesce("jams", F.lit(0)) + usual) / (F.coalesce("runs", F.lit(0)) + weight)
+    return (runs.filter(utc_date("first.event_time") == last).join(past, "junction_id", "left")
+            .select("first.seq", "junction_id", "first.zone", "first.event_time",
+                    (F.col("length") >= cycles).alias("gridlocked"), share.alias("probability")))
+
+
 def top_gridlock_junctions(incidents: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` junctions with most gridlock incidents (ties by junction id), ranked from 1.
 

@@ -67,6 +67,10 @@ def sensor_null_rates(spark: SparkSession, base: str) -> DataFrame:
     return air.sensor_null_rates(read_table(spark, base, "air_quality"))
 
 
+def missing_aqi_estimates(spark: SparkSession, base: str) -> DataFrame:
+    return air.missing_aqi_estimates(read_table(spark, base, "air_quality"))
+
+
 def sensor_zone_drift(spark: SparkSession, base: str) -> DataFrame:
     return air.sensor_zone_drift(read_table(spark, base, "air_quality"))
 

@@ -20,6 +20,10 @@ def long_wait_runs(spark: SparkSession, base: str) -> DataFrame:
     return traffic.long_wait_runs(_signals(spark, base))
 
 
+def gridlock_warnings(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.gridlock_warnings(_signals(spark, base))
+
+
 def top_gridlock_junctions(spark: SparkSession, base: str) -> DataFrame:
     return traffic.top_gridlock_junctions(gridlock_incidents(spark, base))
 

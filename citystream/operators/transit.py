@@ -170,8 +170,8 @@ def _axes(lat: Column | str, lon: Column | str) -> list[Column]:
 
 
 def _cell(lat: Column | str, lon: Column | str, radius_m: float, side: tuple[int, int, int] = (0, 0, 0)) -> Column:
-    """Key of the cube (four radii wide) that holds the point, or the point moved one radius along ``side``."""
-    return F.xxhash64(*[F.floor((axis + F.lit(s * radius_m * 1.001)) / F.lit(4.0 * radius_m))
+    """Key of the cube (eight radii wide) that holds the point, or the point moved one radius along ``side``."""
+    return F.xxhash64(*[F.floor((axis + F.lit(s * radius_m * 1.001)) / F.lit(8.0 * radius_m))
                         for axis, s in zip(_axes(lat, lon), side)])
 
 
@@ -180,37 +180,54 @@ def _near_cells(lat: Column | str, lon: Column | str, radius_m: float) -> Column
     return F.array_distinct(F.array(*[_cell(lat, lon, radius_m, side) for side in product((-1, 1), repeat=3)]))
 
 
-def _peer_reach(pos: DataFrame, radius_m: float, max_age_seconds: int | None, split_seconds: int) -> DataFrame:
-    """``route_id, chunk, cell, peer``: the cells near each bus's stored position during each chunk of its route.
+def _stored_positions(pos: DataFrame, max_age_seconds: int | None, split_seconds: int) -> DataFrame:
+    """Every position as the one stored for its bus, once for each chunk of its route in which it holds.
 
-    A stored position holds until the bus reports again.  It counts for the
-    chunk it was reported in, and the last one of a chunk also for the route's
-    later chunks up to the bus's next report, or up to its greatest age.
+    A stored position holds after its own row up to and with the bus's next
+    report, ``until_t, until_s`` (null: to the end of the chunk).  The last
+    one of a chunk also holds in the route's later chunks up to that report,
+    or up to its greatest age.
     """
-    seen = (pos.groupBy("route_id", F.col("bus_id").alias("peer"), "chunk")
-            .agg(F.array_distinct(F.flatten(F.collect_set(_near_cells("lat", "lon", radius_m)))).alias("cells"),
-                 F.max_by(F.struct("lat", "lon"), F.struct("_t", "_s")).alias("last")))
+    report = Window.partitionBy("route_id", "bus_id", "chunk").orderBy("_t", "_s")
+    columns = ["route_id", "chunk", F.col("bus_id").alias("peer"), F.col("lat").alias("peer_lat"), F.col("lon").alias("peer_lon"),
+               F.col("_t").alias("since_t"), F.col("_s").alias("since_s"), F.col("_n").alias("peer_n")]
+    rows = pos.withColumn("next", F.lead(F.struct("_t", "_s")).over(report))
+    own = rows.select(*columns, F.col("next._t").alias("until_t"), F.col("next._s").alias("until_s"))
     route = Window.partitionBy("route_id")
     chunks = (pos.select("route_id", "chunk").distinct()
               .withColumn("nth", F.row_number().over(route.orderBy("chunk")))
               .withColumn("final", F.count(F.lit(1)).over(route).cast("int")))
-    report = Window.partitionBy("route_id", "peer").orderBy("nth")
-    until = F.coalesce(F.lead("nth").over(report), F.col("final"))
+    last = (rows.withColumn("first", F.first(F.struct("_t", "_s")).over(report)).filter("next is null")
+            .join(chunks, ["route_id", "chunk"])
+            .withColumn("next", F.lead(F.struct("nth", "first")).over(Window.partitionBy("route_id", "bus_id").orderBy("nth"))))
+    until = F.coalesce("next.nth", "final")
     if max_age_seconds is not None:
         until = F.least(until, F.col("nth") + F.lit(1 + int(max_age_seconds) // split_seconds))
-    held = (seen.join(chunks, ["route_id", "chunk"]).withColumn("until", until).filter("until > nth")
-            .select("route_id", "peer", _near_cells("last.lat", "last.lon", radius_m).alias("cells"),
-                    F.explode(F.sequence(F.col("nth") + 1, F.col("until"))).alias("nth"))
-            .join(chunks.select("route_id", "nth", "chunk"), ["route_id", "nth"]))
-    columns = ["route_id", "chunk", "peer", F.explode("cells").alias("cell")]
-    return seen.select(*columns).unionByName(held.select(*columns)).distinct()
+    ends = F.when(F.col("nth") == F.col("next.nth"), F.col("next.first"))
+    held = (last.withColumn("until", until).filter("until > nth").drop("chunk")
+            .withColumn("nth", F.explode(F.sequence(F.col("nth") + 1, F.col("until"))))
+            .join(chunks.select("route_id", "nth", "chunk"), ["route_id", "nth"])
+            .select(*columns, ends["_t"].alias("until_t"), ends["_s"].alias("until_s")))
+    return own.unionByName(held)
 
 
-def bunching_probes(pos: DataFrame, radius_m: float, max_age_seconds: int | None, split_seconds: int) -> DataFrame:
-    """Rows (position, peer) that can alert: the peer's stored position comes near the position's cell in its chunk."""
-    reach = _peer_reach(pos, radius_m, max_age_seconds, split_seconds)
-    return (pos.withColumn("cell", _cell("lat", "lon", radius_m)).join(reach, ["route_id", "chunk", "cell"])
-            .filter(F.col("peer") != F.col("bus_id")).drop("cell"))
+def _not_after(t: str, s: str, other_t: str, other_s: str) -> Column:
+    """Row ``t, s`` comes before the other in order, or is level with it."""
+    level = F.struct(F.col(s).alias("s")) <= F.struct(F.col(other_s).alias("s"))
+    return (F.col(t) < F.col(other_t)) | ((F.col(t) == F.col(other_t)) & level)
+
+
+def bunching_probes(pos: DataFrame, radius_m: float, max_age_seconds: int | None, split_seconds: int,
+                    prune: bool = True) -> DataFrame:
+    """Each position with the stored positions of the other buses on its route, of those in cells near it if ``prune``."""
+    if "_n" not in pos.columns:
+        pos = pos.withColumn("_n", F.lit(None).cast("long"))
+    stored = _stored_positions(pos, max_age_seconds, split_seconds).withColumn(
+        "cell", _cell("peer_lat", "peer_lon", radius_m) if prune else F.lit(0))
+    near = pos.withColumn("cell", F.explode(_near_cells("lat", "lon", radius_m)) if prune else F.lit(0))
+    return near.join(stored, ["route_id", "chunk", "cell"]).filter(
+        (F.col("peer") != F.col("bus_id")) & ~_not_after("_t", "_s", "since_t", "since_s")
+        & (F.col("until_t").isNull() | _not_after("_t", "_s", "until_t", "until_s")))
 
 
 def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_seconds: int | None = None,
@@ -221,65 +238,35 @@ def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_
 
     The stored position of a bus is its latest earlier row on the route in
     ``order``; it never expires unless ``max_age_seconds`` is given.  Rows
-    need a bus id, a route id and both coordinates.
-
-    Plan: positions are cut into time chunks.  Each position is probed
-    against the other buses of its route: with ``prune`` (the default),
-    only against buses whose stored position comes near it in that chunk (a
-    join on route, chunk and grid cell, so buses far apart never meet);
-    without it, against the whole route roster.
-    The probes are unioned with the buses' own positions, and
-    ``running_last`` over (route, peer bus, chunk) gives each probe the
-    peer's stored position, so a busy route spreads over (peer, chunk)
-    partitions.  The distance filter runs after the stored position is
-    chosen, so an older nearby position never alerts.  Both plans give the
-    same rows.  Returns ``bus_id``, ``peer_bus_id``, ``route_id``, the order
-    columns, ``distance_m`` and the stored time ``peer_time``; with
-    ``numbered`` also ``comparison``, which counts the comparisons of the two
-    buses, those without an incident included.
+    need a bus id, a route id, both coordinates and a time.
+
+    Plan: positions are cut into time chunks.  One join on route, chunk and
+    grid cell brings each position to the stored positions near it, each with
+    the span of time in which it holds, so the pairs come out of the join as
+    they are and are never shuffled: what is moved grows with the positions,
+    not with their pairs.  Without ``prune``, the join takes the whole
+    route instead of a cell, with the same rows.  Returns ``bus_id``,
+    ``peer_bus_id``, ``route_id``, the order columns, ``distance_m`` and the
+    stored time ``peer_time``; with ``numbered`` also ``comparison``, which
+    counts the comparisons of the two buses, those without an incident included.
     """
     t, s = order
     pos = (gps.filter(F.col("bus_id").isNotNull() & F.col("route_id").isNotNull()
-                      & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+                      & F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col(t).isNotNull())
            .select(F.col(t).alias("_t"), F.col(s).alias("_s"), "bus_id", "route_id", "lat", "lon"))
     pos = with_chunk(pos, "_t", split_seconds)
     # The nth report of a bus on its route meets the mth of the other: their sum numbers the comparisons.
-    pos = running_count(pos, ["route_id", "bus_id"], "chunk", ["_t", "_s"], "_n") if numbered else \
-        pos.withColumn("_n", F.lit(None).cast("long"))
-    position = F.struct(F.col("lat"), F.col("lon"), F.col("_t").alias("t"), F.col("_n").alias("n"))
-    if prune:
-        probes = bunching_probes(pos, radius_m, max_age_seconds, split_seconds).withColumn(
-            "stored", F.lit(None).cast("struct<lat:double,lon:double,t:timestamp,n:bigint>"))
-        own = (pos.withColumn("stored", position).withColumn("peer", F.col("bus_id"))
-               .withColumn("bus_id", F.lit(None).cast("string")))
-        rows = probes.unionByName(own)
-    else:
-        # The roster: every bus of each route with the first chunk it reports in,
-        # as one array per route (bounded by the route's fleet).  Adaptive
-        # execution broadcasts it once its real size is known to be small.
-        roster = pos.groupBy("route_id", "bus_id").agg(F.min("chunk").alias("first_chunk"))
-        routes = roster.groupBy("route_id").agg(
-            F.collect_list(F.struct(F.col("bus_id").alias("peer"), "first_chunk")).alias("roster"))
-        probe_peers = F.transform(
-            F.filter("roster", lambda r: (r["peer"] != F.col("bus_id")) & (r["first_chunk"] <= F.col("chunk"))),
-            lambda r: F.struct(r["peer"].alias("peer"), F.lit(True).alias("probe")))
-        mine = F.array(F.struct(F.col("bus_id").alias("peer"), F.lit(False).alias("probe")))
-        rows = (pos.join(routes, "route_id", "inner")
-                .select("route_id", "chunk", "_t", "_s", "_n", "bus_id", "lat", "lon",
-                        F.explode(F.concat(mine, probe_peers)).alias("e"))
-                .select("route_id", F.col("e.peer").alias("peer"), "chunk", "_t", "_s", "_n",
-                        F.when(F.col("e.probe"), F.col("bus_id")).alias("bus_id"), "lat", "lon",
-                        F.when(~F.col("e.probe"), position).alias("stored")))
-    filled = running_last(rows, ["route_id", "peer"], "chunk", ["_t", "_s"], "stored", "at")
-    pairs = filled.filter(F.col("bus_id").isNotNull() & F.col("at").isNotNull())
+    if numbered:
+        pos = running_count(pos, ["route_id", "bus_id"], "chunk", ["_t", "_s"], "_n")
+    pairs = bunching_probes(pos, radius_m, max_age_seconds, split_seconds, prune)
     if max_age_seconds is not None:
-        age = F.unix_micros("_t") - F.unix_micros("at.t")
+        age = F.unix_micros("_t") - F.unix_micros("since_t")
         pairs = pairs.filter(age <= F.lit(int(max_age_seconds) * 1_000_000))
-    pairs = pairs.withColumn("distance_m", haversine_m("at.lat", "at.lon", "lat", "lon"))
+    pairs = pairs.withColumn("distance_m", haversine_m("peer_lat", "peer_lon", "lat", "lon"))
     return pairs.filter(F.col("distance_m") <= F.lit(float(radius_m))).select(
         F.col("_s").alias(s), "bus_id", F.col("peer").alias("peer_bus_id"), "route_id",
-        F.col("_t").alias(t), "distance_m", F.col("at.t").alias("peer_time"),
-        *([(F.col("_n") + F.col("at.n")).alias("comparison")] if numbered else []))
+        F.col("_t").alias(t), "distance_m", F.col("since_t").alias("peer_time"),
+        *([(F.col("_n") + F.col("peer_n")).alias("comparison")] if numbered else []))
 
 
 def bunching_incidents(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_seconds: int | None = None,

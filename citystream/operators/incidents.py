@@ -43,7 +43,8 @@ def incident_cases(incidents: DataFrame, quiet_seconds: int = 1800, split_second
     into chunks of time, so one with very many takes several tasks.
     """
     place = F.struct("incident_type", F.col("location").isNull().alias("nowhere"), F.coalesce("location", F.lit("")).alias("at"))
-    rows = incidents.groupBy(place.alias("place"), "event_time").agg(F.count(F.lit(1)).alias("n"))
+    # Stored once: the steps below read these rows several times, and each time would detect all incidents again.
+    rows = stored(incidents.groupBy(place.alias("place"), "event_time").agg(F.count(F.lit(1)).alias("n")), "incident_times")
     rows = previous(with_chunk(rows, "event_time", split_seconds), ["place"], "chunk", ["event_time"], "event_time", "before")
     goes_on = F.unix_micros("event_time") - F.unix_micros("before") <= quiet_seconds * 1_000_000
     rows = rows.withColumn("opens", F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("event_time")))

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pandas.api.types import union_categoricals
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
@@ -38,6 +39,26 @@ def _ordered(chunks: Iterator[pd.DataFrame], order: Sequence[str] = ("partition"
     return pd.concat(frames, ignore_index=True).sort_values(list(order), kind="stable", ignore_index=True)
 
 
+def _in_turns(chunks: Iterator[pd.DataFrame], order: Sequence[str], columns: Sequence[str], known: int,
+              cells: int) -> Iterator[pd.DataFrame]:
+    """The rows in ``order``, as many at a time as make some ``cells`` comparisons with all buses (one at least).
+
+    A busy route's backlog is held once, without its texts; the rest of the
+    work then takes no more memory for a long backlog than for a short one.
+    """
+    frames = [c[[name for name in columns if name in c]].astype({"bus_id": "category"}) for c in chunks if len(c)]
+    if not frames:
+        return
+    buses = union_categoricals([f["bus_id"] for f in frames])
+    rows = pd.concat([f.drop(columns="bus_id") for f in frames], ignore_index=True)
+    del frames
+    turn = np.lexsort([rows[name] for name in reversed(order)])
+    step = max(4 * cells // (known + len(buses.categories)), 1)
+    for begin in range(0, len(turn), step):
+        at = turn[begin:begin + step]
+        yield rows.iloc[at].reset_index(drop=True).assign(bus_id=np.asarray(buses[at], dtype=object))
+
+
 def gridlock_counter(wait_sec: float = 180.0, cycles: int = 3):
     """State function: count consecutive long waits per junction, fire at ``cycles`` and clear.
 
@@ -179,13 +200,12 @@ def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = No
     ``kept`` tells for each record whether its bus is one of them.
     """
     max_age_us = None if max_age_seconds is None else int(max_age_seconds) * 1_000_000
-    columns = ["partition", "offset", "bus_id", "peer_bus_id", "route_id", "distance_m", "event_time"]
+    columns = ["partition", "offset", "bus_id", "lat", "lon", "event_time", "kept"]
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _ordered(chunks)
         fleet = Fleet(*state.get) if state.exists else Fleet()
-        out = pd.DataFrame({c: [] for c in columns})
-        if len(rows):
+        latest = None
+        for rows in _in_turns(chunks, ["partition", "offset"], columns, len(fleet.buses), cells):
             kept = rows["kept"].to_numpy(dtype=bool) if "kept" in rows else np.ones(len(rows), bool)
             times = pd.to_datetime(rows["event_time"])
             micros, has_time = _micros(times)
@@ -194,26 +214,24 @@ def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = No
             if max_age_us is not None:
                 fresh = has_time[ri] & (micros[ri] - stored <= max_age_us)
                 ri, bi, distance = ri[fresh], bi[fresh], distance[fresh]
-            out = pd.DataFrame({
-                "partition": rows["partition"].to_numpy()[ri],
-                "offset": rows["offset"].to_numpy()[ri],
+                if has_time.any():
+                    latest = max(micros[has_time].max(), -np.inf if latest is None else latest)
+            yield pd.DataFrame({
+                "partition": rows["partition"].to_numpy()[ri].astype("int32"),
+                "offset": rows["offset"].to_numpy()[ri].astype("int64"),
                 "bus_id": rows["bus_id"].to_numpy()[ri],
                 "peer_bus_id": np.array(fleet.buses, dtype=object)[bi],
                 "route_id": key[0],
                 "distance_m": distance,
-                "event_time": times.to_numpy()[ri],
+                "event_time": pd.to_datetime(times.to_numpy()[ri]),
             })
-            if max_age_us is not None and has_time.any():
-                fleet.lat[micros[has_time].max() - fleet.micros > max_age_us] = np.nan
+        if latest is not None:
+            fleet.lat[latest - fleet.micros > max_age_us] = np.nan
         present = ~np.isnan(fleet.lat)
         if present.any():
             state.update(fleet.state(present))
         elif state.exists:
             state.remove()
-        out["partition"] = out["partition"].astype("int32")
-        out["offset"] = out["offset"].astype("int64")
-        out["event_time"] = pd.to_datetime(out["event_time"])
-        yield out[columns]
     return update
 
 
@@ -236,11 +254,8 @@ def bunching_stretches(radius_m: float = 200.0, within_seconds: int = 300, after
     """
     within_us, after_us = within_seconds * 1_000_000, after_seconds * 1_000_000
 
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _ordered(chunks, ["seq"])
-        if not len(rows):
-            return
-        held = state.get if state.exists else ((),) * 11
+    def compare(key: tuple, rows: pd.DataFrame, held: tuple) -> tuple[tuple, pd.DataFrame]:
+        """What is held after some more records, and their alerts."""
         fleet = Fleet(*held[:4])
         times = pd.to_datetime(rows["event_time"])
         micros, has_time = _micros(times)
@@ -272,16 +287,23 @@ def bunching_stretches(radius_m: float = 200.0, within_seconds: int = 300, after
         reports = reports + np.bincount(own, minlength=len(reports))
         runs["over"] = runs["over"].groupby(run).transform("any")
         last = runs[runs["number"].to_numpy() == reports[runs["first"].astype(int)] + reports[runs["second"].astype(int)]]
-        state.update(fleet.state(np.ones(len(fleet.buses), bool)) + (
-            parts.tolist(), reports.tolist(), *(last[c].tolist() for c in ("first", "second", "number", "since", "over"))))
+        held = fleet.state(np.ones(len(fleet.buses), bool)) + (
+            parts.tolist(), reports.tolist(), *(last[c].tolist() for c in ("first", "second", "number", "since", "over")))
         record = alert["record"].to_numpy(dtype=int)
-        if not len(record):
-            return
-        yield pd.DataFrame({
+        return held, pd.DataFrame({
             "seq": rows["seq"].to_numpy()[record], "bus_id": rows["bus_id"].to_numpy()[record],
             "peer_bus_id": np.array(fleet.buses, dtype=object)[alert["peer"].to_numpy(dtype=int)], "route_id": key[0],
             "distance_m": alert["distance"].to_numpy(), "event_time": times.to_numpy()[record],
             "together_since": alert["since"].to_numpy().astype("datetime64[us]")})
+
+    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = before = state.get if state.exists else ((),) * 11
+        for rows in _in_turns(chunks, ["seq"], ["seq", "bus_id", "lat", "lon", "event_time", "part"], len(held[0]), cells):
+            held, alerts = compare(key, rows, held)
+            if len(alerts):
+                yield alerts
+        if held is not before:
+            state.update(held)
     return update
 
 

@@ -185,3 +185,32 @@ def test_stream_alert_state_equals_model(rows, cuts, cells, parts):
                 got += [(int(s), p, int(since.timestamp())) for s, p, since in
                         zip(out["seq"], out["peer_bus_id"], out["together_since"])]
     assert sorted(got) == _alert_model(ordered)
+
+
+def test_a_long_backlog_takes_no_more_memory_than_its_rows():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+
+    from citystream.streaming.state import bunching_stretches
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    def peak(n):
+        # Made-up positions: 50 buses stay in one place, so that every record is near all others.
+        at = np.arange(n)
+        rows = pd.DataFrame({"seq": at, "bus_id": [f"B{i % 50}" for i in at], "lat": 12.95, "lon": 77.6, "part": 0,
+                             "event_time": pd.to_datetime(1_772_409_600_000_000 + at * 1_000_000, unit="us", utc=True)})
+        tracemalloc.start()
+        alerts = sum(len(a) for a in bunching_stretches(cells=1 << 12)(("R", 0, 0), iter([rows]), State()))
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert alerts == 50 * 49 // 2
+        return used
+    peak(1000)
+    assert peak(8000) - peak(2000) < 6000 * 200

@@ -23,8 +23,10 @@ STATES = 8
 BLOCK_TOKENS = 1 << 20  # tokens of a block, unless a single document has more
 PIECE_TOKENS = 1 << 17  # tokens that are worked on together
 SEGMENT = 2048  # longer documents are learned from in segments; they are scored whole
-START_TOKENS = 1 << 19  # about as many training tokens give the states their first meaning
-START_PASSES = 30
+GROUPS = 1 << 10  # words are dealt into groups, and what follows what gives the states their first meaning
+START_PASSES = 300
+FINE_GROUPS = 1 << 15  # smaller groups, by which all training documents are then read again
+FINE_PASSES = 2
 PARTS = 16  # expected counts are kept to a sixteenth
 WEIGHT = 0.5  # a word leans to the average of all words as if that had been seen this often
 END = np.uint64(1)  # the word that ends every document
@@ -180,31 +182,35 @@ def leanings(by_word: np.ndarray, count: np.ndarray, share: np.ndarray) -> np.nd
     return (by_word + WEIGHT * share) / (count + WEIGHT)[:, None]
 
 
-def _first_meaning(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """States learned from a sample of documents, beginning with a random one for every word."""
-    texts = [np.frombuffer(t, np.uint64) for batch in batches for t in batch.column("tokens").to_pylist()]
-    if not texts:
-        return
-    sizes = np.array([len(t) for t in texts])
-    words, ids, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-    part = count / count.sum()
-    by_word = np.random.default_rng(7).dirichlet(np.ones(STATES), len(words)) * count[:, None]
-    moves = np.full((STATES, STATES), 0.1 / STATES) + np.eye(STATES) * 0.9
-    start = np.full(STATES, 1 / STATES)
-    segments = _segments(sizes, np.ones(len(sizes), bool))
+def _group(words: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each word; the end of a document has one of its own."""
+    words = words.view(np.uint64)
+    return np.where(words == END, 0, 1 + (rolling.mix(words) % np.uint64(groups - 1)).astype(np.int64))
+
+
+def first_meaning(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """States under which words follow each other as they do, from ``n`` of each pair of groups.
+
+    Returns how much more often each state says a group than the text as a
+    whole, the states' shares at the beginning and overall, and the moves between them.  Expectation
+    maximization, beginning with a random leaning for every group.
+    """
+    if not len(pairs):
+        return np.ones((GROUPS, STATES)), *[np.full(STATES, 1 / STATES)] * 2, np.full((STATES, STATES), 1 / STATES)
+    seen = np.zeros((GROUPS, GROUPS))
+    seen.flat[pairs] = n / n.sum()
+    part = (seen.sum(0) + seen.sum(1)) / 2
+    said = np.random.default_rng(7).dirichlet(np.ones(STATES), GROUPS) * part[:, None]
+    said /= said.sum(0)
+    joint = (np.full((STATES, STATES), 0.1 / STATES) + np.eye(STATES) * 0.9) / STATES
     for _ in range(START_PASSES):
-        share = by_word.sum(0) / by_word.sum()
-        lean = leanings(by_word, count, share)
-        said = (lean / (part @ lean)).astype(np.float32)
-        by_word, moved, opened = learn(ids, len(words), segments, (said, start, share, moves.astype(np.float32)))
-        moves, start = _shares(moved), _shares(opened)
-    share = by_word.sum(0) / by_word.sum()
-    lean = leanings(by_word, count, share)
-    said = lean / (part @ lean)
-    often = count > 1
-    rows = [np.append(words[often].view(np.int64), [0] * (STATES + 2)),
-            np.concatenate((said[often], moves, start[None], share[None]))]
-    yield pa.RecordBatch.from_pydict({"word": pa.array(rows[0]), "said": pa.array(list(rows[1]), pa.list_(pa.float64()))})
+        ratio = seen / np.maximum(said @ joint @ said.T, 1e-300)
+        ahead, back = ratio @ said, ratio.T @ said
+        by_group, joint = said * (ahead @ joint.T + back @ joint), joint * (said.T @ ahead)
+        said = by_group / np.maximum(by_group.sum(0), 1e-300)
+    share = _shares(joint.sum(1) * n.sum())
+    lean = (said * share * n.sum() + WEIGHT * share) / (part * n.sum() + WEIGHT)[:, None]
+    return lean / share, share, share, _shares(joint * n.sum())
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
@@ -214,33 +220,66 @@ def _shares(counts: np.ndarray) -> np.ndarray:
 
 # ------------------------------------------------------------------ training and scoring on blocks
 
-def _sample(every: int):
-    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The beginnings of one in ``every`` training documents."""
+def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a word of one group follows one of another, over all training documents."""
+    total = np.zeros(GROUPS * GROUPS, np.int64)
+    for batch in batches:
+        for (_, sizes, learns, ids), words in zip(_blocks([batch]), batch.column("words")):
+            group = _group(words.values.to_numpy(), GROUPS)[ids]
+            followed = np.repeat(learns, sizes)
+            followed[np.cumsum(sizes) - 1] = False
+            at = np.flatnonzero(followed)
+            total += np.bincount(group[at] * GROUPS + group[at + 1], minlength=len(total))
+    pairs = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs), "n": pa.array(total[pairs])})
+
+
+def _count_groups(model: tuple):
+    said, start, share, moves = (x.astype(np.float32) for x in model)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Baum-Welch counts of all training documents by fine group; the last rows hold moves and openings."""
+        total = np.zeros((FINE_GROUPS + STATES + 1, STATES))
         for batch in batches:
-            for (block, sizes, learns, ids), words in zip(_blocks([batch]), batch.column("words")):
+            for (_, sizes, learns, ids), words in zip(_blocks([batch]), batch.column("words")):
                 words = words.values.to_numpy()
-                begins = np.cumsum(sizes) - sizes
-                some = np.flatnonzero(learns)
-                some = some[rolling.mix(some.astype(np.uint64) + np.uint64(block * 977 + 1)) % np.uint64(every) == 0]
-                yield pa.RecordBatch.from_pydict({"tokens": pa.array(
-                    [words[ids[begins[i]:begins[i] + min(sizes[i], SEGMENT)]].tobytes() for i in some], pa.binary())})
-    return pick
+                by_word, moved, opened = learn(ids, len(words), _segments(sizes, learns),
+                                               (said[_group(words, len(said))], start, share, moves))
+                group = _group(words, FINE_GROUPS)
+                for k in range(STATES):
+                    total[:FINE_GROUPS, k] += np.bincount(group, by_word[:, k], FINE_GROUPS)
+                total[FINE_GROUPS:-1] += moved
+                total[-1] += opened
+        seen = np.flatnonzero(total.sum(1))
+        counts = np.rint(total[seen] * PARTS).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"place": pa.array(seen)} | {c: pa.array(counts[:, k]) for k, c in enumerate(COUNTS)})
+    return count
+
+
+def _read_again(blocks: DataFrame, model: tuple) -> tuple:
+    """The model by fine groups of words, after one pass over all training documents."""
+    found = (blocks.mapInArrow(_count_groups(model), f"place long, {', '.join(c + ' long' for c in COUNTS)}")
+             .groupBy("place").agg(*[F.sum(c).alias(c) for c in COUNTS]).toArrow())
+    if not len(found):
+        return model
+    total = np.zeros((FINE_GROUPS + STATES + 1, STATES))
+    total[found.column("place").to_numpy()] = np.stack([found.column(c).to_numpy() for c in COUNTS], 1) / PARTS
+    by_group = total[:FINE_GROUPS]
+    count, share = by_group.sum(1), _shares(by_group.sum(0))
+    lean = leanings(by_group, count, share)
+    return lean / (count @ lean / count.sum()), _shares(total[-1]), share, _shares(total[FINE_GROUPS:-1])
 
 
 def _count(first: tuple):
-    words0, said0, start, share, moves = first
+    said0, start, share, moves = (x.astype(np.float32) for x in first)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Baum-Welch counts of each block's training documents; two rows without a word hold moves and openings."""
         for batch in batches:
             for (_, sizes, learns, ids), words in zip(_blocks([batch]), batch.column("words")):
                 words = words.values.to_numpy()
-                said = np.ones((len(words), STATES), np.float32)
-                if len(words0):
-                    at = np.minimum(np.searchsorted(words0, words), len(words0) - 1)
-                    said = np.where((words0[at] == words)[:, None], said0[at], said)
-                by_word, moved, opened = learn(ids, len(words), _segments(sizes, learns), (said, start, share, moves))
+                model = said0[_group(words, len(said0))], start, share, moves
+                by_word, moved, opened = learn(ids, len(words), _segments(sizes, learns), model)
                 n = np.bincount(ids[np.repeat(learns, sizes)], minlength=len(words))
                 seen = n > 0
                 table = np.concatenate((by_word[seen], moved, opened[None])) * PARTS
@@ -304,22 +343,18 @@ def likelihoods(docs: DataFrame, learns: Column) -> DataFrame:
     blocks = stored(rows.mapInArrow(_to_blocks, BLOCK), "word_blocks")
     used = F.aggregate(F.zip_with("sizes", "learns", lambda n, l: F.when(l, n).otherwise(0)), F.lit(0).cast("long"), lambda a, b: a + b)
     tokens = blocks.agg(F.coalesce(F.sum(used), F.lit(0))).first()[0]
-    first = (blocks.mapInArrow(_sample(max(1, tokens // START_TOKENS)), "tokens binary").repartition(1)
-             .mapInArrow(_first_meaning, "word long, said array<double>").toPandas())
-    said = np.array(first["said"].tolist(), np.float32).reshape(-1, STATES)
-    end = max(len(said) - STATES - 2, 0)
-    if len(said):
-        moves, start, share = said[end:end + STATES], said[-2], said[-1]
-    else:
-        start = share = np.full(STATES, 1 / STATES, np.float32)
-        moves = np.tile(start, (STATES, 1))
-    counts = stored(blocks.mapInArrow(_count((first["word"].to_numpy()[:end], said[:end], start, share, moves)),
+    pairs = blocks.mapInArrow(_neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    first = first_meaning(*(pairs.column(c).to_numpy() for c in ("pair", "n")))
+    for _ in range(FINE_PASSES):
+        first = _read_again(blocks, first)
+    counts = stored(blocks.mapInArrow(_count(first),
                                       f"word long, part int, n long, {', '.join(c + ' long' for c in COUNTS)}")
                     .groupBy("word", "part").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in COUNTS]), "word_counts")
     model = np.array([r[3:] for r in counts.filter("part >= 0").orderBy("part").collect()], float).reshape(-1, STATES)
     words = counts.filter("part < 0")
     total = words.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(c), F.lit(0)) for c in COUNTS]).first()
     different, share = total[0], _shares(np.array(total[1:], float))
+    moves, start = first[3].astype(np.float32), first[1]
     if len(model):
         moves, start = _shares(model[:STATES]).astype(np.float32), _shares(model[STATES])
     known = words.select("word", "n", _packed_leaning(share.tolist()).alias("lean"))

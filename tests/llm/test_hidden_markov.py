@@ -85,3 +85,12 @@ def test_untrained_and_empty(spark):
     assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 0, 0), (3, 0, 0)]
     assert all(math.isclose(r.score, r.base_score, abs_tol=1e-6) for r in rows)
     assert hmm.likelihoods(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_states_are_learned_from_every_training_document(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(hmm, "first_meaning", lambda pairs, n, real=hmm.first_meaning: given.append(n.sum()) or real(pairs, n))
+    # Made-up texts with 1.2 million words, of which those of every fourth document are not learned from.
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat(concat('w', id % 7, ' v '), 1500) as text")
+    assert hmm.likelihoods(docs, F.col("doc_id") % 4 != 0).count() == 400
+    assert given == [300 * 3000]

@@ -55,16 +55,6 @@ def running_last(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence
             .drop("_last_local", "_carry"))
 
 
-def running_count(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], out: str) -> DataFrame:
-    """Adds ``out``: the number of each row among the rows of its key in ``order``, from 1."""
-    local = df.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys, chunk).orderBy(*order)))
-    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(UNBOUNDED, -1)
-    carry = (df.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("_rows"))
-             .select(*keys, chunk, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
-    return (local.join(carry, [*keys, chunk]).withColumn(out, F.col("_nth") + F.col("_before"))
-            .drop("_nth", "_before"))
-
-
 def previous(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str, out: str) -> DataFrame:
     """Adds ``out``: the ``value`` (never null) of the row just before in the key's ``order``; null for its first row."""
     local = df.withColumn("_before", F.lag(value).over(Window.partitionBy(*keys, chunk).orderBy(*order)))

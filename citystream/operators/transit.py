@@ -16,7 +16,7 @@ from citystream.functions.text import fixed2
 from citystream.functions.time import floor_time, hour_start, tumbling
 from citystream.operators.components import components
 from citystream.operators.joins import is_small, lookup_join
-from citystream.operators.sequence import running_count, running_last, with_chunk
+from citystream.operators.sequence import running_last, with_chunk
 
 BUS_COLUMNS = ["seq", "bus_id", "route_id", "lat", "lon", "speed_kmh", "occupancy_pct", "event_time"]
 SCHEDULE_FIELDS = ["route_name", "terminal", "scheduled_arrival_time"]
@@ -26,6 +26,9 @@ DEFAULT_ORDER = ("event_time", "seq")
 # Time span of one chunk of a route's history (see ``operators.sequence``).  Short
 # chunks keep each bus's per-chunk box small, so probe pruning drops more probes.
 DEFAULT_SPLIT_SECONDS = 900
+# So many chunks of a route make a span, which one task holds: longer spans carry fewer
+# positions over, shorter ones spread a busy route over more tasks.
+SPAN_CHUNKS = 24
 UNKNOWN = "UNKNOWN"
 
 
@@ -182,35 +185,31 @@ def _near_cells(lat: Column | str, lon: Column | str, radius_m: float) -> Column
     return F.array_distinct(F.array(*[_cell(lat, lon, radius_m, side) for side in product((-1, 1), repeat=3)]))
 
 
-def _stored_positions(pos: DataFrame, max_age_seconds: int | None, split_seconds: int) -> DataFrame:
-    """Every position as the one stored for its bus, once for each chunk of its route in which it holds.
+def _by_span(pos: DataFrame, max_age_seconds: int | None, span_seconds: int, numbered: bool) -> DataFrame:
+    """Positions brought together by route and span of time, with those that buses still hold when a span begins.
 
-    A stored position holds after its own row up to and with the bus's next
-    report, ``until_t, until_s`` (null: to the end of the chunk).  The last
-    one of a chunk also holds in the route's later chunks up to that report,
-    or up to its greatest age.
+    The last position of a bus in a span is carried to the route's later
+    spans, up to the one in which the bus reports again or to its greatest
+    age.  With ``numbered``, ``_n`` says for a carried one how many reports
+    the bus has made so far, and every span in which it reports gets one.
     """
-    report = Window.partitionBy("route_id", "bus_id", "chunk").orderBy("_t", "_s")
-    columns = ["route_id", "chunk", F.col("bus_id").alias("peer"), F.col("lat").alias("peer_lat"), F.col("lon").alias("peer_lon"),
-               F.col("_t").alias("since_t"), F.col("_s").alias("since_s"), F.col("_n").alias("peer_n")]
-    rows = pos.withColumn("next", F.lead(F.struct("_t", "_s")).over(report))
-    own = rows.select(*columns, F.col("next._t").alias("until_t"), F.col("next._s").alias("until_s"))
-    route = Window.partitionBy("route_id")
-    chunks = (pos.select("route_id", "chunk").distinct()
-              .withColumn("nth", F.row_number().over(route.orderBy("chunk")))
-              .withColumn("final", F.count(F.lit(1)).over(route).cast("int")))
-    last = (rows.withColumn("first", F.first(F.struct("_t", "_s")).over(report)).filter("next is null")
-            .join(chunks, ["route_id", "chunk"])
-            .withColumn("next", F.lead(F.struct("nth", "first")).over(Window.partitionBy("route_id", "bus_id").orderBy("nth"))))
-    until = F.coalesce("next.nth", "final")
-    if max_age_seconds is not None:
-        until = F.least(until, F.col("nth") + F.lit(1 + int(max_age_seconds) // split_seconds))
-    ends = F.when(F.col("nth") == F.col("next.nth"), F.col("next.first"))
-    held = (last.withColumn("until", until).filter("until > nth").drop("chunk")
-            .withColumn("nth", F.explode(F.sequence(F.col("nth") + 1, F.col("until"))))
-            .join(chunks.select("route_id", "nth", "chunk"), ["route_id", "nth"])
-            .select(*columns, ends["_t"].alias("until_t"), ends["_s"].alias("until_s")))
-    return own.unionByName(held)
+    pos = with_chunk(pos.select("route_id", "bus_id", "_t", "_s", "lat", "lon"), "_t", span_seconds, "span")
+    bus = Window.partitionBy("route_id", "bus_id").orderBy("span")
+    last = (pos.groupBy("route_id", "bus_id", "span")
+            .agg(F.max(F.struct("_t", "_s", "lat", "lon")).alias("last"), F.count(F.lit(1)).alias("rows"))
+            .withColumns({"next": F.lead("span").over(bus), "_n": F.sum("rows").over(bus)}))
+    spans = pos.select("route_id", "span").distinct().groupBy("route_id").agg(F.collect_list("span").alias("spans"))
+
+    def holds(span: Column) -> Column:
+        later = (span > F.col("span")) & (F.col("next").isNull() | (span <= F.col("next")))
+        if max_age_seconds is None:
+            return later
+        young = span <= F.unix_micros("last._t") + F.lit(int(max_age_seconds) * 1_000_000)
+        return later & ((young | F.coalesce(span == F.col("next"), F.lit(False))) if numbered else young)
+    carried = last.join(spans, "route_id").select(
+        "route_id", "bus_id", "last.*", "_n", F.explode(F.filter("spans", holds)).alias("span"))
+    rows = pos.withColumn("_n", F.lit(None).cast("long")).unionByName(carried)
+    return (rows if numbered else rows.drop("_n")).repartition("route_id", "span")
 
 
 def _not_after(t: str, s: str, other_t: str, other_s: str) -> Column:
@@ -220,16 +219,47 @@ def _not_after(t: str, s: str, other_t: str, other_s: str) -> Column:
 
 
 def bunching_probes(pos: DataFrame, radius_m: float, max_age_seconds: int | None, split_seconds: int,
-                    prune: bool = True) -> DataFrame:
-    """Each position with the stored positions of the other buses on its route, of those in cells near it if ``prune``."""
-    if "_n" not in pos.columns:
-        pos = pos.withColumn("_n", F.lit(None).cast("long"))
-    stored = _stored_positions(pos, max_age_seconds, split_seconds).withColumn(
-        "cell", _cell("peer_lat", "peer_lon", radius_m) if prune else F.lit(0))
-    near = pos.withColumn("cell", F.explode(_near_cells("lat", "lon", radius_m)) if prune else F.lit(0))
-    return near.join(stored, ["route_id", "chunk", "cell"]).filter(
-        (F.col("peer") != F.col("bus_id")) & ~_not_after("_t", "_s", "since_t", "since_s")
-        & (F.col("until_t").isNull() | _not_after("_t", "_s", "until_t", "until_s")))
+                    prune: bool = True, numbered: bool = False) -> DataFrame:
+    """Each position with the stored positions of the other buses on its route, of those in cells near it if ``prune``.
+
+    A stored position holds after its own row up to and with the bus's next
+    report, ``until`` (null: to the end of the span), and waits in its own
+    cell in every chunk of that time.  A position looks for others in its own
+    chunk, in all cells near it.
+    """
+    split, span = split_seconds * 1_000_000, SPAN_CHUNKS * split_seconds * 1_000_000
+    rows = _by_span(pos, max_age_seconds, SPAN_CHUNKS * split_seconds, numbered)
+    bus = Window.partitionBy("route_id", "bus_id", "span")
+    report = bus.orderBy("_t", "_s", "lat", "lon")
+    numbers = {}
+    if numbered:
+        numbers = {"_n": F.sum(F.coalesce("_n", F.lit(1))).over(report), "_before": F.sum(F.coalesce("_n", F.lit(0))).over(bus),
+                   "_total": F.sum(F.coalesce("_n", F.lit(1))).over(bus)}
+    chunk = lambda micros: micros - F.pmod(micros, F.lit(split))
+    since = F.unix_micros("_t")
+    until = F.coalesce(F.unix_micros("until._t"), F.col("span") + F.lit(span - 1))
+    if max_age_seconds is not None:
+        until = F.least(until, since + F.lit(int(max_age_seconds) * 1_000_000))
+    rows = rows.withColumns(numbers | {"until": F.lead(F.struct("_t", "_s")).over(report)}).withColumns(
+        {"until": F.struct(F.col("until._t").alias("t"), F.col("until._s").alias("s"), chunk(until).alias("chunk")),
+         "own_chunk": chunk(since), "own_cell": _cell("lat", "lon", radius_m) if prune else F.lit(0).cast("long")})
+    place = lambda chunk, cell: F.struct(chunk.alias("chunk"), cell.alias("cell"))
+    first = F.greatest("own_chunk", "span")
+    places = F.transform(F.sequence(first, F.greatest(first, "until.chunk"), F.lit(split)), lambda c: place(c, F.col("own_cell")))
+    if prune:
+        around = F.array_except(_near_cells("lat", "lon", radius_m), F.array("own_cell"))
+        places = F.concat(places, F.transform(around, lambda c: place(F.col("own_chunk"), c)))
+    stored = F.struct(F.col("bus_id").alias("peer"), F.col("lat").alias("peer_lat"), F.col("lon").alias("peer_lon"),
+                      F.col("_t").alias("since_t"), F.col("_s").alias("since_s"), F.col("until.t").alias("until_t"),
+                      F.col("until.s").alias("until_s"), *[F.col(c).alias(f"peer{c}") for c in numbers])
+    # No join: its keys would have to be those by which the rows lie together, and it would move them all again.
+    met = F.collect_list(F.when(F.col("place.cell") == F.col("own_cell"), stored)).over(
+        Window.partitionBy("route_id", "span", "place.chunk", "place.cell"))
+    # Positions carried from earlier spans are only met: their own chunk lies before the span, where none is stored.
+    return (rows.withColumn("place", F.explode(places)).withColumn("met", met).filter("place.chunk = own_chunk")
+            .select("route_id", "span", "bus_id", "_t", "_s", "lat", "lon", *numbers, F.inline("met"))
+            .filter((F.col("peer") != F.col("bus_id")) & ~_not_after("_t", "_s", "since_t", "since_s")
+                    & (F.col("until_t").isNull() | _not_after("_t", "_s", "until_t", "until_s"))))
 
 
 def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_seconds: int | None = None,
@@ -242,25 +272,22 @@ def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_
     ``order``; it never expires unless ``max_age_seconds`` is given.  Rows
     need a bus id, a route id, both coordinates and a time.
 
-    Plan: positions are cut into time chunks.  One join on route, chunk and
-    grid cell brings each position to the stored positions near it, each with
-    the span of time in which it holds, so the pairs come out of the join as
-    they are and are never shuffled: what is moved grows with the positions,
-    not with their pairs.  Without ``prune``, the join takes the whole
-    route instead of a cell, with the same rows.  Returns ``bus_id``,
-    ``peer_bus_id``, ``route_id``, the order columns, ``distance_m`` and the
-    stored time ``peer_time``; with ``numbered`` also ``comparison``, which
-    counts the comparisons of the two buses, those without an incident included.
+    Plan: positions are brought together once, by route and span of time, with
+    those that buses still hold from earlier spans.  There, each position
+    meets the stored positions in its time chunk and in the grid cells near it,
+    each with the time in which it holds, so neither these nor the pairs are
+    shuffled: what is moved grows with the positions, about one row for each.
+    Without ``prune``, it meets those of the whole route, with the same rows.  Returns ``bus_id``, ``peer_bus_id``, ``route_id``, the
+    order columns, ``distance_m`` and the stored time ``peer_time``.  With
+    ``numbered`` also ``comparison``, which counts the comparisons of the two
+    buses, those without an incident included, the ``span``, and in
+    ``first_of_span`` and ``last_of_span`` the numbers with which it begins and ends.
     """
     t, s = order
     pos = (gps.filter(F.col("bus_id").isNotNull() & F.col("route_id").isNotNull()
                       & F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col(t).isNotNull())
            .select(F.col(t).alias("_t"), F.col(s).alias("_s"), "bus_id", "route_id", "lat", "lon"))
-    pos = with_chunk(pos, "_t", split_seconds)
-    # The nth report of a bus on its route meets the mth of the other: their sum numbers the comparisons.
-    if numbered:
-        pos = running_count(pos, ["route_id", "bus_id"], "chunk", ["_t", "_s"], "_n")
-    pairs = bunching_probes(pos, radius_m, max_age_seconds, split_seconds, prune)
+    pairs = bunching_probes(pos, radius_m, max_age_seconds, split_seconds, prune, numbered)
     if max_age_seconds is not None:
         age = F.unix_micros("_t") - F.unix_micros("since_t")
         pairs = pairs.filter(age <= F.lit(int(max_age_seconds) * 1_000_000))
@@ -268,7 +295,10 @@ def bunching_pairs(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_
     return pairs.filter(F.col("distance_m") <= F.lit(float(radius_m))).select(
         F.col("_s").alias(s), "bus_id", F.col("peer").alias("peer_bus_id"), "route_id",
         F.col("_t").alias(t), "distance_m", F.col("since_t").alias("peer_time"),
-        *([(F.col("_n") + F.col("peer_n")).alias("comparison")] if numbered else []))
+        # The nth report of a bus on its route meets the mth of the other: their sum numbers the comparisons.
+        *([(F.col("_n") + F.col("peer_n")).alias("comparison"), "span",
+           (F.col("_before") + F.col("peer_before") + 1).alias("first_of_span"),
+           (F.col("_total") + F.col("peer_total")).alias("last_of_span")] if numbered else []))
 
 
 def bunching_incidents(gps: DataFrame, radius_m: float = BUNCHING_RADIUS_M, max_age_seconds: int | None = None,

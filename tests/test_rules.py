@@ -224,6 +224,14 @@ def test_episodes_end_at_a_comparison_without_incident(spark, split):
         ("A", "B", 1, 2, 2), ("B", "C", 4, 4, 1), ("A", "B", 6, 6, 1), ("A", "B", 8, 8, 1)]
 
 
+@pytest.mark.parametrize("split", [1, 5, 900])
+def test_episodes_go_on_from_one_span_of_time_to_the_next(spark, split):
+    near, far = (12.95, 77.60), (12.99, 77.60)
+    rows = [("AB"[i % 2], "R", *(far if i == 31 else near), at(i)) for i in range(60)]
+    got = transit.bunching_episodes(gps(spark, rows), split_seconds=split).orderBy("first_seq").collect()
+    assert [(r.first_seq, r.last_seq, r.incidents) for r in got] == [(1, 30, 30), (33, 59, 27)]
+
+
 def test_episodes_hold_every_recent_incident(spark, medium):
     rows = spark.read.parquet(f"{medium}/bus_gps.parquet")
     total = transit.bunching_episodes(rows).agg(F.sum("incidents")).first()[0]

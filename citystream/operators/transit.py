@@ -192,6 +192,11 @@ def _by_span(pos: DataFrame, max_age_seconds: int | None, span_seconds: int, num
     spans, up to the one in which the bus reports again or to its greatest
     age.  With ``numbered``, ``_n`` says for a carried one how many reports
     the bus has made so far, and every span in which it reports gets one.
+
+    They stay in as many parts as the session shuffles into.  Adaptive
+    execution would merge these by their size here, but each position takes
+    up many times that once it waits in every chunk, more than a task can
+    sort in memory.
     """
     pos = with_chunk(pos.select("route_id", "bus_id", "_t", "_s", "lat", "lon"), "_t", span_seconds, "span")
     bus = Window.partitionBy("route_id", "bus_id").orderBy("span")
@@ -209,7 +214,8 @@ def _by_span(pos: DataFrame, max_age_seconds: int | None, span_seconds: int, num
     carried = last.join(spans, "route_id").select(
         "route_id", "bus_id", "last.*", "_n", F.explode(F.filter("spans", holds)).alias("span"))
     rows = pos.withColumn("_n", F.lit(None).cast("long")).unionByName(carried)
-    return (rows if numbered else rows.drop("_n")).repartition("route_id", "span")
+    parts = int(pos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows if numbered else rows.drop("_n")).repartition(parts, "route_id", "span")
 
 
 def _not_after(t: str, s: str, other_t: str, other_s: str) -> Column:
@@ -243,21 +249,24 @@ def bunching_probes(pos: DataFrame, radius_m: float, max_age_seconds: int | None
     rows = rows.withColumns(numbers | {"until": F.lead(F.struct("_t", "_s")).over(report)}).withColumns(
         {"until": F.struct(F.col("until._t").alias("t"), F.col("until._s").alias("s"), chunk(until).alias("chunk")),
          "own_chunk": chunk(since), "own_cell": _cell("lat", "lon", radius_m) if prune else F.lit(0).cast("long")})
-    place = lambda chunk, cell: F.struct(chunk.alias("chunk"), cell.alias("cell"))
+    place = lambda chunk, cell, held: F.struct(chunk.alias("chunk"), cell.alias("cell"), F.lit(held).alias("held"))
     first = F.greatest("own_chunk", "span")
-    places = F.transform(F.sequence(first, F.greatest(first, "until.chunk"), F.lit(split)), lambda c: place(c, F.col("own_cell")))
+    places = F.transform(F.sequence(first, F.greatest(first, "until.chunk"), F.lit(split)), lambda c: place(c, F.col("own_cell"), True))
     if prune:
         around = F.array_except(_near_cells("lat", "lon", radius_m), F.array("own_cell"))
-        places = F.concat(places, F.transform(around, lambda c: place(F.col("own_chunk"), c)))
+        places = F.concat(places, F.transform(around, lambda c: place(F.col("own_chunk"), c, False)))
     stored = F.struct(F.col("bus_id").alias("peer"), F.col("lat").alias("peer_lat"), F.col("lon").alias("peer_lon"),
                       F.col("_t").alias("since_t"), F.col("_s").alias("since_s"), F.col("until.t").alias("until_t"),
                       F.col("until.s").alias("until_s"), *[F.col(c).alias(f"peer{c}") for c in numbers])
-    # No join: its keys would have to be those by which the rows lie together, and it would move them all again.
-    met = F.collect_list(F.when(F.col("place.cell") == F.col("own_cell"), stored)).over(
-        Window.partitionBy("route_id", "span", "place.chunk", "place.cell"))
+    # A row in a place has only what it is there for: most are only met, and all of them are sorted by place.
     # Positions carried from earlier spans are only met: their own chunk lies before the span, where none is stored.
-    return (rows.withColumn("place", F.explode(places)).withColumn("met", met).filter("place.chunk = own_chunk")
-            .select("route_id", "span", "bus_id", "_t", "_s", "lat", "lon", *numbers, F.inline("met"))
+    rows = rows.withColumn("place", F.explode(places)).select(
+        "route_id", "span", "place.chunk", "place.cell", F.when(F.col("place.held"), stored).alias("stored"),
+        F.when(F.col("place.chunk") == F.col("own_chunk"), F.struct("bus_id", "_t", "_s", "lat", "lon", *numbers)).alias("report"))
+    # No join: its keys would have to be those by which the rows lie together, and it would move them all again.
+    met = F.collect_list("stored").over(Window.partitionBy("route_id", "span", "chunk", "cell"))
+    return (rows.withColumn("met", met).filter(F.col("report").isNotNull())
+            .select("route_id", "span", "report.*", F.inline("met"))
             .filter((F.col("peer") != F.col("bus_id")) & ~_not_after("_t", "_s", "since_t", "since_s")
                     & (F.col("until_t").isNull() | _not_after("_t", "_s", "until_t", "until_s"))))
 

@@ -29,6 +29,8 @@ DEFAULT_SPLIT_SECONDS = 900
 # So many chunks of a route make a span, which one task holds: longer spans carry fewer
 # positions over, shorter ones spread a busy route over more tasks.
 SPAN_CHUNKS = 24
+# A task sorts so many positions by place, or about one kilobyte of memory for each.
+PART_POSITIONS = 1 << 17
 UNKNOWN = "UNKNOWN"
 
 
@@ -193,10 +195,10 @@ def _by_span(pos: DataFrame, max_age_seconds: int | None, span_seconds: int, num
     age.  With ``numbered``, ``_n`` says for a carried one how many reports
     the bus has made so far, and every span in which it reports gets one.
 
-    They stay in as many parts as the session shuffles into.  Adaptive
-    execution would merge these by their size here, but each position takes
-    up many times that once it waits in every chunk, more than a task can
-    sort in memory.
+    The number of parts grows with the positions, which are counted first, and
+    is at least the one the session shuffles into.  Adaptive execution would
+    merge parts by their size here, but each position takes up many times
+    that once it waits in every chunk, more than a task can sort in memory.
     """
     pos = with_chunk(pos.select("route_id", "bus_id", "_t", "_s", "lat", "lon"), "_t", span_seconds, "span")
     bus = Window.partitionBy("route_id", "bus_id").orderBy("span")
@@ -214,7 +216,7 @@ def _by_span(pos: DataFrame, max_age_seconds: int | None, span_seconds: int, num
     carried = last.join(spans, "route_id").select(
         "route_id", "bus_id", "last.*", "_n", F.explode(F.filter("spans", holds)).alias("span"))
     rows = pos.withColumn("_n", F.lit(None).cast("long")).unionByName(carried)
-    parts = int(pos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(pos.sparkSession.conf.get("spark.sql.shuffle.partitions")), pos.count() // PART_POSITIONS + 1)
     return (rows if numbered else rows.drop("_n")).repartition(parts, "route_id", "span")
 
 

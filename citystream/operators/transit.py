@@ -368,18 +368,18 @@ def bunching_episodes(gps: DataFrame, max_age_seconds: int = RECENT_SECONDS, **k
 def route_bunching_hourly(pairs: DataFrame) -> DataFrame:
     """Per route and UTC hour: bunching incidents, buses involved, mean and closest distance.
 
-    ``pairs`` are bunching pairs (``bunching_pairs``).  Buses involved are
-    counted exactly: (route, hour, bus) is deduplicated map-side first.
+    ``pairs`` are bunching pairs (``bunching_pairs``), which are searched for
+    once.  Each counts for both of its buses, but its distance only for the
+    one that reported, so sums per bus give the incidents and exact buses.
     """
-    hourly = pairs.withColumn("hour_start", hour_start("event_time"))
-    stats = (hourly.groupBy("route_id", "hour_start")
-             .agg(F.count(F.lit(1)).alias("incidents"), F.avg("distance_m").alias("mean_distance_m"),
-                  F.min("distance_m").alias("min_distance_m")))
-    buses = (hourly.select("route_id", "hour_start", F.explode(F.array("bus_id", "peer_bus_id")).alias("bus"))
-             .groupBy("route_id", "hour_start", "bus").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("route_id", "hour_start").agg(F.count(F.lit(1)).alias("buses")))
-    return stats.join(buses, ["route_id", "hour_start"]).select(
-        "route_id", "hour_start", "incidents", "buses", "mean_distance_m", "min_distance_m")
+    both = F.array(F.struct(F.col("bus_id").alias("bus"), F.col("distance_m").alias("distance")),
+                   F.struct(F.col("peer_bus_id").alias("bus"), F.lit(None).cast("double").alias("distance")))
+    buses = (pairs.select("route_id", hour_start("event_time").alias("hour_start"), F.inline(both))
+             .groupBy("route_id", "hour_start", "bus")
+             .agg(F.count("distance").alias("incidents"), F.sum("distance").alias("total"), F.min("distance").alias("closest")))
+    return buses.groupBy("route_id", "hour_start").agg(
+        F.sum("incidents").alias("incidents"), F.count(F.lit(1)).alias("buses"),
+        (F.sum("total") / F.sum("incidents")).alias("mean_distance_m"), F.min("closest").alias("min_distance_m"))
 
 
 def route_reporting_gaps(gps: DataFrame, split_seconds: int = 3600) -> DataFrame:

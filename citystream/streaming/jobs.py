bunching_alert_stream: send each position to two state keys instead of four

Symptom: The job shuffled seven times the size of the positions it read.
Evidence: Every position was copied to four state keys, because buses of the same part of a route met under keys of their own; over 0.04 GB that made 6.0 million rows, 266 MB written and read.
Fix: Buses are dealt into three parts and only different parts form a key; buses of one part are compared under one of the keys they are in anyway. Waiting rows are held once, column by column. Checkpoints of this job from before have other keys, so start a new one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1300 -> 573 s, shuffle 2.48 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 168 -> 302 MB; at 6 GB of input CPU 14434 -> 4237 s, shuffle 14.84 -> 6.55 GB, spill 0.60 -> 0.52 GB, read 2.18 -> 2.18 GB, longest task 1009 -> 1116 s, peak JVM execution memory of a task 1040 -> 1208 MB; with hot keys, at 1 GB of input CPU 5407 -> 1551 s, shuffle 2.49 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 771 -> 351 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -125,8 +125,26 @@ def bunching_stream_incidents(records: DataFrame, radius_m: float = 200.0,
                         "distance_m", "event_time")
 
 
+# Parts that meet in pairs: with three, every record goes to two keys, and each key has two thirds of a route's buses.
+# A checkpoint belongs to the number it was begun with.
+PAIRED_PARTS = 3
+
+
+def _dealt_in_pairs(rows: DataFrame, parts: int) -> DataFrame:
+    """Each record once for every other part of its route's buses, so that any two buses meet under a key ``route_id, pair``.
+
+    Two buses of the same part meet under several keys but are compared under
+    one only: there their ``part`` is 0.
+    """
+    part, step = F.col("part"), F.col("step")
+    other = F.pmod(part + step, F.lit(parts))
+    return (rows.select("*", _bus_part(parts).alias("part"), F.explode(F.sequence(F.lit(1), F.lit(max(parts - 1, 1)))).alias("step"))
+            .withColumns({"pair": F.least(part, other) * parts + F.greatest(part, other),
+                          "part": F.when(step == 1, 0).otherwise(part + 1)}).drop("step"))
+
+
 def bunching_alerts(positions: DataFrame, radius_m: float = 200.0, within_seconds: int = 300, after_seconds: int = 300,
-                    parts: int = ROUTE_PARTS, forget_seconds: int | None = None) -> DataFrame:
+                    parts: int = PAIRED_PARTS, forget_seconds: int | None = None) -> DataFrame:
     """One alert when two buses of a route have stayed together for over ``after_seconds``.
 
     ``positions`` is a stream with the columns of ``schemas.BUS_GPS``; rows
@@ -136,15 +154,14 @@ def bunching_alerts(positions: DataFrame, radius_m: float = 200.0, within_second
     and ``within_seconds`` of each other.  The comparison that finds them
     apart ends the stretch; the next one can alert again.
 
-    A route's buses are dealt into ``parts``, and every pair of parts is a
-    state key of its own.
+    A route's buses are dealt into ``parts``, and every two different parts
+    are a state key of their own (``_dealt_in_pairs``).
     """
-    part, other = F.col("part"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("other")
     rows = (positions.filter(F.col("bus_id").isNotNull() & F.col("route_id").isNotNull()
                              & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-            .select("seq", "bus_id", "route_id", "lat", "lon", "event_time", _bus_part(parts).alias("part"), other)
-            .withColumns({"low": F.least(part, "other"), "high": F.greatest(part, "other")}).drop("other"))
-    found = _with_state(rows, ["route_id", "low", "high"], state.bunching_stretches(radius_m, within_seconds, after_seconds),
+            .select("seq", "bus_id", "route_id", "lat", "lon", "event_time"))
+    found = _with_state(_dealt_in_pairs(rows, parts), ["route_id", "pair"],
+                        state.bunching_stretches(radius_m, within_seconds, after_seconds),
                         state.ALERT_OUT, state.ALERT_STATE, forget_seconds)
     return found.select("seq", "peer_bus_id", F.lit("BUS_BUNCHING").alias("incident_type"), F.col("route_id").alias("location"),
                         transit.bunching_message("peer_bus_id", "bus_id", "distance_m").alias("message"),

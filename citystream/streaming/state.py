@@ -17,7 +17,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pandas.api.types import union_categoricals
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
@@ -46,17 +45,23 @@ def _in_turns(chunks: Iterator[pd.DataFrame], order: Sequence[str], columns: Seq
     A busy route's backlog is held once, without its texts; the rest of the
     work then takes no more memory for a long backlog than for a short one.
     """
-    frames = [c[[name for name in columns if name in c]].astype({"bus_id": "category"}) for c in chunks if len(c)]
-    if not frames:
+    held, codes, places = {}, [], {}
+    for c in chunks:
+        own, names = pd.factorize(c["bus_id"])
+        codes.append(np.array([places.setdefault(b, len(places)) for b in names], dtype="int32")[own])
+        for name in columns:
+            if name in c:
+                held.setdefault(name, []).append(c[name].to_numpy(dtype="datetime64[us]" if name == "event_time" else None))
+    if not places:
         return
-    buses = union_categoricals([f["bus_id"] for f in frames])
-    rows = pd.concat([f.drop(columns="bus_id") for f in frames], ignore_index=True)
-    del frames
-    turn = np.lexsort([rows[name] for name in reversed(order)])
-    step = max(4 * cells // (known + len(buses.categories)), 1)
+    for name in held:  # one column at a time, so that no second copy of all rows is made
+        held[name] = np.concatenate(held[name])
+    codes, buses = np.concatenate(codes), np.array(list(places), dtype=object)
+    turn = np.lexsort([held[name] for name in reversed(order)])
+    step = max(4 * cells // (known + len(buses)), 1)
     for begin in range(0, len(turn), step):
         at = turn[begin:begin + step]
-        yield rows.iloc[at].reset_index(drop=True).assign(bus_id=np.asarray(buses[at], dtype=object))
+        yield pd.DataFrame({"bus_id": buses[codes[at]], **{name: values[at] for name, values in held.items()}})
 
 
 def gridlock_counter(wait_sec: float = 180.0, cycles: int = 3):
@@ -200,7 +205,7 @@ def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = No
     ``kept`` tells for each record whether its bus is one of them.
     """
     max_age_us = None if max_age_seconds is None else int(max_age_seconds) * 1_000_000
-    columns = ["partition", "offset", "bus_id", "lat", "lon", "event_time", "kept"]
+    columns = ["partition", "offset", "lat", "lon", "event_time", "kept"]
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         fleet = Fleet(*state.get) if state.exists else Fleet()
@@ -249,8 +254,8 @@ def bunching_stretches(radius_m: float = 200.0, within_seconds: int = 300, after
     together if their positions are near enough in place and time.  The
     reports of both, counted together, number the comparisons, so a stretch
     is a run of numbers without a gap and only buses that are together need
-    looking at.  A key ``route, part, part`` compares the buses of its two
-    parts (``part`` of each record) with each other.
+    looking at.  A key may hold only some of a route's buses.  Those whose
+    records have the same ``part`` are left to another key, unless it is 0.
     """
     within_us, after_us = within_seconds * 1_000_000, after_seconds * 1_000_000
 
@@ -265,7 +270,7 @@ def bunching_stretches(radius_m: float = 200.0, within_seconds: int = 300, after
         parts[own] = rows["part"]
         ri, bi, distance, stored = fleet.near(own, rows, micros, radius_m, cells)
         mine = own[ri]
-        near = has_time[ri] & (np.abs(micros[ri] - stored) <= within_us) & ((parts[mine] != parts[bi]) | (key[1] == key[2]))
+        near = has_time[ri] & (np.abs(micros[ri] - stored) <= within_us) & ((parts[mine] != parts[bi]) | (parts[mine] == 0))
         ri, bi, mine, distance = ri[near], bi[near], mine[near], distance[near]
         # Reports of a bus up to a record: the records of every bus in order, bus after bus.
         n = len(rows)
@@ -298,7 +303,7 @@ def bunching_stretches(radius_m: float = 200.0, within_seconds: int = 300, after
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = before = state.get if state.exists else ((),) * 11
-        for rows in _in_turns(chunks, ["seq"], ["seq", "bus_id", "lat", "lon", "event_time", "part"], len(held[0]), cells):
+        for rows in _in_turns(chunks, ["seq"], ["seq", "lat", "lon", "event_time", "part"], len(held[0]), cells):
             held, alerts = compare(key, rows, held)
             if len(alerts):
                 yield alerts

@@ -161,7 +161,7 @@ near_positions = st.lists(st.tuples(st.sampled_from(["A", "B", "C", "D"]),
 
 @settings(max_examples=100, deadline=None)
 @given(rows=near_positions, cuts=st.lists(st.integers(0, 60), max_size=4), cells=st.sampled_from([1, 10, 1 << 20]),
-       parts=st.sampled_from([{}, {"A": 1, "C": 1}]))
+       parts=st.integers(1, 4))
 def test_stream_alert_state_equals_model(rows, cuts, cells, parts):
     import pandas as pd
 
@@ -172,16 +172,21 @@ def test_stream_alert_state_equals_model(rows, cuts, cells, parts):
         ordered.append((i, bus, lat, lon, t))
     update = bunching_stretches(cells=cells)
     got = []
-    for key in {("R", 0, 0), ("R", 0, 1), ("R", 1, 1)} if parts else {("R", 0, 0)}:
+    keys = {}
+    for bus in "ABCD":
+        part = ord(bus) % 3 % parts
+        for step in range(1, max(parts, 2)):  # the other part, and 0 where buses of its own part are compared too
+            keys.setdefault(frozenset((part, (part + step) % parts)), {})[bus] = 0 if step == 1 else part + 1
+    for key, dealt in keys.items():
         state = _State()
-        mine = [r for r in ordered if parts.get(r[1], 0) in key[1:]]
+        mine = [r for r in ordered if r[1] in dealt]
         bounds = sorted({0, len(mine), *[c for c in cuts if c < len(mine)]})
         for lo, hi in zip(bounds, bounds[1:]):
             part = mine[lo:hi]
             frame = pd.DataFrame({"seq": [r[0] for r in part], "bus_id": [r[1] for r in part], "lat": [r[2] for r in part],
-                                  "lon": [r[3] for r in part], "part": [parts.get(r[1], 0) for r in part],
+                                  "lon": [r[3] for r in part], "part": [dealt[r[1]] for r in part],
                                   "event_time": [pd.Timestamp(r[4], unit="s") for r in part]})
-            for out in update(key, iter([frame.sample(frac=1, random_state=1)]), state):
+            for out in update(("R", str(key)), iter([frame.sample(frac=1, random_state=1)]), state):
                 got += [(int(s), p, int(since.timestamp())) for s, p, since in
                         zip(out["seq"], out["peer_bus_id"], out["together_since"])]
     assert sorted(got) == _alert_model(ordered)

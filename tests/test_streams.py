@@ -504,6 +504,27 @@ def test_stream_alerts_equal_comparisons_in_order(spark, medium):
     assert sorted((r.seq, r.peer_bus_id) for r in got) == sorted(want) != []
 
 
+def test_a_busy_route_is_dealt_over_three_keys_and_each_position_sent_to_two(spark):
+    work = tempfile.mkdtemp(prefix="alerts-keys-")
+    _positions(spark, os.path.join(work, "in"), "a", [(i, f"B{i}", 12.95, i) for i in range(60)])
+    positions = spark.readStream.schema(schemas.BUS_GPS).parquet(os.path.join(work, "in", "*"))
+    query = (jobs.bunching_alerts(positions).writeStream.option("checkpointLocation", os.path.join(work, "cp"))
+             .format("noop").trigger(**AVAILABLE_NOW).start())
+    run_to_end(query)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    dealt = jobs._dealt_in_pairs(spark.read.schema(schemas.BUS_GPS).parquet(os.path.join(work, "in", "*")), 3)
+    assert dealt.count() == 120
+
+
+@pytest.mark.parametrize("parts", [1, 2, 3, 4, 5])
+def test_any_two_buses_are_compared_under_one_key(spark, parts):
+    buses = spark.createDataFrame([("R", f"B{i}") for i in range(40)], "route_id string, bus_id string")
+    a, b = (jobs._dealt_in_pairs(buses, parts).alias(n) for n in "ab")
+    met = (a.join(b, "pair").filter("a.bus_id < b.bus_id and (a.part != b.part or a.part = 0)")
+           .groupBy("a.bus_id", "b.bus_id").count())
+    assert [(r["count"], r.n) for r in met.groupBy("count").agg(F.count(F.lit(1)).alias("n")).collect()] == [(1, 40 * 39 // 2)]
+
+
 def test_archive_keeps_every_record_once(spark, odd):
     counts = {}
     for r in streams.telemetry_archive_stream(spark, odd).collect():

@@ -25,7 +25,7 @@ from citystream.operators import air, energy, incidents, quality, traffic, trans
 from citystream.operators.joins import is_small
 from citystream.sources import schemas
 from citystream.sources.topics import TOPICS, decode_air, decode_bus, decode_fields, decode_meters, decode_traffic, \
-    json_items, object_ok, parse_object, value_text
+    json_items, keep_decoded, object_ok, parse_object, value_text
 from citystream.streaming import state
 from citystream.streaming.io import (RecordSink, RecordSource, archive, archive_dated, publish, records_stream,
                                      start_batches, start_publisher)
@@ -49,7 +49,7 @@ def aqi_emergency_incidents(records: DataFrame, threshold: float = 300.0) -> Dat
     of its other fields.
     """
     rows = decode_fields(records, ["sensor_id", "zone"], ["aqi"])
-    found = rows.filter(above("aqi", threshold)).select(
+    found = keep_decoded(rows, above("aqi", threshold)).select(
         "partition", "offset", F.lit("AQI_EMERGENCY").alias("incident_type"),
         F.col("zone").alias("location"), air.aqi_message("sensor_id", "aqi").alias("message"), "event_time")
     return found
@@ -77,8 +77,7 @@ def gridlock_stream_incidents(records: DataFrame, wait_sec: float = 180.0, cycle
     still reaches its junction and clears the count.  ``forget_seconds``
     drops the count of a junction that has been silent for that long.
     """
-    rows = (decode_fields(records, ["junction_id", "zone"], ["avg_wait_sec"])
-            .filter(F.col("junction_id").isNotNull())
+    rows = (keep_decoded(decode_fields(records, ["junction_id", "zone"], ["avg_wait_sec"]), F.col("junction_id").isNotNull())
             .select("partition", "offset", "junction_id", "zone", "avg_wait_sec", "event_time"))
     fired = _with_state(rows, ["junction_id"], state.gridlock_counter(wait_sec, cycles), state.GRIDLOCK_OUT,
                         state.GRIDLOCK_STATE, forget_seconds)
@@ -106,9 +105,8 @@ def bunching_stream_pairs(records: DataFrame, radius_m: float = 200.0, max_age_s
     ``forget_seconds`` drops the state of a route part that has been silent
     for that long.
     """
-    rows = (decode_fields(records, ["bus_id", "route_id"], ["lat", "lon"])
-            .filter(F.col("bus_id").isNotNull() & F.col("route_id").isNotNull()
-                    & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    complete = F.col("bus_id").isNotNull() & F.col("route_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    rows = (keep_decoded(decode_fields(records, ["bus_id", "route_id"], ["lat", "lon"]), complete)
             .select("partition", "offset", "bus_id", "route_id", "lat", "lon", "event_time",
                     F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
             .withColumn("kept", F.col("part") == _bus_part(parts)))

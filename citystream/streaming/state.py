@@ -39,8 +39,8 @@ def _ordered(chunks: Iterator[pd.DataFrame], order: Sequence[str] = ("partition"
 
 
 def _in_turns(chunks: Iterator[pd.DataFrame], order: Sequence[str], columns: Sequence[str], known: int,
-              cells: int) -> Iterator[pd.DataFrame]:
-    """The rows in ``order``, as many at a time as make some ``cells`` comparisons with all buses (one at least).
+              cells: int) -> Iterator[dict[str, np.ndarray]]:
+    """The columns in ``order``, as many at a time as make some ``cells`` comparisons with all buses (one at least).
 
     A busy route's backlog is held once, without its texts; the rest of the
     work then takes no more memory for a long backlog than for a short one.
@@ -61,7 +61,7 @@ def _in_turns(chunks: Iterator[pd.DataFrame], order: Sequence[str], columns: Seq
     step = max(4 * cells // (known + len(buses)), 1)
     for begin in range(0, len(turn), step):
         at = turn[begin:begin + step]
-        yield pd.DataFrame({"bus_id": buses[codes[at]], **{name: values[at] for name, values in held.items()}})
+        yield {"bus_id": buses[codes[at]], **{name: values[at] for name, values in held.items()}}
 
 
 def gridlock_counter(wait_sec: float = 180.0, cycles: int = 3):
@@ -90,14 +90,10 @@ def gridlock_counter(wait_sec: float = 180.0, cycles: int = 3):
                 state.remove()
         else:
             state.update((count,))
-        out = rows.iloc[fired] if len(fired) else rows.iloc[0:0]
-        yield pd.DataFrame({
-            "partition": out.get("partition", pd.Series(dtype="int32")),
-            "offset": out.get("offset", pd.Series(dtype="int64")),
-            "junction_id": [key[0]] * len(out),
-            "zone": out.get("zone", pd.Series(dtype=object)),
-            "event_time": out.get("event_time", pd.Series(dtype="datetime64[ns]")),
-        })
+        if len(fired):
+            out = rows.iloc[fired]
+            yield pd.DataFrame({"partition": out["partition"], "offset": out["offset"], "junction_id": key[0], "zone": out["zone"],
+                                "event_time": out["event_time"]})
     return update
 
 
@@ -108,29 +104,6 @@ def _haversine(lat1: np.ndarray, lon1: np.ndarray, lat2: float, lon2: float) ->
     return EARTH_RADIUS_M * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
 
 
-def _stored_before(bus_idx: np.ndarray, values: np.ndarray, initial: np.ndarray) -> np.ndarray:
-    """Per record, every bus's last value before it: row i holds the values as of record i - 1.
-
-    ``bus_idx`` is each record's bus index, ``values`` its value (never NaN)
-    and ``initial`` the stored values before the batch (NaN where a bus has
-    none).  Each grid row sets one cell, and a forward fill carries values on.
-    """
-    n = len(bus_idx)
-    grid = np.full((n + 1, len(initial)), np.nan)
-    grid[0] = initial
-    grid[np.arange(1, n + 1), bus_idx] = values
-    return pd.DataFrame(grid).ffill().to_numpy()
-
-
-def _last_per_bus(bus_idx: np.ndarray, values: np.ndarray, initial: np.ndarray) -> np.ndarray:
-    """Each bus's value after the batch: its last record's value, else its stored one."""
-    out = initial.copy()
-    reversed_idx = bus_idx[::-1]
-    buses, first_from_end = np.unique(reversed_idx, return_index=True)
-    out[buses] = values[len(bus_idx) - 1 - first_from_end]
-    return out
-
-
 class Fleet:
     """The last position of every bus that a key keeps, and when it was reported.
 
@@ -142,45 +115,54 @@ class Fleet:
         self.buses = list(buses)
         self.lat, self.lon, self.micros = (np.array(v, dtype=float) for v in (lats, lons, micros))
 
-    def places(self, buses: pd.Series, kept: np.ndarray) -> np.ndarray:
+    def places(self, buses: np.ndarray, kept: np.ndarray) -> np.ndarray:
         """Each record's place in the fleet; new buses join it, and those kept elsewhere share the place behind it."""
         index = {b: i for i, b in enumerate(self.buses)}
-        for b in buses[kept]:
+        codes, names = pd.factorize(buses)
+        for b in names[pd.unique(codes[kept])]:
             index.setdefault(b, len(index))
         self.buses = list(index)
         pad = np.full(len(index) - len(self.lat), np.nan)
         self.lat, self.lon, self.micros = (np.concatenate([a, pad]) for a in (self.lat, self.lon, self.micros))
-        return np.where(kept, buses.map(index).fillna(len(index)), len(index)).astype(int)
+        return np.where(kept, np.array([index.get(b, len(index)) for b in names], dtype=int)[codes], len(index))
 
-    def near(self, own: np.ndarray, rows: pd.DataFrame, micros: np.ndarray, radius_m: float, cells: int,
+    def near(self, own: np.ndarray, lat: np.ndarray, lon: np.ndarray, micros: np.ndarray, radius_m: float, cells: int,
              ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Other buses within ``radius_m`` of each record, which then replaces the position of its own bus.
 
         Returns record, place of the other bus, distance and the time of its
-        position.  A records x buses matrix holds, for each record, every
-        bus's last position before it.  It is made for as many records at a
-        time as keep it within ``cells`` (one at least), so a long backlog of
-        a busy route takes no more memory than a short one.
+        position.  The fleet's positions and the records' are numbered in this
+        order, and a records x buses matrix holds, for each record, the number
+        of every bus's last position before it.  It is made for as many
+        records at a time as keep it within ``cells`` (one at least), so a
+        long backlog of a busy route takes no more memory than a short one.
         """
-        lat, lon = (np.nan_to_num(rows[c].to_numpy(dtype=float), nan=np.inf) for c in ("lat", "lon"))
-        stored = [np.append(a, np.nan) for a in (self.lat, self.lon, self.micros)]
+        known, step = len(self.buses), max(cells // (len(self.buses) + 1), 1)
+        lat, lon = (np.concatenate([a, np.nan_to_num(b, nan=np.inf)]) for a, b in ((self.lat, lat), (self.lon, lon)))
+        micros = np.concatenate([self.micros, micros])
+        newest = np.arange(known, dtype="int32")
         found = [(np.array([], dtype=int),) * 2 + (np.array([]),) * 2]
-        step = max(cells // len(stored[0]), 1)
-        for begin in range(0, len(rows), step):
-            part = slice(begin, begin + step)
-            place, news = own[part], (lat[part], lon[part], micros[part])
-            lats, lons, times = (_stored_before(place, new, old)[:-1] for new, old in zip(news, stored))
-            with np.errstate(invalid="ignore"):
-                distance = _haversine(lats, lons, news[0][:, None], news[1][:, None])
+        with np.errstate(invalid="ignore"):
+            # Straight through the earth, buses are never further apart than along its surface.
+            axes = (np.cos(np.radians(lat)) * np.cos(np.radians(lon)), np.cos(np.radians(lat)) * np.sin(np.radians(lon)),
+                    np.sin(np.radians(lat)))
+            reach = (radius_m / EARTH_RADIUS_M + 1e-9) ** 2
+            for begin in range(0, len(own), step):
+                place = own[begin:begin + step]
+                record = known + np.arange(begin, begin + len(place), dtype="int32")
+                last = np.zeros((len(place) + 1, known), dtype="int32")
+                last[0] = newest
+                kept = np.flatnonzero(place < known)
+                last[kept + 1, place[kept]] = record[kept]
+                np.maximum.accumulate(last, axis=0, out=last)
+                newest = last[-1].copy()
+                ri, bi = np.nonzero(sum((a[last[:-1]] - a[record, None]) ** 2 for a in axes) <= reach)
+                ri, bi = ri[place[ri] != bi], bi[place[ri] != bi]
+                at, here = last[ri, bi], record[ri]
+                distance = _haversine(lat[at], lon[at], lat[here], lon[here])
                 close = distance <= radius_m
-            close[np.arange(len(place)), place] = False
-            close[:, -1] = False
-            ri, bi = np.nonzero(close)
-            found.append((ri + begin, bi, distance[ri, bi], times[ri, bi]))
-            stored = [_last_per_bus(place, new, old) for new, old in zip(news, stored)]
-            for a in stored:
-                a[-1] = np.nan
-        self.lat, self.lon, self.micros = (a[:-1] for a in stored)
+                found.append((ri[close] + begin, bi[close], distance[close], micros[at[close]]))
+        self.lat, self.lon, self.micros = lat[newest], lon[newest], micros[newest]
         return tuple(np.concatenate(x) for x in zip(*found))
 
     def state(self, kept: np.ndarray) -> tuple[list, list, list, list]:
@@ -188,11 +170,10 @@ class Fleet:
                 self.micros[kept].astype("int64").tolist())
 
 
-def _micros(times: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+def _micros(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Microseconds since the epoch (0 where there is no time), and where there is one."""
-    has_time = times.notna().to_numpy()
-    utc = pd.to_datetime(times, utc=True).dt.tz_localize(None)
-    return np.where(has_time, utc.astype("datetime64[us]").astype("int64"), 0).astype(float), has_time
+    has_time = ~np.isnat(times)
+    return np.where(has_time, times.astype("int64"), 0).astype(float), has_time
 
 
 def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = None, cells: int = 1 << 20):
@@ -211,25 +192,20 @@ def bunching_positions(radius_m: float = 200.0, max_age_seconds: int | None = No
         fleet = Fleet(*state.get) if state.exists else Fleet()
         latest = None
         for rows in _in_turns(chunks, ["partition", "offset"], columns, len(fleet.buses), cells):
-            kept = rows["kept"].to_numpy(dtype=bool) if "kept" in rows else np.ones(len(rows), bool)
-            times = pd.to_datetime(rows["event_time"])
-            micros, has_time = _micros(times)
+            kept = rows["kept"].astype(bool) if "kept" in rows else np.ones(len(rows["bus_id"]), bool)
+            micros, has_time = _micros(rows["event_time"])
             own = fleet.places(rows["bus_id"], kept)
-            ri, bi, distance, stored = fleet.near(own, rows, micros, radius_m, cells)
+            ri, bi, distance, stored = fleet.near(own, rows["lat"], rows["lon"], micros, radius_m, cells)
             if max_age_us is not None:
                 fresh = has_time[ri] & (micros[ri] - stored <= max_age_us)
                 ri, bi, distance = ri[fresh], bi[fresh], distance[fresh]
                 if has_time.any():
                     latest = max(micros[has_time].max(), -np.inf if latest is None else latest)
-            yield pd.DataFrame({
-                "partition": rows["partition"].to_numpy()[ri].astype("int32"),
-                "offset": rows["offset"].to_numpy()[ri].astype("int64"),
-                "bus_id": rows["bus_id"].to_numpy()[ri],
-                "peer_bus_id": np.array(fleet.buses, dtype=object)[bi],
-                "route_id": key[0],
-                "distance_m": distance,
-                "event_time": pd.to_datetime(times.to_numpy()[ri]),
-            })
+            if len(ri):
+                yield pd.DataFrame({
+                    "partition": rows["partition"][ri].astype("int32"), "offset": rows["offset"][ri].astype("int64"),
+                    "bus_id": rows["bus_id"][ri], "peer_bus_id": np.array(fleet.buses, dtype=object)[bi], "route_id": key[0],
+                    "distance_m": distance, "event_time": rows["event_time"][ri]})
         if latest is not None:
             fleet.lat[latest - fleet.micros > max_age_us] = np.nan
         present = ~np.isnan(fleet.lat)
@@ -259,21 +235,20 @@ def bunching_stretches(radius_m: float = 200.0, within_seconds: int = 300, after
     """
     within_us, after_us = within_seconds * 1_000_000, after_seconds * 1_000_000
 
-    def compare(key: tuple, rows: pd.DataFrame, held: tuple) -> tuple[tuple, pd.DataFrame]:
+    def compare(key: tuple, rows: dict[str, np.ndarray], held: tuple) -> tuple[tuple, pd.DataFrame]:
         """What is held after some more records, and their alerts."""
         fleet = Fleet(*held[:4])
-        times = pd.to_datetime(rows["event_time"])
-        micros, has_time = _micros(times)
-        own = fleet.places(rows["bus_id"], np.ones(len(rows), bool))
+        n = len(rows["bus_id"])
+        micros, has_time = _micros(rows["event_time"])
+        own = fleet.places(rows["bus_id"], np.ones(n, bool))
         parts, reports = np.zeros(len(fleet.buses), int), np.zeros(len(fleet.buses), int)
         parts[:len(held[4])], reports[:len(held[5])] = held[4], held[5]
         parts[own] = rows["part"]
-        ri, bi, distance, stored = fleet.near(own, rows, micros, radius_m, cells)
+        ri, bi, distance, stored = fleet.near(own, rows["lat"], rows["lon"], micros, radius_m, cells)
         mine = own[ri]
         near = has_time[ri] & (np.abs(micros[ri] - stored) <= within_us) & ((parts[mine] != parts[bi]) | (parts[mine] == 0))
         ri, bi, mine, distance = ri[near], bi[near], mine[near], distance[near]
         # Reports of a bus up to a record: the records of every bus in order, bus after bus.
-        n = len(rows)
         order = np.sort(own * n + np.arange(n))
         upto = lambda bus, record: reports[bus] + np.searchsorted(order, bus * n + record, "right") - np.searchsorted(order, bus * n)
         now = pd.DataFrame({"first": np.minimum(mine, bi), "second": np.maximum(mine, bi),
@@ -296,9 +271,9 @@ def bunching_stretches(radius_m: float = 200.0, within_seconds: int = 300, after
             parts.tolist(), reports.tolist(), *(last[c].tolist() for c in ("first", "second", "number", "since", "over")))
         record = alert["record"].to_numpy(dtype=int)
         return held, pd.DataFrame({
-            "seq": rows["seq"].to_numpy()[record], "bus_id": rows["bus_id"].to_numpy()[record],
+            "seq": rows["seq"][record], "bus_id": rows["bus_id"][record],
             "peer_bus_id": np.array(fleet.buses, dtype=object)[alert["peer"].to_numpy(dtype=int)], "route_id": key[0],
-            "distance_m": alert["distance"].to_numpy(), "event_time": times.to_numpy()[record],
+            "distance_m": alert["distance"].to_numpy(), "event_time": rows["event_time"][record],
             "together_since": alert["since"].to_numpy().astype("datetime64[us]")})
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -219,3 +219,16 @@ def test_a_long_backlog_takes_no_more_memory_than_its_rows():
         return used
     peak(1000)
     assert peak(8000) - peak(2000) < 6000 * 200
+
+
+def test_buses_near_a_pole_or_the_date_line_are_found():
+    import numpy as np
+
+    from citystream.streaming.state import Fleet
+    # Made-up places: across the date line, across the pole, a place beside it, and no place at all.
+    lats, lons = [0.0, 89.9995, 12.95, float("nan")], [179.9995, 10.0, 77.6, 77.6]
+    fleet = Fleet(["A", "B", "C", "D"], lats, lons, [0, 0, 0, 0])
+    record, peer, distance, _ = fleet.near(np.array([4] * 4), np.array([0.0, 89.9995, 12.9518, 12.95]),
+                                           np.array([-179.9995, -170.0, 77.6, float("nan")]), np.zeros(4), 200.0, 5)
+    assert [(int(r), int(p)) for r, p in zip(record, peer)] == [(0, 0), (1, 1)]
+    assert [round(d) for d in distance] == [111, 111]

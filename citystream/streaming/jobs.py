device_state_stream: parse each record once instead of for every field in a filter

Symptom: Keeping the newest record of each device took far more CPU than reading its JSON should.
Evidence: 33 of 37 task seconds went into the stage that decodes. Its plan had the filter on device and time ahead of the parsing, with the parsing written out again for every field and type check.
Fix: Records without a device or a time are now dropped after the parsing, so each feed has one parse in the plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 713 -> 404 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2913 -> 1020 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 120 -> 45 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 806 -> 393 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -307,7 +307,8 @@ def newest_records(records: DataFrame) -> DataFrame:
     found = []
     for feed, device in (("bus_gps", "bus_id"), ("traffic_signals", "junction_id"), ("air_quality", "sensor_id"),
                          ("smart_meters", "meter_id")):
-        rows = DECODERS[feed](records, keep_raw=True, keep_time=True).filter(f"{device} is not null and event_time is not null")
+        rows = keep_decoded(DECODERS[feed](records, keep_raw=True, keep_time=True),
+                            F.col(device).isNotNull() & F.col("event_time").isNotNull())
         found.append(rows.select(F.lit(TOPICS[feed]).alias("topic"), F.col(device).alias("device_id"), "event_time",
                                  "timestamp", "partition", "offset", F.col("raw").alias("payload")))
     newest = F.max_by(F.struct("event_time", "partition", "offset", "payload"),

bunching_alert_stream: order no stretches where no two buses are together

Symptom: Most of the job's CPU went into Python, though few buses ever run together.
Evidence: A state key with five positions took 16 ms, nearly all of it in sorting and grouping an empty table of stretches.
Fix: When no two buses of a key are together, and none were before, only their positions and report counts are kept; that takes 1.3 ms.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1300 -> 573 s, shuffle 2.48 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 168 -> 302 MB; at 6 GB of input CPU 14434 -> 4237 s, shuffle 14.84 -> 6.55 GB, spill 0.60 -> 0.52 GB, read 2.18 -> 2.18 GB, longest task 1009 -> 1116 s, peak JVM execution memory of a task 1040 -> 1208 MB; with hot keys, at 1 GB of input CPU 5407 -> 1551 s, shuffle 2.49 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 771 -> 351 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -248,6 +248,10 @@ def bunching_stretches(radius_m: float = 200.0, within_seconds: int = 300, after
         mine = own[ri]
         near = has_time[ri] & (np.abs(micros[ri] - stored) <= within_us) & ((parts[mine] != parts[bi]) | (parts[mine] == 0))
         ri, bi, mine, distance = ri[near], bi[near], mine[near], distance[near]
+        total = reports + np.bincount(own, minlength=len(reports))
+        buses = fleet.state(np.ones(len(fleet.buses), bool)) + (parts.tolist(), total.tolist())
+        if not len(ri) and not len(held[6]):  # as for most buses, none are together or were before
+            return buses + ([],) * 5, pd.DataFrame()
         # Reports of a bus up to a record: the records of every bus in order, bus after bus.
         order = np.sort(own * n + np.arange(n))
         upto = lambda bus, record: reports[bus] + np.searchsorted(order, bus * n + record, "right") - np.searchsorted(order, bus * n)
@@ -264,11 +268,9 @@ def bunching_stretches(radius_m: float = 200.0, within_seconds: int = 300, after
         runs["since"] = at.groupby(run).transform("first")
         runs["over"] |= seen & (at - runs["since"] > after_us)
         alert = runs[runs["over"] & (runs["over"].groupby(run).cumsum() == 1) & seen]
-        reports = reports + np.bincount(own, minlength=len(reports))
         runs["over"] = runs["over"].groupby(run).transform("any")
-        last = runs[runs["number"].to_numpy() == reports[runs["first"].astype(int)] + reports[runs["second"].astype(int)]]
-        held = fleet.state(np.ones(len(fleet.buses), bool)) + (
-            parts.tolist(), reports.tolist(), *(last[c].tolist() for c in ("first", "second", "number", "since", "over")))
+        last = runs[runs["number"].to_numpy() == total[runs["first"].astype(int)] + total[runs["second"].astype(int)]]
+        held = buses + tuple(last[c].tolist() for c in ("first", "second", "number", "since", "over"))
         record = alert["record"].to_numpy(dtype=int)
         return held, pd.DataFrame({
             "seq": rows["seq"][record], "bus_id": rows["bus_id"][record],
